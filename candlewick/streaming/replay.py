@@ -1,0 +1,61 @@
+"""Feeding stored rows to a streaming job in their original order, as for a backfill."""
+
+import math
+from collections.abc import Callable
+from datetime import timedelta
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from candlewick.operators.ordering import range_blocks
+from candlewick.sources.filesystem import StoragePath
+from candlewick.sources.readers import stream_files
+from candlewick.streaming.runner import StreamRun, await_end
+from candlewick.workspace import new_folder
+
+ROWS_PER_CORE = 2_000_000
+
+
+class Replay:
+    """Rows cut into consecutive deliveries of files, each of which becomes one micro-batch.
+
+    By default there are as many deliveries as keep a batch, and with it the stream's state, within
+    a fixed number of rows per core, and at least two.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        schema: StructType,
+        order_by: str,
+        file_format: str = "parquet",
+        deliveries: int | None = None,
+    ):
+        self._spark, self._schema, self._format = rows.sparkSession, schema, file_format
+        self._folder = StoragePath(self._spark, new_folder(self._spark, "replay"))
+        if deliveries is None:
+            batch_size = ROWS_PER_CORE * self._spark.sparkContext.defaultParallelism
+            deliveries = max(2, math.ceil(rows.count() / batch_size))
+        delivery = range_blocks(rows, [order_by], deliveries).alias("delivery")
+        self._rows = rows.select(*[F.col(name).alias(name) for name in schema.names], delivery)
+
+    def disorder(self, time_column: str) -> timedelta:
+        """The most by which a row's time trails the latest time in an earlier delivery."""
+        time = F.unix_micros(time_column)
+        spans = sorted(self._rows.groupBy("delivery").agg(F.min(time), F.max(time)).collect())
+        latest_so_far = accumulate((last for _, _, last in spans), max)
+        trails = [latest - first for latest, (_, first, _) in zip(latest_so_far, spans[1:])]
+        return timedelta(microseconds=max([0, *trails]))
+
+    def feed(self, start: Callable[[DataFrame, StreamRun], StreamingQuery]) -> None:
+        """Run the job once per delivery. Each run resumes from the progress of the one before."""
+        waiting, inbox = self._folder / "waiting", self._folder / "inbox"
+        self._rows.write.format(self._format).partitionBy("delivery").save(str(waiting))
+        numbers = sorted(int(name.partition("=")[2]) for name in waiting.glob("delivery=*"))
+        run = StreamRun(progress=str(self._folder / "progress"))
+        for number in numbers:
+            (waiting / f"delivery={number}").move_to(inbox / str(number))
+            await_end(start(stream_files(self._spark, str(inbox), self._schema, self._format), run))
