@@ -1,0 +1,21 @@
+"""The ready-made queries, each paired with the SQL that states its result, if there is any."""
+
+import importlib
+import inspect
+import pkgutil
+
+from candlewick import plans
+
+QUERIES = {}
+STATEMENTS = {}
+
+_MODULES = {info.name for info in pkgutil.iter_modules(plans.__path__)}
+
+for _name in sorted(name for name in _MODULES if name != "inputs" and not name.endswith("_sql")):
+    _module = importlib.import_module(f"{plans.__name__}.{_name}")
+    _sql = importlib.import_module(f"{_module.__name__}_sql") if f"{_name}_sql" in _MODULES else None
+    for _query, _function in inspect.getmembers(_module, inspect.isfunction):
+        if _function.__module__ == _module.__name__ and not _query.startswith(("_", "store_")):
+            QUERIES[_query] = _function
+            if hasattr(_sql, _query.upper()):
+                STATEMENTS[_query] = getattr(_sql, _query.upper())
