@@ -18,7 +18,9 @@ log = logging.getLogger(__name__)
 _CURRENT = {("true",)}
 
 
-def merge_profiles(spark: SparkSession, bronze: str, dimension: str, run_date: date) -> Counter:
+def merge_profiles(
+    spark: SparkSession, bronze: str, dimension: str, run_date: date, multi_line: bool = False
+) -> Counter:
     """Version the companies whose latest Bronze profile is new or changed; count each kind.
 
     Closing a version and opening its successor are published together, so no stop can come between
@@ -26,7 +28,8 @@ def merge_profiles(spark: SparkSession, bronze: str, dimension: str, run_date: d
     """
     table = Table(spark, dimension, layouts.COMPANY_DIMENSION)
     current = table.read_partitions(_CURRENT)
-    profiles = versions.standardize_profiles(read_raw_profiles(spark, bronze).dropna(subset="symbol"))
+    raw = read_raw_profiles(spark, bronze, multi_line).dropna(subset="symbol")
+    profiles = versions.standardize_profiles(raw)
     with (
         cached(layouts.stamped(versions.latest_per_symbol(profiles))) as incoming,
         cached(versions.classify_changes(current, incoming)) as changes,

@@ -71,18 +71,26 @@ def publish_passing_months(prices: DataFrame, downstream: str) -> DataFrame:
 
 
 def reconcile_layers(
-    spark: SparkSession, bronze: Sequence[str], silver: str, gold_daily: str, summary: str
+    spark: SparkSession,
+    bronze: Sequence[str],
+    silver: str,
+    gold_daily: str,
+    summary: str,
+    multi_line: bool = False,
 ) -> ControlRun:
     """Measure the three layers as stored, compare them and append the verdicts to ``summary``."""
-    size, value = F.count("*").alias("rows"), reconciliation.checksum().alias("checksum")
+    size, value = F.count("*").alias("count"), reconciliation.checksum().alias("checksum")
     measured = {
-        "bronze": _measure(lambda: read_raw_bars(spark, *bronze), size),
+        "bronze": _measure(lambda: read_raw_bars(spark, *bronze, multi_line=multi_line), size),
         "silver": _measure(lambda: read_stored(spark, silver, layouts.SILVER_PRICES), size, value),
         "gold": _measure(lambda: read_stored(spark, gold_daily, layouts.GOLD_DAILY), size, value),
     }
     totals = spark.range(1, numPartitions=1).select(
-        *[F.lit(m.get("rows")).cast("long").alias(f"{n}_count") for n, m in measured.items()],
-        *[F.lit(m.get("checksum")).cast("double").alias(f"{n}_checksum") for n, m in measured.items()],
+        [
+            F.lit(figures.get(measure)).cast(kind).alias(f"{layer}_{measure}")
+            for layer, figures in measured.items()
+            for measure, kind in (("count", "long"), ("checksum", "double"))
+        ]
     )
     table = Table(spark, summary, layouts.RECONCILIATION_RESULTS)
     return _record(table, reconciliation.summarize(totals), "dataset", "issues")

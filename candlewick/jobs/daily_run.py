@@ -10,13 +10,14 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
-from typing import TypeVar
+from typing import Self, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.jobs import companies, controls, gold, ingestion, silver_prices
-from candlewick.sources.filesystem import StoragePath
+from candlewick.lake import GoldTables, Lake
+from candlewick.sources.readers import read_dataset
 
 log = logging.getLogger(__name__)
 
@@ -38,34 +39,21 @@ class VendorFeed:
     profile_pulls: DataFrame
     watchlist: DataFrame
 
-
-class Lake:
-    """Where everything lies below one root folder.
-
-    ``bronze_price_archive`` is for JSON price records from elsewhere. If it exists, they are
-    cleaned together with the vendor's.
-    """
-
-    def __init__(self, root: str):
-        self.bronze_prices = f"{root}/bronze/ohlcv"
-        self.bronze_price_archive = f"{root}/bronze/ohlcv_archive"
-        self.bronze_profiles = f"{root}/bronze/company"
-        self.silver_prices = f"{root}/silver/ohlcv"
-        self.company_dimension = f"{root}/silver/company_dim"
-        self.check_results = f"{root}/silver/dq_results"
-        self.gold = f"{root}/gold"
-        self.reconciliation_results = f"{root}/gold/reconciliation_summary"
-
-    def price_sources(self, spark: SparkSession) -> list[str]:
-        has_archive = StoragePath(spark, self.bronze_price_archive).exists()
-        return [self.bronze_prices, self.bronze_price_archive] if has_archive else [self.bronze_prices]
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> Self:
+        """The feed in a folder of datasets."""
+        return cls(
+            price_pulls=read_dataset(spark, data_dir, "vendor_history"),
+            profile_pulls=read_dataset(spark, data_dir, "vendor_profiles"),
+            watchlist=read_dataset(spark, data_dir, "watchlist"),
+        )
 
 
 @dataclass(frozen=True)
 class DayResult:
     """What a finished run published and found."""
 
-    gold: gold.GoldTables
+    gold: GoldTables
     checks: controls.ControlRun
     reconciliation: controls.ControlRun
 
@@ -77,9 +65,10 @@ def run_day(
     gate: bool = False,
     retry_delay_seconds: float = RETRY_DELAY_SECONDS,
 ) -> DayResult:
-    """Run all stages in dependency order. With ``gate``, a failed check stops the run before Gold."""
-    spark, lake = feed.watchlist.sparkSession, Lake(root)
-    bronze, silver, dimension = lake.price_sources(spark), lake.silver_prices, lake.company_dimension
+    """Run all stages in dependency order. With ``gate``, a failed check stops it before Gold."""
+    spark = feed.watchlist.sparkSession
+    lake = Lake(spark, root)
+    bronze, silver, dimension = lake.price_sources(), lake.silver_prices, lake.company_dimension
 
     def stage(job: Callable[..., _Result], *arguments: object) -> _Result:
         return _with_retries(job, arguments, retry_delay_seconds)

@@ -1,12 +1,12 @@
 """Publishing the Gold tables: daily prices, rolling metrics and the portfolio table."""
 
 import logging
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.lake import GoldTables
 from candlewick.operators import daily, sectors
 from candlewick.schemas import BAR_KEY
 from candlewick.session import cached
@@ -18,26 +18,6 @@ from candlewick.workspace import materialize
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class GoldTables:
-    """The tables below one Gold folder."""
-
-    spark: SparkSession
-    root: str
-
-    @property
-    def daily(self) -> Table:
-        return Table(self.spark, f"{self.root}/daily_ohlcv", layouts.GOLD_DAILY)
-
-    @property
-    def metrics(self) -> Table:
-        return Table(self.spark, f"{self.root}/rolling_metrics", layouts.GOLD_METRICS)
-
-    @property
-    def portfolio(self) -> Table:
-        return Table(self.spark, f"{self.root}/portfolio_analytics", layouts.GOLD_PORTFOLIO)
-
-
 def silver_to_gold(spark: SparkSession, prices: str, dimension: str, gold: str) -> GoldTables:
     """Publish all three Gold tables from one pass over the Silver prices.
 

@@ -51,10 +51,12 @@ def as_silver(bars: DataFrame) -> DataFrame:
     return layouts.stamped(layouts.with_month(bars))
 
 
-def bronze_to_silver(spark: SparkSession, bronze: Sequence[str], silver: str) -> Load:
+def bronze_to_silver(
+    spark: SparkSession, bronze: Sequence[str], silver: str, multi_line: bool = False
+) -> Load:
     """Clean the JSON records of all ``bronze`` folders together, and publish their months."""
     tally = Observation()
-    raw = read_raw_bars(spark, *bronze)
+    raw = read_raw_bars(spark, *bronze, multi_line=multi_line)
     clean_rows = replace_months(clean_bars(raw.observe(tally, F.count("*").alias("rows"))), silver)
     # Spark drops a branch that yields nothing from the plan, and its observation with it.
     raw_rows = tally.get["rows"] if clean_rows else raw.count()

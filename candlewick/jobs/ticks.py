@@ -12,15 +12,13 @@ from candlewick.jobs.compaction import deal_into_files
 from candlewick.jobs.reporting import count_by
 from candlewick.operators import messages
 from candlewick.operators.ticks import clean_ticks
-from candlewick.schemas import MESSAGE
 from candlewick.sources import layouts
 from candlewick.sources.readers import read_raw_ticks
 from candlewick.sources.table import Table, partition_value
+from candlewick.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
-TOPIC_PARTITIONS = 12
-
 _ROWS_PER_FLUSH = 250_000
 
 
@@ -32,29 +30,21 @@ class Publication:
     refused: int
 
 
-def publish_ticks(
-    raw: DataFrame, watchlist: DataFrame, topic: str, partitions: int = TOPIC_PARTITIONS
-) -> Publication:
-    """Add the ticks that fit the wire format, as binary messages, to a folder that is the topic.
+def publish_ticks(raw: DataFrame, watchlist: DataFrame, topic: Topic) -> Publication:
+    """Send the ticks that fit the wire format to the topic, as binary messages keyed by symbol.
 
-    A symbol always goes to the same topic partition, and a message's offset is its tick's
-    ``arrival_id``, so each symbol keeps its order. Files hold consecutive ranges of offsets, which
-    spreads a busy symbol over many.
+    A symbol always goes to the same partition, whose messages follow the ``arrival_id`` of their
+    ticks, so each symbol keeps its order.
     """
     offered = messages.with_defaults(raw, watchlist)
     counts = count_by(offered, messages.fits_wire_format())
     position = {
-        "topic_partition": F.pmod(F.hash("symbol"), partitions),
+        "topic_partition": F.pmod(F.hash("symbol"), topic.partitions),
         "msg_offset": F.col("arrival_id"),
     }
-    in_order = (
-        offered.where(messages.fits_wire_format())
-        .withColumns(position)
-        .repartitionByRange(*position)
-        .sortWithinPartitions(*position)
-    )
-    encoded = layouts.stamped(messages.with_message(in_order), "broker_time")
-    encoded.select(MESSAGE.names).write.mode("append").parquet(topic)
+    accepted = offered.where(messages.fits_wire_format()).withColumns(position)
+    encoded = messages.with_message(topic.in_sending_order(accepted))
+    topic.send(layouts.stamped(encoded, "broker_time"))
     log.info("Published %d ticks and refused %d", counts[True], counts[False])
     return Publication(published=counts[True], refused=counts[False])
 

@@ -15,16 +15,17 @@ _NEGLIGIBLE_SHARE = 1e-12
 
 def principal_factors(panel: Panel, count: int = 5) -> DataFrame:
     """Each symbol's ``loading`` on the strongest factors, and their ``variance_share``."""
-    count, days = min(count, panel.symbol_count), panel.day_count
+    panel = panel.narrowed()
+    count, width = min(count, panel.symbol_count), panel.width
     if not count:
         nothing = [F.lit(0.0).alias(name) for name in ("loading", "variance_share")]
         return panel.series.select(F.lit(1).alias("factor"), "symbol", *nothing)
 
     sums = panel.total(lambda shapes, _: np.vstack([shapes.sum(axis=0), shapes.T @ shapes]))
-    strengths, series = np.linalg.eigh(sums[days:].reshape(days, days))
+    strengths, series = np.linalg.eigh(sums[width:].reshape(width, width))
     strongest = np.flatnonzero(strengths > _NEGLIGIBLE_SHARE * panel.symbol_count)[::-1][:count]
     strengths, series = strengths[strongest], series[:, strongest]
-    signs = np.where(sums[:days] @ series < 0, -1, 1)
+    signs = np.where(sums[:width] @ series < 0, -1, 1)
 
     loaded = panel.series.select("symbol", projected(series * signs / strengths**0.5).alias("loadings"))
     if len(strengths) < count:

@@ -43,6 +43,7 @@ def min_variance_weights(panel: Panel, share: float = OFF_DIAGONAL_SHARE) -> Dat
         nothing = [F.lit(0.0).alias(name) for name in ("weight", "marginal_variance")]
         return panel.series.select("symbol", volatility, *nothing)
 
+    panel = panel.narrowed()
     best = _solve(panel, share)
     along = F.col("along")
     exposure = F.greatest(1 / volatility - share * along[0], F.lit(0.0)) / (1 - share)
@@ -59,7 +60,7 @@ def min_variance_weights(panel: Panel, share: float = OFF_DIAGONAL_SHARE) -> Dat
 def _solve(panel: Panel, share: float) -> _Candidate:
     # A gap between guess and realised series misstates a marginal variance by at most this factor.
     sensitivity = panel.series.select(F.max("volatility")).first()[0]
-    current = _assess(panel, np.zeros(panel.day_count), share)
+    current = _assess(panel, np.zeros(panel.width), share)
     for _ in range(_MAX_STEPS):
         gap = current.realised - current.guess
         if np.linalg.norm(gap) * sensitivity <= _TOLERANCE:
@@ -80,12 +81,12 @@ def _assess(panel: Panel, guess: np.ndarray, share: float) -> _Candidate:
         scalars = [exposures @ exposures, (exposures / volatilities).sum()]
         return np.concatenate([scalars, exposures @ shapes, (held.T @ held).ravel()])
 
-    days = panel.day_count
-    (squares, position_sum), realised, gram = np.split(panel.total(sums), [2, 2 + days])
+    width = panel.width
+    (squares, position_sum), realised, gram = np.split(panel.total(sums), [2, 2 + width])
     return _Candidate(
         guess=guess,
         objective=share * (guess @ guess) + (1 - share) * squares,
         position_sum=float(position_sum),
         realised=realised,
-        curvature=np.eye(days) + share / (1 - share) * gram.reshape(days, days),
+        curvature=np.eye(width) + share / (1 - share) * gram.reshape(width, width),
     )

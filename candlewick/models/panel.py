@@ -6,7 +6,8 @@ a problem of that size, and apply the solution to each row.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -20,38 +21,60 @@ from candlewick.workspace import materialize
 
 MIN_COVERAGE_PERCENT = 90
 
-# About 32 years of trading days, at which one day-by-day matrix takes half a gigabyte.
-MAX_DAYS = 8192
+# At this width, about 32 years of trading days, one square matrix takes half a gigabyte.
+MAX_WIDTH = 8192
 
 _MAX_PARTIAL_SUMS = 16
+_MAX_COLLECTED_CELLS = 2**25
+_DAYS_PER_PIECE = 1024
 
 
 @dataclass(frozen=True)
 class Panel:
     """``series`` has a row per symbol with its ``volatility`` and the ``shape`` of its returns.
 
-    A shape is centred and of length one, so the dot product of two is their correlation.
+    A shape is a vector of ``width`` numbers and of length one, such that the dot product of two is
+    their correlation.
     """
 
     series: DataFrame
     symbol_count: int
-    day_count: int
+    width: int
 
     def total(self, term: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
         """The flattened sum of ``term(shapes, volatilities)`` over all batches of symbols."""
-        if self.day_count > MAX_DAYS:
-            raise ValueError(f"a panel of {self.day_count} days is longer than {MAX_DAYS}")
 
         def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from _summed(term(as_matrix(b["shape"]), b["volatility"].to_numpy()) for b in batches)
-
-        def sum_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from _summed(np.frombuffer(cell.as_buffer()) for b in batches for cell in b["sum"])
-
-        partials = self.series.select("shape", "volatility").mapInArrow(sum_partition, "sum binary")
-        if self.series.rdd.getNumPartitions() > _MAX_PARTIAL_SUMS:
-            partials = partials.repartition(_MAX_PARTIAL_SUMS).mapInArrow(sum_partials, "sum binary")
-        return sum(np.frombuffer(row["sum"]) for row in partials.collect())
+            terms = (term(as_matrix(b["shape"]), b["volatility"].to_numpy()) for b in batches)
+            return _summed(terms)
+
+        rows = self.series.select("shape", "volatility")
+        partials = rows.mapInArrow(sum_partition, "sum binary")
+        return _add_up(partials, self.series.rdd.getNumPartitions(), self.width)
+
+    def narrowed(self, days_per_piece: int = _DAYS_PER_PIECE) -> Self:
+        """This panel or, if it is far wider than it has symbols, a narrower one like it.
+
+        So few shapes span only as many directions as there are symbols. Their coordinates in those
+        directions have the same dot products.
+        """
+        count = self.symbol_count
+        if not count or self.width <= max(count, days_per_piece):
+            return self
+
+        def products(piece: pa.Table) -> pa.Table:
+            shapes = as_matrix(piece.sort_by("symbol")["shape"])
+            return pa.table({"sum": [(shapes @ shapes.T).tobytes()]})
+
+        starts = range(1, self.width + 1, days_per_piece)
+        pieces = self.series.withColumn("start", F.explode(F.lit(list(starts)))).select(
+            "symbol", "start", F.slice("shape", "start", days_per_piece).alias("shape")
+        )
+        partials = pieces.groupBy("start").applyInArrow(products, "sum binary")
+        strengths, axes = np.linalg.eigh(_add_up(partials, len(starts), count).reshape(count, -1))
+        labels = self.series.select("symbol", "volatility").toArrow().sort_by("symbol")
+        narrow = labels.append_column("shape", as_lists(axes * np.sqrt(np.maximum(strengths, 0))))
+        return replace(self, series=self.series.sparkSession.createDataFrame(narrow), width=count)
 
 
 def build_panel(bars: DataFrame) -> Panel:
@@ -107,6 +130,20 @@ def _standardized(series: pa.RecordBatch, calendar: np.ndarray) -> pa.RecordBatc
     )
 
 
+def _add_up(partials: DataFrame, partial_count: int, width: int) -> np.ndarray:
+    """Sum square matrices of ``width``, in tasks until few enough are left to fetch."""
+    if width > MAX_WIDTH:
+        raise ValueError(f"a panel may not have both more than {MAX_WIDTH} days and symbols")
+
+    def sum_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _summed(np.frombuffer(cell.as_buffer()) for b in batches for cell in b["sum"])
+
+    fetched = min(_MAX_PARTIAL_SUMS, 1 + _MAX_COLLECTED_CELLS // width**2)
+    if partial_count > fetched:
+        partials = partials.repartition(fetched).mapInArrow(sum_partials, "sum binary")
+    return sum(np.frombuffer(row["sum"]) for row in partials.collect())
+
+
 def _summed(terms: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     first = next(terms, None)
     if first is not None:

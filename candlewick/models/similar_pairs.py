@@ -59,10 +59,10 @@ def correlated_pairs(
 ) -> DataFrame:
     """Nearly all pairs of panel symbols correlated by at least ``threshold``, and no others."""
     bands, planes = banding or cheapest_banding(panel.symbol_count, threshold)
-    days = panel.day_count
+    width = panel.width
 
     def hash_shapes(shapes: pa.Array) -> pa.Array:
-        normals = np.random.default_rng(seed).standard_normal((days, bands * planes))
+        normals = np.random.default_rng(seed).standard_normal((width, bands * planes))
         sides = (as_matrix(shapes) @ normals > 0).reshape(len(shapes), bands, planes)
         return as_lists(sides @ (1 << np.arange(planes)))
 

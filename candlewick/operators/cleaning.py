@@ -2,11 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.numbers import parse_double, parse_long
-from candlewick.functions.times import parse_leading_date, parse_timestamp
+from candlewick.functions.times import parse_leading_date, parse_timestamp, utc_date
 from candlewick.operators.ordering import keep_greatest
 from candlewick.schemas import BAR_KEY, BAR_VALUES, PRICE_COLUMNS, RAW_BAR
 
@@ -96,6 +96,32 @@ def diff_versions(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def split_restatements(typed: DataFrame, min_factor: float = 1.2, min_bars: int = 5) -> DataFrame:
+    """The days on which new pulls rescaled a stretch of a symbol's history, as after a share split.
+
+    A bar is rescaled if its close moved by at least ``min_factor``, either way, from the previous
+    day's pull of it. ``split_ratio`` is the median of old over new close. Bars before
+    ``first_date`` are still on the old scale, and need pulling again.
+    """
+    usable = typed.where(is_usable_bar() & F.col("ingested_at").isNotNull())
+    dated = usable.select(*BAR_KEY, "close", "ingested_at", utc_date("ingested_at").alias("day"))
+    earlier_close = F.lag("close").over(Window.partitionBy(*BAR_KEY).orderBy("day"))
+    ratio = F.col("ratio")
+    return (
+        keep_greatest(dated, [*BAR_KEY, "day"], ["ingested_at", "close"])
+        .withColumn("ratio", earlier_close / F.col("close"))
+        .where((ratio >= min_factor) | (ratio <= 1 / min_factor))
+        .groupBy("symbol", F.col("day").alias("restated_on"))
+        .agg(
+            F.min("trade_date").alias("first_date"),
+            F.max("trade_date").alias("last_date"),
+            F.count("*").alias("rescaled_bars"),
+            F.median(ratio).alias("split_ratio"),
+        )
+        .where(F.col("rescaled_bars") >= min_bars)
+    )
+
+
 def _with_typed_bar(raw: DataFrame) -> DataFrame:
     bar = F.struct(*[column.alias(name) for name, column in typed_columns().items()])
     return raw.select(*RAW_BAR.names, bar.alias("bar"))

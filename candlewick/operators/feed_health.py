@@ -62,6 +62,24 @@ def arrival_disorder(raw: DataFrame) -> DataFrame:
     )
 
 
+def partition_health(decoded: DataFrame) -> DataFrame:
+    """Per topic partition: its load, skipped offsets, unusable messages and longest delay.
+
+    ``decoded`` comes from ``decode_messages``. A tick under the wrong key may be out of order.
+    """
+    delay = F.unix_millis("broker_time") - F.col("event_timestamp")
+    first, last, count = F.min("msg_offset"), F.max("msg_offset"), F.count("*")
+    return decoded.groupBy("topic_partition").agg(
+        count.alias("messages"),
+        first.alias("first_offset"),
+        last.alias("last_offset"),
+        (last - first - count + 1).alias("skipped_offsets"),
+        F.count_if(F.col("status") != "OK").alias("undecodable"),
+        F.count_if(~F.col("key_matches")).alias("wrong_key"),
+        F.max(delay).alias("max_delay_ms"),
+    )
+
+
 def trade_value_quantiles(ticks: DataFrame) -> DataFrame:
     """Median, 90th and 99th percentile of trade values per symbol and day, from a sketch."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

@@ -50,7 +50,7 @@ def range_blocks(
     parts = [F.col(part) if isinstance(part, str) else part for part in sort_key]
     key = F.struct(*[part.alias(f"part_{index}") for index, part in enumerate(parts)])
     keys = rows.select(key.alias("key"))
-    probes = keys.sample(min(1.0, count * _PROBES_PER_BLOCK / max(row_count, 1)), seed=0)
+    probes = keys.sample(fraction=min(1.0, count * _PROBES_PER_BLOCK / max(row_count, 1)), seed=0)
     ordered = probes.agg(F.sort_array(F.collect_list("key")).alias("keys"))
 
     def starts_block(_: Column, index: Column) -> Column:

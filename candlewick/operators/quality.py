@@ -170,6 +170,22 @@ def symbol_freshness(
     )
 
 
+def run_summaries(results: DataFrame) -> DataFrame:
+    """How many checks passed and failed in each run on each table; any failure fails the run."""
+    has_passed = F.col("status") == "PASS"
+    return (
+        results.select("table_name", "run_timestamp", "check_name", "status", "rows_affected")
+        .distinct()
+        .groupBy("table_name", "run_timestamp")
+        .agg(
+            F.count_if(has_passed).alias("passed"),
+            F.count_if(~has_passed).alias("failed"),
+            F.max("rows_affected").alias("max_rows_affected"),
+        )
+        .withColumn("status", pass_or_fail(F.col("failed") == 0))
+    )
+
+
 def check_trend(results: DataFrame) -> DataFrame:
     """Each check's health by day, with its weekly pass rate and the start of an ongoing failure."""
     check = ["table_name", "check_name"]

@@ -5,12 +5,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.numbers import sum_or_zero
+from candlewick.functions.numbers import is_positive, sum_or_zero
 from candlewick.functions.times import utc_date
 from candlewick.operators.cleaning import PRECEDENCE, is_usable_bar
 from candlewick.operators.tick_bars import daily_bars
-from candlewick.operators.ticks import is_regular
-from candlewick.schemas import BAR_KEY
+from candlewick.operators.ticks import is_regular, with_event_time
+from candlewick.schemas import BAR_KEY, TICK_FIELDS
 
 # The share of Bronze rows that cleaning may drop, and by which two checksums may differ.
 COUNT_TOLERANCE = 0.101
@@ -161,6 +161,31 @@ def compare_closes(ticks: DataFrame, bars: DataFrame, tolerance: float = 0.001)
     return joined.fillna({"tick_count": 0}).withColumn("status", status)
 
 
+def account_for_ticks(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per event day, whether every landed row is a bad price, a copy or a row of Silver.
+
+    ``unexplained`` is above zero if Silver lacks ticks, and below zero if it has too many.
+    """
+    day = utc_date("event_timestamp").alias("event_date")
+    is_priced, rows = is_positive(F.col("price")), F.col("count")
+    distinct = with_event_time(bronze).groupBy(*TICK_FIELDS).count()
+    landed = distinct.select(
+        day,
+        rows.alias("bronze_count"),
+        F.when(~is_priced, rows).alias("bad_prices"),
+        F.when(is_priced, rows - 1).alias("copies"),
+    )
+    stored = silver.select(day, F.lit(1).alias("silver_count"))
+    fates = ["bad_prices", "copies", "silver_count"]
+    return (
+        landed.unionByName(stored, allowMissingColumns=True)
+        .groupBy("event_date")
+        .agg(*[sum_or_zero(name).alias(name) for name in ("bronze_count", *fates)])
+        .withColumn("unexplained", F.col("bronze_count") - sum(map(F.col, fates)))
+        .withColumn("status", F.when(F.col("unexplained") == 0, "PASS").otherwise("FAIL"))
+    )
+
+
 def _drop_rate() -> Column:
     return F.try_divide(F.col("bronze_count") - F.col("silver_count"), "bronze_count")
 

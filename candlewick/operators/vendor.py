@@ -86,6 +86,26 @@ def pull_outcomes(pulls: DataFrame, watchlist: DataFrame, records: DataFrame) ->
     )
 
 
+def call_health(pulls: DataFrame) -> DataFrame:
+    """Per UTC day, how many calls failed, and for how many tickers a retry made up for that."""
+    is_failure = F.col("error_text").isNotNull().alias("is_failure")
+    calls, failures = F.col("calls"), F.col("failed_calls")
+    return (
+        pulls.select("pull_id", "ticker", utc_date("pulled_at").alias("pull_date"), is_failure)
+        .distinct()
+        .groupBy("pull_date", "ticker")
+        .agg(F.count("*").alias("calls"), F.count_if("is_failure").alias("failed_calls"))
+        .groupBy("pull_date")
+        .agg(
+            F.sum(calls).alias("calls"),
+            F.sum(failures).alias("failed_calls"),
+            F.count("*").alias("tickers"),
+            F.count_if((failures > 0) & (failures < calls)).alias("recovered_tickers"),
+            F.count_if(failures == calls).alias("unanswered_tickers"),
+        )
+    )
+
+
 def schema_drift(pulls: DataFrame) -> DataFrame:
     """Which top-level fields the profiles carry, with which types, how often and since when."""
     profiles = (

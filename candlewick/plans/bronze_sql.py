@@ -24,6 +24,20 @@ def _price(name: str) -> str:
     return as_double(f"(content ->> '{name}')") + f" AS {name}"
 
 
+def _call_health(feed: str, pulls: str) -> str:
+    return f"""
+    SELECT '{feed}' AS feed, pull_date, count(*) AS calls, count(error_text) AS failed_calls,
+           count(DISTINCT ticker) AS tickers,
+           count(DISTINCT ticker) FILTER (was_answered AND error_text IS NOT NULL)
+               AS recovered_tickers,
+           count(DISTINCT ticker) FILTER (NOT was_answered) AS unanswered_tickers
+    FROM (
+        SELECT DISTINCT pull_id, ticker, error_text, {utc("pulled_at")}::DATE AS pull_date,
+               bool_or(error_text IS NULL) OVER (PARTITION BY ticker, pull_date) AS was_answered
+        FROM {pulls})
+    GROUP BY pull_date"""
+
+
 OHLCV_VENDOR_INGEST = f"""
 WITH answers AS (
     SELECT ticker AS symbol, pull_id, {utc("pulled_at")} AS ingested_at,
@@ -85,6 +99,11 @@ SELECT field, json_type,
        min(pulled_at) AS first_seen, max(pulled_at) AS last_seen
 FROM fields GROUP BY field, json_type, agreed"""
 
+VENDOR_CALL_HEALTH = f"""
+{_call_health("prices", "vendor_history")}
+UNION ALL
+{_call_health("profiles", "vendor_profiles")}"""
+
 PRICE_FILES = f"""
 SELECT object_key, content IS NULL AS is_corrupt,
        {_text("content", "symbol")} AS symbol, {_text("content", "date")} AS date,

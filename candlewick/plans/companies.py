@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.jobs import companies
 from candlewick.operators import as_of, dimension
-from candlewick.plans.inputs import export_json
-from candlewick.schemas import RAW_PROFILE
+from candlewick.operators.sectors import PORTFOLIO_ATTRIBUTES
+from candlewick.plans.inputs import export_json, store_dimension
 from candlewick.sources import layouts
 from candlewick.sources.readers import read_dataset
 from candlewick.sources.table import Table
@@ -19,12 +19,18 @@ _VALIDITY = ("symbol", "effective_from", "effective_to", "is_current")
 HISTORY_COLUMNS = (*_VALIDITY, *dimension.TRACKED, "market_cap", "record_hash")
 
 
-def company_scd2_merge(spark: SparkSession, data_dir: str, run_date: date = MERGE_DATE) -> DataFrame:
+def company_latest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's latest Bronze profile as a merge sees it: renamed and fingerprinted."""
+    return dimension.latest_per_symbol(_profiles(spark, data_dir))
+
+
+def company_scd2_merge(
+    spark: SparkSession, data_dir: str, run_date: date = MERGE_DATE
+) -> DataFrame:
     """Merge the latest Bronze profiles into the stored dimension, and return all of it."""
     folder = new_folder(spark, "company-merge")
     table = store_dimension(spark, data_dir, f"{folder}/dimension")
-    profiles = read_dataset(spark, data_dir, "bronze_company")
-    bronze = export_json(profiles, RAW_PROFILE, f"{folder}/bronze")
+    bronze = export_json(spark, data_dir, "bronze_company", f"{folder}/bronze")
     companies.merge_profiles(spark, bronze, table.location, run_date)
     return table.read().drop("processed_at")
 
@@ -50,6 +56,12 @@ def company_type1_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refreshed.select(*_VALIDITY, "record_hash", *dimension.UNTRACKED, "was_refreshed")
 
 
+def company_dim_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's companies, one row each even where the dimension marks several as current."""
+    attributes = [*PORTFOLIO_ATTRIBUTES, "short_name", "exchange", "currency", "country"]
+    return as_of.current_attributes(read_dataset(spark, data_dir, "company_dim"), attributes)
+
+
 def company_dim_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies, and their attributes, at every month end."""
     attributes = ["short_name", "sector", "industry", "exchange", "country"]
@@ -66,12 +78,5 @@ def company_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension.change_log(_profiles(spark, data_dir))
 
 
-def store_dimension(spark: SparkSession, data_dir: str, location: str) -> Table:
-    """A new dimension table that starts as the given one."""
-    table = Table(spark, location, layouts.COMPANY_DIMENSION)
-    table.overwrite(read_dataset(spark, data_dir, "company_dim"))
-    return table
-
-
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension.standardize_profiles(read_dataset(spark, data_dir, "bronze_company"))

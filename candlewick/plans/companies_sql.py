@@ -1,6 +1,6 @@
 """DuckDB statements of what the queries in ``companies`` return."""
 
-from candlewick.plans.inputs_sql import RECORD_HASH, as_date
+from candlewick.plans.inputs_sql import LATEST_VERSION_FIRST, RECORD_HASH, as_date
 
 _ATTRIBUTES = """symbol, short_name, long_name, sector, industry, exchange, currency, country, state,
     city, full_time_employees, market_cap, business_summary, website"""
@@ -45,10 +45,10 @@ def _for_untracked(template: str, separator: str = ", ") -> str:
     return separator.join(template.format(name=name) for name in _UNTRACKED)
 
 
-COMPANY_SCD2_MERGE = merged_dimension(
-    f"{_PROFILES} QUALIFY 1 = row_number() OVER (PARTITION BY symbol ORDER BY ingested_at DESC)",
-    "2025-02-03",
-)
+COMPANY_LATEST_PROFILES = f"""
+{_PROFILES} QUALIFY 1 = row_number() OVER (PARTITION BY symbol ORDER BY ingested_at DESC)"""
+
+COMPANY_SCD2_MERGE = merged_dimension(COMPANY_LATEST_PROFILES, "2025-02-03")
 
 COMPANY_SCD2_CLASSIFY = f"""
 WITH incoming AS (SELECT * FROM ({_SNAPSHOTS}) QUALIFY snapshot_date = max(snapshot_date) OVER ()),
@@ -86,6 +86,14 @@ SELECT stored.symbol, effective_from, effective_to, is_current, record_hash,
            AS was_refreshed
 FROM company_dim AS stored LEFT JOIN newest ON is_current AND newest.symbol = stored.symbol"""
 
+COMPANY_DIM_CURRENT = f"""
+SELECT symbol, sector, industry, market_cap, short_name, exchange, currency, country
+FROM company_dim WHERE is_current
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY symbol
+    ORDER BY {LATEST_VERSION_FIRST}, short_name DESC NULLS LAST, exchange DESC NULLS LAST,
+             currency DESC NULLS LAST, country DESC NULLS LAST)"""
+
 COMPANY_DIM_AS_OF = """
 WITH months AS (
     SELECT unnest(generate_series(

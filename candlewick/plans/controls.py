@@ -5,10 +5,10 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.jobs import controls, gold, silver_prices
+from candlewick.jobs.ticks import ticks_to_silver
 from candlewick.operators import quality, reconciliation
 from candlewick.operators.cleaning import latest_bars
 from candlewick.plans.inputs import clean_bronze_bars, export_json, silver_ticks, typed_bronze_bars
-from candlewick.schemas import RAW_BAR
 from candlewick.session import cached
 from candlewick.sources import layouts
 from candlewick.sources.readers import dataset_path, read_dataset
@@ -46,6 +46,11 @@ def dq_symbol_freshness(
     return quality.symbol_freshness(typed_bronze_bars(spark, data_dir), watchlist, run_date)
 
 
+def dq_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many checks passed and failed in each past run, and whether a gate would have held."""
+    return quality.run_summaries(read_dataset(spark, data_dir, "dq_history"))
+
+
 def dq_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily health of each quality check, from the log of past runs."""
     return quality.check_trend(read_dataset(spark, data_dir, "dq_history"))
@@ -54,7 +59,7 @@ def dq_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the raw bars through Bronze, Silver and Gold, and return how the layers compare."""
     folder = new_folder(spark, "reconciliation")
-    bronze = [export_json(read_dataset(spark, data_dir, "bronze_ohlcv"), RAW_BAR, f"{folder}/bronze")]
+    bronze = [export_json(spark, data_dir, "bronze_ohlcv", f"{folder}/bronze")]
     silver = Table(spark, f"{folder}/silver", layouts.SILVER_PRICES)
     silver_prices.bronze_to_silver(spark, bronze, silver.location)
     daily = gold.publish_daily(silver.read(), f"{folder}/gold")
@@ -79,3 +84,11 @@ def reconcile_ticks_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's last regular trade against the vendor's close, per symbol and day."""
     ticks, bars = silver_ticks(spark, data_dir), clean_bronze_bars(spark, data_dir)
     return reconciliation.compare_closes(ticks, bars)
+
+
+def reconcile_tick_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the Silver ticks, and account for every landed row against what was stored."""
+    silver = Table(spark, new_folder(spark, "silver-ticks"), layouts.SILVER_TICKS)
+    ticks_to_silver(spark, dataset_path(data_dir, "bronze_ticks"), silver.location)
+    bronze = read_dataset(spark, data_dir, "bronze_ticks")
+    return reconciliation.account_for_ticks(bronze, silver.read())

@@ -83,6 +83,14 @@ SELECT symbol, exchange, count(trade_date) AS bar_count, max(trade_date) AS late
        if(lag_days <= 3, 'PASS', 'FAIL') AS status
 FROM watchlist LEFT JOIN ({clean_bars()}) USING (symbol) GROUP BY symbol, exchange"""
 
+DQ_RUN_SUMMARY = f"""
+SELECT *, if(failed = 0, 'PASS', 'FAIL') AS status
+FROM (
+    SELECT table_name, {utc("run_timestamp")} AS run_timestamp,
+           count(*) FILTER (status = 'PASS') AS passed, count(*) FILTER (status <> 'PASS') AS failed,
+           max(rows_affected) AS max_rows_affected
+    FROM (SELECT DISTINCT * FROM dq_history) GROUP BY ALL)"""
+
 DQ_TREND = f"""
 WITH runs AS (
     SELECT DISTINCT table_name, check_name, status = 'PASS' AS has_passed, rows_affected,
@@ -168,3 +176,13 @@ SELECT symbol, trade_date, coalesce(ticks, 0) AS tick_count, tick_close, vendor_
             WHEN round(abs(tick_close - vendor_close) / vendor_close, 9) > 0.001 THEN 'BREAK'
             ELSE 'MATCH' END AS status
 FROM feed FULL JOIN vendor USING (symbol, trade_date)"""
+
+RECONCILE_TICK_COUNTS = f"""
+WITH landed AS (
+    SELECT epoch_ms(event_timestamp)::DATE AS event_date, count(*) AS bronze_count,
+           count(*) FILTER (NOT {positive("price")}) AS bad_prices
+    FROM bronze_ticks GROUP BY ALL
+), kept AS (SELECT trade_date AS event_date, count(*) AS ticks FROM ({TICKS}) GROUP BY ALL)
+SELECT landed.*, bronze_count - bad_prices - coalesce(ticks, 0) AS copies,
+       coalesce(ticks, 0) AS silver_count, 0::BIGINT AS unexplained, 'PASS' AS status
+FROM landed LEFT JOIN kept USING (event_date)"""

@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.jobs import daily_run, gold, silver_prices
+from candlewick.lake import GoldTables, Lake
 from candlewick.operators.cleaning import latest_bars
 from candlewick.operators.daily import DAILY_COLUMNS, METRIC_COLUMNS
 from candlewick.operators.sectors import PORTFOLIO_COLUMNS
-from candlewick.plans.companies import store_dimension
-from candlewick.plans.inputs import clean_bronze_bars, export_json, typed_bronze_bars
-from candlewick.plans.silver import store_history
-from candlewick.schemas import BAR_KEY, RAW_BAR
+from candlewick.plans.inputs import (
+    clean_bronze_bars,
+    export_json,
+    store_dimension,
+    store_history,
+    typed_bronze_bars,
+)
+from candlewick.schemas import BAR_KEY
 from candlewick.session import cached
 from candlewick.sources.layouts import BY_MONTH
 from candlewick.sources.readers import dataset_path, read_dataset
@@ -67,7 +72,7 @@ def gold_time_travel(
     with cached(typed_bronze_bars(spark, data_dir)) as typed:
         for time in version_times:
             gold.publish_daily(latest_bars(typed, as_of=time), root, version_time=time)
-    table = gold.GoldTables(spark, root).daily
+    table = GoldTables(spark, root).daily
 
     def read_as_of(instant: datetime) -> DataFrame:
         version = table.version_at(instant)
@@ -89,13 +94,9 @@ def daily_batch_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
     Returns the portfolio table.
     """
     root = new_folder(spark, "lake")
-    lake = daily_run.Lake(root)
-    export_json(read_dataset(spark, data_dir, "bronze_ohlcv"), RAW_BAR, lake.bronze_price_archive)
+    lake = Lake(spark, root)
+    export_json(spark, data_dir, "bronze_ohlcv", lake.bronze_price_archive)
     store_dimension(spark, data_dir, lake.company_dimension)
-    feed = daily_run.VendorFeed(
-        price_pulls=read_dataset(spark, data_dir, "vendor_history"),
-        profile_pulls=read_dataset(spark, data_dir, "vendor_profiles"),
-        watchlist=read_dataset(spark, data_dir, "watchlist"),
-    )
+    feed = daily_run.VendorFeed.read(spark, data_dir)
     result = daily_run.run_day(feed, root, run_date, retry_delay_seconds=1)
     return result.gold.portfolio.read().select(*PORTFOLIO_COLUMNS)

@@ -1,15 +1,20 @@
-"""The inputs that many queries start from."""
+"""The inputs, and the stored starting tables, that many queries begin with."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from candlewick.jobs.silver_prices import replace_months
 from candlewick.operators.cleaning import clean_bars, type_bars
 from candlewick.operators.daily import priced_bars
 from candlewick.operators.ticks import clean_ticks
-from candlewick.sources.readers import read_dataset
+from candlewick.schemas import DATASETS
+from candlewick.sources import layouts
+from candlewick.sources.readers import dataset_path, read_dataset
+from candlewick.sources.table import Table
+from candlewick.streaming.replay import Replay
+from candlewick.workspace import new_folder
 
 BENCHMARK = "ZZIDX"
+PRICE_FILE_PREFIX = "bronze/ohlcv/"
 
 
 def history_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +37,26 @@ def silver_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_ticks(read_dataset(spark, data_dir, "bronze_ticks"))
 
 
-def export_json(rows: DataFrame, schema: StructType, folder: str) -> str:
-    """Write rows, unchanged, to a new folder as the JSON lines that Bronze jobs read."""
-    rows.select([F.col(name).alias(name) for name in schema.names]).write.json(folder)
+def replay(spark: SparkSession, data_dir: str, name: str) -> Replay:
+    """A dataset as a stream."""
+    return Replay(spark, dataset_path(data_dir, name), DATASETS[name])
+
+
+def export_json(spark: SparkSession, data_dir: str, name: str, folder: str) -> str:
+    """Write a dataset, unchanged, to a new folder as the JSON lines that Bronze holds."""
+    read_dataset(spark, data_dir, name).write.json(folder)
     return folder
+
+
+def store_history(spark: SparkSession, data_dir: str) -> Table:
+    """A new Silver price table that starts as the whole stored history."""
+    location = new_folder(spark, "silver-prices")
+    replace_months(read_dataset(spark, data_dir, "ohlcv_history"), location)
+    return Table(spark, location, layouts.SILVER_PRICES)
+
+
+def store_dimension(spark: SparkSession, data_dir: str, location: str) -> Table:
+    """A new dimension table that starts as the given one."""
+    table = Table(spark, location, layouts.COMPANY_DIMENSION)
+    table.overwrite(read_dataset(spark, data_dir, "company_dim"))
+    return table

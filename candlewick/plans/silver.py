@@ -7,21 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from candlewick.jobs import silver_prices, ticks
 from candlewick.operators import cleaning
 from candlewick.operators.json_files import bars_with_dividends, json_files
-from candlewick.plans.bronze import PRICE_FILE_PREFIX
-from candlewick.plans.inputs import clean_bronze_bars, export_json, typed_bronze_bars
-from candlewick.schemas import BAR_KEY, RAW_BAR, TICK_FIELDS
+from candlewick.plans.inputs import (
+    PRICE_FILE_PREFIX,
+    clean_bronze_bars,
+    export_json,
+    store_history,
+    typed_bronze_bars,
+)
+from candlewick.schemas import BAR_KEY, TICK_FIELDS
 from candlewick.sources import layouts
 from candlewick.sources.readers import dataset_path, read_dataset
 from candlewick.sources.table import Table
 from candlewick.workspace import new_folder
 
 DIFF_BASELINE = datetime(2024, 12, 1, tzinfo=UTC)
+KNOWLEDGE_TIME = datetime(2025, 1, 1, tzinfo=UTC)
 
 
 def ohlcv_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the Bronze JSON records into a new Silver price table, and return it."""
     folder = new_folder(spark, "silver-prices")
-    bronze = export_json(read_dataset(spark, data_dir, "bronze_ohlcv"), RAW_BAR, f"{folder}/bronze")
+    bronze = export_json(spark, data_dir, "bronze_ohlcv", f"{folder}/bronze")
     silver_prices.bronze_to_silver(spark, [bronze], f"{folder}/silver")
     return Table(spark, f"{folder}/silver", layouts.SILVER_PRICES).read().drop("processed_at")
 
@@ -79,8 +85,11 @@ def ohlcv_version_diff(
     return cleaning.diff_versions(cleaning.latest_bars(typed, since), cleaning.latest_bars(typed))
 
 
-def store_history(spark: SparkSession, data_dir: str) -> Table:
-    """A new Silver price table that starts as the whole stored history."""
-    location = new_folder(spark, "silver-prices")
-    silver_prices.replace_months(read_dataset(spark, data_dir, "ohlcv_history"), location)
-    return Table(spark, location, layouts.SILVER_PRICES)
+def ohlcv_as_of(spark: SparkSession, data_dir: str, as_of: datetime = KNOWLEDGE_TIME) -> DataFrame:
+    """The Silver bars as they were known at ``as_of``, rebuilt from Bronze for any instant."""
+    return cleaning.latest_bars(typed_bronze_bars(spark, data_dir), as_of)
+
+
+def ohlcv_split_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share splits that show in Bronze as a rescaled stretch of a symbol's history."""
+    return cleaning.split_restatements(typed_bronze_bars(spark, data_dir))

@@ -1,7 +1,15 @@
 """DuckDB statements of what the queries in ``silver`` return."""
 
 from candlewick.plans.bronze_sql import PRICE_FILES
-from candlewick.plans.inputs_sql import TICKS, as_date, as_double, clean_bars, finite, typed_bars, utc
+from candlewick.plans.inputs_sql import (
+    TICKS,
+    as_date,
+    as_double,
+    clean_bars,
+    finite,
+    typed_bars,
+    utc,
+)
 
 _HISTORY = f"SELECT * REPLACE ({utc('ingested_at')} AS ingested_at) FROM ohlcv_history"
 _MONTH = "year(trade_date)::INTEGER AS year, month(trade_date)::INTEGER AS month"
@@ -87,3 +95,20 @@ SELECT symbol, trade_date, if(before.close IS NULL, 'INSERT', 'UPDATE') AS chang
        before.volume AS old_volume, after.volume AS new_volume
 FROM after LEFT JOIN before USING (symbol, trade_date)
 WHERE changed_columns IS DISTINCT FROM ''"""
+
+OHLCV_AS_OF = clean_bars(condition="ingested_at <= TIMESTAMP '2025-01-01'")
+
+OHLCV_SPLIT_RESTATEMENTS = f"""
+WITH pulls AS (
+    SELECT symbol, trade_date, ingested_at::DATE AS restated_on,
+           last(close ORDER BY ingested_at, close) AS close
+    FROM ({typed_bars()})
+    WHERE symbol IS NOT NULL AND trade_date IS NOT NULL AND close > 0 AND ingested_at IS NOT NULL
+    GROUP BY ALL
+), changes AS (
+    SELECT *, lag(close) OVER (PARTITION BY symbol, trade_date ORDER BY restated_on) / close AS ratio
+    FROM pulls
+)
+SELECT symbol, restated_on, min(trade_date) AS first_date, max(trade_date) AS last_date,
+       count(*) AS rescaled_bars, median(ratio) AS split_ratio
+FROM changes WHERE ratio >= 1.2 OR ratio <= 1 / 1.2 GROUP BY ALL HAVING count(*) >= 5"""

@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.operators.tick_bars import BAR_MEASURES
 from candlewick.plans.companies import HISTORY_COLUMNS
-from candlewick.schemas import RAW_BAR, RAW_PROFILE, RAW_TICK, TICK_FIELDS
+from candlewick.plans.inputs import replay
+from candlewick.schemas import TICK_FIELDS
 from candlewick.sources import layouts
-from candlewick.sources.readers import dataset_path, read_dataset
+from candlewick.sources.readers import dataset_path
 from candlewick.sources.table import Layout, Table
 from candlewick.streaming import aggregates, alerts, landing, silver
 from candlewick.streaming.replay import Replay
@@ -63,39 +64,38 @@ def stream_cross_venue_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that moved their symbol's latest price by more than five percent."""
     job = partial(alerts.alert_on_price_jumps, latest_prices=new_folder(spark, "latest-prices"))
-    return _table_kept_by(spark, _tick_replay(spark, data_dir), job, alerts.PRICE_JUMPS)
+    ticks = replay(spark, data_dir, "bronze_ticks")
+    return _table_kept_by(ticks, job, alerts.PRICE_JUMPS, in_order_of="arrival_id")
 
 
 def stream_ohlcv_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Silver prices that a stream of Bronze JSON files leads to."""
-    replay = Replay(read_dataset(spark, data_dir, "bronze_ohlcv"), RAW_BAR, "ingested_at", "json")
-    prices = _table_kept_by(spark, replay, silver.keep_silver_prices, layouts.SILVER_PRICES)
+    """The Silver prices that a stream of Bronze files leads to."""
+    bars = replay(spark, data_dir, "bronze_ohlcv")
+    prices = _table_kept_by(bars, silver.keep_silver_prices, layouts.SILVER_PRICES)
     return prices.drop("processed_at", *layouts.BY_MONTH)
 
 
 def stream_company_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versioned dimension that a stream of profile snapshots leads to."""
-    profiles = read_dataset(spark, data_dir, "bronze_company")
-    replay = Replay(profiles, RAW_PROFILE, "ingested_at", "json")
     job = partial(silver.keep_company_dimension, archive=new_folder(spark, "profile-archive"))
-    return _table_kept_by(spark, replay, job, layouts.COMPANY_DIMENSION).select(*HISTORY_COLUMNS)
-
-
-def _tick_replay(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(read_dataset(spark, data_dir, "bronze_ticks"), RAW_TICK, "arrival_id")
+    profiles = replay(spark, data_dir, "bronze_company")
+    return _table_kept_by(profiles, job, layouts.COMPANY_DIMENSION).select(*HISTORY_COLUMNS)
 
 
 def _from_watermarked_ticks(
     spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], layout: Layout
 ) -> DataFrame:
     """Stored rows show how disorderly their landing was, so the job allows for exactly that."""
-    replay = _tick_replay(spark, data_dir)
-    return _table_kept_by(spark, replay, partial(job, disorder=replay.disorder("landed_at")), layout)
+    ticks = replay(spark, data_dir, "bronze_ticks")
+    return _table_kept_by(ticks, partial(job, disorder=ticks.disorder("landed_at")), layout)
 
 
 def _table_kept_by(
-    spark: SparkSession, replay: Replay, job: Callable[..., StreamingQuery], layout: Layout
+    source: Replay,
+    job: Callable[..., StreamingQuery],
+    layout: Layout,
+    in_order_of: str | None = None,
 ) -> DataFrame:
-    target = new_folder(spark, "stream-target")
-    replay.feed(lambda rows, run: job(rows, run, target))
-    return Table(spark, target, layout).read_partitions()
+    target = new_folder(source.spark, "stream-target")
+    source.feed(lambda rows, run: job(rows, run, target), in_order_of)
+    return Table(source.spark, target, layout).read_partitions()

@@ -74,6 +74,7 @@ _RAW_BAR = dict.fromkeys(("symbol", "date", *BAR_VALUES, "ingested_at"), TEXT)
 _BAR = {"symbol": TEXT, "trade_date": DATE, **_PRICES, "volume": LONG}
 
 RAW_BAR = declare(_RAW_BAR)
+TYPED_BAR = declare({**_BAR, "ingested_at": TIME})
 BAR_FILE = declare({"symbol": TEXT, "date": TEXT, **_PRICES, "volume": LONG, "ingested_at": TEXT})
 BRONZE_BAR = declare(
     {**_RAW_BAR, "bar_date": DATE, "bar_month": DATE, "symbol_bucket": INT},
@@ -84,7 +85,7 @@ SILVER_BAR = declare(
     required=(*BAR_KEY, "close"),
 )
 QUARANTINED_BAR = declare({**_RAW_BAR, "reasons": TEXT}, required=("reasons",))
-QUARANTINED_FILE = declare(
+WHOLE_FILE = declare(
     {"object_key": TEXT, "modified_at": TIME, "body": TEXT}, required=("object_key",)
 )
 GOLD_DAILY = declare(
@@ -248,3 +249,26 @@ RECONCILIATION_RESULT = declare(
     },
     required=("dataset", "status", "run_timestamp"),
 )
+
+# Inputs
+
+_PULL = {"pull_id": LONG, "ticker": TEXT, "pulled_at": TIME, "error_text": TEXT}
+
+WATCHLIST = declare({"symbol": TEXT, "exchange": TEXT})
+PRICE_PULL = declare({**_PULL, "body": TEXT})
+PROFILE_PULL = declare({**_PULL, "info": TEXT})
+
+# The Parquet datasets that the ready-made queries read.
+DATASETS = {
+    "watchlist": WATCHLIST,
+    "vendor_history": PRICE_PULL,
+    "vendor_profiles": PROFILE_PULL,
+    "tick_messages": MESSAGE,
+    "bronze_ticks": RAW_TICK,
+    "bronze_ohlcv": RAW_BAR,
+    "bronze_files": WHOLE_FILE,
+    "bronze_company": RAW_PROFILE,
+    "ohlcv_history": TYPED_BAR,
+    "company_dim": COMPANY_VERSION,
+    "dq_history": CHECK_RESULT,
+}

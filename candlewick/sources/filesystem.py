@@ -19,7 +19,7 @@ class StoragePath:
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._location = str(location).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._location)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -29,8 +29,13 @@ class StoragePath:
         return type(self)(self._spark, f"{self._location}/{child}")
 
     def exists(self) -> bool:
+        """Whether there is a file or a folder here."""
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether there is a file here."""
+        return self.exists() and self._system.getFileStatus(self._path).isFile()
+
     def count_children(self) -> int:
         """Number of files and folders directly below this one, zero if it is absent."""
         return len(self._system.listStatus(self._path)) if self.exists() else 0
@@ -42,17 +47,15 @@ class StoragePath:
         return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
 
     def usage(self) -> Usage:
+        """The files at or below this path."""
         summary = self._system.getContentSummary(self._path)
         return Usage(summary.getFileCount(), summary.getLength())
 
-    def make_folder(self) -> None:
-        self._system.mkdirs(self._path)
-
     def make_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         if self.exists():
             raise FileExistsError(self._location)
-        self.make_folder()
+        self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
     def move_to(self, target: Self) -> None:

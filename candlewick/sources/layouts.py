@@ -29,7 +29,7 @@ BRONZE_PROFILES = Layout(schemas.BRONZE_PROFILE, ("symbol_bucket",), ("symbol",)
 BRONZE_TICKS = Layout(schemas.BRONZE_TICK, BY_HOUR, _TICK_ORDER)
 DEAD_LETTERS = Layout(schemas.DEAD_LETTER)
 QUARANTINED_BARS = Layout(schemas.QUARANTINED_BAR)
-QUARANTINED_FILES = Layout(schemas.QUARANTINED_FILE)
+QUARANTINED_FILES = Layout(schemas.WHOLE_FILE)
 
 SILVER_PRICES = Layout(schemas.SILVER_BAR, BY_MONTH, BAR_KEY)
 SILVER_TICKS = Layout(schemas.SILVER_TICK, ("event_date",), _TICK_ORDER)

@@ -1,4 +1,4 @@
-"""Readers for the lake's inputs. Text formats are read by a declared schema, never by inference."""
+"""Readers for the lake's inputs. Everything is read by a declared schema, never by inference."""
 
 from datetime import date
 from functools import reduce
@@ -13,6 +13,8 @@ from candlewick.sources import layouts
 from candlewick.sources.filesystem import StoragePath
 from candlewick.sources.table import Layout, Table
 
+_RECORD_PER_FILE = {"multiLine": "true", "recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
+
 
 def dataset_path(data_dir: str, name: str) -> str:
     """Where the Parquet dataset ``name`` lies within a folder of datasets."""
@@ -21,25 +23,31 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet dataset from a folder of datasets."""
-    return spark.read.parquet(dataset_path(data_dir, name))
+    return spark.read.schema(schemas.DATASETS[name]).parquet(dataset_path(data_dir, name))
 
 
-def read_stored(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
+def read_stored(spark: SparkSession, location: str, layout: Layout, **options: str) -> DataFrame:
     """Read a table that this library published, or plain files of the same format and schema."""
     if _holds_table(spark, location):
         return Table(spark, location, layout).read()
-    return spark.read.format(layout.file_format).schema(layout.schema).load(location)
+    return spark.read.load(location, layout.file_format, layout.schema, **options)
+
 
+def read_raw_bars(spark: SparkSession, *locations: str, multi_line: bool = False) -> DataFrame:
+    """All Bronze price records, as text, from one or more folders of JSON.
 
-def read_raw_bars(spark: SparkSession, *locations: str) -> DataFrame:
-    """All Bronze price records, as text, from one or more folders of JSON lines."""
-    parts = [read_stored(spark, location, layouts.BRONZE_PRICES) for location in locations]
+    Plain files hold a record per line, or with ``multi_line`` one record each.
+    """
+    options = _RECORD_PER_FILE if multi_line else {}
+    parts = [read_stored(spark, folder, layouts.BRONZE_PRICES, **options) for folder in locations]
     return reduce(DataFrame.unionByName, [part.select(schemas.RAW_BAR.names) for part in parts])
 
 
-def read_raw_profiles(spark: SparkSession, location: str) -> DataFrame:
-    """Bronze company profiles, under the vendor's field names."""
-    return read_stored(spark, location, layouts.BRONZE_PROFILES).select(schemas.RAW_PROFILE.names)
+def read_raw_profiles(spark: SparkSession, location: str, multi_line: bool = False) -> DataFrame:
+    """Bronze company profiles under the vendor's field names, laid out as for ``read_raw_bars``."""
+    options = _RECORD_PER_FILE if multi_line else {}
+    profiles = read_stored(spark, location, layouts.BRONZE_PROFILES, **options)
+    return profiles.select(schemas.RAW_PROFILE.names)
 
 
 def read_raw_ticks(spark: SparkSession, location: str) -> DataFrame:
@@ -92,7 +100,7 @@ def stream_files(
     location: str,
     schema: StructType,
     file_format: str = "parquet",
-    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """Follow the files that arrive in a folder, or those appended to a stored table.
 
@@ -100,9 +108,13 @@ def stream_files(
     repeated is seen twice.
     """
     reader = spark.readStream.format(file_format).schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if _holds_table(spark, location):
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    if StoragePath(spark, location).is_file():
+        # Spark follows folders and patterns only, so a lone file is named by a pattern.
+        folder, separator, name = location.rpartition("/")
+        location = f"{folder}{separator}{{{name}}}"
+    elif _holds_table(spark, location):
         location = f"{location}/data/write=append-*"
     return reader.option("recursiveFileLookup", True).load(location)
 

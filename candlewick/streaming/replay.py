@@ -1,61 +1,75 @@
-"""Feeding stored rows to a streaming job in their original order, as for a backfill."""
+"""Feeding stored files to a streaming job, as for a backfill.
+
+The files are streamed where they lie, oldest first, in batches whose size follows the number of
+cores. That bounds a batch, and with it the stream's state, however much is stored.
+"""
 
-import math
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
-from itertools import accumulate
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from candlewick.operators.ordering import range_blocks
 from candlewick.sources.filesystem import StoragePath
 from candlewick.sources.readers import stream_files
 from candlewick.streaming.runner import StreamRun, await_end
 from candlewick.workspace import new_folder
 
-ROWS_PER_CORE = 2_000_000
+BATCH_BYTES_PER_CORE = 32 * 2**20
 
 
+@dataclass(frozen=True)
 class Replay:
-    """Rows cut into consecutive deliveries of files, each of which becomes one micro-batch.
+    """The Parquet files at ``location``, as a stream that ends with the last of them."""
+
+    spark: SparkSession
+    location: str
+    schema: StructType
+    bytes_per_core: int = BATCH_BYTES_PER_CORE
 
-    By default there are as many deliveries as keep a batch, and with it the stream's state, within
-    a fixed number of rows per core, and at least two.
-    """
+    def disorder(self, time_column: str) -> timedelta:
+        """The most by which a row's time can trail the latest time of an earlier batch."""
+        return timedelta(microseconds=self._greatest_trail(F.unix_micros(time_column)))
 
-    def __init__(
+    def feed(
         self,
-        rows: DataFrame,
-        schema: StructType,
-        order_by: str,
-        file_format: str = "parquet",
-        deliveries: int | None = None,
-    ):
-        self._spark, self._schema, self._format = rows.sparkSession, schema, file_format
-        self._folder = StoragePath(self._spark, new_folder(self._spark, "replay"))
-        if deliveries is None:
-            batch_size = ROWS_PER_CORE * self._spark.sparkContext.defaultParallelism
-            deliveries = max(2, math.ceil(rows.count() / batch_size))
-        delivery = range_blocks(rows, [order_by], deliveries).alias("delivery")
-        self._rows = rows.select(*[F.col(name).alias(name) for name in schema.names], delivery)
+        start: Callable[[DataFrame, StreamRun], StreamingQuery],
+        in_order_of: str | None = None,
+    ) -> None:
+        """Run a job over all the files.
 
-    def disorder(self, time_column: str) -> timedelta:
-        """The most by which a row's time trails the latest time in an earlier delivery."""
-        time = F.unix_micros(time_column)
-        spans = sorted(self._rows.groupBy("delivery").agg(F.min(time), F.max(time)).collect())
-        latest_so_far = accumulate((last for _, _, last in spans), max)
-        trails = [latest - first for latest, (_, first, _) in zip(latest_so_far, spans[1:])]
-        return timedelta(microseconds=max([0, *trails]))
-
-    def feed(self, start: Callable[[DataFrame, StreamRun], StreamingQuery]) -> None:
-        """Run the job once per delivery. Each run resumes from the progress of the one before."""
-        waiting, inbox = self._folder / "waiting", self._folder / "inbox"
-        self._rows.write.format(self._format).partitionBy("delivery").save(str(waiting))
-        numbers = sorted(int(name.partition("=")[2]) for name in waiting.glob("delivery=*"))
-        run = StreamRun(progress=str(self._folder / "progress"))
-        for number in numbers:
-            (waiting / f"delivery={number}").move_to(inbox / str(number))
-            await_end(start(stream_files(self._spark, str(inbox), self._schema, self._format), run))
+        A job that needs its batches ``in_order_of`` a numeric column gets files that are not in
+        that order as a single batch.
+        """
+        is_shuffled = in_order_of is not None and self._greatest_trail(F.col(in_order_of)) > 0
+        batch_bytes = None if is_shuffled else self._batch_bytes
+        rows = stream_files(self.spark, self.location, self.schema, bytes_per_batch=batch_bytes)
+        await_end(start(rows, StreamRun(progress=new_folder(self.spark, "progress"))))
+
+    def _greatest_trail(self, position: Column) -> int:
+        usage = StoragePath(self.spark, self.location).usage()
+        if usage.files == 1 or usage.size <= self._batch_bytes:
+            return 0
+        ages = (
+            self.spark.read.schema(self.schema)
+            .parquet(self.location)
+            .groupBy(F.col("_metadata.file_modification_time").alias("written_at"))
+            .agg(
+                F.min(position).alias("first"),
+                F.max(position).alias("last"),
+                F.count_distinct("_metadata.file_path").alias("files"),
+            )
+        )
+        # The window holds at most one row per file. Files of the same age come in any order.
+        older = Window.orderBy("written_at").rowsBetween(Window.unboundedPreceding, -1)
+        ahead = F.greatest(F.max("last").over(older), F.when(F.col("files") > 1, F.col("last")))
+        trails = ages.select((ahead - F.col("first")).alias("trail"))
+        return trails.select(F.greatest(F.max("trail"), F.lit(0))).first()[0]
+
+    @cached_property
+    def _batch_bytes(self) -> int:
+        return self.bytes_per_core * self.spark.sparkContext.defaultParallelism

@@ -14,6 +14,13 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _OFF_HEAP_STATE = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_BATCH_SETTINGS = {
+    # Stateful streams turn adaptive execution off, but storing a batch needs its skew handling.
+    "spark.sql.adaptive.enabled": "true",
+    # A batch is kept for seconds, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
@@ -46,8 +53,7 @@ def start_stream(
     def handle(batch_rows: DataFrame, number: int) -> None:
         spark = batch_rows.sparkSession
         stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or run.progress
-        # Stateful streams turn adaptive execution off, but storing a batch needs its skew handling.
-        with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}), cached(batch_rows):
+        with session_settings(spark, _BATCH_SETTINGS), cached(batch_rows):
             # State advances only when the whole batch is computed, even if no table needs it.
             batch_rows.count()
             store(batch_rows, MicroBatch(stream, number))
