@@ -22,7 +22,9 @@ def is_positive(value: Column) -> Column:
 
 def finite_or_null(value: Column) -> Column:
     """The value, or null in place of NaN and the infinities."""
-    return F.when(is_finite(value), value)
+    # The remainder keeps finite values and turns infinite ones into NaN. Unlike a condition it
+    # names the value only once, which matters when that is a costly expression.
+    return F.nanvl(value % INFINITY, F.lit(None))
 
 
 def positive_or_null(value: Column) -> Column:

@@ -11,12 +11,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.session import concurrently, session_settings
 from candlewick.sources.table import Partition, Table, partition_of, partition_value
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 256 * 2**20
 
+# Spark charges each file 4 MB for opening it. Tiny files then fill many tasks with next to nothing,
+# and the few large ones all share one.
+_PACK_FILES_BY_SIZE = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 class CompactionError(RuntimeError):
     """The rewritten files do not hold what the old ones did."""
@@ -50,7 +55,8 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Compact
         old_folders = table.folders(fewer)
         old = table.read_folders(old_folders)
         dealt = deal_into_files(old, [F.col(name) for name in partition_by], fewer)
-        draft = table.as_given().write_draft(dealt)
+        with session_settings(table.spark, _PACK_FILES_BY_SIZE):
+            draft = table.as_given().write_draft(dealt)
         _require_same_counts(old, table.read_folders(draft.folders), partition_by)
         table.publish(draft, dropped=old_folders)
         written = sum(table.usage(folder).files for folder in draft.folders)
@@ -83,6 +89,7 @@ def deal_into_files(
 
 
 def _require_same_counts(old: DataFrame, new: DataFrame, partition_by: Sequence[str]) -> None:
-    old_counts, new_counts = (set(rows.groupBy(*partition_by).count().collect()) for rows in (old, new))
+    counters = [rows.groupBy(*partition_by).count().collect for rows in (old, new)]
+    old_counts, new_counts = map(set, concurrently(old.sparkSession, *counters))
     if old_counts != new_counts:
         raise CompactionError(f"row counts differ in {len(old_counts ^ new_counts)} places")

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from candlewick.jobs.reporting import count_by, warn_of
 from candlewick.operators import quality, reconciliation
 from candlewick.schemas import BAR_KEY, BAR_VALUES
+from candlewick.session import concurrently
 from candlewick.sources import layouts
 from candlewick.sources.readers import read_raw_bars, read_stored
 from candlewick.sources.table import Table, TableNotFound
@@ -55,7 +57,7 @@ def check_prices(
 
 
 def publish_passing_months(prices: DataFrame, downstream: str) -> DataFrame:
-    """Publish the months that pass every check. Returns each month's faults and what it has there."""
+    """Publish the months that pass every check. Returns each month's faults and published rows."""
     months = materialize(quality.check_months(prices), "month-checks")
     for month in months.where(F.col("status") == "BLOCKED").collect():
         faults = {name: month[name] for name in quality.MONTHLY_FAULTS if month[name]}
@@ -80,15 +82,19 @@ def reconcile_layers(
 ) -> ControlRun:
     """Measure the three layers as stored, compare them and append the verdicts to ``summary``."""
     size, value = F.count("*").alias("count"), reconciliation.checksum().alias("checksum")
-    measured = {
-        "bronze": _measure(lambda: read_raw_bars(spark, *bronze, multi_line=multi_line), size),
-        "silver": _measure(lambda: read_stored(spark, silver, layouts.SILVER_PRICES), size, value),
-        "gold": _measure(lambda: read_stored(spark, gold_daily, layouts.GOLD_DAILY), size, value),
-    }
+    read_bronze = partial(read_raw_bars, spark, *bronze, multi_line=multi_line)
+    read_silver = partial(read_stored, spark, silver, layouts.SILVER_PRICES)
+    read_gold = partial(read_stored, spark, gold_daily, layouts.GOLD_DAILY)
+    measured = concurrently(
+        spark,
+        lambda: _measure(read_bronze, size),
+        lambda: _measure(read_silver, size, value),
+        lambda: _measure(read_gold, size, value),
+    )
     totals = spark.range(1, numPartitions=1).select(
         [
             F.lit(figures.get(measure)).cast(kind).alias(f"{layer}_{measure}")
-            for layer, figures in measured.items()
+            for layer, figures in zip(("bronze", "silver", "gold"), measured)
             for measure, kind in (("count", "long"), ("checksum", "double"))
         ]
     )

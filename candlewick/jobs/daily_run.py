@@ -7,17 +7,16 @@ it again.
 import logging
 import time
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from typing import Self, TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.jobs import companies, controls, gold, ingestion, silver_prices
 from candlewick.lake import GoldTables, Lake
-from candlewick.sources.readers import read_dataset
+from candlewick.session import concurrently
+from candlewick.sources.readers import read_dataset, read_for_parsing
 
 log = logging.getLogger(__name__)
 
@@ -43,8 +42,8 @@ class VendorFeed:
     def read(cls, spark: SparkSession, data_dir: str) -> Self:
         """The feed in a folder of datasets."""
         return cls(
-            price_pulls=read_dataset(spark, data_dir, "vendor_history"),
-            profile_pulls=read_dataset(spark, data_dir, "vendor_profiles"),
+            price_pulls=read_for_parsing(spark, data_dir, "vendor_history"),
+            profile_pulls=read_for_parsing(spark, data_dir, "vendor_profiles"),
             watchlist=read_dataset(spark, data_dir, "watchlist"),
         )
 
@@ -73,20 +72,15 @@ def run_day(
     def stage(job: Callable[..., _Result], *arguments: object) -> _Result:
         return _with_retries(job, arguments, retry_delay_seconds)
 
-    @inheritable_thread_target(spark)
     def load_prices() -> None:
         stage(ingestion.ingest_prices, feed.price_pulls, feed.watchlist, lake.bronze_prices)
         stage(silver_prices.bronze_to_silver, spark, bronze, silver)
 
-    @inheritable_thread_target(spark)
     def load_companies() -> None:
         stage(ingestion.ingest_profiles, feed.profile_pulls, feed.watchlist, lake.bronze_profiles)
         stage(companies.merge_profiles, spark, lake.bronze_profiles, dimension, run_date)
 
-    with ThreadPoolExecutor() as pool:
-        for branch in [pool.submit(load_prices), pool.submit(load_companies)]:
-            branch.result()
-
+    concurrently(spark, load_prices, load_companies)
     checks = stage(controls.check_prices, spark, silver, lake.check_results, run_date)
     if gate:
         checks.require_pass()

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from candlewick.lake import GoldTables
 from candlewick.operators import daily, sectors
 from candlewick.schemas import BAR_KEY
-from candlewick.session import cached
+from candlewick.session import cached, concurrently
 from candlewick.sources import layouts
 from candlewick.sources.readers import read_stored
 from candlewick.sources.table import Table
@@ -21,16 +22,25 @@ log = logging.getLogger(__name__)
 def silver_to_gold(spark: SparkSession, prices: str, dimension: str, gold: str) -> GoldTables:
     """Publish all three Gold tables from one pass over the Silver prices.
 
-    Each table is replaced whole, so a company that changed sector leaves nothing under its old one.
+    All are written before the first is published, so a failed write changes none of them. Each is
+    replaced whole, so a company that changed sector leaves nothing under its old one.
     """
     tables = GoldTables(spark, gold)
     companies = read_stored(spark, dimension, layouts.COMPANY_DIMENSION)
     bars = daily.priced_bars(read_stored(spark, prices, layouts.SILVER_PRICES))
     measured = daily.with_daily_measures(bars).select(*daily.DAILY_COLUMNS)
     with cached(daily.with_rolling_metrics(measured)) as wide:
-        _publish(tables.daily, wide)
-        _publish(tables.metrics, wide)
-        _publish(tables.portfolio, sectors.portfolio(wide, companies))
+        log.info("Measured %d bars", wide.count())
+        contents = [
+            (tables.daily, wide),
+            (tables.metrics, wide),
+            (tables.portfolio, sectors.portfolio(wide, companies)),
+        ]
+        writes = [partial(table.write_draft, _stored_form(table, rows)) for table, rows in contents]
+        drafts = concurrently(spark, *writes)
+    for (table, _), draft in zip(contents, drafts):
+        table.publish(draft, dropped=table.folders())
+        log.info("Published %d rows to %s", draft.row_count, table.location)
     return tables
 
 

@@ -4,7 +4,7 @@ import logging
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions.times import HOUR, utc_date
@@ -26,8 +26,8 @@ _ROWS_PER_FLUSH = 250_000
 class Publication:
     """How many ticks were sent, and how many broke the tick schema."""
 
-    published: int
-    refused: int
+    published: int = 0
+    refused: int = 0
 
 
 def publish_ticks(raw: DataFrame, watchlist: DataFrame, topic: Topic) -> Publication:
@@ -36,17 +36,18 @@ def publish_ticks(raw: DataFrame, watchlist: DataFrame, topic: Topic) -> Publica
     A symbol always goes to the same partition, whose messages follow the ``arrival_id`` of their
     ticks, so each symbol keeps its order.
     """
-    offered = messages.with_defaults(raw, watchlist)
-    counts = count_by(offered, messages.fits_wire_format())
     position = {
         "topic_partition": F.pmod(F.hash("symbol"), topic.partitions),
         "msg_offset": F.col("arrival_id"),
     }
-    accepted = offered.where(messages.fits_wire_format()).withColumns(position)
-    encoded = messages.with_message(topic.in_sending_order(accepted))
+    offered = topic.in_sending_order(messages.with_defaults(raw, watchlist).withColumns(position))
+    tally, fits = Observation(), messages.fits_wire_format()
+    counters = F.count_if(fits).alias("published"), F.count_if(~fits).alias("refused")
+    encoded = messages.with_message(offered.observe(tally, *counters).where(fits))
     topic.send(layouts.stamped(encoded, "broker_time"))
-    log.info("Published %d ticks and refused %d", counts[True], counts[False])
-    return Publication(published=counts[True], refused=counts[False])
+    publication = Publication(**tally.get)
+    log.info("Published %d ticks and refused %d", publication.published, publication.refused)
+    return publication
 
 
 def restore_landed_ticks(raw: DataFrame, bronze: str) -> int:

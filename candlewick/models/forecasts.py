@@ -1,10 +1,10 @@
 """Forecasts of volatility and direction, learned from all symbols together.
 
-Features look only backwards. Training rows are built from the bars before the cutoff alone, so
-neither a feature nor a label can see past it.
+Features look only backwards, and a bar is trained on only if its outcome was known before the
+cutoff. So neither a feature nor a label can see past it.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -25,7 +25,7 @@ from candlewick.operators.daily import (
     with_returns,
 )
 from candlewick.schemas import BAR_KEY
-from candlewick.session import cached
+from candlewick.workspace import materialize
 
 # A daily move beyond this is more likely a bad price than news, and must not dominate a fit.
 _MAX_MOVE = 0.5
@@ -41,7 +41,7 @@ def forecast_volatility(bars: DataFrame, cutoff: date) -> DataFrame:
     label = _clipped(F.col("actual_vol"), annualised(F.lit(_MAX_MOVE)))
     learner = LinearRegression(solver="normal", regParam=_RIDGE)
     untrained = annualised(F.col("features")[1])
-    scored = _train_and_score(bars, cutoff, _volatility_features, label, learner, untrained)
+    scored = _train_and_score(_volatility_examples(bars), cutoff, label, learner, untrained)
     predicted = F.greatest("score", F.lit(0.0)).alias("predicted_vol")
     return scored.select(*BAR_KEY, "baseline_vol", "actual_vol", predicted)
 
@@ -50,12 +50,12 @@ def forecast_direction(bars: DataFrame, cutoff: date) -> DataFrame:
     """From ``cutoff`` on, give the chance that each symbol's next close is higher."""
     label = F.col("went_up").cast("double")
     learner = LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=50)
-    scored = _train_and_score(bars, cutoff, _direction_features, label, learner, F.lit(0.0))
+    scored = _train_and_score(_direction_examples(bars), cutoff, label, learner, F.lit(0.0))
     probability = (1 / (1 + F.exp(-F.col("score")))).alias("up_probability")
     return scored.select(*BAR_KEY, "went_up", probability)
 
 
-def _volatility_features(bars: DataFrame) -> DataFrame:
+def _volatility_examples(bars: DataFrame) -> DataFrame:
     day_range = (positive_or_null(F.col("high")) - positive_or_null(F.col("low"))) / F.col("close")
     sized = with_returns(bars).withColumns(
         {
@@ -68,11 +68,14 @@ def _volatility_features(bars: DataFrame) -> DataFrame:
     moves = [F.avg("move").over(horizon) for horizon in horizons]
     # A day's range is usually about twice its move, which stands in where ranges are missing.
     ranges = [F.coalesce(F.avg("range").over(h), 2 * move) for h, move in zip(horizons, moves)]
-    outcome = {"actual_vol": F.lead("baseline_vol", SHORT_WINDOW).over(symbol_history())}
-    return _with_features(sized, [*moves, *ranges, F.col("move")], outcome)
+    outcome = {
+        "baseline_vol": F.col("baseline_vol"),
+        "actual_vol": F.lead("baseline_vol", SHORT_WINDOW).over(symbol_history()),
+    }
+    return _examples(sized, [*moves, *ranges, F.col("move")], outcome, horizon=SHORT_WINDOW)
 
 
-def _direction_features(bars: DataFrame) -> DataFrame:
+def _direction_examples(bars: DataFrame) -> DataFrame:
     history, change = symbol_history(), F.col("daily_return")
     typical_move = F.avg(F.abs(_clipped(change, F.lit(_MAX_MOVE)))).over(last_bars(LONG_WINDOW))
     scaled = (
@@ -91,34 +94,49 @@ def _direction_features(bars: DataFrame) -> DataFrame:
         relative_strength() / 100,
         _clipped(F.log(volume_ratio), F.lit(5.0)),
     ]
-    return _with_features(scaled, features, {"went_up": F.lead("close").over(history) > F.col("close")})
+    outcome = {"went_up": F.lead("close").over(history) > F.col("close")}
+    return _examples(scaled, features, outcome, horizon=1)
 
 
-def _with_features(bars: DataFrame, features: list[Column], outcome: Mapping[str, Column]) -> DataFrame:
-    """The bars with a full long window behind them, with their ``features`` and ``outcome``."""
+def _examples(
+    bars: DataFrame, features: list[Column], outcome: Mapping[str, Column], horizon: int
+) -> DataFrame:
+    """The bars with a full long window behind them, with their ``features`` and ``outcome``.
+
+    The outcome takes ``horizon`` more bars to unfold, and is ``known_on`` the last of them.
+    """
+    history = symbol_history()
     filled = F.array(*[F.coalesce(finite_or_null(feature), F.lit(0.0)) for feature in features])
-    is_seasoned = F.row_number().over(symbol_history()) > LONG_WINDOW
-    return bars.withColumns({"features": filled, "is_seasoned": is_seasoned, **outcome}).where("is_seasoned")
+    described = bars.select(
+        *BAR_KEY,
+        filled.alias("features"),
+        *[value.alias(name) for name, value in outcome.items()],
+        F.lead("trade_date", horizon).over(history).alias("known_on"),
+        (F.row_number().over(history) > LONG_WINDOW).alias("is_seasoned"),
+    )
+    return materialize(described.where("is_seasoned").drop("is_seasoned"), "examples")
 
 
 def _train_and_score(
-    bars: DataFrame,
+    examples: DataFrame,
     cutoff: date,
-    describe: Callable[[DataFrame], DataFrame],
     label: Column,
     learner: LinearRegression | LogisticRegression,
     untrained: Column,
 ) -> DataFrame:
-    """Add a linear ``score`` to the bars from the cutoff on; ``untrained`` if nothing is to learn."""
-    is_past = F.col("trade_date") < cutoff
-    examples = describe(bars.where(is_past)).select("features", label.alias("label"))
+    """The examples from the cutoff on with a linear ``score``, or ``untrained`` if none varied."""
+    training = (
+        examples.where(F.col("known_on") < cutoff)
+        .select(array_to_vector(F.col("features")).alias("features"), label.alias("label"))
+        .dropna(subset="label")
+    )
     score = untrained
-    with cached(examples.dropna(subset="label")) as labelled:
-        if labelled.select(F.min("label") < F.max("label")).first()[0]:
-            model = learner.fit(labelled.withColumn("features", array_to_vector(F.col("features"))))
-            terms = (float(w) * F.col("features")[i] for i, w in enumerate(model.coefficients.toArray()))
-            score = sum(terms, F.lit(model.intercept))
-    return describe(bars).where(~is_past).withColumn("score", score)
+    if training.select(F.min("label") < F.max("label")).first()[0]:
+        model = learner.fit(training)
+        weights = enumerate(model.coefficients.toArray().tolist())
+        terms = (weight * F.col("features")[index] for index, weight in weights)
+        score = sum(terms, F.lit(model.intercept))
+    return examples.where(F.col("trade_date") >= cutoff).withColumn("score", score)
 
 
 def _clipped(value: Column, limit: Column) -> Column:

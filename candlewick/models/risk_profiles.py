@@ -1,15 +1,14 @@
 """Grouping symbols into risk profiles by k-means."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.operators.daily import with_returns
-from candlewick.session import cached
+from candlewick.session import cached, concurrently
 from candlewick.workspace import materialize
 
 TRAITS = ("mean_return", "volatility", "log_turnover")
@@ -33,7 +32,7 @@ def cluster_by_risk(traits: DataFrame, clusters: int = 5, restarts: int = 8) ->
     A few extreme symbols can trap one run in a poor optimum, so several run side by side and the
     tightest wins.
     """
-    traits = materialize(traits, "risk-traits")
+    traits = materialize(traits.hint("rebalance"), "risk-traits")
     summary = traits.agg(
         F.count("*").alias("symbols"),
         *[F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in TRAITS],
@@ -42,13 +41,12 @@ def cluster_by_risk(traits: DataFrame, clusters: int = 5, restarts: int = 8) ->
         return traits.withColumn("cluster_id", F.lit(0))
     scaled = [(F.col(name) - summary[name][0]) / (summary[name][1] or 1.0) for name in TRAITS]
 
+    learners = [
+        KMeans(k=clusters, seed=seed, initSteps=4, maxIter=100, tol=1e-3)
+        for seed in range(restarts)
+    ]
     with cached(traits.withColumn("features", array_to_vector(F.array(scaled)))) as points:
-
-        @inheritable_thread_target(traits.sparkSession)
-        def fit(seed: int) -> KMeansModel:
-            return KMeans(k=clusters, seed=seed, initSteps=4, maxIter=100, tol=1e-3).fit(points)
-
-        with ThreadPoolExecutor(restarts) as pool:
-            models = list(pool.map(fit, range(restarts)))
+        fits = [partial(learner.fit, points) for learner in learners]
+        models = concurrently(traits.sparkSession, *fits)
     tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).select(*traits.columns, F.col("prediction").alias("cluster_id"))
+    return tightest.setPredictionCol("cluster_id").transform(points).drop("features")

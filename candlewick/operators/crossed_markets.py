@@ -1,10 +1,13 @@
 """Crossed markets: one venue bids more for a share than another asks at about the same time.
 
 Pairing all of a symbol's quotes within a second and then comparing prices would be quadratic for a
-busy symbol, although few pairs cross. So the price comparison is made part of the join key. Prices
-are ranked within each short stretch of time, and a bid outranks an ask exactly when, at the highest
-bit where their ranks differ, the bid has a one. Each bid offers a key for each one in its rank and
-each ask for each zero, so a crossing pair meets exactly once and no other pair meets at all.
+busy symbol, although few pairs cross. So an aggregate first finds the best bid and ask of each
+short stretch of time, which rules out all quotes that do not cross those.
+
+For the rest, the price comparison is made part of the join key. Prices are ranked within their
+stretch, and a bid outranks an ask exactly when, at the highest bit where their ranks differ, the
+bid has a one. Each bid offers a key for each one in its rank and each ask for each zero, so a
+crossing pair meets exactly once and no other pair meets at all.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.times import millis_between
 from candlewick.operators.ticks import has_usable_quote
+from candlewick.workspace import materialize
 
 MAX_LAG_MS = 1000
 QUOTE_COLUMNS = ("arrival_id", "symbol", "event_timestamp", "exchange", "bid", "ask")
@@ -25,8 +29,8 @@ def is_venue_quote() -> Column:
 def quotes_near(stored: DataFrame, new: DataFrame, max_lag_ms: int = MAX_LAG_MS) -> DataFrame:
     """The stored quotes that might lie within ``max_lag_ms`` of a new quote for their symbol."""
     reached = new.select("symbol", F.explode(_reach(max_lag_ms)).alias("stretch")).distinct()
-    near = stored.withColumn("stretch", _stretch(max_lag_ms)).join(reached, reached.columns, "left_semi")
-    return near.select(*QUOTE_COLUMNS)
+    placed = stored.withColumn("stretch", _stretch(max_lag_ms))
+    return placed.join(reached, reached.columns, "left_semi").select(*QUOTE_COLUMNS)
 
 
 def crossed_quotes(
@@ -37,7 +41,7 @@ def crossed_quotes(
     if earlier is not None:
         pool = pool.unionByName(earlier.select(*QUOTE_COLUMNS, F.lit(False).alias("is_new")))
 
-    keyed = _with_rank_keys(_ranked_sides(pool, max_lag_ms))
+    keyed = materialize(_with_rank_keys(_contenders(_sides(pool, max_lag_ms))), "contenders")
     key = ["symbol", "stretch", "bit", "higher_bits"]
     bids = keyed.where("is_bid").select(*key, F.col("quote").alias("buyer"))
     asks = keyed.where(~F.col("is_bid")).select(*key, F.col("quote").alias("seller"))
@@ -60,11 +64,8 @@ def crossed_quotes(
     )
 
 
-def _ranked_sides(pool: DataFrame, max_lag_ms: int) -> DataFrame:
-    """Each ask in its own stretch and each bid in both that it reaches, ranked there by price.
-
-    Stretches in which nothing new can cross are left out.
-    """
+def _sides(pool: DataFrame, max_lag_ms: int) -> DataFrame:
+    """Each ask in its own stretch, and each bid in both that it reaches."""
 
     def side(name: str, stretch: Column) -> Column:
         is_bid = F.lit(name == "bid").alias("is_bid")
@@ -72,26 +73,40 @@ def _ranked_sides(pool: DataFrame, max_lag_ms: int) -> DataFrame:
 
     reach = _reach(max_lag_ms)
     sides = F.array(side("bid", reach[0]), side("bid", reach[1]), side("ask", _stretch(max_lag_ms)))
-    by_price = Window.partitionBy("symbol", "stretch").orderBy("price")
-    whole = by_price.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    best_bid = F.max(F.when(F.col("is_bid"), F.col("price"))).over(whole)
-    best_ask = F.min(F.when(~F.col("is_bid"), F.col("price"))).over(whole)
-    has_rivals = F.min("exchange").over(whole) != F.max("exchange").over(whole)
-    may_cross = (best_bid > best_ask) & has_rivals & F.max("is_new").over(whole)
-    return (
-        pool.select("*", F.inline(sides))
-        .withColumns({"rank": F.dense_rank().over(by_price) - 1, "may_cross": may_cross})
-        .where("may_cross")
-        .withColumn("top_rank", F.max("rank").over(whole))
+    return pool.select("*", F.inline(sides))
+
+
+def _contenders(sides: DataFrame) -> DataFrame:
+    """The bids above their stretch's best ask and the asks below its best bid, if it has news."""
+    is_bid, price = F.col("is_bid"), F.col("price")
+    best_bid, best_ask = F.col("best_bid"), F.col("best_ask")
+    stretches = sides.groupBy("symbol", "stretch").agg(
+        F.max(F.when(is_bid, price)).alias("best_bid"),
+        F.min(F.when(~is_bid, price)).alias("best_ask"),
+        F.bool_or("is_new").alias("has_news"),
     )
+    # Once written, their size is known, and Spark spares the quotes a shuffle if it is small.
+    crossed = materialize(stretches.where((best_bid > best_ask) & F.col("has_news")), "stretches")
+    in_crossed = sides.join(crossed, ["symbol", "stretch"])
+    return in_crossed.where(F.when(is_bid, price > best_ask).otherwise(price < best_bid))
 
 
 def _with_rank_keys(sides: DataFrame) -> DataFrame:
-    quote = F.struct("arrival_id", "event_timestamp", "exchange", "price", "is_new")
+    by_price = Window.partitionBy("symbol", "stretch").orderBy("price")
+    whole = by_price.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        sides.withColumn("bit", F.explode(F.sequence(F.lit(0), F.length(F.bin("top_rank")) - 1)))
+        sides.withColumn("rank", F.dense_rank().over(by_price) - 1)
+        .withColumn("bits", F.length(F.bin(F.max("rank").over(whole))))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.col("bits") - 1)))
         .where((F.bit_get("rank", "bit") == 1) == F.col("is_bid"))
-        .withColumns({"higher_bits": F.expr("shiftright(rank, bit + 1)"), "quote": quote})
+        .select(
+            "symbol",
+            "stretch",
+            "bit",
+            F.expr("shiftright(rank, bit + 1)").alias("higher_bits"),
+            "is_bid",
+            F.struct("arrival_id", "event_timestamp", "exchange", "price", "is_new").alias("quote"),
+        )
     )
 
 

@@ -49,7 +49,7 @@ def arrival_disorder(raw: DataFrame) -> DataFrame:
         {"newest": running_max(F.col("event_timestamp"))},
         group=[],
         order=["arrival_id"],
-        block=range_blocks(raw, ["arrival_id"]),
+        blocks=range_blocks(raw, ["arrival_id"]),
     )
     lateness = F.col("newest") - F.col("event_timestamp")
     return arrivals.groupBy(venue(), utc_date("landed_at").alias("landed_date")).agg(

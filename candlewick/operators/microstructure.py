@@ -6,8 +6,6 @@ a frame with about the same symbols and times that is cheaper to scan, such as t
 their copies were removed. It defaults to the ticks themselves.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,8 +34,13 @@ def running_vwap(ticks: DataFrame, outline: DataFrame | None = None) -> DataFram
         "day_high": running_max(price),
         "day_low": running_min(price),
     }
-    block = _blocks(ticks, outline, ["symbol", *TICK_ORDER])
-    running = with_running(_with_day(ticks), measures, group=BAR_KEY, order=TICK_ORDER, block=block)
+    running = with_running(
+        _with_day(ticks),
+        measures,
+        group=BAR_KEY,
+        order=TICK_ORDER,
+        blocks=range_blocks(outline or ticks, ["symbol", *TICK_ORDER]),
+    )
     vwap = F.try_divide("day_value", "day_volume").alias("day_vwap")
     return running.select(*_trade(), "day_volume", vwap, "day_high", "day_low")
 
@@ -50,7 +53,8 @@ def with_benchmark_price(
     # Within a millisecond the benchmark's ticks go first, so that the others see them.
     order = ["event_timestamp", is_other, "arrival_id"]
     latest = {"match": running_max(F.when(~is_other, F.struct(*TICK_ORDER, "price")))}
-    matched = with_running(ticks, latest, group=[], order=order, block=_blocks(ticks, outline, order))
+    blocks = range_blocks(outline or ticks, order)
+    matched = with_running(ticks, latest, group=[], order=order, blocks=blocks)
     return matched.where(is_other).select(
         *_trade(),
         F.col("match.price").alias("benchmark_price"),
@@ -67,16 +71,22 @@ def price_outliers(
 ) -> DataFrame:
     """The ticks priced far from the median of up to ``reach`` ticks on either side that day."""
     price, count = F.col("price"), F.size("neighbours")
-    block = _blocks(ticks, outline, ["symbol", *TICK_ORDER])
-    trades = _with_day(ticks.select(*TRADE_COLUMNS))
-    surrounded = with_neighbours(trades, "price", reach, group=BAR_KEY, order=TICK_ORDER, block=block)
+    surrounded = with_neighbours(
+        _with_day(ticks.select(*TRADE_COLUMNS)),
+        "price",
+        reach,
+        group=BAR_KEY,
+        order=TICK_ORDER,
+        blocks=range_blocks(outline or ticks, ["symbol", *TICK_ORDER]),
+    )
 
     # The median lies between the extremes, so a tick close to both needs no sorting.
     may_deviate = (relative_change(price, F.array_min("neighbours")) > max_deviation) | (
         relative_change(price, F.array_max("neighbours")) < -max_deviation
     )
     ordered = F.sort_array("neighbours")
-    median = (F.get(ordered, F.shiftright(count - 1, 1)) + F.get(ordered, F.shiftright(count, 1))) / 2
+    lower, upper = F.shiftright(count - 1, 1), F.shiftright(count, 1)
+    median = (F.get(ordered, lower) + F.get(ordered, upper)) / 2
     return (
         surrounded.where((count >= min_neighbours) & may_deviate)
         .select(*_trade(), median.alias("median_price"))
@@ -96,7 +106,7 @@ def price_jumps(trades: DataFrame, known: DataFrame, min_change: float = 0.05) -
         {"earlier": running_max(_recency())},
         group=["symbol"],
         order=["arrival_id"],
-        block=range_blocks(trades, ["symbol", "arrival_id"]),
+        blocks=range_blocks(trades, ["symbol", "arrival_id"]),
         include_current=False,
     )
     previous = F.greatest("earlier", "known")
@@ -111,8 +121,8 @@ def price_jumps(trades: DataFrame, known: DataFrame, min_change: float = 0.05) -
 
 def latest_trades(trades: DataFrame) -> DataFrame:
     """Per symbol, the first trade to arrive of those with the latest event time."""
-    latest = trades.groupBy("symbol").agg(F.max_by(F.struct(*TRADE_COLUMNS), _recency()).alias("trade"))
-    return latest.select("trade.*")
+    latest = F.max_by(F.struct(*TRADE_COLUMNS), _recency())
+    return trades.groupBy("symbol").agg(latest.alias("trade")).select("trade.*")
 
 
 def liquidity_by_venue(ticks: DataFrame) -> DataFrame:
@@ -135,10 +145,6 @@ def liquidity_by_venue(ticks: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(ticks: DataFrame, outline: DataFrame | None, sort_key: Sequence[Column | str]) -> Column:
-    return range_blocks(ticks if outline is None else outline, sort_key)
-
-
 def _with_day(ticks: DataFrame) -> DataFrame:
     return ticks.withColumn("trade_date", utc_date("event_timestamp"))
 

@@ -32,14 +32,32 @@ def keep_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return greatest.select(*key, "_row.*").select(rows.columns)
 
 
+class Blocks(NamedTuple):
+    """Consecutive ranges of a sort ``key``, told apart by the sorted array ``cuts``."""
+
+    key: Column
+    cuts: Column
+    count: int
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Add each row's block number, by a binary search that is unrolled into generated code."""
+        block = F.col(_BLOCK)
+        placed = rows.withColumns({"_key": self.key, _BLOCK: F.lit(0)})
+        for power in reversed(range((self.count - 1).bit_length())):
+            further = block + 2**power
+            is_reached = F.get(self.cuts, further - 1) <= F.col("_key")
+            placed = placed.withColumn(_BLOCK, F.when(is_reached, further).otherwise(block))
+        return placed.drop("_key")
+
+
 def range_blocks(
     rows: DataFrame, sort_key: Sequence[Column | str], count: int | None = None
-) -> Column:
-    """An expression that numbers consecutive, similarly sized ranges of ``sort_key`` from zero.
+) -> Blocks:
+    """Cut the order of ``sort_key`` into blocks that hold similar shares of ``rows``.
 
     As in ``repartitionByRange``, the cuts are estimated from a few probes per block and only
-    affect balance. Unlike a partition id, the number is a fixed function of the row, so it is the
-    same in every branch of a plan and after any retry.
+    affect balance. Unlike a partition id, a row's block is a fixed function of the row, so it is
+    the same in every branch of a plan and after any retry.
     """
     row_count = rows.count()
     if count is None:
@@ -57,13 +75,8 @@ def range_blocks(
         return (index > 0) & (index.cast("long") * count % F.size("keys") < count)
 
     cuts_json = ordered.select(F.to_json(F.filter("keys", starts_block))).first()[0]
-    cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(keys.schema["key"].dataType)))
-
-    def bisect(block: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, block + step - 1) <= key, block + step).otherwise(block)
-
-    steps = [2**power for power in reversed(range(max(count - 1, 1).bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), bisect)
+    cuts = F.from_json(F.lit(cuts_json), ArrayType(keys.schema["key"].dataType))
+    return Blocks(key, F.sort_array(cuts), count)
 
 
 class Running(NamedTuple):
@@ -75,14 +88,17 @@ class Running(NamedTuple):
 
 
 def running_sum(value: Column) -> Running:
+    """The sum of the non-null values so far."""
     return Running(value, F.sum, lambda earlier, later: F.coalesce(earlier + later, earlier, later))
 
 
 def running_max(value: Column) -> Running:
+    """The greatest value so far."""
     return Running(value, F.max, F.greatest)
 
 
 def running_min(value: Column) -> Running:
+    """The least value so far."""
     return Running(value, F.min, F.least)
 
 
@@ -92,15 +108,15 @@ def with_running(
     *,
     group: Sequence[str],
     order: Sequence[Column | str],
-    block: Column,
+    blocks: Blocks,
     include_current: bool = True,
 ) -> DataFrame:
     """Add running measures over each ``group``, which may be empty to run over all rows.
 
-    ``block`` comes from ``range_blocks`` and must never fall along ``order`` within a group. Group
-    columns may not be null, and groups must be contiguous in the blocks' sort key.
+    The sort key of ``blocks`` must keep each group together and follow ``order`` within it. Group
+    columns may not be null.
     """
-    blocked = rows.withColumn(_BLOCK, block)
+    blocked = blocks.place(rows)
     piece = [*group, _BLOCK]
 
     totals = blocked.groupBy(piece).agg(
@@ -132,9 +148,9 @@ def with_neighbours(
     *,
     group: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    blocks: Blocks,
 ) -> DataFrame:
-    """Add ``neighbours``: the ``value`` of up to ``reach`` rows on each side within the ``group``.
+    """Add ``neighbours``: the ``value`` of up to ``reach`` rows on each side in the ``group``.
 
     Rows deep inside a block find all their neighbours there. Rows near a cut are settled in a
     second window that holds only the few rows at both ends of each of the group's blocks.
@@ -152,7 +168,7 @@ def with_neighbours(
         is_near_last = F.lead(_BLOCK, distance).over(piece).isNull()
         return is_near_last | (F.row_number().over(piece) <= distance)
 
-    placed = rows.withColumn(_BLOCK, block).withColumns(
+    placed = blocks.place(rows).withColumns(
         {"_at_end": is_near_end(reach), "_in_seam": is_near_end(2 * reach)}
     )
     inner = placed.withColumn("neighbours", neighbours(*group, _BLOCK)).where(~F.col("_at_end"))

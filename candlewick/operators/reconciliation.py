@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from candlewick.functions.numbers import is_positive, sum_or_zero
 from candlewick.functions.times import utc_date
 from candlewick.operators.cleaning import PRECEDENCE, is_usable_bar
+from candlewick.operators.spans import totals_in_force
 from candlewick.operators.tick_bars import daily_bars
 from candlewick.operators.ticks import is_regular, with_event_time
 from candlewick.schemas import BAR_KEY, TICK_FIELDS
+from candlewick.workspace import materialize
 
 # The share of Bronze rows that cleaning may drop, and by which two checksums may differ.
 COUNT_TOLERANCE = 0.101
@@ -102,7 +104,7 @@ def replay_by_day(typed: DataFrame, count_tolerance: float = COUNT_TOLERANCE) ->
     """Bronze against Silver as they stood at the end of every ingestion day.
 
     Instead of cleaning Bronze once per day, each bar is given the span of days in which it was the
-    latest. Equal spans are summed, and only those sums are spread over the days they cover.
+    latest, and each day sums the spans that cover it.
     """
     bar = F.col("bar")
     pulls = (
@@ -120,23 +122,21 @@ def replay_by_day(typed: DataFrame, count_tolerance: float = COUNT_TOLERANCE) ->
         .groupBy("since", "until")
         .agg(
             F.sum("pulled").alias("pulled"),
-            F.count(bar).alias("bars"),
-            F.sum(bar["close"] * bar["volume"]).alias("value"),
+            F.count(bar).alias("silver_count"),
+            F.sum(bar["close"] * bar["volume"]).alias("silver_checksum"),
         )
     )
-    run_dates = typed.select(F.collect_set(utc_date("ingested_at"))).scalar()
-    is_latest = F.col("until").isNull() | (F.col("run_date") < F.col("until"))
+    spans = materialize(spans, "spans")
+    bronze = spans.select("since", F.col("pulled").alias("bronze_count"))
+    silver = spans.select("since", "until", "silver_count", "silver_checksum")
+    totals = totals_in_force(
+        days=spans.select(F.col("since").alias("day")).distinct(),
+        spans=bronze.unionByName(silver, allowMissingColumns=True),
+        measures=["bronze_count", "silver_count", "silver_checksum"],
+    )
     has_dropped = (F.col("silver_count") > 0) & (F.col("drop_rate") > count_tolerance)
     return (
-        spans.withColumn("run_dates", run_dates)
-        .withColumn("run_date", F.explode("run_dates"))
-        .where(F.col("run_date") >= F.col("since"))
-        .groupBy("run_date")
-        .agg(
-            F.sum("pulled").alias("bronze_count"),
-            sum_or_zero(F.when(is_latest, F.col("bars"))).alias("silver_count"),
-            sum_or_zero(F.when(is_latest, F.col("value"))).alias("silver_checksum"),
-        )
+        totals.withColumnRenamed("day", "run_date")
         .withColumn("drop_rate", _drop_rate())
         .withColumn("status", F.when(has_dropped, "WARN").otherwise("PASS"))
     )

@@ -1,13 +1,16 @@
 """Exponentially smoothed indicators. Each value builds on the last, which no window can express."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candlewick.functions.numbers import TRADING_DAYS_PER_YEAR
 from candlewick.operators.daily import RSI_WINDOW
-from candlewick.schemas import BAR_KEY
 
 VARIANCE_WEIGHT = 0.06
 
@@ -18,33 +21,39 @@ _SCHEMA = (
 
 
 def smoothed_indicators(bars: DataFrame) -> DataFrame:
-    """Exponential price averages, exponentially weighted volatility and Wilder's RSI per bar."""
-    return bars.select(*BAR_KEY, "close").groupBy("symbol").applyInArrow(_smooth_symbol, _SCHEMA)
-
-
-def _smooth_symbol(bars: pa.Table) -> pa.Table:
-    bars = bars.sort_by("trade_date")
-    close = bars["close"].to_numpy()
-    returns = np.diff(close) / close[:-1]
-    gains = _smooth(np.maximum(returns, 0), 1 / RSI_WINDOW)
-    losses = _smooth(np.maximum(-returns, 0), 1 / RSI_WINDOW)
-    rsi = np.divide(100 * gains, gains + losses, out=np.full_like(gains, 100), where=losses != 0)
-    variance = _smooth(returns**2, VARIANCE_WEIGHT)
-    return pa.table(
-        {
-            "symbol": bars["symbol"],
-            "trade_date": bars["trade_date"],
-            "ema_12": _smooth(close, 2 / (12 + 1)),
-            "ema_26": _smooth(close, 2 / (26 + 1)),
-            "ewma_vol": _from_second_bar(np.sqrt(TRADING_DAYS_PER_YEAR * variance)),
-            "rsi_wilder": _from_second_bar(rsi),
-        }
-    )
+    """Exponential price averages, exponentially weighted volatility and Wilder's RSI per bar.
+
+    A symbol's bars, which the calendar bounds, travel as one row, so that a batch of many symbols
+    is smoothed in one call.
+    """
+    history = F.sort_array(F.collect_list(F.struct("trade_date", "close")))
+    histories = bars.repartition("symbol").groupBy("symbol").agg(history.alias("bars"))
+    return histories.mapInArrow(_smooth_batches, _SCHEMA)
 
 
-def _smooth(values: np.ndarray, weight: float) -> np.ndarray:
-    return pd.Series(values).ewm(alpha=weight, adjust=False).mean().to_numpy()
+def _smooth_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return map(_smooth_histories, batches)
 
 
-def _from_second_bar(values: np.ndarray) -> pa.Array:
-    return pa.concat_arrays([pa.nulls(1, pa.float64()), pa.array(values)])
+def _smooth_histories(histories: pa.RecordBatch) -> pa.RecordBatch:
+    bars = pc.list_flatten(histories["bars"])
+    owners = pc.list_parent_indices(histories["bars"]).to_numpy()
+
+    def smooth(values: pd.Series, weight: float) -> pd.Series:
+        return values.groupby(owners).ewm(alpha=weight, adjust=False).mean().droplevel(0)
+
+    close = bars.field("close").to_pandas()
+    previous_close = close.groupby(owners).shift()
+    returns = (close - previous_close) / previous_close
+    gains = smooth(returns.clip(lower=0), 1 / RSI_WINDOW)
+    losses = smooth((-returns).clip(lower=0), 1 / RSI_WINDOW)
+    return pa.record_batch(
+        {
+            "symbol": histories["symbol"].take(owners),
+            "trade_date": bars.field("trade_date"),
+            "ema_12": smooth(close, 2 / (12 + 1)),
+            "ema_26": smooth(close, 2 / (26 + 1)),
+            "ewma_vol": np.sqrt(TRADING_DAYS_PER_YEAR * smooth(returns**2, VARIANCE_WEIGHT)),
+            "rsi_wilder": (100 * gains / (gains + losses)).where(losses != 0, 100.0),
+        }
+    )

@@ -105,7 +105,7 @@ def momentum_quintiles(bars: DataFrame, formation_months: int = 6) -> DataFrame:
         {"rank": running_sum(F.lit(1))},
         group=["month_start"],
         order=["momentum", "symbol"],
-        block=range_blocks(members, ["month_start", "momentum", "symbol"]),
+        blocks=range_blocks(members, ["month_start", "momentum", "symbol"]),
     )
     month_sizes = members.groupBy("month_start").agg(F.count("*").alias("size"))
     quintile = F.floor(5 * (F.col("rank") - 1) / F.col("size")).cast("int") + 1

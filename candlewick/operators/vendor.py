@@ -8,6 +8,7 @@ from candlewick.functions import json_objects
 from candlewick.functions.times import parse_leading_date, utc_date
 from candlewick.operators.ordering import keep_greatest
 from candlewick.schemas import BAR_VALUES, PROFILE_FIELDS, TEXT
+from candlewick.workspace import materialize
 
 LOOKBACK_DAYS = 365
 
@@ -113,9 +114,10 @@ def schema_drift(pulls: DataFrame) -> DataFrame:
         .select("pull_id", "pulled_at", json_objects.field_types(F.col("profile")).alias("fields"))
         .distinct()
     )
-    total = profiles.select(F.count("*")).scalar()
-    seen = (
-        profiles.select("pulled_at", F.inline("fields"))
+    # One more field, without a name, counts the profiles in the same pass as their real fields.
+    fields = F.concat("fields", F.array(F.lit(None)))
+    counted = (
+        profiles.select("pulled_at", F.inline(fields))
         .groupBy("field", "json_type")
         .agg(
             F.count("*").alias("profile_count"),
@@ -123,7 +125,9 @@ def schema_drift(pulls: DataFrame) -> DataFrame:
             F.max("pulled_at").alias("last_seen"),
         )
     )
-    return seen.select(
+    seen = materialize(counted, "profile-fields")
+    total = seen.select(F.max("profile_count")).scalar()
+    return seen.where(F.col("field").isNotNull()).select(
         "field",
         "json_type",
         _drift_status(F.col("field"), F.col("json_type")).alias("status"),

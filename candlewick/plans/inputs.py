@@ -8,7 +8,7 @@ from candlewick.operators.daily import priced_bars
 from candlewick.operators.ticks import clean_ticks
 from candlewick.schemas import DATASETS
 from candlewick.sources import layouts
-from candlewick.sources.readers import dataset_path, read_dataset
+from candlewick.sources.readers import dataset_path, read_dataset, read_for_parsing
 from candlewick.sources.table import Table
 from candlewick.streaming.replay import Replay
 from candlewick.workspace import new_folder
@@ -24,12 +24,12 @@ def history_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_bronze_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw daily bar, typed."""
-    return type_bars(read_dataset(spark, data_dir, "bronze_ohlcv"))
+    return type_bars(read_for_parsing(spark, data_dir, "bronze_ohlcv"))
 
 
 def clean_bronze_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest usable raw bar of each symbol and day."""
-    return clean_bars(read_dataset(spark, data_dir, "bronze_ohlcv"))
+    return clean_bars(read_for_parsing(spark, data_dir, "bronze_ohlcv"))
 
 
 def silver_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def replay(spark: SparkSession, data_dir: str, name: str) -> Replay:
 
 def export_json(spark: SparkSession, data_dir: str, name: str, folder: str) -> str:
     """Write a dataset, unchanged, to a new folder as the JSON lines that Bronze holds."""
-    read_dataset(spark, data_dir, name).write.json(folder)
+    read_for_parsing(spark, data_dir, name).write.json(folder)
     return folder
 
 

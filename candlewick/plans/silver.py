@@ -16,7 +16,7 @@ from candlewick.plans.inputs import (
 )
 from candlewick.schemas import BAR_KEY, TICK_FIELDS
 from candlewick.sources import layouts
-from candlewick.sources.readers import dataset_path, read_dataset
+from candlewick.sources.readers import dataset_path, read_for_parsing
 from candlewick.sources.table import Table
 from candlewick.workspace import new_folder
 
@@ -41,14 +41,14 @@ def ticks_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ohlcv_schema_enforcement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the raw bars to a strict load, and return its verdict on each column."""
-    raw = read_dataset(spark, data_dir, "bronze_ohlcv")
+    raw = read_for_parsing(spark, data_dir, "bronze_ohlcv")
     return silver_prices.load_strictly(raw, new_folder(spark, "strict-silver")).report
 
 
 def ohlcv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw bars into good and bad ones, and return the bad ones with their reasons."""
     folder = new_folder(spark, "screening")
-    raw = read_dataset(spark, data_dir, "bronze_ohlcv")
+    raw = read_for_parsing(spark, data_dir, "bronze_ohlcv")
     silver_prices.quarantine_bars(raw, f"{folder}/good", f"{folder}/quarantine")
     return Table(spark, f"{folder}/quarantine", layouts.QUARANTINED_BARS).read()
 
@@ -56,7 +56,7 @@ def ohlcv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def ohlcv_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append bars that carry dividends to a table that had no such column, and return it."""
     table = store_history(spark, data_dir)
-    files = json_files(read_dataset(spark, data_dir, "bronze_files"), PRICE_FILE_PREFIX)
+    files = json_files(read_for_parsing(spark, data_dir, "bronze_files"), PRICE_FILE_PREFIX)
     silver_prices.append_evolving(bars_with_dividends(files), table.location)
     return table.read().select(*BAR_KEY, "close", "volume", "dividends")
 

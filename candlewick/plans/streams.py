@@ -87,7 +87,8 @@ def _from_watermarked_ticks(
 ) -> DataFrame:
     """Stored rows show how disorderly their landing was, so the job allows for exactly that."""
     ticks = replay(spark, data_dir, "bronze_ticks")
-    return _table_kept_by(ticks, partial(job, disorder=ticks.disorder("landed_at")), layout)
+    patient = partial(job, disorder=ticks.disorder("landed_at"))
+    return _table_kept_by(ticks, patient, layout, in_order_of="arrival_id")
 
 
 def _table_kept_by(

@@ -32,7 +32,7 @@ QUARANTINED_BARS = Layout(schemas.QUARANTINED_BAR)
 QUARANTINED_FILES = Layout(schemas.WHOLE_FILE)
 
 SILVER_PRICES = Layout(schemas.SILVER_BAR, BY_MONTH, BAR_KEY)
-SILVER_TICKS = Layout(schemas.SILVER_TICK, ("event_date",), _TICK_ORDER)
+SILVER_TICKS = Layout(schemas.SILVER_TICK, ("event_date",), _TICK_ORDER, shards=SYMBOL_BUCKETS)
 REJECTED_TICKS = Layout(schemas.REJECTED_TICK, ("landed_date",))
 COMPANY_DIMENSION = Layout(schemas.COMPANY_VERSION, ("is_current",), ("symbol", "effective_from"))
 CHECK_RESULTS = Layout(schemas.CHECK_RESULT, ("table_name",), rebalance=False)
@@ -40,7 +40,7 @@ CHECK_RESULTS = Layout(schemas.CHECK_RESULT, ("table_name",), rebalance=False)
 # Gold rows come straight from windows by symbol, so each task already holds whole symbols.
 GOLD_DAILY = Layout(schemas.GOLD_DAILY, _BY_YEAR_AND_SYMBOL, BAR_KEY, rebalance=False)
 GOLD_METRICS = Layout(schemas.GOLD_METRICS, _BY_YEAR_AND_SYMBOL, BAR_KEY, rebalance=False)
-GOLD_PORTFOLIO = Layout(schemas.GOLD_PORTFOLIO, ("sector_folder",), BAR_KEY)
+GOLD_PORTFOLIO = Layout(schemas.GOLD_PORTFOLIO, ("sector_folder",), BAR_KEY, shards=2)
 RECONCILIATION_RESULTS = Layout(schemas.RECONCILIATION_RESULT, rebalance=False)
 
 

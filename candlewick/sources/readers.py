@@ -26,6 +26,15 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.DATASETS[name]).parquet(dataset_path(data_dir, name))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a dataset of raw text, which takes far longer to parse than its size suggests.
+
+    One that is too small to give every core a split is spread over them. A large one is not moved.
+    """
+    rows, cores = read_dataset(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+
+
 def read_stored(spark: SparkSession, location: str, layout: Layout, **options: str) -> DataFrame:
     """Read a table that this library published, or plain files of the same format and schema."""
     if _holds_table(spark, location):

@@ -42,7 +42,8 @@ class Layout:
     """How a table is stored.
 
     ``rebalance`` shuffles rows into well-sized files before a write, splitting large partitions.
-    Tables whose rows already arrive clustered turn it off.
+    Tables whose rows already arrive clustered turn it off. A table with only a few partitions per
+    write splits each into ``shards`` by its first sort column, to keep more tasks busy.
     """
 
     schema: StructType
@@ -50,6 +51,16 @@ class Layout:
     sort_by: tuple[str, ...] = ()
     file_format: str = "parquet"
     rebalance: bool = True
+    shards: int = 1
+
+    def balanced(self, rows: DataFrame) -> DataFrame:
+        """The rows, spread over tasks as this layout's files should be."""
+        if not self.rebalance:
+            return rows
+        if self.shards == 1:
+            return rows.hint("rebalance", *self.partition_by)
+        sharded = rows.withColumn("_shard", F.pmod(F.hash(self.sort_by[0]), self.shards))
+        return sharded.hint("rebalance", *self.partition_by, "_shard").drop("_shard")
 
 
 class MicroBatch(NamedTuple):
@@ -203,11 +214,9 @@ class Table:
     def write_draft(self, rows: DataFrame, kind: str = "rewrite") -> Draft:
         """Write rows without showing them to readers, refusing rows that break the schema."""
         layout, schema = self.layout, self._latest().schema
-        rows = conform(rows, schema)
-        if layout.rebalance:
-            rows = rows.hint("rebalance", *layout.partition_by)
         tally, required = Observation(), required_columns(schema)
-        rows = rows.observe(tally, F.count("*").alias("*"), *[F.count(c).alias(c) for c in required])
+        counters = [F.count(column).alias(column) for column in ("*", *required)]
+        rows = layout.balanced(conform(rows, schema)).observe(tally, *counters)
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
         name = f"write={kind}-{uuid.uuid4().hex}"
