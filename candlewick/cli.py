@@ -74,6 +74,7 @@ def _add_daily_commands(command: Callable[..., argparse.ArgumentParser]) -> None
 
     added = command(commands.load_prices, silver="Silver price table")
     _add_bronze_folders(added)
+    _add_since(added, "reload only the months from this day's on")
 
     added = command(commands.merge_companies, bronze="JSON profiles", dimension="company dimension")
     _add_multi_line(added)
@@ -107,7 +108,9 @@ def _add_daily_commands(command: Callable[..., argparse.ArgumentParser]) -> None
 
 
 def _add_tick_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
-    added = command(commands.publish_ticks, source="landed ticks", watchlist=_WATCHLIST, topic=_TOPIC)
+    added = command(
+        commands.publish_ticks, source="landed ticks", watchlist=_WATCHLIST, topic=_TOPIC
+    )
     _add_number(added, "--partitions", DEFAULT_PARTITIONS, "partitions of the topic")
 
     added = command(
@@ -121,7 +124,10 @@ def _add_tick_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
 
     added = command(commands.compact_ticks, bronze="Bronze tick table")
     _add_number(added, "--file-bytes", TARGET_FILE_BYTES, "size that files should reach")
-    command(commands.load_ticks, bronze="Bronze ticks", silver="Silver tick table")
+    command(commands.import_ticks, source="folder of Avro files", bronze="Bronze tick table")
+
+    added = command(commands.load_ticks, bronze="Bronze ticks", silver="Silver tick table")
+    _add_since(added, "reload only the days from this one on")
 
     added = command(
         commands.stream,
@@ -172,6 +178,10 @@ def _add_run_date(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today")
 
 
+def _add_since(parser: argparse.ArgumentParser, meaning: str) -> None:
+    parser.add_argument("--since", type=date.fromisoformat, help=meaning)
+
+
 def _add_gate(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--gate", action="store_true", help="stop and fail unless all checks pass")
 

@@ -6,12 +6,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick import schemas
-from candlewick.jobs import compaction, companies, controls, daily_run, ingestion, silver_prices, ticks
+from candlewick.jobs import (
+    compaction,
+    companies,
+    controls,
+    daily_run,
+    ingestion,
+    silver_prices,
+    ticks,
+)
 from candlewick.jobs import gold as gold_jobs
 from candlewick.lake import Lake
 from candlewick.plans import catalog
 from candlewick.sources import layouts
-from candlewick.sources.readers import read_raw_ticks, stream_files
+from candlewick.sources.readers import read_avro_ticks, read_raw_ticks, stream_files
 from candlewick.sources.table import Table
 from candlewick.sources.topics import open_topic
 from candlewick.streaming import aggregates, alerts, landing
@@ -49,9 +57,11 @@ def ingest_profiles(spark: SparkSession, pulls: str, watchlist: str, bronze: str
     ingestion.ingest_profiles(calls, _read_watchlist(spark, watchlist), bronze)
 
 
-def load_prices(spark: SparkSession, bronze: list[str], silver: str, multi_line: bool) -> None:
+def load_prices(
+    spark: SparkSession, bronze: list[str], silver: str, multi_line: bool, since: date | None
+) -> None:
     """Clean Bronze price records into the Silver price table."""
-    silver_prices.bronze_to_silver(spark, bronze, silver, multi_line)
+    silver_prices.bronze_to_silver(spark, bronze, silver, multi_line, since)
 
 
 def merge_companies(
@@ -126,9 +136,14 @@ def compact_ticks(spark: SparkSession, bronze: str, file_bytes: int) -> None:
     compaction.compact(Table(spark, bronze, layouts.BRONZE_TICKS), file_bytes)
 
 
-def load_ticks(spark: SparkSession, bronze: str, silver: str) -> None:
+def import_ticks(spark: SparkSession, source: str, bronze: str) -> None:
+    """Append ticks from a folder of Avro files to Bronze."""
+    ticks.import_ticks(read_avro_ticks(spark, source), bronze)
+
+
+def load_ticks(spark: SparkSession, bronze: str, silver: str, since: date | None) -> None:
     """Clean landed ticks into the Silver tick table."""
-    ticks.ticks_to_silver(spark, bronze, silver)
+    ticks.ticks_to_silver(spark, bronze, silver, since)
 
 
 def stream(

@@ -52,6 +52,7 @@ def rebuild_dimension(raw_profiles: DataFrame, dimension: str) -> int:
 def refresh_attributes(raw_profiles: DataFrame, dimension: str) -> DataFrame:
     """Refresh the untracked attributes in place. Returns all versions, with ``was_refreshed``."""
     table = Table(raw_profiles.sparkSession, dimension, layouts.COMPANY_DIMENSION)
-    refreshed = versions.refresh_untracked(table.read(), versions.standardize_profiles(raw_profiles))
+    profiles = versions.standardize_profiles(raw_profiles)
+    refreshed = versions.refresh_untracked(table.read(), profiles)
     table.replace_partitions(_CURRENT, refreshed.where("is_current").drop("was_refreshed"))
     return refreshed

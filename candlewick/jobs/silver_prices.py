@@ -4,6 +4,7 @@ import logging
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -52,11 +53,18 @@ def as_silver(bars: DataFrame) -> DataFrame:
 
 
 def bronze_to_silver(
-    spark: SparkSession, bronze: Sequence[str], silver: str, multi_line: bool = False
+    spark: SparkSession,
+    bronze: Sequence[str],
+    silver: str,
+    multi_line: bool = False,
+    since: date | None = None,
 ) -> Load:
-    """Clean the JSON records of all ``bronze`` folders together, and publish their months."""
+    """Clean the JSON records of all ``bronze`` folders together, and publish their months.
+
+    With ``since``, months before that day's are neither read nor replaced.
+    """
     tally = Observation()
-    raw = read_raw_bars(spark, *bronze, multi_line=multi_line)
+    raw = read_raw_bars(spark, *bronze, multi_line=multi_line, since=since)
     clean_rows = replace_months(clean_bars(raw.observe(tally, F.count("*").alias("rows"))), silver)
     # Spark drops a branch that yields nothing from the plan, and its observation with it.
     raw_rows = tally.get["rows"] if clean_rows else raw.count()
@@ -107,7 +115,8 @@ def quarantine_bars(raw: DataFrame, good: str, quarantine: str) -> Screening:
     with cached(screen_bars(raw)) as screened:
         bad_rows = held.overwrite(screened.where(~is_good).drop("bar"))
         good_rows = _table(raw, good).overwrite(as_silver(screened.where(is_good).select("bar.*")))
-    reasons = count_by(held.read().select(F.explode(F.split("reasons", ",")).alias("reason")), "reason")
+    broken_rules = held.read().select(F.explode(F.split("reasons", ",")).alias("reason"))
+    reasons = count_by(broken_rules, "reason")
     if bad_rows:
         log.warning("Quarantined %d bars: %s", bad_rows, dict(reasons.most_common()))
     return Screening(good_rows, bad_rows, reasons)

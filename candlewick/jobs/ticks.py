@@ -3,6 +3,7 @@
 import logging
 import math
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -60,9 +61,22 @@ def restore_landed_ticks(raw: DataFrame, bronze: str) -> int:
     return table.append(layouts.with_hour(flushes, F.timestamp_millis("event_timestamp")))
 
 
-def ticks_to_silver(spark: SparkSession, bronze: str, silver: str) -> int:
-    """Publish the clean ticks of every day that Bronze holds, replacing those days in Silver."""
-    ticks = clean_ticks(read_raw_ticks(spark, bronze))
+def import_ticks(raw: DataFrame, bronze: str) -> int:
+    """Append ticks that were landed elsewhere to Bronze, in well-sized files."""
+    table = Table(raw.sparkSession, bronze, layouts.BRONZE_TICKS)
+    imported = table.append(layouts.with_hour(raw, F.timestamp_millis("event_timestamp")))
+    log.info("Imported %d ticks", imported)
+    return imported
+
+
+def ticks_to_silver(
+    spark: SparkSession, bronze: str, silver: str, since: date | None = None
+) -> int:
+    """Publish the clean ticks of every day that Bronze holds, replacing those days in Silver.
+
+    Copies of a tick share its day, so with ``since`` the days before it need not be read.
+    """
+    ticks = clean_ticks(read_raw_ticks(spark, bronze, since))
     dated = ticks.withColumn("event_date", utc_date("event_timestamp"))
     stored = Table(spark, silver, layouts.SILVER_TICKS).overwrite_partitions(layouts.stamped(dated))
     log.info("Stored %d Silver ticks", stored)

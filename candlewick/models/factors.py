@@ -27,7 +27,8 @@ def principal_factors(panel: Panel, count: int = 5) -> DataFrame:
     strengths, series = strengths[strongest], series[:, strongest]
     signs = np.where(sums[:width] @ series < 0, -1, 1)
 
-    loaded = panel.series.select("symbol", projected(series * signs / strengths**0.5).alias("loadings"))
+    loadings = projected(series * signs / strengths**0.5)
+    loaded = panel.series.select("symbol", loadings.alias("loadings"))
     if len(strengths) < count:
         loaded = loaded.withColumn("loadings", F.concat("loadings", _idle_loadings(loaded, count)))
     shares = np.pad(strengths / panel.symbol_count, (0, count - len(strengths)))
@@ -42,11 +43,14 @@ def principal_factors(panel: Panel, count: int = 5) -> DataFrame:
 def _idle_loadings(loaded: DataFrame, count: int) -> Column:
     """Loadings on further factors, for a panel that fewer than ``count`` factors explain fully.
 
-    Any directions orthogonal to the real factors will do, and ``count`` symbols leave room for them.
+    Any directions orthogonal to the real factors will do; ``count`` symbols leave room for them.
     """
     carriers = loaded.orderBy("symbol").take(count)
     real = np.array([row.loadings for row in carriers])
     spare = np.linalg.svd(real)[0][:, real.shape[1] :]
     spare *= np.where(spare.sum(axis=0) < 0, -1, 1)
-    options = [F.when(F.col("symbol") == row.symbol, F.lit(own.tolist())) for row, own in zip(carriers, spare)]
+    options = [
+        F.when(F.col("symbol") == row.symbol, F.lit(own.tolist()))
+        for row, own in zip(carriers, spare)
+    ]
     return F.coalesce(*options, F.lit([0.0] * spare.shape[1]))

@@ -39,11 +39,13 @@ def fit_garch(bars: DataFrame, min_returns: int = TRADING_DAYS_PER_YEAR) -> Data
             labels = {name: batch[name] for name in ("symbol", "return_count")}
             yield pa.record_batch(labels | dict(zip(GarchFit._fields, fits.T)))
 
-    schema = ", ".join(["symbol string, return_count long", *(f"{n} double" for n in GarchFit._fields)])
+    parameters = ", ".join(f"{name} double" for name in GarchFit._fields)
+    schema = f"symbol string, return_count long, {parameters}"
+    has_moved = F.exists("returns", lambda value: value != 0)
     return (
         return_series(bars)
         .select("symbol", F.size("returns").cast("long").alias("return_count"), "returns")
-        .where((F.col("return_count") >= min_returns) & F.exists("returns", lambda value: value != 0))
+        .where((F.col("return_count") >= min_returns) & has_moved)
         # The work is heavy for its bytes, so it is spread by cores and not by size.
         .repartition(bars.sparkSession.sparkContext.defaultParallelism)
         .mapInArrow(fit_batches, schema)

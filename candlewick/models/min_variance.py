@@ -37,7 +37,7 @@ class _Candidate(NamedTuple):
 
 
 def min_variance_weights(panel: Panel, share: float = OFF_DIAGONAL_SHARE) -> DataFrame:
-    """Each panel symbol's ``weight`` and ``marginal_variance``, with covariances times ``share``."""
+    """Each symbol's ``weight`` and ``marginal_variance``, with covariances times ``share``."""
     volatility = F.col("volatility")
     if not panel.symbol_count:
         nothing = [F.lit(0.0).alias(name) for name in ("weight", "marginal_variance")]

@@ -48,11 +48,12 @@ def market_conditions(bars: DataFrame, days: int = 10) -> DataFrame:
     calendar = bars.groupBy("trade_date").agg(F.count("*").alias("symbols"))
     recent = Window.orderBy("trade_date").rowsBetween(1 - days, Window.currentRow)
     mean_square = F.avg("mean_square").over(recent)
+    market_variance = F.avg(F.col("market_return") ** 2).over(recent)
     return calendar.join(daily, "trade_date", "left").select(
         "trade_date",
         "symbols",
         "market_return",
-        annualised(F.sqrt(F.avg(F.col("market_return") ** 2).over(recent))).alias("market_volatility"),
+        annualised(F.sqrt(market_variance)).alias("market_volatility"),
         F.sqrt(mean_square).alias("volatility_ratio"),
         F.try_divide(F.avg("mean_product").over(recent), mean_square).alias("mean_correlation"),
     )

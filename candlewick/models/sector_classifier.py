@@ -35,7 +35,8 @@ def classify_sectors(dimension: DataFrame) -> DataFrame:
     with cached(companies.where(F.col("split") == "TRAIN")) as training:
         example_count = training.count()
         if not example_count:
-            return companies.drop("words").withColumn("predicted_sector", F.lit(None).cast("string"))
+            unknown = F.lit(None).cast("string")
+            return companies.drop("words").withColumn("predicted_sector", unknown)
         # Rare words, mostly company names, are noise unless there is little else to learn from.
         min_texts = _MIN_TEXTS_PER_WORD if example_count >= 100 else 1
         stages = [
@@ -47,7 +48,9 @@ def classify_sectors(dimension: DataFrame) -> DataFrame:
         ]
         sectors, vocabulary, classifier = Pipeline(stages=stages).fit(training).stages
 
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_sector", labels=sectors.labels)
+    naming = IndexToString(
+        inputCol="prediction", outputCol="predicted_sector", labels=sectors.labels
+    )
     predicted = naming.transform(classifier.transform(vocabulary.transform(companies)))
     return predicted.select("symbol", "split", "sector", "predicted_sector")
 

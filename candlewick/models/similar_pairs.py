@@ -51,7 +51,8 @@ def cheapest_banding(symbol_count: int, threshold: float) -> Banding:
     def tiles_per_symbol(banding: Banding) -> int:
         return banding.bands * math.ceil(symbol_count / 2**banding.planes / SYMBOLS_PER_BLOCK)
 
-    return min((banding_for(planes, threshold) for planes in range(_MAX_PLANES)), key=tiles_per_symbol)
+    options = [banding_for(planes, threshold) for planes in range(_MAX_PLANES)]
+    return min(options, key=tiles_per_symbol)
 
 
 def correlated_pairs(
@@ -77,14 +78,19 @@ def correlated_pairs(
             is_news = earlier[first] != earlier[second]
             first, second, correlation = first[is_news], second[is_news], correlation[is_news]
         return pa.table(
-            {"symbol_a": tile.symbols(first), "symbol_b": tile.symbols(second), "correlation": correlation}
+            {
+                "symbol_a": tile.symbols(first),
+                "symbol_b": tile.symbols(second),
+                "correlation": correlation,
+            }
         )
 
     hashed = panel.series.select(
         "symbol", "shape", F.arrow_udf(hash_shapes, "array<long>")("shape").alias("buckets")
     )
     placed = hashed.select("*", F.posexplode_outer("buckets").alias("band", "bucket"))
-    sizes = placed.groupBy("band", "bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    buckets = placed.groupBy("band", "bucket").agg(F.count("*").alias("size"))
+    sizes = buckets.where(F.col("size") > 1)
     blocks = F.ceil(F.col("size") / SYMBOLS_PER_BLOCK)
     tiles = group_by_tile(placed.join(sizes, ["band", "bucket"]), blocks, "band", "bucket")
     return tiles.applyInArrow(compare, "symbol_a string, symbol_b string, correlation double")

@@ -15,6 +15,7 @@ from candlewick.operators.ticks import has_usable_quote, traded_volume
 # does not turn the smallest change into an alarm.
 SIGNALS = ("price", "spread", "size", "pace")
 _MIN_SCALE = 0.4
+_HABIT = ("centre", "scale")
 
 # Scale is the distance from the median to this quantile, which is 1.2816 normal deviations.
 _UPPER_QUANTILE = 0.9
@@ -33,7 +34,8 @@ def trading_minutes(ticks: DataFrame) -> DataFrame:
     """
     bid, ask = F.col("bid"), F.col("ask")
     spread = F.when(has_usable_quote(), 2 * _BASIS_POINTS * (ask - bid) / (ask + bid))
-    minutes = ticks.groupBy("symbol", floor_time("event_timestamp", MINUTE).alias("minute_start")).agg(
+    minute = floor_time("event_timestamp", MINUTE).alias("minute_start")
+    minutes = ticks.groupBy("symbol", minute).agg(
         F.count("*").alias("tick_count"),
         F.max(spread).alias("max_spread_bps"),
         F.max(traded_volume()).alias("max_volume"),
@@ -55,7 +57,7 @@ def learn_habits(minutes: DataFrame) -> DataFrame:
         *[_summary(signal).alias(name) for name, signal in _signals().items()]
     )
     averages = [
-        F.struct(*[F.avg(F.col(name)[part]).alias(part) for part in ("centre", "scale")]).alias(name)
+        F.struct(*[F.avg(F.col(name)[part]).alias(part) for part in _HABIT]).alias(name)
         for name in SIGNALS
     ]
     market = own.select(F.struct(*averages)).scalar()
@@ -65,7 +67,7 @@ def learn_habits(minutes: DataFrame) -> DataFrame:
         trust = mine["minutes"] / (mine["minutes"] + _PRIOR_MINUTES)
         centre, scale = (
             F.coalesce(trust * mine[part] + (1 - trust) * general[part], general[part])
-            for part in ("centre", "scale")
+            for part in _HABIT
         )
         return F.struct(centre.alias("centre"), F.greatest(scale, F.lit(_MIN_SCALE)).alias("scale"))
 

@@ -79,9 +79,10 @@ def with_point_in_time(
 
 
 def month_end_universe(dimension: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """The companies in force at each month end, up to the month in which the last version starts."""
+    """The companies in force at each month end, up to the month of the latest version's start."""
     horizon = dimension.select(F.unix_date(F.last_day(F.max("effective_from"))) + 1).scalar()
-    start, end = F.date_from_unix_date("span_start"), F.date_from_unix_date(F.least("span_end", horizon))
+    start = F.date_from_unix_date("span_start")
+    end = F.date_from_unix_date(F.least("span_end", horizon))
     return (
         timeline(dimension, attributes)
         .withColumn("month_ends", month_number(end) - month_number(start))

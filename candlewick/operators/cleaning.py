@@ -52,7 +52,7 @@ def clean_bars(raw: DataFrame, as_of: datetime | None = None) -> DataFrame:
 
 
 def screen_bars(raw: DataFrame) -> DataFrame:
-    """Raw bars with their typed form, ``bar``, and the names of the rules they break, ``reasons``."""
+    """Raw bars with their typed form, ``bar``, and the rules that they break, ``reasons``."""
     bar = F.col("bar")
     rules = {
         "missing_symbol": bar["symbol"].isNull(),
@@ -71,7 +71,8 @@ def winning_bars(stored: DataFrame, batch: DataFrame) -> DataFrame:
     # Wrapped in structs, a null time compares as earlier than any other.
     is_later = F.struct("ingested_at") > F.col("stored")
     action = F.when(is_new, "INSERTED").otherwise("UPDATED").alias("action")
-    return batch.join(known, list(BAR_KEY), "left").where(is_new | is_later).select(*batch.columns, action)
+    matched = batch.join(known, list(BAR_KEY), "left")
+    return matched.where(is_new | is_later).select(*batch.columns, action)
 
 
 def diff_versions(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -75,7 +75,8 @@ def returns_only(bars: DataFrame) -> DataFrame:
 def return_series(bars: DataFrame) -> DataFrame:
     """One row per symbol, with its ``returns`` and their ``days`` (as numbers) in date order."""
     point = F.struct(F.unix_date("trade_date").alias("day"), "daily_return")
-    series = returns_only(bars).groupBy("symbol").agg(F.sort_array(F.collect_list(point)).alias("points"))
+    points = F.sort_array(F.collect_list(point)).alias("points")
+    series = returns_only(bars).groupBy("symbol").agg(points)
     return series.select(
         "symbol", F.col("points.day").alias("days"), F.col("points.daily_return").alias("returns")
     )
@@ -147,7 +148,10 @@ def affected_metrics(bars: DataFrame, is_changed: Column) -> DataFrame:
         bars.join(bars.where(is_changed).select("symbol").distinct(), "symbol", "left_semi")
         .withColumn("changes", F.count_if(is_changed).over(bars_so_far()))
         .withColumns(
-            {"is_affected": changes > before_window, "is_needed": through_next_window > before_window}
+            {
+                "is_affected": changes > before_window,
+                "is_needed": through_next_window > before_window,
+            }
         )
         .where("is_needed")
     )

@@ -169,7 +169,8 @@ def change_log(profiles: DataFrame, attributes: Sequence[str] = TRACKED) -> Data
         daily_snapshots(profiles.select("symbol", "snapshot_date", "ingested_at", *attributes))
         .withColumn("previous", previous)
         .where(F.col("previous").isNotNull())
-        .select("symbol", F.col("snapshot_date").alias("change_date"), F.inline(F.array(comparisons)))
+        .select("symbol", "snapshot_date", F.inline(F.array(comparisons)))
+        .withColumnRenamed("snapshot_date", "change_date")
         .where(F.coalesce("old_value", F.lit("")) != F.coalesce("new_value", F.lit("")))
     )
 

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from candlewick.workspace import materialize
 
@@ -40,10 +41,8 @@ def maximum_spanning_forest(links: DataFrame, links_per_task: int = LINKS_PER_TA
     Better means heavier, then lesser by source and target. Nodes are text.
     """
     chosen = [step.chosen for step in _passes(links, links_per_task)]
-    link = F.col("link")
-    return reduce(DataFrame.unionByName, chosen).select(
-        link["source"].alias("source"), link["target"].alias("target"), (-link["cost"]).alias("weight")
-    )
+    forest = reduce(DataFrame.unionByName, chosen)
+    return forest.select("link.source", "link.target", (-F.col("link.cost")).alias("weight"))
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -92,7 +91,7 @@ def _passes(links: DataFrame, links_per_task: int) -> Iterator[_Pass]:
         yield _Pass(picks.select("link").distinct(), merges)
         remaining = materialize(_contract(remaining, merges), "links")
 
-    schema = "link struct<cost: double, source: string, target: string>, left string, right string, root string"
+    schema = StructType([*remaining.schema, StructField("root", StringType())])
     last = remaining.groupBy(F.lit(True).alias("together")).applyInArrow(_finish, schema)
     merges = last.select(F.explode(F.array("left", "right")).alias("node"), "root").distinct()
     yield _Pass(last.select("link"), merges)

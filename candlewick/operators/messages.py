@@ -31,7 +31,7 @@ def fits_wire_format() -> Column:
 
 def with_message(raw: DataFrame) -> DataFrame:
     """Add ``msg_key`` and ``msg_value`` to ticks that fit the wire format."""
-    position = F.array_position(F.lit(list(TRADE_CONDITIONS)), F.col("trade_condition")) - 1
+    position = F.array_position(_conditions(), F.col("trade_condition")) - 1
     values = {name: F.col(name) for name in WIRE_FIELDS} | {"trade_condition": position}
     fields = F.struct(*[values[name].cast(kind).alias(name) for name, kind in WIRE_FIELDS.items()])
     key = F.col("symbol").cast("binary")
@@ -43,7 +43,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     ``event_timestamp`` stays in epoch milliseconds. Works on streams too.
     """
-    wire = F.col("wire")
+    wire, is_ok = F.col("wire"), F.col("status") == "OK"
 
     def text(name: str) -> Column:
         return F.try_validate_utf8(wire[name].cast("string"))
@@ -59,13 +59,17 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     fields = {name: wire[name] for name in WIRE_FIELDS} | {
         "symbol": text("symbol"),
         "exchange": text("exchange"),
-        "trade_condition": F.get(F.lit(list(TRADE_CONDITIONS)), wire["trade_condition"].try_cast("int")),
+        "trade_condition": F.get(_conditions(), wire["trade_condition"].try_cast("int")),
         "source_tag": text("source_tag"),
         "key_matches": F.col("msg_key").eqNullSafe(wire["symbol"]),
     }
     return (
         messages.withColumn("wire", decode_tick(F.col("msg_value")))
         .withColumn("status", status)
-        .withColumns({name: F.when(F.col("status") == "OK", value) for name, value in fields.items()})
+        .withColumns({name: F.when(is_ok, value) for name, value in fields.items()})
         .drop("wire")
     )
+
+
+def _conditions() -> Column:
+    return F.lit(list(TRADE_CONDITIONS))

@@ -113,8 +113,7 @@ def with_running(
 ) -> DataFrame:
     """Add running measures over each ``group``, which may be empty to run over all rows.
 
-    The sort key of ``blocks`` must keep each group together and follow ``order`` within it. Group
-    columns may not be null.
+    The sort key of ``blocks`` must keep each group together and follow ``order`` within it.
     """
     blocked = blocks.place(rows)
     piece = [*group, _BLOCK]
@@ -124,7 +123,7 @@ def with_running(
     )
     earlier = Window.partitionBy(*group).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(
-        *piece,
+        F.struct(piece).alias("_piece"),
         F.count("*").over(earlier).alias("_earlier_pieces"),
         F.struct(
             *[m.aggregate(F.col(name)).over(earlier).alias(name) for name, m in measures.items()]
@@ -137,8 +136,12 @@ def with_running(
     so_far = Window.partitionBy(piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
     within = {name: m.aggregate(m.value).over(so_far) for name, m in measures.items()}
     across = {name: m.combine(F.col("_carried")[name], F.col(name)) for name, m in measures.items()}
-    joined = blocked.withColumns(within).join(carried, piece, "left").withColumns(across)
-    return joined.select(*rows.columns, *measures)
+    return (
+        blocked.withColumns({**within, "_piece": F.struct(piece)})
+        .join(carried, "_piece", "left")
+        .withColumns(across)
+        .select(*rows.columns, *measures)
+    )
 
 
 def with_neighbours(

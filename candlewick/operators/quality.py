@@ -29,6 +29,7 @@ class RowCheck(NamedTuple):
 
 
 def pass_or_fail(has_passed: Column) -> Column:
+    """PASS if the condition holds; FAIL if it does not, or is null."""
     return F.when(has_passed, "PASS").otherwise("FAIL")
 
 
@@ -38,6 +39,7 @@ def has_bad_price() -> Column:
 
 
 def has_high_below_low() -> Column:
+    """The high is below the low, and neither is NaN."""
     return (F.col("high") < F.col("low")) & ~F.isnan("low")
 
 
@@ -45,7 +47,9 @@ def price_checks() -> list[RowCheck]:
     """The row rules of a Silver price table."""
     return [
         *[RowCheck("completeness", c, F.col(c).isNull(), f"lack a {c}") for c in _MUST_BE_FILLED],
-        RowCheck("range", "positive_prices", has_bad_price(), "have a non-positive or invalid price"),
+        RowCheck(
+            "range", "positive_prices", has_bad_price(), "have a non-positive or invalid price"
+        ),
         RowCheck("integrity", "high_gte_low", has_high_below_low(), "have a high below their low"),
     ]
 
@@ -78,12 +82,12 @@ def run_checks(
         return result(f"{kind}_{table_name}_{subject}", affected == 0, affected, details)
 
     lag = F.datediff(F.lit(run_date), "latest_date")
-    sentence = f"The latest trade_date is %s, a lag of %d days; the threshold is {max_lag_days} days."
+    sentence = "The latest trade_date is %s, a lag of %d days; the threshold is %d days."
     freshness = F.when(lag.isNull(), "The table has no dated rows.").otherwise(
-        F.format_string(sentence, F.col("latest_date").cast("string"), lag)
+        F.format_string(sentence, F.col("latest_date").cast("string"), lag, F.lit(max_lag_days))
     )
     results = [
-        *[counted(check.kind, check.subject, name, check.fault) for name, check in counters.items()],
+        *[counted(rule.kind, rule.subject, name, rule.fault) for name, rule in counters.items()],
         result(f"freshness_{table_name}", lag <= max_lag_days, F.lit(0), freshness),
         counted("duplicates", "_".join(BAR_KEY), "duplicate_rows", "repeat another row's key"),
     ]

@@ -41,6 +41,7 @@ def summarize(
         listed = F.concat_ws(", ", *names)
         return F.when(listed != "", verdict("ERROR", "Unreadable layers: %s", listed))
 
+    drop_percent = 100 * _drop_rate()
     on_counts = (
         when_unreadable("count", "bronze", "silver", "gold")
         .when(
@@ -49,7 +50,7 @@ def summarize(
         )
         .when(
             (silver > 0) & (_drop_rate() > count_tolerance),
-            verdict("WARN", "Silver dropped %.1f%% of Bronze's %d rows", 100 * _drop_rate(), bronze),
+            verdict("WARN", "Silver dropped %.1f%% of Bronze's %d rows", drop_percent, bronze),
         )
         .otherwise(verdict("PASS", "All counts within expected range"))
     )
@@ -62,7 +63,9 @@ def summarize(
         )
         .otherwise(verdict("PASS", "Checksums match"))
     )
-    counts = totals.select(F.lit("ohlcv").alias("dataset"), bronze, silver, gold, on_counts.alias("verdict"))
+    counts = totals.select(
+        F.lit("ohlcv").alias("dataset"), bronze, silver, gold, on_counts.alias("verdict")
+    )
     checksums = totals.withColumns({name: F.round(name, 2) for name in sums}).select(
         F.lit("ohlcv_checksum").alias("dataset"), *sums, on_checksums.alias("verdict")
     )
@@ -82,7 +85,9 @@ def compare_by_symbol(
     month = F.trunc("trade_date", "month").alias("month_start")
     value = F.col("close") * F.col("volume")
     measured = [
-        bars.select("symbol", month, F.lit(1).alias(f"{layer}_count"), value.alias(f"{layer}_checksum"))
+        bars.select(
+            "symbol", month, F.lit(1).alias(f"{layer}_count"), value.alias(f"{layer}_checksum")
+        )
         for layer, bars in layers.items()
     ]
     measures = ["bronze_count", "silver_count", "gold_count", "silver_checksum", "gold_checksum"]

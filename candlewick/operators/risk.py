@@ -19,7 +19,7 @@ from candlewick.schemas import BAR_KEY
 def benchmark_returns(bars: DataFrame, benchmark: str) -> DataFrame:
     """The benchmark's return per date. One symbol's series is small enough to broadcast."""
     returns = returns_only(bars.where(F.col("symbol") == benchmark))
-    return F.broadcast(returns.select("trade_date", F.col("daily_return").alias("benchmark_return")))
+    return F.broadcast(returns.drop("symbol").withColumnRenamed("daily_return", "benchmark_return"))
 
 
 def rolling_beta(bars: DataFrame, benchmark: str, days: int = 60) -> DataFrame:
@@ -68,7 +68,7 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
 
 
 def value_at_risk(bars: DataFrame, days: int = 252, tail_share: float = 0.05) -> DataFrame:
-    """Historical value at risk and expected shortfall, from the ``days`` returns before each bar."""
+    """Historical value at risk and expected shortfall, from the ``days`` returns before a bar."""
     tail_size = math.ceil(round(days * tail_share, 9))
     position = F.col("position")
     earlier = F.slice("returns", position - days + 1, days)

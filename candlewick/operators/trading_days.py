@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.numbers import is_positive
+from candlewick.functions.numbers import positive_or_null
 from candlewick.operators.daily import symbol_history
 
 
@@ -25,6 +25,7 @@ def trading_calendar(bars: DataFrame) -> DataFrame:
 def missing_stretches(bars: DataFrame) -> DataFrame:
     """The runs of trading days that a symbol lacks between two of its bars."""
     following = F.lead(F.struct("day_number", "day_before")).over(symbol_history())
+    step = F.col("following.day_number") - F.col("day_number")
     return (
         bars.join(trading_calendar(bars), "trade_date")
         .withColumn("following", following)
@@ -32,7 +33,7 @@ def missing_stretches(bars: DataFrame) -> DataFrame:
             "symbol",
             F.col("day_after").alias("gap_start"),
             F.col("following.day_before").alias("gap_end"),
-            (F.col("following.day_number") - F.col("day_number") - 1).cast("long").alias("missing_days"),
+            (step - 1).cast("long").alias("missing_days"),
         )
         .where(F.col("missing_days") > 0)
     )
@@ -47,7 +48,7 @@ def fill_gaps(bars: DataFrame) -> DataFrame:
     missed = F.lead("day_number").over(symbol_history()) - F.col("day_number") - 1
     is_real = F.col("days_stale") == 0
     prices = [
-        F.when(is_real & is_positive(F.col(name)), F.col(name)).otherwise(F.col("close")).alias(name)
+        F.coalesce(F.when(is_real, positive_or_null(F.col(name))), "close").alias(name)
         for name in ("open", "high", "low")
     ]
     return (

@@ -43,7 +43,8 @@ def price_records(
         .where(F.datediff(utc_date("pulled_at"), "bar_date").between(1, lookback_days))
     )
     latest = keep_greatest(records, ["symbol", "bar_date"], ["pulled_at", "pull_id", "line_number"])
-    return latest.select("symbol", "bar_date", *_CSV_COLUMNS, F.col("pulled_at").alias("ingested_at"))
+    ingested_at = F.col("pulled_at").alias("ingested_at")
+    return latest.select("symbol", "bar_date", *_CSV_COLUMNS, ingested_at)
 
 
 def latest_profiles(pulls: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -83,7 +84,8 @@ def pull_outcomes(pulls: DataFrame, watchlist: DataFrame, records: DataFrame) ->
     return (
         watchlist.join(counts, "symbol", "left")
         .join(calls, "symbol", "left")
-        .select("symbol", F.coalesce("records", F.lit(0)).alias("records"), outcome.alias("outcome"))
+        .select("symbol", "records", outcome.alias("outcome"))
+        .fillna({"records": 0})
     )
 
 

@@ -4,7 +4,8 @@ from candlewick.plans.inputs_sql import as_date, as_double, as_long, utc
 
 
 def _text(document: str, field: str) -> str:
-    return f"CASE WHEN json_type({document}, '{field}') = 'VARCHAR' THEN {document} ->> '{field}' END"
+    is_text = f"json_type({document}, '{field}') = 'VARCHAR'"
+    return f"CASE WHEN {is_text} THEN {document} ->> '{field}' END"
 
 
 def _integer(field: str, kind: str) -> str:
@@ -13,7 +14,8 @@ def _integer(field: str, kind: str) -> str:
 
 
 def _object(text: str) -> str:
-    return f"CASE WHEN json_type(TRY_CAST({text} AS JSON)) = 'OBJECT' THEN TRY_CAST({text} AS JSON) END"
+    parsed = f"TRY_CAST({text} AS JSON)"
+    return f"CASE WHEN json_type({parsed}) = 'OBJECT' THEN {parsed} END"
 
 
 def _cell(name: str) -> str:

@@ -2,7 +2,8 @@
 
 from candlewick.plans.inputs_sql import LATEST_VERSION_FIRST, RECORD_HASH, as_date
 
-_ATTRIBUTES = """symbol, short_name, long_name, sector, industry, exchange, currency, country, state,
+_ATTRIBUTES = """
+    symbol, short_name, long_name, sector, industry, exchange, currency, country, state,
     city, full_time_employees, market_cap, business_summary, website"""
 _UNTRACKED = (
     "long_name",
@@ -82,7 +83,8 @@ WITH newest AS (
 )
 SELECT stored.symbol, effective_from, effective_to, is_current, record_hash,
        {_for_untracked("coalesce(newest.{name}, stored.{name}) AS {name}")},
-       {_for_untracked("coalesce(newest.{name}, stored.{name}) IS DISTINCT FROM stored.{name}", " OR ")}
+       {_for_untracked(
+           "coalesce(newest.{name}, stored.{name}) IS DISTINCT FROM stored.{name}", " OR ")}
            AS was_refreshed
 FROM company_dim AS stored LEFT JOIN newest ON is_current AND newest.symbol = stored.symbol"""
 
@@ -97,7 +99,8 @@ QUALIFY 1 = row_number() OVER (
 COMPANY_DIM_AS_OF = """
 WITH months AS (
     SELECT unnest(generate_series(
-        date_trunc('month', min(effective_from)), max(effective_from), INTERVAL 1 MONTH)) AS first_day
+        date_trunc('month', min(effective_from)), max(effective_from), INTERVAL 1 MONTH
+    )) AS first_day
     FROM company_dim
 ), month_ends AS (SELECT last_day(first_day) AS as_of FROM months)
 SELECT as_of, symbol, effective_from, short_name, sector, industry, exchange, country
@@ -134,7 +137,8 @@ FROM issues JOIN company_dim USING (symbol) GROUP BY ALL"""
 COMPANY_CHANGE_LOG = f"""
 WITH attributes AS (
     SELECT symbol, snapshot_date,
-           unnest(['short_name', 'sector', 'industry', 'exchange', 'currency', 'country']) AS attribute,
+           unnest(['short_name', 'sector', 'industry', 'exchange', 'currency', 'country'])
+               AS attribute,
            unnest([short_name, sector, industry, exchange, currency, country]) AS value
     FROM ({_SNAPSHOTS})
 )

@@ -63,7 +63,8 @@ def reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = Table(spark, f"{folder}/silver", layouts.SILVER_PRICES)
     silver_prices.bronze_to_silver(spark, bronze, silver.location)
     daily = gold.publish_daily(silver.read(), f"{folder}/gold")
-    run = controls.reconcile_layers(spark, bronze, silver.location, daily.location, f"{folder}/summary")
+    layers = bronze, silver.location, daily.location
+    run = controls.reconcile_layers(spark, *layers, summary=f"{folder}/summary")
     return run.results.drop("run_timestamp")
 
 
@@ -72,7 +73,8 @@ def reconcile_by_symbol(
 ) -> DataFrame:
     """Where, by symbol and month, Bronze, Silver and a Gold that was built earlier disagree."""
     with cached(typed_bronze_bars(spark, data_dir)) as bronze:
-        return controls.locate_breaks(bronze, latest_bars(bronze), latest_bars(bronze, gold_built_at))
+        outdated = latest_bars(bronze, as_of=gold_built_at)
+        return controls.locate_breaks(bronze, latest_bars(bronze), outdated)
 
 
 def reconciliation_trend(spark: SparkSession, data_dir: str) -> DataFrame:

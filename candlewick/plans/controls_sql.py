@@ -19,7 +19,8 @@ def _counted_check(name: str, affected: str, fault: str) -> str:
     return f"""
     SELECT '{name}' AS check_name, 'silver.ohlcv' AS table_name,
            if({affected} > 0, 'FAIL', 'PASS') AS status, {affected} AS rows_affected,
-           count(*) AS total_rows, concat(rows_affected, ' of ', total_rows, ' rows {fault}.') AS details
+           count(*) AS total_rows,
+           concat(rows_affected, ' of ', total_rows, ' rows {fault}.') AS details
     FROM ohlcv_history"""
 
 
@@ -52,7 +53,11 @@ _COUNTED_CHECKS = [
         _rows_where(_HAS_BAD_PRICE),
         "have a non-positive or invalid price",
     ),
-    ("integrity_silver.ohlcv_high_gte_low", _rows_where(_IS_INVERTED), "have a high below their low"),
+    (
+        "integrity_silver.ohlcv_high_gte_low",
+        _rows_where(_IS_INVERTED),
+        "have a high below their low",
+    ),
     ("duplicates_silver.ohlcv_symbol_trade_date", _DUPLICATES, "repeat another row''s key"),
 ]
 
@@ -65,7 +70,8 @@ SELECT *, if(incomplete_rows + bad_price_rows + inverted_rows + duplicate_rows =
 FROM (
     SELECT year(trade_date)::INTEGER AS year, month(trade_date)::INTEGER AS month,
            count(*) AS total_rows,
-           {_rows_where("symbol IS NULL OR trade_date IS NULL OR close IS NULL")} AS incomplete_rows,
+           {_rows_where("symbol IS NULL OR trade_date IS NULL OR close IS NULL")}
+               AS incomplete_rows,
            {_rows_where(_HAS_BAD_PRICE)} AS bad_price_rows,
            {_rows_where(_IS_INVERTED)} AS inverted_rows, {_DUPLICATES} AS duplicate_rows
     FROM ohlcv_history GROUP BY ALL)"""
@@ -87,7 +93,8 @@ DQ_RUN_SUMMARY = f"""
 SELECT *, if(failed = 0, 'PASS', 'FAIL') AS status
 FROM (
     SELECT table_name, {utc("run_timestamp")} AS run_timestamp,
-           count(*) FILTER (status = 'PASS') AS passed, count(*) FILTER (status <> 'PASS') AS failed,
+           count(*) FILTER (status = 'PASS') AS passed,
+           count(*) FILTER (status <> 'PASS') AS failed,
            max(rows_affected) AS max_rows_affected
     FROM (SELECT DISTINCT * FROM dq_history) GROUP BY ALL)"""
 
@@ -111,10 +118,12 @@ WITH runs AS (
            last(since ORDER BY run_time) AS failing_since
     FROM dated GROUP BY ALL
 )
-SELECT * EXCLUDE (failing_since), sum(passed) OVER week / sum(passed + failed) OVER week AS pass_rate_7d,
+SELECT * EXCLUDE (failing_since),
+       sum(passed) OVER week / sum(passed + failed) OVER week AS pass_rate_7d,
        failing_since
 FROM days
-WINDOW week AS (PARTITION BY table_name, check_name ORDER BY run_date RANGE INTERVAL 6 DAYS PRECEDING)"""
+WINDOW week AS (
+    PARTITION BY table_name, check_name ORDER BY run_date RANGE INTERVAL 6 DAYS PRECEDING)"""
 
 RECONCILIATION_SUMMARY = f"""
 WITH totals AS (
@@ -126,11 +135,13 @@ SELECT 'ohlcv' AS dataset, bronze AS bronze_count, silver AS silver_count, silve
        NULL::DOUBLE AS silver_checksum, NULL::DOUBLE AS gold_checksum,
        if(silver > 0 AND (bronze - silver) / bronze > 0.101, 'WARN', 'PASS') AS status,
        if(status = 'PASS', 'All counts within expected range',
-          printf('Silver dropped %.1f%% of Bronze''s %d rows', 100 * (bronze - silver) / bronze, bronze)
+          printf('Silver dropped %.1f%% of Bronze''s %d rows',
+                 100 * (bronze - silver) / bronze, bronze)
        ) AS issues
 FROM totals
 UNION ALL
-SELECT 'ohlcv_checksum', NULL, NULL, NULL, checksum, checksum, 'PASS', 'Checksums match' FROM totals"""
+SELECT 'ohlcv_checksum', NULL, NULL, NULL, checksum, checksum, 'PASS', 'Checksums match'
+FROM totals"""
 
 RECONCILE_BY_SYMBOL = f"""
 SELECT symbol, month_start, bronze_rows AS bronze_count,
@@ -152,7 +163,8 @@ WITH typed AS ({typed_bars()}), known AS (
     JOIN typed ON ingested_at::DATE <= run_date
 ), silver AS (
     SELECT * FROM known WHERE symbol IS NOT NULL AND trade_date IS NOT NULL AND close > 0
-    QUALIFY 1 = row_number() OVER (PARTITION BY run_date, symbol, trade_date ORDER BY {LATEST_BAR_FIRST})
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY run_date, symbol, trade_date ORDER BY {LATEST_BAR_FIRST})
 )
 SELECT run_date, bronze_count, coalesce(bars, 0) AS silver_count,
        coalesce(checksum, 0) AS silver_checksum,

@@ -13,11 +13,13 @@ _BENCHMARK = f"SELECT trade_date, daily_return AS market FROM ({BARS}) WHERE sym
 
 _EVERY_TRADING_DAY = f"""
     WITH bars AS ({BARS}), spans AS (
-        SELECT symbol, min(trade_date) AS first_day, max(trade_date) AS last_day FROM bars GROUP BY ALL
+        SELECT symbol, min(trade_date) AS first_day, max(trade_date) AS last_day
+        FROM bars GROUP BY ALL
     )
     SELECT symbol, trade_date, open, high, low, close, volume,
            count(close) OVER ({_HISTORY}) AS bars_so_far
-    FROM spans JOIN (SELECT DISTINCT trade_date FROM bars) ON trade_date BETWEEN first_day AND last_day
+    FROM spans
+    JOIN (SELECT DISTINCT trade_date FROM bars) ON trade_date BETWEEN first_day AND last_day
     LEFT JOIN bars USING (symbol, trade_date)"""
 
 
@@ -64,16 +66,18 @@ SELECT symbol, trade_date, if({positive("open")}, open, known) AS open,
        if({positive("high")}, high, known) AS high, if({positive("low")}, low, known) AS low,
        known AS close, if(days_stale = 0, volume, 0) AS volume, days_stale
 FROM (
-    SELECT *, max(close) OVER stretch AS known, (row_number() OVER stretch - 1)::INTEGER AS days_stale
+    SELECT *, max(close) OVER stretch AS known, (row_number() OVER stretch - 1)::INT AS days_stale
     FROM ({_EVERY_TRADING_DAY})
     WINDOW stretch AS (PARTITION BY symbol, bars_so_far ORDER BY trade_date))"""
 
 PORTFOLIO_POINT_IN_TIME = f"""
-SELECT bars.symbol, trade_date, close, volume, daily_return, sector, industry, market_cap, effective_from
+SELECT bars.symbol, trade_date, close, volume, daily_return,
+       sector, industry, market_cap, effective_from
 FROM ({BARS}) AS bars LEFT JOIN company_dim
     ON company_dim.symbol = bars.symbol AND effective_from <= trade_date
    AND trade_date < coalesce(effective_to, 'infinity'::DATE)
-QUALIFY 1 = row_number() OVER (PARTITION BY bars.symbol, trade_date ORDER BY {LATEST_VERSION_FIRST})"""
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY bars.symbol, trade_date ORDER BY {LATEST_VERSION_FIRST})"""
 
 SECTOR_EXPOSURE = f"""
 SELECT *, traded_value / nullif(sum(traded_value) OVER (PARTITION BY trade_date), 0) AS exposure
@@ -83,7 +87,9 @@ FROM (
     FROM ({BARS}) LEFT JOIN ({current_companies()}) USING (symbol) GROUP BY ALL)"""
 
 SECTOR_INDEX = f"""
-SELECT *, 100 * product(1 + sector_return) OVER (PARTITION BY sector ORDER BY trade_date) AS index_level
+SELECT *,
+       100 * product(1 + sector_return) OVER (PARTITION BY sector ORDER BY trade_date)
+           AS index_level
 FROM (
     SELECT sector, trade_date, count(*) AS members, count(*) FILTER (daily_return > 0) AS advancers,
            count(*) FILTER (daily_return < 0) AS decliners, avg(daily_return) AS sector_return
@@ -93,7 +99,8 @@ FROM (
 DAILY_TOP_MOVERS = f"""
 SELECT trade_date, if(daily_return > 0, 'GAINER', 'LOSER') AS side,
        row_number() OVER (
-           PARTITION BY trade_date, side ORDER BY abs(daily_return) DESC, symbol)::INTEGER AS mover_rank,
+           PARTITION BY trade_date, side ORDER BY abs(daily_return) DESC, symbol
+       )::INTEGER AS mover_rank,
        symbol, close, daily_return, sector
 FROM ({BARS}) LEFT JOIN ({current_companies()}) USING (symbol)
 WHERE daily_return <> 0 QUALIFY mover_rank <= 10"""
@@ -102,7 +109,8 @@ ROLLING_BENCHMARK_BETA = f"""
 SELECT symbol, trade_date,
        CASE WHEN min(market) OVER last_60 < max(market) OVER last_60
             THEN regr_slope(daily_return, market) OVER last_60 END AS beta,
-       CASE WHEN beta IS NOT NULL AND min(daily_return) OVER last_60 < max(daily_return) OVER last_60
+       CASE WHEN beta IS NOT NULL
+             AND min(daily_return) OVER last_60 < max(daily_return) OVER last_60
             THEN corr(daily_return, market) OVER last_60 END AS correlation
 FROM ({BARS}) JOIN ({_BENCHMARK}) USING (trade_date)
 WHERE symbol <> 'ZZIDX' AND daily_return IS NOT NULL AND market IS NOT NULL
@@ -125,7 +133,8 @@ SELECT symbol, max(drawdown) AS max_drawdown,
 FROM falls LEFT JOIN troughs USING (symbol) GROUP BY symbol"""
 
 VALUE_AT_RISK = f"""
-SELECT symbol, trade_date, daily_return, -worst[13] AS var_95, -list_avg(worst) AS expected_shortfall,
+SELECT symbol, trade_date, daily_return,
+       -worst[13] AS var_95, -list_avg(worst) AS expected_shortfall,
        daily_return < worst[13] AS is_breach
 FROM (
     SELECT *, list_sort(list(daily_return) OVER earlier)[:13] AS worst FROM ({BARS})

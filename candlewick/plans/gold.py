@@ -36,7 +36,8 @@ READ_TIMES = (datetime(2024, 12, 15, tzinfo=UTC), datetime(2025, 1, 1, tzinfo=UT
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three Gold tables, and return the portfolio table."""
-    prices, dimension = dataset_path(data_dir, "ohlcv_history"), dataset_path(data_dir, "company_dim")
+    prices = dataset_path(data_dir, "ohlcv_history")
+    dimension = dataset_path(data_dir, "company_dim")
     tables = gold.silver_to_gold(spark, prices, dimension, new_folder(spark, "gold"))
     return tables.portfolio.read().select(*PORTFOLIO_COLUMNS)
 
@@ -44,7 +45,8 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_daily_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish daily prices with return, range and typical price, and return the table."""
     prices = read_dataset(spark, data_dir, "ohlcv_history")
-    return gold.publish_daily(prices, new_folder(spark, "gold")).read().select(*DAILY_COLUMNS, *BY_MONTH)
+    table = gold.publish_daily(prices, new_folder(spark, "gold"))
+    return table.read().select(*DAILY_COLUMNS, *BY_MONTH)
 
 
 def gold_rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,7 @@ def gold_rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge new bars into Silver, bring the stored metrics up to date, and return those reworked."""
+    """Merge new bars into Silver, bring the stored metrics up to date, and return what changed."""
     silver, root = store_history(spark, data_dir), new_folder(spark, "gold")
     gold.publish_metrics(silver.read(), root)
     silver_prices.upsert_bars(clean_bronze_bars(spark, data_dir), silver.location)

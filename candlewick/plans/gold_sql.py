@@ -14,7 +14,8 @@ from candlewick.plans.inputs_sql import (
 )
 from candlewick.plans.silver_sql import SILVER_OHLCV_UPSERT
 
-_METRICS = "symbol, trade_date, close, daily_return, vol_7d, vol_30d, avg_vol_7d, avg_vol_30d, rsi_14"
+_METRICS = """
+    symbol, trade_date, close, daily_return, vol_7d, vol_30d, avg_vol_7d, avg_vol_30d, rsi_14"""
 
 
 def _portfolio(prices: str, dimension: str) -> str:
@@ -47,7 +48,8 @@ GOLD_ROLLING_METRICS = f"SELECT {_METRICS} FROM ({bars_with_metrics()})"
 GOLD_INCREMENTAL_REFRESH = f"""
 WITH merged AS ({SILVER_OHLCV_UPSERT})
 SELECT {_METRICS} FROM ({bars_with_metrics("merged")})
-QUALIFY bool_or(action <> 'KEPT') OVER (PARTITION BY symbol ORDER BY trade_date ROWS 30 PRECEDING)"""
+QUALIFY bool_or(action <> 'KEPT') OVER (
+    PARTITION BY symbol ORDER BY trade_date ROWS 30 PRECEDING)"""
 
 GOLD_TIME_TRAVEL = f"""
 {_version("2024-12-15", "2024-12-01")} UNION ALL {_version("2025-01-01", "2025-01-01")}"""

@@ -1,7 +1,8 @@
 """Building blocks of the DuckDB statements: each is one SELECT, or one expression."""
 
 _NUMBER = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
-_DATE_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
+_DATE = r"\d{4}-\d\d-\d\d"
+_DATE_TIME = _DATE + r"[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
 _OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
 
 
@@ -24,7 +25,7 @@ def as_long(text: str) -> str:
 
 
 def as_date(text: str) -> str:
-    return rf"CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') THEN TRY_CAST({text} AS DATE) END"
+    return f"CASE WHEN regexp_full_match({text}, '{_DATE}') THEN TRY_CAST({text} AS DATE) END"
 
 
 def as_time(text: str) -> str:

@@ -106,7 +106,8 @@ WITH pulls AS (
     WHERE symbol IS NOT NULL AND trade_date IS NOT NULL AND close > 0 AND ingested_at IS NOT NULL
     GROUP BY ALL
 ), changes AS (
-    SELECT *, lag(close) OVER (PARTITION BY symbol, trade_date ORDER BY restated_on) / close AS ratio
+    SELECT *,
+           lag(close) OVER (PARTITION BY symbol, trade_date ORDER BY restated_on) / close AS ratio
     FROM pulls
 )
 SELECT symbol, restated_on, min(trade_date) AS first_date, max(trade_date) AS last_date,

@@ -46,7 +46,8 @@ def stream_tick_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sector_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly traded value by sector."""
     job = partial(aggregates.keep_sector_turnover, dimension=dataset_path(data_dir, "company_dim"))
-    return _from_watermarked_ticks(spark, data_dir, job, aggregates.SECTOR_TURNOVER).drop("event_date")
+    hours = _from_watermarked_ticks(spark, data_dir, job, aggregates.SECTOR_TURNOVER)
+    return hours.drop("event_date")
 
 
 def stream_dq_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ FROM ({_ON_TIME}) GROUP BY ALL"""
 
 STREAM_SLIDING_VWAP = f"""
 SELECT symbol, time_bucket(INTERVAL 5 MINUTES, event_time) - to_minutes(earlier) AS window_start,
-       count(*) AS tick_count, sum(volume)::BIGINT AS volume, sum(price * volume) / sum(volume) AS vwap
+       count(*) AS tick_count, sum(volume)::BIGINT AS volume,
+       sum(price * volume) / sum(volume) AS vwap
 FROM (SELECT *, unnest([0, 5, 10]) AS earlier FROM ({_ON_TIME})) WHERE volume > 0 GROUP BY ALL"""
 
 STREAM_TICK_SESSIONS = f"""
@@ -71,7 +72,8 @@ STREAM_PRICE_JUMP_ALERTS = f"""
 WITH accepted AS (
     SELECT * FROM bronze_ticks WHERE {positive("price")}
     QUALIFY coalesce(event_timestamp > max(event_timestamp) OVER (
-        PARTITION BY symbol ORDER BY arrival_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)
+        PARTITION BY symbol ORDER BY arrival_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ), true)
 )
 SELECT arrival_id, symbol, epoch_ms(event_timestamp) AS event_time, price,
        lag(price) OVER (PARTITION BY symbol ORDER BY arrival_id) AS previous_price,

@@ -28,7 +28,8 @@ WITH bars AS (
     SELECT symbol, trade_date, {_FIVE_MINUTES} AS bar_start, {TICK_BAR}
     FROM ({TICKS}) WHERE trade_condition = 'REGULAR' GROUP BY ALL
 ), moves AS (
-    SELECT *, ln(close / lag(close) OVER (PARTITION BY symbol, trade_date ORDER BY bar_start)) AS move
+    SELECT *,
+           ln(close / lag(close) OVER (PARTITION BY symbol, trade_date ORDER BY bar_start)) AS move
     FROM bars
 )
 SELECT symbol, trade_date, count(move) AS return_count, sqrt(252 * sum(move * move)) AS realized_vol
@@ -66,7 +67,8 @@ FROM (
     FROM (SELECT *, {HAS_USABLE_QUOTE} AND bid < ask AS is_quoted FROM ({TICKS})) GROUP BY ALL)"""
 
 TICK_RUNNING_VWAP = f"""
-SELECT arrival_id, symbol, event_time, price, coalesce(sum(traded) OVER so_far, 0)::BIGINT AS day_volume,
+SELECT arrival_id, symbol, event_time, price,
+       coalesce(sum(traded) OVER so_far, 0)::BIGINT AS day_volume,
        sum(price * traded) OVER so_far / sum(traded) OVER so_far AS day_vwap,
        max(price) OVER so_far AS day_high, min(price) OVER so_far AS day_low
 FROM ({TICKS}) WINDOW so_far AS ({_DAY_IN_ORDER})"""
@@ -85,7 +87,8 @@ SELECT arrival_id, symbol, event_time, price, list_median(neighbours) AS median_
        (price - median_price) / median_price AS deviation
 FROM (
     SELECT *, list(price) OVER (
-        {_DAY_IN_ORDER} ROWS BETWEEN 10 PRECEDING AND 10 FOLLOWING EXCLUDE CURRENT ROW) AS neighbours
+        {_DAY_IN_ORDER} ROWS BETWEEN 10 PRECEDING AND 10 FOLLOWING EXCLUDE CURRENT ROW
+    ) AS neighbours
     FROM ({TICKS}))
 WHERE len(neighbours) >= 5 AND round(abs(deviation), 9) > 0.1"""
 

@@ -206,14 +206,17 @@ _POSITION = {"topic_partition": INT, "msg_offset": LONG}
 _MESSAGE = {**_POSITION, "msg_key": BYTES, "msg_value": BYTES, "broker_time": TIME}
 _RAW_TICK = {"arrival_id": LONG, **_TICK, "landed_at": TIME}
 
+MESSAGE_POSITION = tuple(_POSITION)
 MESSAGE = declare(_MESSAGE, required=_POSITION)
 DEAD_LETTER = declare({**_MESSAGE, "status": TEXT}, required=_POSITION)
 RAW_TICK = declare(_RAW_TICK)
+AVRO_TICK = declare({**_TICK, "event_timestamp": TIME})
 BRONZE_TICK = declare(
     {**_RAW_TICK, **_POSITION, "event_date": DATE, "event_hour": INT}, required=_TICK_REQUIRED
 )
 SILVER_TICK = declare(
-    {"arrival_id": LONG, **_TICK, "event_timestamp": TIME, "processed_at": TIME, "event_date": DATE},
+    {"arrival_id": LONG, **_TICK}
+    | {"event_timestamp": TIME, "processed_at": TIME, "event_date": DATE},
     required=_TICK_REQUIRED,
 )
 REJECTED_TICK = declare(

@@ -4,15 +4,21 @@ from datetime import date
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlewick import schemas
+from candlewick.functions.times import parse_leading_date, utc_date
 from candlewick.sources import layouts
 from candlewick.sources.filesystem import StoragePath
 from candlewick.sources.table import Layout, Table
 
+CATALOG_PREFIX = "catalog:"
+
+# Spark ships this format, although only its Avro package registers the short name.
+AVRO_FILES = "org.apache.spark.sql.avro.AvroFileFormat"
+
 _RECORD_PER_FILE = {"multiLine": "true", "recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 
 
@@ -36,20 +42,38 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 
 def read_stored(spark: SparkSession, location: str, layout: Layout, **options: str) -> DataFrame:
-    """Read a table that this library published, or plain files of the same format and schema."""
+    """Read a table that this library published, or plain files of the same format and schema.
+
+    A location like ``catalog:silver.ohlcv`` names a table of the session's catalog instead, in
+    whichever format that keeps it.
+    """
+    if location.startswith(CATALOG_PREFIX):
+        rows = spark.table(location.removeprefix(CATALOG_PREFIX))
+        known = [name for name in rows.columns if name in layout.schema.names]
+        return schemas.conform(rows.select(known), layout.schema)
     if _holds_table(spark, location):
         return Table(spark, location, layout).read()
     return spark.read.load(location, layout.file_format, layout.schema, **options)
 
 
-def read_raw_bars(spark: SparkSession, *locations: str, multi_line: bool = False) -> DataFrame:
-    """All Bronze price records, as text, from one or more folders of JSON.
+def read_raw_bars(
+    spark: SparkSession, *locations: str, multi_line: bool = False, since: date | None = None
+) -> DataFrame:
+    """Bronze price records, as text, from one or more folders of JSON.
 
-    Plain files hold a record per line, or with ``multi_line`` one record each.
+    Plain files hold a record per line, or with ``multi_line`` one record each. With ``since``, only
+    the months from that day's on are read.
     """
-    options = _RECORD_PER_FILE if multi_line else {}
-    parts = [read_stored(spark, folder, layouts.BRONZE_PRICES, **options) for folder in locations]
-    return reduce(DataFrame.unionByName, [part.select(schemas.RAW_BAR.names) for part in parts])
+
+    def read(folder: str) -> DataFrame:
+        options = _RECORD_PER_FILE if multi_line else {}
+        records = read_stored(spark, folder, layouts.BRONZE_PRICES, **options)
+        if since:
+            day = parse_leading_date(F.col("date"))
+            records = _from_day(records, since.replace(day=1), day, partition="bar_month")
+        return records.select(schemas.RAW_BAR.names)
+
+    return reduce(DataFrame.unionByName, map(read, locations))
 
 
 def read_raw_profiles(spark: SparkSession, location: str, multi_line: bool = False) -> DataFrame:
@@ -59,9 +83,29 @@ def read_raw_profiles(spark: SparkSession, location: str, multi_line: bool = Fal
     return profiles.select(schemas.RAW_PROFILE.names)
 
 
-def read_raw_ticks(spark: SparkSession, location: str) -> DataFrame:
-    """Landed ticks, copies and bad prices included."""
-    return read_stored(spark, location, layouts.BRONZE_TICKS).select(schemas.RAW_TICK.names)
+def read_raw_ticks(spark: SparkSession, location: str, since: date | None = None) -> DataFrame:
+    """Landed ticks, copies and bad prices included: all, or those of events from ``since`` on."""
+    ticks = read_stored(spark, location, layouts.BRONZE_TICKS)
+    if since:
+        day = utc_date(F.timestamp_millis("event_timestamp"))
+        ticks = _from_day(ticks, since, day, partition="event_date")
+    return ticks.select(schemas.RAW_TICK.names)
+
+
+def read_avro_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticks that another consumer landed in ``.avro`` files, anywhere below ``folder``.
+
+    A tick landed when its file was written. Its ``arrival_id`` follows the order within the file,
+    and is negative so as to come before all ticks from the topic.
+    """
+    reader = spark.read.schema(schemas.AVRO_TICK).format(AVRO_FILES)
+    ticks = reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.avro")
+    landing = {
+        "arrival_id": F.monotonically_increasing_id() - 2**62,
+        "event_timestamp": F.unix_millis("event_timestamp"),
+        "landed_at": F.col("_metadata.file_modification_time"),
+    }
+    return ticks.withColumns(landing).select(schemas.RAW_TICK.names)
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,6 +172,12 @@ def stream_files(
     return reader.option("recursiveFileLookup", True).load(location)
 
 
+def _from_day(rows: DataFrame, first: date, day: Column, partition: str) -> DataFrame:
+    """Keep rows by their ``day``. The ``partition`` column prunes folders where there are any."""
+    may_be_recent = F.col(partition).isNull() | (F.col(partition) >= first)
+    return rows.where(may_be_recent & (day >= first))
+
+
 def _holds_table(spark: SparkSession, location: str) -> bool:
     folder = StoragePath(spark, location)
     return (folder / "versions").exists() or bool(folder.glob("data/write=*"))

@@ -8,13 +8,11 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.schemas import MESSAGE
+from candlewick.schemas import MESSAGE, MESSAGE_POSITION
 from candlewick.sources.readers import stream_files
 
 DEFAULT_PARTITIONS = 12
 
-_POSITION = ("topic_partition", "msg_offset")
-
 # The columns of Spark's Kafka connector, each with the lake's name for it.
 _FROM_KAFKA = {
     "partition": "topic_partition",
@@ -38,7 +36,7 @@ class FolderTopic:
 
     def in_sending_order(self, rows: DataFrame) -> DataFrame:
         """Each file gets a consecutive range of offsets, which spreads a busy partition."""
-        return rows.repartitionByRange(*_POSITION).sortWithinPartitions(*_POSITION)
+        return rows.repartitionByRange(*MESSAGE_POSITION).sortWithinPartitions(*MESSAGE_POSITION)
 
     def send(self, messages: DataFrame) -> None:
         """Add messages to the topic."""
@@ -69,7 +67,7 @@ class KafkaTopic:
     def in_sending_order(self, rows: DataFrame) -> DataFrame:
         """A broker numbers messages as they come, so each partition needs a single sender."""
         senders = rows.repartitionById(self.partitions, "topic_partition")
-        return senders.sortWithinPartitions(*_POSITION)
+        return senders.sortWithinPartitions(*MESSAGE_POSITION)
 
     def send(self, messages: DataFrame) -> None:
         """Add messages to the topic. A retried task sends copies, which Silver removes."""

@@ -89,8 +89,9 @@ def keep_bars(
         return tick_bars.combine_bars(stored.unionByName(new), ["symbol", "bar_start", *BY_HOUR])
 
     def store(ticks: DataFrame, batch: MicroBatch) -> None:
-        bars = tick_bars.build_bars(ticks, floor_time("event_timestamp", seconds).alias("bar_start"))
-        Table(ticks.sparkSession, target, LIVE_BARS, batch).merge(with_hour(bars, "bar_start"), extend)
+        interval = floor_time("event_timestamp", seconds).alias("bar_start")
+        bars = with_hour(tick_bars.build_bars(ticks, interval), "bar_start")
+        Table(ticks.sparkSession, target, LIVE_BARS, batch).merge(bars, extend)
 
     return start_stream(first_arrivals(raw, disorder), store, run)
 
@@ -138,7 +139,8 @@ def keep_sessions(
         if earliest is None:
             return
         first_hour = (earliest - gap_seconds) // HOUR
-        reachable = {hour for hour in map(partition_of, table.folders()) if int(hour[0]) >= first_hour}
+        hours = map(partition_of, table.folders())
+        reachable = {hour for hour in hours if int(hour[0]) >= first_hour}
         stored = table.read_partitions(reachable).drop("end_hour")
         pieces = stored.unionByName(tick_bars.session_pieces(ticks, gap_seconds))
         sessions = tick_bars.join_sessions(pieces, gap_seconds)
@@ -186,7 +188,8 @@ def monitor_feed(
         table = Table(windows.sparkSession, target, FEED_QUALITY, batch)
         table.upsert(dated, ["exchange", "window_start"])
 
-    faults = [~is_positive(F.col("price")), ~has_usable_quote(), traded_volume().isNull(), is_late()]
+    has_bad_price = ~is_positive(F.col("price"))
+    faults = [has_bad_price, ~has_usable_quote(), traded_volume().isNull(), is_late()]
     counts = [F.count_if(fault).alias(name) for name, fault in zip(_FEED_FAULTS, faults)]
     windows = (
         with_event_time(raw)

@@ -19,15 +19,18 @@ from candlewick.streaming.runner import StreamRun, start_stream
 _MAX_TOPIC_PARTITIONS = 2**16
 
 
-def land_ticks(messages: DataFrame, run: StreamRun, bronze: str, dead_letters: str) -> StreamingQuery:
-    """Append decoded ticks to Bronze by the hour of their event, and other messages to a side table.
+def land_ticks(
+    messages: DataFrame, run: StreamRun, bronze: str, dead_letters: str
+) -> StreamingQuery:
+    """Append decoded ticks to Bronze by the hour of their event, and set other messages aside.
 
     A tick's ``arrival_id`` rises with its offset, and so with its order within its symbol.
     """
 
     def store(decoded: DataFrame, batch: MicroBatch) -> None:
         spark, is_tick = decoded.sparkSession, F.col("status") == "OK"
-        place = F.try_multiply("msg_offset", F.lit(_MAX_TOPIC_PARTITIONS)) + F.col("topic_partition")
+        offset = F.try_multiply("msg_offset", F.lit(_MAX_TOPIC_PARTITIONS))
+        place = offset + F.col("topic_partition")
         ticks = layouts.stamped(decoded.where(is_tick), "landed_at").withColumn("arrival_id", place)
         ticks = layouts.with_hour(ticks, F.timestamp_millis("event_timestamp"))
         Table(spark, bronze, layouts.BRONZE_TICKS, batch).append(ticks.select(BRONZE_TICK.names))
@@ -38,7 +41,11 @@ def land_ticks(messages: DataFrame, run: StreamRun, bronze: str, dead_letters: s
 
 
 def feed_silver_ticks(
-    raw: DataFrame, run: StreamRun, silver: str, rejects: str, disorder: timedelta = LANDING_DISORDER
+    raw: DataFrame,
+    run: StreamRun,
+    silver: str,
+    rejects: str,
+    disorder: timedelta = LANDING_DISORDER,
 ) -> StreamingQuery:
     """Append each on-time tick once to Silver, and late or badly priced rows to a side table."""
 

@@ -26,7 +26,8 @@ def keep_silver_prices(raw: DataFrame, run: StreamRun, silver: str) -> Streaming
         return keep_greatest(stored.unionByName(new, allowMissingColumns=True), BAR_KEY, PRECEDENCE)
 
     def store(bars: DataFrame, batch: MicroBatch) -> None:
-        Table(bars.sparkSession, silver, layouts.SILVER_PRICES, batch).merge(as_silver(bars), keep_latest)
+        table = Table(bars.sparkSession, silver, layouts.SILVER_PRICES, batch)
+        table.merge(as_silver(bars), keep_latest)
 
     return start_stream(type_bars(raw).where(is_usable_bar()), store, run)
 
@@ -44,10 +45,12 @@ def keep_company_dimension(
         kept = Table(profiles.sparkSession, archive, PROFILE_ARCHIVE, batch)
         kept.append(profiles)
         symbols = profiles.select("symbol").distinct()
-        history = kept.read_partitions(kept.partitions_of(profiles)).join(symbols, "symbol", "left_semi")
+        archived = kept.read_partitions(kept.partitions_of(profiles))
+        history = archived.join(symbols, "symbol", "left_semi")
         rebuilt = layouts.stamped(versions.rebuild_versions(versions.standardize_profiles(history)))
         table = Table(profiles.sparkSession, dimension, layouts.COMPANY_DIMENSION, batch)
-        table.overwrite(table.read_partitions().join(symbols, "symbol", "left_anti").unionByName(rebuilt))
+        untouched = table.read_partitions().join(symbols, "symbol", "left_anti")
+        table.overwrite(untouched.unionByName(rebuilt))
 
     named = raw.dropna(subset="symbol").withColumn("symbol_bucket", layouts.symbol_bucket())
     return start_stream(named, store, run)

@@ -4,15 +4,33 @@ from pathlib import Path
 import pytest
 
 from candlewick.session import build_session
+from tests import awkward
+from tests.builders import write_datasets
+
+
+def pytest_addoption(parser):
+    parser.addoption(
+        "--datasets",
+        default="sf0.001",
+        help="comma-separated data sets to run every query on: awkward, empty, or sample folders",
+    )
+
+
+def pytest_generate_tests(metafunc):
+    if "dataset" in metafunc.fixturenames:
+        names = metafunc.config.getoption("datasets").split(",")
+        metafunc.parametrize("dataset", names, indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone with daylight saving time, so that no code can lean on UTC."""
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("tests", "local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -23,3 +41,19 @@ def spark():
 def data_root() -> Path:
     """The folder that holds the sample data sets."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """A small data set that is full of ties, nulls and other hard cases."""
+    return write_datasets(tmp_path_factory.mktemp("awkward"), **awkward.datasets())
+
+
+@pytest.fixture(scope="session")
+def dataset(request, tmp_path_factory) -> str:
+    """The folder of one of the data sets that ``--datasets`` names."""
+    if request.param == "awkward":
+        return request.getfixturevalue("awkward_dir")
+    if request.param == "empty":
+        return write_datasets(tmp_path_factory.mktemp("empty"))
+    return str(request.getfixturevalue("data_root") / request.param)

@@ -1,12 +1,13 @@
-"""Comparing results, and building small inputs."""
+"""Comparing results with what was expected."""
 
 import math
+from collections.abc import Callable
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -19,18 +20,25 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 def assert_rows(result: DataFrame | pa.Table, expected) -> None:
     """The result holds just the expected rows, in any order and up to floating-point error."""
     actual = rows_of(result)
-    expected = rows_of(expected) if isinstance(expected, DataFrame | pa.Table) else _in_order(expected)
+    is_table = isinstance(expected, DataFrame | pa.Table)
+    expected = rows_of(expected) if is_table else _in_order(expected)
     wrong = [pair for pair in zip(actual, expected) if not _same_row(*pair)]
     assert not wrong, f"{len(wrong)} rows differ; got {wrong[0][0]}, expected {wrong[0][1]}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def run_sql(statement: str, data_dir: Path) -> pa.Table:
+def assert_maps(spark: SparkSession, function: Callable[[Column], Column], cases: dict) -> None:
+    """A column function gives, for each key of ``cases``, its value."""
+    inputs = spark.createDataFrame(pa.table({"given": list(cases)}))
+    assert_rows(inputs.select("given", function(inputs["given"])), cases.items())
+
+
+def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the datasets in a folder."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def _plain(value):
