@@ -25,6 +25,9 @@ from candlewick.streaming.runner import LateRowsError
 
 log = logging.getLogger(__name__)
 
+SUCCESS = 0
+FAILURE = 1
+
 _EXPECTED_ERRORS = (QualityGateError, StageError, SchemaError, TableNotFound, LateRowsError)
 
 _TOPIC = "kafka://host:port/name, or a folder that stands in for the topic"
@@ -42,8 +45,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         run(build_session(f"candlewick {name}", master), **options)
     except _EXPECTED_ERRORS as error:
         log.error("%s: %s", type(error).__name__, error, exc_info=error.__cause__)
-        return 1
-    return 0
+        return FAILURE
+    return SUCCESS
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -61,16 +61,30 @@ def publish_metrics(prices: DataFrame, gold: str) -> Table:
 def refresh_metrics(spark: SparkSession, prices: str, gold: str) -> DataFrame:
     """Rework only the metrics that Silver bars stored since the last Gold run can affect.
 
-    The changed bars are found by their ``processed_at``, so an interrupted refresh loses nothing
-    and a repeated one finds nothing to do. Silver loads must not overlap Gold runs, and a load that
-    removed bars calls for a full build. Returns the reworked rows.
+    Changes are found by their ``processed_at``, so an interrupted refresh loses nothing and a
+    repeated one finds nothing to do. Silver loads must not overlap Gold runs. Returns the reworked
+    rows.
     """
-    table = GoldTables(spark, gold).metrics
+    table, key = GoldTables(spark, gold).metrics, list(BAR_KEY)
     last_run = table.read().select(F.unix_micros(F.max("processed_at"))).first()[0]
-    is_changed = F.unix_micros("processed_at") > last_run if last_run else F.lit(True)
+    is_newer = F.unix_micros("processed_at") > last_run if last_run else F.lit(True)
     bars = daily.priced_bars(read_stored(spark, prices, layouts.SILVER_PRICES))
-    reworked = materialize(daily.affected_metrics(bars, is_changed), "reworked-metrics")
-    table.upsert(_stored_form(table, reworked), BAR_KEY)
+
+    # Bars vanish only when their month is reloaded, which renews all that the month then holds.
+    first_month = bars.where(is_newer).select(F.trunc(F.min("trade_date"), "month")).scalar()
+    published, present = (
+        rows.select(key).where(F.col("trade_date") >= first_month) for rows in (table.read(), bars)
+    )
+    removed = materialize(published.join(present, key, "left_anti"), "removed-bars")
+
+    events = bars.unionByName(removed, allowMissingColumns=True)
+    affected = daily.affected_metrics(events, is_newer | F.col("close").isNull())
+    reworked = materialize(affected, "reworked-metrics")
+
+    def apply(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return stored.join(changes, key, "left_anti").unionByName(daily.priced_bars(changes))
+
+    table.merge(_stored_form(table, reworked.unionByName(removed, allowMissingColumns=True)), apply)
     return reworked
 
 

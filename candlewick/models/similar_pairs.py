@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.models.panel import Panel, as_lists, as_matrix
-from candlewick.operators.tiles import SYMBOLS_PER_BLOCK, group_by_tile, open_tile
+from candlewick.operators.tiles import SYMBOLS_PER_BLOCK, open_tile, tile_within
 
 # The chance of missing a pair that is just at the threshold, and one that is nearly identical.
 _MISS_AT_THRESHOLD = 0.02
@@ -89,8 +89,5 @@ def correlated_pairs(
         "symbol", "shape", F.arrow_udf(hash_shapes, "array<long>")("shape").alias("buckets")
     )
     placed = hashed.select("*", F.posexplode_outer("buckets").alias("band", "bucket"))
-    buckets = placed.groupBy("band", "bucket").agg(F.count("*").alias("size"))
-    sizes = buckets.where(F.col("size") > 1)
-    blocks = F.ceil(F.col("size") / SYMBOLS_PER_BLOCK)
-    tiles = group_by_tile(placed.join(sizes, ["band", "bucket"]), blocks, "band", "bucket")
+    tiles = tile_within(placed, ["band", "bucket"])
     return tiles.applyInArrow(compare, "symbol_a string, symbol_b string, correlation double")

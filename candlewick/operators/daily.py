@@ -133,28 +133,26 @@ def rolling_metrics(bars: DataFrame) -> DataFrame:
     return with_rolling_metrics(with_returns(bars)).select(*METRIC_COLUMNS)
 
 
-def affected_metrics(bars: DataFrame, is_changed: Column) -> DataFrame:
-    """The Gold metrics of just those bars whose windows reach a changed bar.
+def affected_metrics(prices: DataFrame, is_changed: Column) -> DataFrame:
+    """The Gold metrics of just those bars whose windows reach a change.
 
-    Symbols without a change are left out, and the metrics run only over the stretch from one long
-    window before a change to one after it.
+    A changed row without a close stands for a bar that was removed. Symbols without a change are
+    left out, and the metrics run only from one long window before a change to one after it.
     """
-    changes = F.col("changes")
-    before_window = F.lag(changes, LONG_WINDOW + 1, 0).over(symbol_history())
-    through_next_window = F.coalesce(
-        F.lead(changes, LONG_WINDOW).over(symbol_history()), F.max(changes).over(whole_history())
+    history, changes = symbol_history(), F.col("changes")
+    changed_symbols = prices.where(is_changed).select("symbol").distinct()
+    counted = prices.join(changed_symbols, "symbol", "left_semi").withColumn(
+        "changes", F.count_if(is_changed).over(bars_so_far())
     )
-    context = (
-        bars.join(bars.where(is_changed).select("symbol").distinct(), "symbol", "left_semi")
-        .withColumn("changes", F.count_if(is_changed).over(bars_so_far()))
-        .withColumns(
-            {
-                "is_affected": changes > before_window,
-                "is_needed": through_next_window > before_window,
-            }
-        )
-        .where("is_needed")
+    before_window = F.lag(changes, LONG_WINDOW + 1, 0).over(history)
+    through_next_window = F.coalesce(
+        F.lead(changes, LONG_WINDOW).over(history), F.max(changes).over(whole_history())
     )
+    reach = {
+        "is_affected": changes > before_window,
+        "is_needed": through_next_window > before_window,
+    }
+    context = priced_bars(counted).withColumns(reach).where("is_needed")
     return with_rolling_metrics(with_returns(context)).where("is_affected").select(*METRIC_COLUMNS)
 
 

@@ -85,7 +85,8 @@ def standard_quotes(ticks: DataFrame) -> DataFrame:
     """
     price = F.col("price")
     exact = price.try_cast("decimal(30, 4)")
-    half_spread = F.greatest(F.round(exact * F.lit(_HALF_SPREAD_RATE), 2), F.lit(_MIN_HALF_SPREAD))
+    by_rate, least = F.round(exact * F.lit(_HALF_SPREAD_RATE), 2), F.lit(_MIN_HALF_SPREAD)
+    half_spread = F.when(by_rate < least, least).otherwise(by_rate)
     rough_half_spread = price * float(_HALF_SPREAD_RATE)
 
     def quote(side: str, sign: int) -> Column:

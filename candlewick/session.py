@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python line behind every column costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, generated code is compiled anew for every stream.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -27,12 +27,7 @@ from candlewick.schemas import DATE, DOUBLE, INT, LONG, PRICE_COLUMNS, TEXT, TIM
 from candlewick.sources.layouts import BY_HOUR, COMPANY_DIMENSION, with_hour
 from candlewick.sources.readers import read_stored
 from candlewick.sources.table import Layout, MicroBatch, Table, partition_of
-from candlewick.streaming.live_ticks import (
-    LANDING_DISORDER,
-    distinct_ticks,
-    first_arrivals,
-    watermark_delay,
-)
+from candlewick.streaming.live_ticks import LANDING_DISORDER, first_arrivals, watermark_delay
 from candlewick.streaming.runner import StreamRun, start_stream
 
 _TOTALS = {"tick_count": LONG, "volume": LONG, "traded_value": DOUBLE}
@@ -106,18 +101,20 @@ def keep_moving_vwap(
 ) -> StreamingQuery:
     """Keep each symbol's volume-weighted price over overlapping windows."""
 
-    def store(windows: DataFrame, batch: MicroBatch) -> None:
-        table = Table(windows.sparkSession, target, MOVING_VWAP, batch)
-        table.upsert(with_hour(windows, "window_start"), ["symbol", "window_start"])
+    def extend(stored: DataFrame, new: DataFrame) -> DataFrame:
+        totals = _added_up(stored, new, ["symbol", "window_start", *BY_HOUR])
+        return totals.withColumn("vwap", F.col("traded_value") / F.col("volume"))
 
-    windows = (
-        distinct_ticks(raw.where(F.col("volume") > 0), disorder)
-        .groupBy("symbol", F.window("event_timestamp", length, slide))
-        .agg(*traded_totals())
-        .select("symbol", F.col("window.start").alias("window_start"), *_TOTALS)
-        .withColumn("vwap", F.col("traded_value") / F.col("volume"))
-    )
-    return start_stream(windows, store, run)
+    def store(ticks: DataFrame, batch: MicroBatch) -> None:
+        windows = (
+            ticks.groupBy("symbol", F.window("event_timestamp", length, slide))
+            .agg(*traded_totals())
+            .select("symbol", F.col("window.start").alias("window_start"), *_TOTALS)
+        )
+        table = Table(ticks.sparkSession, target, MOVING_VWAP, batch)
+        table.merge(with_hour(windows, "window_start"), extend)
+
+    return start_stream(first_arrivals(raw.where(F.col("volume") > 0), disorder), store, run)
 
 
 def keep_sessions(
@@ -147,7 +144,7 @@ def keep_sessions(
         end_hour = F.floor(F.unix_seconds("session_end") / HOUR)
         table.replace_partitions(reachable, sessions.withColumn("end_hour", end_hour))
 
-    return start_stream(distinct_ticks(raw, disorder), store, run)
+    return start_stream(first_arrivals(raw, disorder), store, run)
 
 
 def keep_sector_turnover(
@@ -159,9 +156,8 @@ def keep_sector_turnover(
 ) -> StreamingQuery:
     """Keep hourly traded value by sector. Each batch reads the dimension as it then stands."""
 
-    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in _TOTALS]
-        return stored.unionByName(new).groupBy("sector", "hour_start", "event_date").agg(*sums)
+    def extend(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return _added_up(stored, new, ["sector", "hour_start", "event_date"])
 
     def store(ticks: DataFrame, batch: MicroBatch) -> None:
         spark, hour = ticks.sparkSession, floor_time("event_timestamp", HOUR).alias("hour_start")
@@ -169,9 +165,9 @@ def keep_sector_turnover(
         by_symbol = ticks.groupBy("symbol", hour).agg(*traded_totals())
         by_sector = with_sector(by_symbol, read_stored(spark, dimension, COMPANY_DIMENSION))
         dated = by_sector.drop("symbol").withColumn("event_date", utc_date("hour_start"))
-        Table(spark, target, SECTOR_TURNOVER, batch).merge(dated, add_up)
+        Table(spark, target, SECTOR_TURNOVER, batch).merge(dated, extend)
 
-    return start_stream(distinct_ticks(raw.where(F.col("volume") > 0), disorder), store, run)
+    return start_stream(first_arrivals(raw.where(F.col("volume") > 0), disorder), store, run)
 
 
 def monitor_feed(
@@ -200,3 +196,8 @@ def monitor_feed(
         .withColumn("status", pass_or_fail(F.col("bad_price") == 0))
     )
     return start_stream(windows, store, run)
+
+
+def _added_up(stored: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
+    both = stored.unionByName(new, allowMissingColumns=True)
+    return both.groupBy(key).agg(*[F.sum(name).alias(name) for name in _TOTALS])

@@ -39,15 +39,11 @@ def on_time_ticks(raw: DataFrame, disorder: timedelta = LANDING_DISORDER) -> Dat
     return trusted.unionByName(ticks.where(is_ahead))
 
 
-def distinct_ticks(raw: DataFrame, disorder: timedelta = LANDING_DISORDER) -> DataFrame:
-    """Each on-time tick once, without an ``arrival_id``. A windowed aggregate may follow."""
-    return on_time_ticks(raw, disorder).select(*TICK_FIELDS).dropDuplicates()
-
-
 def first_arrivals(raw: DataFrame, disorder: timedelta = LANDING_DISORDER) -> DataFrame:
     """Each on-time tick once, in the batch that first brings it, under its lowest ``arrival_id``.
 
-    ``dropDuplicates`` would keep an arbitrary one of the copies that share a batch.
+    ``dropDuplicates`` would keep an arbitrary one of the copies that share a batch, and would send
+    them all to one task. An aggregate shrinks a flood of copies before the shuffle.
     """
     # Spark fixes the current time per batch, and reuses it when a batch is repeated.
     seen = on_time_ticks(raw, disorder).withColumn("batch_time", F.current_timestamp())

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from candlewick.session import cached, session_settings
 from candlewick.sources.table import MicroBatch
 
+_WATCH_SECONDS = 30
+
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _OFF_HEAP_STATE = {
@@ -65,12 +67,15 @@ def start_stream(
 
 
 def await_end(query: StreamingQuery) -> None:
-    """Wait for a stream to end, and refuse to call it a success if its watermark cost any rows."""
-    query.awaitTermination()
-    operators = [state for progress in query.recentProgress for state in progress.stateOperators]
-    dropped = sum(state.numRowsDroppedByWatermark for state in operators)
-    if dropped:
-        raise LateRowsError(f"{dropped} rows came too late; allow for more landing disorder")
+    """Wait for a stream to end. If its watermark costs any rows, stop it and say so."""
+    has_ended = False
+    while not has_ended:
+        has_ended = query.awaitTermination(_WATCH_SECONDS)
+        operators = [state for batch in query.recentProgress for state in batch.stateOperators]
+        dropped = sum(state.numRowsDroppedByWatermark for state in operators)
+        if dropped:
+            query.stop()
+            raise LateRowsError(f"{dropped} rows came too late; allow for more landing disorder")
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
