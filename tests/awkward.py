@@ -14,7 +14,6 @@ from tests.builders import (
     OPENING,
     avro_tick,
     bar,
-    day,
     message,
     profile,
     pull,
@@ -161,11 +160,11 @@ def _profile(random: Random, number: int) -> dict:
 
 
 def _history(random: Random) -> list[dict]:
-    market = [random.gauss(0, 0.02) for _ in range(410)]
-    rows = [bar("ONCE", 5, 1.0), *(bar("FLAT", number, 2.5) for number in range(-120, 285))]
+    market = {number: random.gauss(0, 0.02) for number in range(-120, 285) if number % 7}
+    rows = [bar("ONCE", 5, 1.0), *(bar("FLAT", number, 2.5) for number in market)]
     for noise, symbol in enumerate(NAMES, start=1):
         close = 50.0
-        for number, move in zip(range(-120, 285), market):
+        for number, move in market.items():
             close = round(close * (1 + move + random.gauss(0, 0.003 * noise)), 2)
             odd = {
                 "close": random.choice([close] * 150 + [NAN, INF, 0.0]),
@@ -174,9 +173,9 @@ def _history(random: Random) -> list[dict]:
                 "volume": random.choice([0, 1, 100, 2**33, None]),
                 "ingested_at": random.choice([utc(2024, 10, 3), utc(2025, 1, 1), None]),
             }
-            if number % 7 and random.random() > 0.02:
+            if random.random() > 0.02:
                 rows.append(bar(symbol, number, close) | (odd if number > 0 else {}))
-    return [row for row in rows if (row["trade_date"] - day(0)).days % 7]
+    return rows
 
 
 def _version(random: Random) -> dict:

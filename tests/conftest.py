@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from candlewick import cli
 from candlewick.session import build_session
 from tests import awkward
 from tests.builders import write_datasets
@@ -29,6 +30,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
+        # Tests run too few rows to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -57,3 +60,10 @@ def dataset(request, tmp_path_factory) -> str:
     if request.param == "empty":
         return write_datasets(tmp_path_factory.mktemp("empty"))
     return str(request.getfixturevalue("data_root") / request.param)
+
+
+@pytest.fixture
+def run_command(spark, monkeypatch):
+    """Runs the command line on the tests' own session, and gives its exit code."""
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    return lambda *arguments: cli.main(list(map(str, arguments)))

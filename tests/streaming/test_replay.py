@@ -1,0 +1,40 @@
+import os
+from datetime import timedelta
+
+import pyarrow.parquet as pq
+
+from candlewick.schemas import RAW_TICK
+from candlewick.streaming.replay import Replay
+from candlewick.streaming.runner import start_stream
+from tests.builders import arrow_table, tick
+
+
+def replay_of(spark, folder, *files):
+    """A replay that takes one file per batch. A tick lands as many seconds late as its id says."""
+    for age, ids in enumerate(files):
+        path = folder / f"{age}.parquet"
+        pq.write_table(arrow_table(RAW_TICK, [tick(number, number * 1000) for number in ids]), path)
+        os.utime(path, (age + 1, age + 1))
+    return Replay(spark, str(folder), RAW_TICK, bytes_per_core=1)
+
+
+def batches_of(replay, **options):
+    batches = []
+
+    def note(rows, _):
+        batches.append(sorted(row.arrival_id for row in rows.collect()))
+
+    replay.feed(lambda rows, run: start_stream(rows, note, run), **options)
+    return batches
+
+
+def test_files_in_order_are_replayed_in_bounded_batches(spark, tmp_path):
+    replay = replay_of(spark, tmp_path, [2, 1], [3], [5, 4])
+    assert replay.disorder("landed_at") == timedelta(0)
+    assert batches_of(replay, in_order_of="arrival_id") == [[1, 2], [3], [4, 5]]
+
+
+def test_files_out_of_order_are_measured_and_never_replayed_out_of_order(spark, tmp_path):
+    replay = replay_of(spark, tmp_path, [1, 9], [5], [2])
+    assert replay.disorder("landed_at") == timedelta(seconds=7)
+    assert batches_of(replay, in_order_of="arrival_id") == [[1, 2, 5, 9]]

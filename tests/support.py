@@ -1,14 +1,19 @@
-"""Comparing results with what was expected."""
+"""Comparing results with what was expected, and stopping jobs halfway."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from candlewick.sources.table import Table
+
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result as sorted tuples, with times as naive UTC."""
@@ -41,6 +46,20 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+@contextmanager
+def stopped_at_first_publish(*, after: bool) -> Iterator[None]:
+    """Expect a job to be stopped just before, or just ``after``, it first publishes a table."""
+    publish = Table.publish
+
+    def stop(*arguments, **options) -> None:
+        if after:
+            publish(*arguments, **options)
+        raise InterruptedError("stopped by the test")
+
+    with patch.object(Table, "publish", stop), pytest.raises(Exception, match="stopped by"):
+        yield
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)
