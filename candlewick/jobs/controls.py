@@ -38,6 +38,7 @@ class ControlRun:
     not_passed: list[str]
 
     def require_pass(self) -> None:
+        """The gate: raise unless every control passed."""
         if self.not_passed:
             raise QualityGateError(f"not passed: {', '.join(self.not_passed)}")
 

@@ -67,6 +67,7 @@ class StoragePath:
             raise OSError(f"could not move {self} to {target}")
 
     def read_text(self) -> str:
+        """The content of a small file."""
         stream = self._system.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()

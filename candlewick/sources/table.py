@@ -125,6 +125,7 @@ class Table:
         return replace(self, layout=replace(self.layout, rebalance=False))
 
     def exists(self) -> bool:
+        """Whether anything was published here, if only an empty table."""
         return self._versions.count_children() > 0
 
     def versions(self) -> list[Version]:
@@ -137,6 +138,7 @@ class Table:
         return [f for f in folders if partitions is None or partition_of(f) in partitions]
 
     def usage(self, folder: str) -> Usage:
+        """The files in one of the table's folders."""
         return (self._data / folder).usage()
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
@@ -168,9 +170,17 @@ class Table:
         raise TableNotFound(f"{self.location} as of {instant}")
 
     def read_version(self, version: Version) -> DataFrame:
+        """The rows of one version, under the schema that it had."""
         return self._scan(version.folders, version.schema)
 
+    def retired_folders(self, keep_since: datetime) -> list[str]:
+        """Paths of the once published folders that no read as of ``keep_since`` or later needs."""
+        oldest_kept = self.version_at(keep_since)
+        earlier = {f for n in range(1, oldest_kept.number) for f in self._version(n).folders}
+        return [f"{self._data}/{f}" for f in sorted(earlier.difference(oldest_kept.folders))]
+
     def append(self, rows: DataFrame) -> int:
+        """Add rows, leaving the stored ones as they are."""
         return self._write(rows, lambda draft: (), kind="append")
 
     def overwrite(self, rows: DataFrame, time: datetime | None = None) -> int:

@@ -56,6 +56,13 @@ def test_reads_of_the_past_see_the_version_of_their_time(spark, table):
         table.overwrite(rows(spark), time=utc(2024, 1, 15))
 
 
+def test_only_folders_that_no_kept_version_needs_are_retired(spark, table):
+    table.overwrite_partitions(rows(spark, ("z", 9, 1)))
+    assert table.retired_folders(keep_since=utc(2024, 1, 1)) == []
+    (retired,) = table.retired_folders(keep_since=table.versions()[-1].time)
+    assert_rows(spark.read.parquet(retired), [("a", 1), ("b", 2)])
+
+
 def test_rows_that_break_the_schema_change_nothing(spark, table):
     sound = rows(spark, ("z", 9, 1))
     refusals = {
