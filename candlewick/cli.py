@@ -32,6 +32,7 @@ _EXPECTED_ERRORS = (QualityGateError, StageError, SchemaError, TableNotFound, La
 
 _TOPIC = "kafka://host:port/name, or a folder that stands in for the topic"
 _WATCHLIST = "Parquet list of the tracked symbols"
+_RECENT_MONTHS = "reload only the Silver months from this day's on"
 _PROGRESS = "folder for the stream's offsets and state; the same one resumes it"
 
 
@@ -63,31 +64,45 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{location.replace('_', '-')}", required=True, help=meaning)
         return added
 
-    _add_daily_commands(command)
+    _add_loading_commands(command)
+    _add_publishing_commands(command)
     _add_tick_commands(command)
     _add_reading_commands(command)
     return parser
 
 
-def _add_daily_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
+def _add_loading_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     vendor = {"pulls": "Parquet log of calls", "watchlist": _WATCHLIST, "bronze": "target folder"}
     added = command(commands.ingest_prices, **vendor)
     _add_number(added, "--lookback-days", LOOKBACK_DAYS, "days before a pull that are kept")
-    command(commands.ingest_profiles, **vendor)
+    _add_output(added)
+    _add_output(command(commands.ingest_profiles, **vendor))
+    _add_output(command(commands.scan_files, folder="JSON files", quarantine="table for bad files"))
+
+    screening = {"good": "table for good rows", "quarantine": "table for bad rows"}
+    _add_bronze_folders(command(commands.screen_prices, **screening))
 
     added = command(commands.load_prices, silver="Silver price table")
     _add_bronze_folders(added)
-    _add_since(added, "reload only the months from this day's on")
+    _add_since(added, _RECENT_MONTHS)
+    _add_bronze_folders(command(commands.merge_prices, silver="Silver price table"))
 
-    added = command(commands.merge_companies, bronze="JSON profiles", dimension="company dimension")
+    company = {"bronze": "JSON profiles", "dimension": "company dimension"}
+    added = command(commands.merge_companies, **company)
     _add_multi_line(added)
     _add_run_date(added)
+    _add_multi_line(command(commands.rebuild_companies, **company))
+    _add_multi_line(command(commands.refresh_companies, **company))
+
 
+def _add_publishing_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     added = command(commands.check_prices, prices="price table", results="table of check results")
     _add_number(added, "--max-lag-days", MAX_LAG_DAYS, "allowed age of the latest bar")
     _add_run_date(added)
     _add_gate(added)
 
+    _add_output(command(commands.release_prices, prices="price table", downstream="target table"))
+
     gold = {"prices": "Silver price table", "gold": "folder of the Gold tables"}
     command(commands.build_gold, dimension="company dimension", **gold)
     command(commands.refresh_metrics, **gold)
@@ -107,6 +122,7 @@ def _add_daily_commands(command: Callable[..., argparse.ArgumentParser]) -> None
         root="root folder of the lake",
     )
     _add_run_date(added)
+    _add_since(added, _RECENT_MONTHS)
     _add_gate(added)
 
 
@@ -146,15 +162,14 @@ def _add_tick_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
 
 
 def _add_reading_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
-    output = "new folder for the whole result as Parquet; without it, the first rows are shown"
     added = command(commands.query, data_dir="folder of Parquet datasets")
     added.add_argument("name", choices=catalog.queries(), metavar="NAME", help="%(choices)s")
-    added.add_argument("--output", help=output)
+    _add_output(added)
 
     added = command(commands.sql, root="root folder of the lake")
     added.add_argument("statement")
     added.add_argument("--as-of", type=instant, help="ISO 8601 time, UTC unless it has an offset")
-    added.add_argument("--output", help=output)
+    _add_output(added)
 
 
 def instant(text: str) -> datetime:
@@ -181,6 +196,11 @@ def _add_run_date(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today")
 
 
+def _add_output(parser: argparse.ArgumentParser) -> None:
+    meaning = "new folder for the whole result as Parquet; without it, the first rows are shown"
+    parser.add_argument("--output", help=meaning)
+
+
 def _add_since(parser: argparse.ArgumentParser, meaning: str) -> None:
     parser.add_argument("--since", type=date.fromisoformat, help=meaning)
 

@@ -17,9 +17,9 @@ from candlewick.jobs import (
 )
 from candlewick.jobs import gold as gold_jobs
 from candlewick.lake import Lake
+from candlewick.operators.cleaning import clean_bars
 from candlewick.plans import catalog
-from candlewick.sources import layouts
-from candlewick.sources.readers import read_avro_ticks, read_raw_ticks, stream_files
+from candlewick.sources import layouts, readers
 from candlewick.sources.table import Table
 from candlewick.sources.topics import open_topic
 from candlewick.streaming import aggregates, alerts, landing
@@ -44,17 +44,39 @@ STREAM_JOBS = {
 
 
 def ingest_prices(
-    spark: SparkSession, pulls: str, watchlist: str, bronze: str, lookback_days: int
+    spark: SparkSession,
+    pulls: str,
+    watchlist: str,
+    bronze: str,
+    lookback_days: int,
+    output: str | None,
 ) -> None:
-    """Land the vendor's daily prices in Bronze."""
+    """Land the vendor's daily prices in Bronze, and report each tracked symbol's records."""
     calls = spark.read.schema(schemas.PRICE_PULL).parquet(pulls)
-    ingestion.ingest_prices(calls, _read_watchlist(spark, watchlist), bronze, lookback_days)
+    tracked = _read_watchlist(spark, watchlist)
+    _deliver(ingestion.ingest_prices(calls, tracked, bronze, lookback_days).outcomes, output)
 
 
-def ingest_profiles(spark: SparkSession, pulls: str, watchlist: str, bronze: str) -> None:
-    """Land each tracked company's latest profile in Bronze."""
+def ingest_profiles(
+    spark: SparkSession, pulls: str, watchlist: str, bronze: str, output: str | None
+) -> None:
+    """Land each tracked company's latest profile in Bronze, and report which have none."""
     calls = spark.read.schema(schemas.PROFILE_PULL).parquet(pulls)
-    ingestion.ingest_profiles(calls, _read_watchlist(spark, watchlist), bronze)
+    tracked = _read_watchlist(spark, watchlist)
+    _deliver(ingestion.ingest_profiles(calls, tracked, bronze).outcomes, output)
+
+
+def scan_files(spark: SparkSession, folder: str, quarantine: str, output: str | None) -> None:
+    """Read a folder of one-bar JSON files, keeping the corrupt ones in quarantine."""
+    _deliver(ingestion.scan_files(readers.read_whole_files(spark, folder), quarantine), output)
+
+
+def screen_prices(
+    spark: SparkSession, bronze: list[str], good: str, quarantine: str, multi_line: bool
+) -> None:
+    """Split Bronze price records into good ones, and bad ones with their reasons."""
+    raw = readers.read_raw_bars(spark, *bronze, multi_line=multi_line)
+    silver_prices.quarantine_bars(raw, good, quarantine)
 
 
 def load_prices(
@@ -64,6 +86,12 @@ def load_prices(
     silver_prices.bronze_to_silver(spark, bronze, silver, multi_line, since)
 
 
+def merge_prices(spark: SparkSession, bronze: list[str], silver: str, multi_line: bool) -> None:
+    """Merge late and revised price records into Silver by key, never letting an older pull win."""
+    raw = readers.read_raw_bars(spark, *bronze, multi_line=multi_line)
+    silver_prices.upsert_bars(clean_bars(raw), silver)
+
+
 def merge_companies(
     spark: SparkSession, bronze: str, dimension: str, run_date: date, multi_line: bool
 ) -> None:
@@ -71,6 +99,16 @@ def merge_companies(
     companies.merge_profiles(spark, bronze, dimension, run_date, multi_line)
 
 
+def rebuild_companies(spark: SparkSession, bronze: str, dimension: str, multi_line: bool) -> None:
+    """Replace the company dimension with one rebuilt from an archive of snapshots."""
+    companies.rebuild_dimension(readers.read_raw_profiles(spark, bronze, multi_line), dimension)
+
+
+def refresh_companies(spark: SparkSession, bronze: str, dimension: str, multi_line: bool) -> None:
+    """Refresh market cap and the other untracked attributes, without making new versions."""
+    companies.refresh_attributes(readers.read_raw_profiles(spark, bronze, multi_line), dimension)
+
+
 def check_prices(
     spark: SparkSession, prices: str, results: str, run_date: date, max_lag_days: int, gate: bool
 ) -> None:
@@ -80,6 +118,12 @@ def check_prices(
         checks.require_pass()
 
 
+def release_prices(spark: SparkSession, prices: str, downstream: str, output: str | None) -> None:
+    """Pass the months that have no faulty row downstream, and report on every month."""
+    rows = readers.read_stored(spark, prices, layouts.SILVER_PRICES)
+    _deliver(controls.publish_passing_months(rows, downstream), output)
+
+
 def build_gold(spark: SparkSession, prices: str, dimension: str, gold: str) -> None:
     """Publish the Gold daily, metrics and portfolio tables."""
     gold_jobs.silver_to_gold(spark, prices, dimension, gold)
@@ -115,7 +159,7 @@ def publish_ticks(
 ) -> None:
     """Send ticks to the topic as binary messages keyed by symbol."""
     homes = _read_watchlist(spark, watchlist)
-    ticks.publish_ticks(read_raw_ticks(spark, source), homes, open_topic(topic, partitions))
+    ticks.publish_ticks(readers.read_raw_ticks(spark, source), homes, open_topic(topic, partitions))
 
 
 def land_ticks(
@@ -138,7 +182,7 @@ def compact_ticks(spark: SparkSession, bronze: str, file_bytes: int) -> None:
 
 def import_ticks(spark: SparkSession, source: str, bronze: str) -> None:
     """Append ticks from a folder of Avro files to Bronze."""
-    ticks.import_ticks(read_avro_ticks(spark, source), bronze)
+    ticks.import_ticks(readers.read_avro_ticks(spark, source), bronze)
 
 
 def load_ticks(spark: SparkSession, bronze: str, silver: str, since: date | None) -> None:
@@ -174,7 +218,7 @@ def stream(
         "silver-prices": keep_silver_prices,
         "companies": partial(keep_company_dimension, archive=f"{target}_profiles"),
     }
-    rows = stream_files(spark, source, *STREAM_JOBS[job])
+    rows = readers.stream_files(spark, source, *STREAM_JOBS[job])
     await_end(starters[job](rows, StreamRun(progress, interval), target))
 
 

@@ -9,7 +9,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from typing import Self, TypeVar
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,8 +23,6 @@ log = logging.getLogger(__name__)
 RETRIES = 2
 RETRY_DELAY_SECONDS = 60.0
 
-_Result = TypeVar("_Result")
-
 
 class StageError(RuntimeError):
     """A stage failed on every attempt."""
@@ -63,18 +61,23 @@ def run_day(
     run_date: date,
     gate: bool = False,
     retry_delay_seconds: float = RETRY_DELAY_SECONDS,
+    since: date | None = None,
 ) -> DayResult:
-    """Run all stages in dependency order. With ``gate``, a failed check stops it before Gold."""
+    """Run all stages in dependency order.
+
+    With ``gate``, a failed check stops the run before Gold. With ``since``, Silver prices are
+    reloaded only from that day's month on.
+    """
     spark = feed.watchlist.sparkSession
     lake = Lake(spark, root)
     bronze, silver, dimension = lake.price_sources(), lake.silver_prices, lake.company_dimension
 
-    def stage(job: Callable[..., _Result], *arguments: object) -> _Result:
-        return _with_retries(job, arguments, retry_delay_seconds)
+    def stage[Result](job: Callable[..., Result], *arguments: object, **options: object) -> Result:
+        return _with_retries(job.__name__, lambda: job(*arguments, **options), retry_delay_seconds)
 
     def load_prices() -> None:
         stage(ingestion.ingest_prices, feed.price_pulls, feed.watchlist, lake.bronze_prices)
-        stage(silver_prices.bronze_to_silver, spark, bronze, silver)
+        stage(silver_prices.bronze_to_silver, spark, bronze, silver, since=since)
 
     def load_companies() -> None:
         stage(ingestion.ingest_profiles, feed.profile_pulls, feed.watchlist, lake.bronze_profiles)
@@ -90,14 +93,14 @@ def run_day(
     return DayResult(tables, checks, reconciled)
 
 
-def _with_retries(job: Callable[..., _Result], arguments: tuple, delay_seconds: float) -> _Result:
+def _with_retries[Result](name: str, attempt: Callable[[], Result], delay_seconds: float) -> Result:
     for _ in range(RETRIES):
         try:
-            return job(*arguments)
+            return attempt()
         except Exception:
-            log.exception("Stage %s failed and is tried again", job.__name__)
+            log.exception("Stage %s failed and is tried again", name)
             time.sleep(delay_seconds)
     try:
-        return job(*arguments)
+        return attempt()
     except Exception as error:
-        raise StageError(f"stage {job.__name__} failed {RETRIES + 1} times") from error
+        raise StageError(f"stage {name} failed {RETRIES + 1} times") from error

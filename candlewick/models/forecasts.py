@@ -66,8 +66,8 @@ def _volatility_examples(bars: DataFrame) -> DataFrame:
     )
     horizons = [last_bars(SHORT_WINDOW), last_bars(LONG_WINDOW), bars_so_far()]
     moves = [F.avg("move").over(horizon) for horizon in horizons]
-    # A day's range is usually about twice its move, which stands in where ranges are missing.
-    ranges = [F.coalesce(F.avg("range").over(h), 2 * move) for h, move in zip(horizons, moves)]
+    # A day's range is usually about twice its move, which stands in where the range is missing.
+    ranges = [F.avg(F.coalesce("range", 2 * F.col("move"))).over(horizon) for horizon in horizons]
     outcome = {
         "baseline_vol": F.col("baseline_vol"),
         "actual_vol": F.lead("baseline_vol", SHORT_WINDOW).over(symbol_history()),

@@ -10,12 +10,15 @@ bid has a one. Each bid offers a key for each one in its rank and each ask for e
 crossing pair meets exactly once and no other pair meets at all.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.times import millis_between
 from candlewick.operators.ticks import has_usable_quote
-from candlewick.workspace import materialize
+from candlewick.session import cached
 
 MAX_LAG_MS = 1000
 QUOTE_COLUMNS = ("arrival_id", "symbol", "event_timestamp", "exchange", "bid", "ask")
@@ -33,15 +36,26 @@ def quotes_near(stored: DataFrame, new: DataFrame, max_lag_ms: int = MAX_LAG_MS)
     return placed.join(reached, reached.columns, "left_semi").select(*QUOTE_COLUMNS)
 
 
+@contextmanager
 def crossed_quotes(
     quotes: DataFrame, earlier: DataFrame | None = None, max_lag_ms: int = MAX_LAG_MS
-) -> DataFrame:
-    """Every crossing among ``quotes``, and between them and ``earlier`` ones."""
+) -> Iterator[DataFrame]:
+    """Every crossing among ``quotes``, and between them and ``earlier`` ones.
+
+    The steps that the result uses twice stay cached for the length of the ``with`` block.
+    """
     pool = quotes.select(*QUOTE_COLUMNS, F.lit(True).alias("is_new"))
     if earlier is not None:
         pool = pool.unionByName(earlier.select(*QUOTE_COLUMNS, F.lit(False).alias("is_new")))
+    sides = _sides(pool, max_lag_ms)
+    with cached(_crossed_stretches(sides)) as stretches:
+        # Once their size is known, Spark spares the quotes a shuffle if it is small.
+        stretches.count()
+        with cached(_with_rank_keys(_contenders(sides, stretches))) as keyed:
+            yield _pairs(keyed, max_lag_ms)
+
 
-    keyed = materialize(_with_rank_keys(_contenders(_sides(pool, max_lag_ms))), "contenders")
+def _pairs(keyed: DataFrame, max_lag_ms: int) -> DataFrame:
     key = ["symbol", "stretch", "bit", "higher_bits"]
     bids = keyed.where("is_bid").select(*key, F.col("quote").alias("buyer"))
     asks = keyed.where(~F.col("is_bid")).select(*key, F.col("quote").alias("seller"))
@@ -76,19 +90,22 @@ def _sides(pool: DataFrame, max_lag_ms: int) -> DataFrame:
     return pool.select("*", F.inline(sides))
 
 
-def _contenders(sides: DataFrame) -> DataFrame:
-    """The bids above their stretch's best ask and the asks below its best bid, if it has news."""
+def _crossed_stretches(sides: DataFrame) -> DataFrame:
+    """The stretches with a new quote, and with a best bid above their best ask."""
     is_bid, price = F.col("is_bid"), F.col("price")
-    best_bid, best_ask = F.col("best_bid"), F.col("best_ask")
     stretches = sides.groupBy("symbol", "stretch").agg(
         F.max(F.when(is_bid, price)).alias("best_bid"),
         F.min(F.when(~is_bid, price)).alias("best_ask"),
         F.bool_or("is_new").alias("has_news"),
     )
-    # Once written, their size is known, and Spark spares the quotes a shuffle if it is small.
-    crossed = materialize(stretches.where((best_bid > best_ask) & F.col("has_news")), "stretches")
-    in_crossed = sides.join(crossed, ["symbol", "stretch"])
-    return in_crossed.where(F.when(is_bid, price > best_ask).otherwise(price < best_bid))
+    return stretches.where((F.col("best_bid") > F.col("best_ask")) & F.col("has_news"))
+
+
+def _contenders(sides: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The bids above their stretch's best ask, and the asks below its best bid."""
+    is_bid, price = F.col("is_bid"), F.col("price")
+    crosses = F.when(is_bid, price > F.col("best_ask")).otherwise(price < F.col("best_bid"))
+    return sides.join(stretches, ["symbol", "stretch"]).where(crosses)
 
 
 def _with_rank_keys(sides: DataFrame) -> DataFrame:

@@ -233,15 +233,14 @@ class Table:
         writer = rows.write.format(layout.file_format).partitionBy(*layout.partition_by)
         writer.save(f"{self._data}/{name}")
 
-        counts = tally.get
-        row_count = counts.get("*", 0)
-        if not row_count:
-            return Draft((), 0)
-        incomplete = [column for column in required if counts[column] < row_count]
+        pattern = "/".join([name, *(f"{column}=*" for column in layout.partition_by)])
+        folders = tuple(self._data.glob(pattern))
+        # Spark drops the observation along with a plan that it finds to be empty.
+        counts = tally.get or self._scan(folders, schema).agg(*counters).first().asDict()
+        incomplete = [column for column in required if counts[column] < counts["*"]]
         if incomplete:
             raise SchemaError(f"null in required columns: {', '.join(incomplete)}")
-        pattern = "/".join([name, *(f"{column}=*" for column in layout.partition_by)])
-        return Draft(tuple(self._data.glob(pattern)), row_count)
+        return Draft(folders if counts["*"] else (), counts["*"])
 
     def publish(self, draft: Draft, dropped: Collection[str], time: datetime | None = None) -> None:
         """In one step, show readers the draft in place of the ``dropped`` folders."""

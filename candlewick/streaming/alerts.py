@@ -79,8 +79,8 @@ def alert_on_crossed_markets(
             reach = new.select(F.explode(F.array(time - lag, time + lag)).alias("reach"))
             hours = seen.partitions_of(with_hour(reach, F.timestamp_millis("reach")))
             earlier = crossed_markets.quotes_near(seen.read_partitions(hours), new)
-        crossings = crossed_markets.crossed_quotes(new, earlier)
-        Table(new.sparkSession, target, CROSSINGS, batch).append(crossings)
+        with crossed_markets.crossed_quotes(new, earlier) as crossings:
+            Table(new.sparkSession, target, CROSSINGS, batch).append(crossings)
         seen.append(with_hour(new, "event_timestamp"))
 
     quoted = first_arrivals(raw.where(crossed_markets.is_venue_quote()), disorder)

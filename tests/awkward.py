@@ -29,6 +29,8 @@ SYMBOLS = ["HOT"] * 3 + NAMES
 SECTORS = ["Energy", "energy", "Real Estate", "A|B", "", None]
 
 _HOUR_MS = 3_600_000
+_YEAR_1_MS = -62_135_596_800_000
+_YEAR_9999_MS = 253_402_300_799_999
 _NUMBERS = ["10", "10.0", "11.5", " 12 ", "1.25e1", "+9.", "22"] * 3
 _NUMBERS += ["0", "-3", "NaN", "Infinity", "1,000", "1e999", "12d", "", None]
 
@@ -73,7 +75,11 @@ def ticks(seed: int = 0, count: int = 900) -> list[dict]:
         fields = random.choice(rows[-60:]) if rows and random.random() < 0.2 else fresh
         landed_at = OPENING + timedelta(milliseconds=clock)
         rows.append(fields | {"arrival_id": arrival_id, "landed_at": landed_at})
-    return [*rows, rows[-1] | {"arrival_id": 3 * count, "event_timestamp": -1, "price": 1.0}]
+    wrong_clocks = [
+        rows[-1] | {"arrival_id": arrival_id, "event_timestamp": millis, "price": 1.0}
+        for arrival_id, millis in enumerate([-1, _YEAR_1_MS, _YEAR_9999_MS], start=3 * count)
+    ]
+    return rows + wrong_clocks
 
 
 def _with_repeats(rows: list[dict]) -> list[dict]:

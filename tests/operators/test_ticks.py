@@ -111,9 +111,9 @@ def test_crossings_equal_a_comparison_of_all_pairs(spark, earlier_count):
         and max(buyer["arrival_id"], seller["arrival_id"]) >= earlier_count
     ]
     earlier, new = clean(spark, *rows[:earlier_count]), clean(spark, *rows[earlier_count:])
-    crossings = crossed_markets.crossed_quotes(new, crossed_markets.quotes_near(earlier, new))
     assert len(expected) > 100
-    assert_rows(crossings.select("bid_arrival_id", "ask_arrival_id"), expected)
+    with crossed_markets.crossed_quotes(new, crossed_markets.quotes_near(earlier, new)) as found:
+        assert_rows(found.select("bid_arrival_id", "ask_arrival_id"), expected)
 
 
 def test_quantiles_are_real_values_of_nearly_the_right_rank(spark):
