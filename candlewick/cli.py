@@ -154,7 +154,7 @@ def _add_tick_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
         target="table to keep; a job's side table goes beside it",
         progress=_PROGRESS,
     )
-    added.add_argument("job", choices=commands.STREAM_JOBS)
+    added.add_argument("job", choices=commands.STREAM_JOBS, metavar="JOB", help="%(choices)s")
     added.add_argument("--dimension", help="company dimension, for sector-turnover")
     disorder = int(LANDING_DISORDER.total_seconds())
     _add_number(added, "--disorder-seconds", disorder, "how far landing times may run backwards")

@@ -149,9 +149,11 @@ def reconcile(
         verdicts.require_pass()
 
 
-def run_day(spark: SparkSession, feed: str, root: str, run_date: date, gate: bool) -> None:
+def run_day(
+    spark: SparkSession, feed: str, root: str, run_date: date, gate: bool, since: date | None
+) -> None:
     """Run a whole day, from ingestion to reconciliation."""
-    daily_run.run_day(daily_run.VendorFeed.read(spark, feed), root, run_date, gate)
+    daily_run.run_day(daily_run.VendorFeed.read(spark, feed), root, run_date, gate, since=since)
 
 
 def publish_ticks(

@@ -10,11 +10,6 @@ _DECIMAL_NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _PLAIN_NUMBER = r"\A *+[+-]?\d++\.?\d*+ *+\z"
 
 
-def is_finite(value: Column) -> Column:
-    """False for NaN and the infinities, null for null."""
-    return F.abs(value) < INFINITY
-
-
 def is_positive(value: Column) -> Column:
     """Finite and above zero. The upper bound also rules out NaN, which Spark sorts highest."""
     return (value > 0) & (value < INFINITY)

@@ -29,14 +29,11 @@ def merge_profiles(
     table = Table(spark, dimension, layouts.COMPANY_DIMENSION)
     current = table.read_partitions(_CURRENT)
     raw = read_raw_profiles(spark, bronze, multi_line).dropna(subset="symbol")
-    profiles = versions.standardize_profiles(raw)
-    with (
-        cached(layouts.stamped(versions.latest_per_symbol(profiles))) as incoming,
-        cached(versions.classify_changes(current, incoming)) as changes,
-    ):
-        counts = count_by(changes, "change")
-        if counts["NEW"] or counts["CHANGED"] or not table.exists():
-            merged = versions.merge_versions(current, incoming, run_date, changes)
+    incoming = versions.latest_per_symbol(versions.standardize_profiles(raw))
+    with cached(versions.unmatched_profiles(current, incoming)) as unmatched:
+        counts = count_by(unmatched, "change")
+        if counts or not table.exists():
+            merged = versions.start_versions(current, layouts.stamped(unmatched), run_date)
             table.replace_partitions(_CURRENT, merged)
     log.info("%d companies are new and %d changed", counts["NEW"], counts["CHANGED"])
     return counts

@@ -76,25 +76,18 @@ def winning_bars(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def diff_versions(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The bars that were inserted, deleted or given other values between two versions."""
+    """The bars that were inserted, deleted or given other values between two stored versions."""
     before = old.select(*BAR_KEY, F.struct(*BAR_VALUES).alias("old"))
     after = new.select(*BAR_KEY, F.struct(*BAR_VALUES).alias("new"))
-    was, now = F.col("old"), F.col("new")
-    changed = _names_that_hold({name: ~was[name].eqNullSafe(now[name]) for name in BAR_VALUES})
-    change = F.when(was.isNull(), "INSERT").when(now.isNull(), "DELETE").otherwise("UPDATE")
-    return (
-        before.join(after, list(BAR_KEY), "full")
-        .where(~was.eqNullSafe(now))
-        .select(
-            *BAR_KEY,
-            change.alias("change"),
-            F.when(change == "UPDATE", changed).alias("changed_columns"),
-            was["close"].alias("old_close"),
-            now["close"].alias("new_close"),
-            was["volume"].alias("old_volume"),
-            now["volume"].alias("new_volume"),
-        )
-    )
+    return _differences(before.join(after, list(BAR_KEY), "full"))
+
+
+def changes_since(typed: DataFrame, since: datetime) -> DataFrame:
+    """How the latest bars differ from those known at ``since``. One aggregate finds both."""
+    bar = F.struct(*PRECEDENCE)
+    was_known = F.col("ingested_at") <= F.lit(since)
+    versions = [F.max(F.when(was_known, bar)).alias("old"), F.max(bar).alias("new")]
+    return _differences(typed.where(is_usable_bar()).groupBy(*BAR_KEY).agg(*versions))
 
 
 def split_restatements(typed: DataFrame, min_factor: float = 1.2, min_bars: int = 5) -> DataFrame:
@@ -123,6 +116,25 @@ def split_restatements(typed: DataFrame, min_factor: float = 1.2, min_bars: int
     )
 
 
+def _differences(versions: DataFrame) -> DataFrame:
+    was, now, change = F.col("old"), F.col("new"), F.col("change")
+    changed = _names_that_hold({name: ~was[name].eqNullSafe(now[name]) for name in BAR_VALUES})
+    kind = F.when(was.isNull(), "INSERT").when(now.isNull(), "DELETE").when(changed != "", "UPDATE")
+    return (
+        versions.withColumn("change", kind)
+        .where(change.isNotNull())
+        .select(
+            *BAR_KEY,
+            change,
+            F.when(change == "UPDATE", changed).alias("changed_columns"),
+            was["close"].alias("old_close"),
+            now["close"].alias("new_close"),
+            was["volume"].alias("old_volume"),
+            now["volume"].alias("new_volume"),
+        )
+    )
+
+
 def _with_typed_bar(raw: DataFrame) -> DataFrame:
     bar = F.struct(*[column.alias(name) for name, column in typed_columns().items()])
     return raw.select(*RAW_BAR.names, bar.alias("bar"))

@@ -87,23 +87,28 @@ def classify_changes(dimension: DataFrame, incoming: DataFrame) -> DataFrame:
     ).select("symbol", change.alias("change"), "old_hash", "new_hash")
 
 
-def merge_versions(
-    dimension: DataFrame, incoming: DataFrame, run_date: date, changes: DataFrame | None = None
-) -> DataFrame:
-    """The dimension after new and changed symbols got a version that starts on ``run_date``.
+def merge_versions(dimension: DataFrame, incoming: DataFrame, run_date: date) -> DataFrame:
+    """The dimension after new and changed symbols got a version that starts on ``run_date``."""
+    return start_versions(dimension, unmatched_profiles(dimension, incoming), run_date)
+
+
+def unmatched_profiles(dimension: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming rows that no current version matches, with a ``change`` of NEW or CHANGED."""
+    current = dimension.where("is_current")
+    known = current.select("symbol").distinct().withColumn("change", F.lit("CHANGED"))
+    unmatched = incoming.join(current, ["symbol", "record_hash"], "left_anti")
+    return unmatched.join(known, "symbol", "left").fillna({"change": "NEW"})
 
-    A superseded version that itself started on ``run_date`` never covered a day, and is removed
-    instead of closed. ``changes`` may pass in a result of ``classify_changes`` that is at hand.
+
+def start_versions(dimension: DataFrame, unmatched: DataFrame, run_date: date) -> DataFrame:
+    """Open a version for each unmatched profile, and close the versions that it supersedes.
+
+    One that itself started on ``run_date`` never covered a day, and is removed instead of closed.
     """
-    if changes is None:
-        changes = classify_changes(dimension, incoming)
-    starting = changes.where(F.col("change").isin("NEW", "CHANGED")).select("symbol", "change")
-    opened = incoming.join(starting, "symbol", "left_semi").withColumns(
-        {"effective_from": F.lit(run_date), "is_current": F.lit(True)}
-    )
+    opened = unmatched.withColumns({"effective_from": F.lit(run_date), "is_current": F.lit(True)})
     ends = F.col("is_current") & F.col("change").isNotNull()
     carried = (
-        dimension.join(starting, "symbol", "left")
+        dimension.join(unmatched.select("symbol", "change"), "symbol", "left")
         .where(~(ends & (F.col("effective_from") == run_date)))
         .withColumns(
             {

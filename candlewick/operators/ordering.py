@@ -33,20 +33,19 @@ def keep_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 
 class Blocks(NamedTuple):
-    """Consecutive ranges of a sort ``key``, told apart by the sorted array ``cuts``."""
+    """Consecutive ranges of a sort ``key``. ``levels`` has the cuts as a binary search tree."""
 
     key: Column
-    cuts: Column
-    count: int
+    levels: list[Column]
 
     def place(self, rows: DataFrame) -> DataFrame:
-        """Add each row's block number, by a binary search that is unrolled into generated code."""
+        """Add each row's block number, which gains one bit at each level of the tree."""
         block = F.col(_BLOCK)
         placed = rows.withColumns({"_key": self.key, _BLOCK: F.lit(0)})
-        for power in reversed(range((self.count - 1).bit_length())):
-            further = block + 2**power
-            is_reached = F.get(self.cuts, further - 1) <= F.col("_key")
-            placed = placed.withColumn(_BLOCK, F.when(is_reached, further).otherwise(block))
+        for cuts in self.levels:
+            bit = F.when(F.get(cuts, block) <= F.col("_key"), 1).otherwise(0)
+            # The explode keeps Catalyst from inlining each step twice into the next.
+            placed = placed.withColumn(_BLOCK, F.explode(F.array(2 * block + bit)))
         return placed.drop("_key")
 
 
@@ -74,9 +73,13 @@ def range_blocks(
     def starts_block(_: Column, index: Column) -> Column:
         return (index > 0) & (index.cast("long") * count % F.size("keys") < count)
 
-    cuts_json = ordered.select(F.to_json(F.filter("keys", starts_block))).first()[0]
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(keys.schema["key"].dataType))
-    return Blocks(key, F.sort_array(cuts), count)
+    # The cuts travel as JSON, which makes a literal of any key type in a single call.
+    cuts = F.transform(F.filter("keys", starts_block), lambda cut: F.to_json(cut))
+    texts, levels = ordered.select(cuts).first()[0], []
+    while texts:
+        level, texts = ",".join(texts[::2]), texts[1::2]
+        levels.insert(0, F.from_json(F.lit(f"[{level}]"), ArrayType(keys.schema["key"].dataType)))
+    return Blocks(key, levels)
 
 
 class Running(NamedTuple):

@@ -28,6 +28,7 @@ _SNAPSHOTS = f"""
 
 
 def merged_dimension(incoming: str, run_date: str) -> str:
+    """The dimension after a merge of the incoming profiles."""
     return f"""
     WITH starting AS (
         SELECT * FROM ({incoming})

@@ -7,28 +7,34 @@ _OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
 
 
 def finite(value: str) -> str:
+    """The value, or null in place of NaN and the infinities."""
     return f"CASE WHEN isfinite({value}) THEN {value} END"
 
 
 def positive(value: str) -> str:
+    """The value is finite and above zero."""
     return f"(isfinite({value}) AND {value} > 0)"
 
 
 def as_double(text: str) -> str:
+    """Text as a finite decimal number, or null."""
     number = finite(f"TRY_CAST({text} AS DOUBLE)")
     return f"CASE WHEN regexp_full_match({text}, '{_NUMBER}') THEN {number} END"
 
 
 def as_long(text: str) -> str:
+    """Text as a decimal number without its fraction, or null."""
     number = f"TRY_CAST(trunc(TRY_CAST({text} AS DECIMAL(38, 12))) AS BIGINT)"
     return f"CASE WHEN regexp_full_match({text}, '{_NUMBER}') THEN {number} END"
 
 
 def as_date(text: str) -> str:
+    """Text as a real date, or null."""
     return f"CASE WHEN regexp_full_match({text}, '{_DATE}') THEN TRY_CAST({text} AS DATE) END"
 
 
 def as_time(text: str) -> str:
+    """ISO 8601 text as a time in UTC, or null."""
     return f"""CASE
         WHEN regexp_full_match({text}, '{_DATE_TIME}') THEN TRY_CAST({text} AS TIMESTAMP)
         WHEN regexp_full_match({text}, '{_DATE_TIME}{_OFFSET}')
@@ -36,10 +42,12 @@ def as_time(text: str) -> str:
 
 
 def utc(time: str) -> str:
+    """An instant as a time in UTC, without a zone."""
     return f"make_timestamp(epoch_us({time}))"
 
 
 def typed_bars(raw: str = "bronze_ohlcv") -> str:
+    """Every raw bar, typed."""
     return f"""
     SELECT symbol, {as_date("date[:10]")} AS trade_date,
            {as_double("open")} AS open, {as_double("high")} AS high,
@@ -49,6 +57,7 @@ def typed_bars(raw: str = "bronze_ohlcv") -> str:
 
 
 def clean_bars(raw: str = "bronze_ohlcv", condition: str = "true") -> str:
+    """The latest usable bar per symbol and day, of those that meet ``condition``."""
     return f"""
     SELECT * FROM ({typed_bars(raw)})
     WHERE symbol IS NOT NULL AND trade_date IS NOT NULL AND close > 0 AND {condition}
@@ -56,6 +65,7 @@ def clean_bars(raw: str = "bronze_ohlcv", condition: str = "true") -> str:
 
 
 def bars_with_returns(prices: str = "ohlcv_history") -> str:
+    """The priced bars, with their return and their number within the symbol."""
     return f"""
     SELECT *, (close - lag(close) OVER history) / lag(close) OVER history AS daily_return,
            row_number() OVER history AS bar_number
@@ -64,6 +74,7 @@ def bars_with_returns(prices: str = "ohlcv_history") -> str:
 
 
 def bars_with_metrics(prices: str = "ohlcv_history") -> str:
+    """The priced bars, with their rolling metrics."""
     return f"""
     SELECT *,
            round(stddev_samp(daily_return) OVER last_7 * sqrt(252), 6) AS vol_7d,
@@ -80,12 +91,14 @@ def bars_with_metrics(prices: str = "ohlcv_history") -> str:
 
 
 def current_companies(dimension: str = "company_dim") -> str:
+    """One current version per symbol."""
     return f"""
     SELECT symbol, sector, industry, market_cap FROM {dimension} WHERE is_current
     QUALIFY 1 = row_number() OVER (PARTITION BY symbol ORDER BY {LATEST_VERSION_FIRST})"""
 
 
 def distinct_ticks(condition: str = "true") -> str:
+    """The priced ticks, each once."""
     return f"""
     SELECT min(arrival_id) AS arrival_id, symbol, event_timestamp, price, bid, ask, volume,
            exchange, trade_condition,

@@ -81,8 +81,7 @@ def ohlcv_version_diff(
     spark: SparkSession, data_dir: str, since: datetime = DIFF_BASELINE
 ) -> DataFrame:
     """The Silver bars that were added or restated by pulls after ``since``."""
-    typed = typed_bronze_bars(spark, data_dir)
-    return cleaning.diff_versions(cleaning.latest_bars(typed, since), cleaning.latest_bars(typed))
+    return cleaning.changes_since(typed_bronze_bars(spark, data_dir), since)
 
 
 def ohlcv_as_of(spark: SparkSession, data_dir: str, as_of: datetime = KNOWLEDGE_TIME) -> DataFrame:

@@ -19,6 +19,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Otherwise cached rows keep every shuffle partition, however small, and are written as tiny files.
+_COALESCE_BEFORE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def build_session(
     app_name: str = "candlewick",
@@ -54,8 +57,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
+    with session_settings(rows.sparkSession, _COALESCE_BEFORE_CACHING):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -4,6 +4,7 @@ The files are streamed where they lie, oldest first, in batches whose size follo
 cores. That bounds a batch, and with it the stream's state, however much is stored.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from candlewick.sources.filesystem import StoragePath
+from candlewick.sources.filesystem import StoragePath, Usage
 from candlewick.sources.readers import stream_files
 from candlewick.streaming.runner import StreamRun, await_end
 from candlewick.workspace import new_folder
@@ -48,11 +49,11 @@ class Replay:
         is_shuffled = in_order_of is not None and self._greatest_trail(F.col(in_order_of)) > 0
         batch_bytes = None if is_shuffled else self._batch_bytes
         rows = stream_files(self.spark, self.location, self.schema, bytes_per_batch=batch_bytes)
-        await_end(start(rows, StreamRun(progress=new_folder(self.spark, "progress"))))
+        partitions = math.ceil((batch_bytes or self._usage.size) / self.bytes_per_core)
+        await_end(start(rows, StreamRun(new_folder(self.spark, "progress"), partitions=partitions)))
 
     def _greatest_trail(self, position: Column) -> int:
-        usage = StoragePath(self.spark, self.location).usage()
-        if usage.files == 1 or usage.size <= self._batch_bytes:
+        if self._usage.files == 1 or self._usage.size <= self._batch_bytes:
             return 0
         ages = (
             self.spark.read.schema(self.schema)
@@ -70,6 +71,10 @@ class Replay:
         trails = ages.select((ahead - F.col("first")).alias("trail"))
         return trails.select(F.greatest(F.max("trail"), F.lit(0))).first()[0]
 
+    @cached_property
+    def _usage(self) -> Usage:
+        return StoragePath(self.spark, self.location).usage()
+
     @cached_property
     def _batch_bytes(self) -> int:
         return self.bytes_per_core * self.spark.sparkContext.defaultParallelism

@@ -11,7 +11,6 @@ from candlewick.sources.table import MicroBatch
 
 _WATCH_SECONDS = 30
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _OFF_HEAP_STATE = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -36,11 +35,13 @@ class StreamRun:
 
     ``progress`` is a shared folder for its offsets and state; a stream started on the same folder
     resumes. With an ``interval`` such as ``"30 seconds"`` it runs until stopped. Without one it
-    takes what has arrived, and ends.
+    takes what has arrived, and ends. ``partitions`` is the width of its state and shuffles, which
+    is fixed at the first start and defaults to the session's.
     """
 
     progress: str
     interval: str | None = None
+    partitions: int | None = None
 
 
 def start_stream(
@@ -62,7 +63,7 @@ def start_stream(
 
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    with session_settings(rows.sparkSession, _stream_settings(rows.sparkSession)):
+    with session_settings(rows.sparkSession, _stream_settings(rows.sparkSession, run)):
         return writer.option("checkpointLocation", run.progress).start()
 
 
@@ -78,12 +79,12 @@ def await_end(query: StreamingQuery) -> None:
             raise LateRowsError(f"{dropped} rows came too late; allow for more landing disorder")
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    """Defaults for a new stream. A number of partitions or a state store that was chosen stays."""
+def _stream_settings(spark: SparkSession, run: StreamRun) -> dict[str, str]:
+    """Settings for a new stream. A state store that the session has chosen stays."""
     # Changed rows are emitted at once, so a batch without input would have nothing to emit.
     settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    if spark.conf.get(_PARTITIONS, None) is None:
-        settings[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    if run.partitions:
+        settings["spark.sql.shuffle.partitions"] = str(run.partitions)
     if spark.conf.get(_STATE_STORE, None) is None:
         settings |= _OFF_HEAP_STATE
     return settings

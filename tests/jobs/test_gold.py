@@ -32,7 +32,8 @@ def test_a_change_of_sector_reaches_gold_whole_despite_a_stop(spark, tmp_path):
         merge(1)
     assert_rows(dimension.read().select("sector", "is_current"), [("Real Estate", True)])
     assert merge(1) == {"CHANGED": 1}
-    assert merge(1) == {"UNCHANGED": 1}
+    assert merge(1) == {}
+    assert len(dimension.versions()) == 2
 
     tables = build()
     counts = {"Real Estate": 0, "Energy": 2, None: 1}

@@ -47,6 +47,15 @@ def test_a_hot_group_is_spread_over_many_blocks(rows):
     assert max(sizes) < 2 * sum(sizes) / 10
 
 
+def test_the_largest_number_of_blocks_still_makes_a_workable_plan(spark):
+    numbers = spark.range(100_000)
+    blocks = ordering.range_blocks(numbers, ["id"], ordering.MAX_BLOCKS)
+    rank = {"rank": ordering.running_sum(F.lit(1))}
+    ranked = ordering.with_running(numbers, rank, group=[], order=["id"], blocks=blocks)
+    assert 2 ** len(blocks.levels) == ordering.MAX_BLOCKS
+    assert ranked.where("rank = id + 1").count() == 100_000
+
+
 def test_running_measures_do_not_depend_on_the_blocks(rows, blocks):
     value = F.col("value")
     measures = {"total": ordering.running_sum(value), "least": ordering.running_min(value)}
