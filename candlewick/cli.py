@@ -166,9 +166,13 @@ def _add_reading_commands(command: Callable[..., argparse.ArgumentParser]) -> No
     added.add_argument("name", choices=catalog.queries(), metavar="NAME", help="%(choices)s")
     _add_output(added)
 
+    added = command(commands.diff_prices, prices="Silver price table")
+    added.add_argument("--as-of", type=instant, required=True, help=instant.__doc__)
+    _add_output(added)
+
     added = command(commands.sql, root="root folder of the lake")
     added.add_argument("statement")
-    added.add_argument("--as-of", type=instant, help="ISO 8601 time, UTC unless it has an offset")
+    added.add_argument("--as-of", type=instant, help=instant.__doc__)
     _add_output(added)
 
 
@@ -197,7 +201,7 @@ def _add_run_date(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_output(parser: argparse.ArgumentParser) -> None:
-    meaning = "new folder for the whole result as Parquet; without it, the first rows are shown"
+    meaning = "new Parquet folder or catalog:TABLE for the result; else its first rows are shown"
     parser.add_argument("--output", help=meaning)
 
 

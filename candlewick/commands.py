@@ -17,7 +17,7 @@ from candlewick.jobs import (
 )
 from candlewick.jobs import gold as gold_jobs
 from candlewick.lake import Lake
-from candlewick.operators.cleaning import clean_bars
+from candlewick.operators.cleaning import clean_bars, diff_versions
 from candlewick.plans import catalog
 from candlewick.sources import layouts, readers
 from candlewick.sources.table import Table
@@ -229,6 +229,12 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None) ->
     _deliver(catalog.queries()[name](spark, data_dir), output)
 
 
+def diff_prices(spark: SparkSession, prices: str, as_of: datetime, output: str | None) -> None:
+    """List the bars of a stored price table that differ from what it held at an instant."""
+    table = Table(spark, prices, layouts.SILVER_PRICES)
+    _deliver(diff_versions(table.read_version(table.version_at(as_of)), table.read()), output)
+
+
 def sql(
     spark: SparkSession, statement: str, root: str, as_of: datetime | None, output: str | None
 ) -> None:
@@ -242,7 +248,9 @@ def _read_watchlist(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
-    if output:
-        result.write.parquet(output)
-    else:
+    if not output:
         result.show(truncate=False)
+    elif output.startswith(readers.CATALOG_PREFIX):
+        result.write.saveAsTable(output.removeprefix(readers.CATALOG_PREFIX))
+    else:
+        result.write.parquet(output)

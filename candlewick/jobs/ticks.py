@@ -20,7 +20,8 @@ from candlewick.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
-_ROWS_PER_FLUSH = 250_000
+_MIN_ROWS_PER_FLUSH = 250_000
+_MAX_FLUSHES = 200_000
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,8 @@ def restore_landed_ticks(raw: DataFrame, bronze: str) -> int:
     """Append archived ticks to Bronze as their landing left them, in files by hour of landing."""
     landing_hour = F.floor(F.unix_seconds("landed_at") / HOUR)
     hours = count_by(raw, partition_value(landing_hour))
-    file_counts = {(hour,): math.ceil(rows / _ROWS_PER_FLUSH) for hour, rows in hours.items()}
+    rows_per_flush = max(_MIN_ROWS_PER_FLUSH, hours.total() / _MAX_FLUSHES)
+    file_counts = {(hour,): math.ceil(rows / rows_per_flush) for hour, rows in hours.items()}
     flushes = deal_into_files(raw, [landing_hour], file_counts) if file_counts else raw
     table = Table(raw.sparkSession, bronze, layouts.BRONZE_TICKS).as_given()
     return table.append(layouts.with_hour(flushes, F.timestamp_millis("event_timestamp")))

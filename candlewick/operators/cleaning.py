@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.functions.evaluation import computed_once
 from candlewick.functions.numbers import parse_double, parse_long
 from candlewick.functions.times import parse_leading_date, parse_timestamp, utc_date
 from candlewick.operators.ordering import keep_greatest
@@ -137,7 +138,7 @@ def _differences(versions: DataFrame) -> DataFrame:
 
 def _with_typed_bar(raw: DataFrame) -> DataFrame:
     bar = F.struct(*[column.alias(name) for name, column in typed_columns().items()])
-    return raw.select(*RAW_BAR.names, bar.alias("bar"))
+    return raw.select(*RAW_BAR.names, computed_once(bar).alias("bar"))
 
 
 def _names_that_hold(conditions: dict[str, Column]) -> Column:

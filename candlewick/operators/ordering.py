@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from candlewick.functions.evaluation import computed_once
+
 ROWS_PER_BLOCK = 1_000_000
 MAX_BLOCKS = 16_384
 
@@ -44,8 +46,7 @@ class Blocks(NamedTuple):
         placed = rows.withColumns({"_key": self.key, _BLOCK: F.lit(0)})
         for cuts in self.levels:
             bit = F.when(F.get(cuts, block) <= F.col("_key"), 1).otherwise(0)
-            # The explode keeps Catalyst from inlining each step twice into the next.
-            placed = placed.withColumn(_BLOCK, F.explode(F.array(2 * block + bit)))
+            placed = placed.withColumn(_BLOCK, computed_once(2 * block + bit))
         return placed.drop("_key")
 
 

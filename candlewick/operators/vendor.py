@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from candlewick.functions import json_objects
+from candlewick.functions.evaluation import computed_once
 from candlewick.functions.times import parse_leading_date, utc_date
 from candlewick.operators.ordering import keep_greatest
 from candlewick.schemas import BAR_VALUES, PROFILE_FIELDS, TEXT
@@ -25,13 +26,13 @@ def price_records(
     """
     header = F.split(F.translate(F.lower(F.substring_index("body", "\n", 1)), " ", "_"), ",")
     positions = [(F.array_position(header, name) - 1).alias(name) for name in _CSV_COLUMNS]
+    grid = F.transform(F.split("body", "\n"), lambda line: F.split(line, ","))
     pull = ["symbol", "pulled_at", "pull_id"]
     lines = (
         _tracked_answers(pulls, watchlist)
-        .select(*pull, "body", F.struct(*positions).alias("position"))
-        .select(*pull, "position", F.posexplode(F.split("body", "\n")).alias("line_number", "line"))
+        .select(*pull, grid.alias("grid"), F.struct(*positions).alias("position"))
+        .select(*pull, "position", F.posexplode_outer("grid").alias("line_number", "cells"))
         .where(F.col("line_number") > 0)
-        .withColumn("cells", F.split("line", ","))
     )
     cells = [
         F.nullif(F.get("cells", F.col("position")[name]), F.lit("")).alias(name)
@@ -54,11 +55,13 @@ def latest_profiles(pulls: DataFrame, watchlist: DataFrame) -> DataFrame:
     """
     profile = F.col("profile")
     attributes = [
-        _profile_value(json_objects.field(profile, field), kind).alias(name)
+        _profile_value(F.col("values")[field], kind).alias(name)
         for field, (name, kind) in PROFILE_FIELDS.items()
     ]
     has_ratio = json_objects.field(profile, "trailingPegRatio").isNotNull()
-    profiles = _well_formed(_tracked_answers(pulls, watchlist)).select(
+    values = computed_once(json_objects.fields(profile, PROFILE_FIELDS))
+    answers = _well_formed(_tracked_answers(pulls, watchlist))
+    profiles = answers.withColumn("values", values).select(
         "symbol",
         *attributes,
         utc_date("pulled_at").alias("snapshot_date"),

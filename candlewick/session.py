@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ DEFAULT_SETTINGS = {
 
 # Otherwise cached rows keep every shuffle partition, however small, and are written as tiny files.
 _COALESCE_BEFORE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_CACHING = Lock()
 
 
 def build_session(
@@ -57,7 +59,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    with session_settings(rows.sparkSession, _COALESCE_BEFORE_CACHING):
+    with _CACHING, session_settings(rows.sparkSession, _COALESCE_BEFORE_CACHING):
         rows.persist()
     try:
         yield rows
