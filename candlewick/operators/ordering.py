@@ -40,13 +40,13 @@ class Blocks(NamedTuple):
     key: Column
     levels: list[Column]
 
-    def place(self, rows: DataFrame) -> DataFrame:
+    def place(self, rows: DataFrame, name: str = _BLOCK) -> DataFrame:
         """Add each row's block number, which gains one bit at each level of the tree."""
-        block = F.col(_BLOCK)
-        placed = rows.withColumns({"_key": self.key, _BLOCK: F.lit(0)})
+        block = F.col(name)
+        placed = rows.withColumns({"_key": self.key, name: F.lit(0)})
         for cuts in self.levels:
             bit = F.when(F.get(cuts, block) <= F.col("_key"), 1).otherwise(0)
-            placed = placed.withColumn(_BLOCK, computed_once(2 * block + bit))
+            placed = placed.withColumn(name, computed_once(2 * block + bit))
         return placed.drop("_key")
 
 
