@@ -1,7 +1,8 @@
 """Principal components of the panel's correlation matrix.
 
 That matrix is ZZ' for the shapes Z, and has the same non-zero eigenvalues as the day-by-day matrix
-Z'Z. One pass sums the latter, and a second turns its eigenvectors into each symbol's loadings.
+Z'Z. The block Lanczos method finds the strongest of these in a few passes over the panel, and one
+more turns their eigenvectors into each symbol's loadings.
 """
 
 import numpy as np
@@ -11,21 +12,18 @@ from pyspark.sql import functions as F
 from candlewick.models.panel import Panel, projected
 
 _NEGLIGIBLE_SHARE = 1e-12
+_TOLERANCE = 1e-9
 
 
 def principal_factors(panel: Panel, count: int = 5) -> DataFrame:
     """Each symbol's ``loading`` on the strongest factors, and their ``variance_share``."""
-    panel = panel.narrowed()
-    count, width = min(count, panel.symbol_count), panel.width
+    count = min(count, panel.symbol_count)
     if not count:
         nothing = [F.lit(0.0).alias(name) for name in ("loading", "variance_share")]
         return panel.series.select(F.lit(1).alias("factor"), "symbol", *nothing)
 
-    sums = panel.total(lambda shapes, _: np.vstack([shapes.sum(axis=0), shapes.T @ shapes]))
-    strengths, series = np.linalg.eigh(sums[width:].reshape(width, width))
-    strongest = np.flatnonzero(strengths > _NEGLIGIBLE_SHARE * panel.symbol_count)[::-1][:count]
-    strengths, series = strengths[strongest], series[:, strongest]
-    signs = np.where(sums[:width] @ series < 0, -1, 1)
+    strengths, series = _strongest(panel, count)
+    signs = np.where(panel.total(lambda shapes, _: shapes.sum(axis=0)) @ series < 0, -1, 1)
 
     loadings = projected(series * signs / strengths**0.5)
     loaded = panel.series.select("symbol", loadings.alias("loadings"))
@@ -40,6 +38,18 @@ def principal_factors(panel: Panel, count: int = 5) -> DataFrame:
     )
 
 
+def _strongest(panel: Panel, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``count`` eigenvalues of Z'Z that are not zero, falling, and their eigenvectors."""
+    for basis, products in panel.krylov_spaces():
+        strengths, mixes = np.linalg.eigh(basis.T @ products)
+        chosen = np.flatnonzero(strengths > _NEGLIGIBLE_SHARE * panel.symbol_count)[::-1][:count]
+        strengths, series = strengths[chosen], basis @ mixes[:, chosen]
+        errors = np.linalg.norm(products @ mixes[:, chosen] - series * strengths, axis=0)
+        if errors.max() <= _TOLERANCE * strengths[0]:
+            return strengths, series
+    raise ArithmeticError("the factors did not settle")
+
+
 def _idle_loadings(loaded: DataFrame, count: int) -> Column:
     """Loadings on further factors, for a panel that fewer than ``count`` factors explain fully.
 

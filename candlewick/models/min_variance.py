@@ -7,8 +7,8 @@ return series f = Z'u, where u = sv, each symbol's part follows on its own::
     u = max(0, 1/s - k Zf) / (1 - k)
 
 That leaves f, which has one entry per day, as the only unknown. It minimises a convex, piecewise
-quadratic function, on which Newton's method ends after a few passes over the panel (Mangasarian,
-"A finite Newton method for classification", 2002).
+quadratic function, on which Newton's method ends after a few steps (Mangasarian, "A finite Newton
+method for classification", 2002). Each step is found by block conjugate gradients.
 """
 
 from typing import NamedTuple
@@ -22,6 +22,9 @@ from candlewick.models.panel import Panel, projected
 OFF_DIAGONAL_SHARE = 0.9
 
 _TOLERANCE = 1e-7
+# What is still accepted once rounding error keeps the objective from falling.
+_ROUGH_TOLERANCE = 1e-3
+_STEP_TOLERANCE = 1e-4
 _MAX_STEPS = 200
 _MAX_HALVINGS = 30
 
@@ -33,7 +36,6 @@ class _Candidate(NamedTuple):
     objective: float
     position_sum: float
     realised: np.ndarray
-    curvature: np.ndarray
 
 
 def min_variance_weights(panel: Panel, share: float = OFF_DIAGONAL_SHARE) -> DataFrame:
@@ -43,7 +45,6 @@ def min_variance_weights(panel: Panel, share: float = OFF_DIAGONAL_SHARE) -> Dat
         nothing = [F.lit(0.0).alias(name) for name in ("weight", "marginal_variance")]
         return panel.series.select("symbol", volatility, *nothing)
 
-    panel = panel.narrowed()
     best = _solve(panel, share)
     along = F.col("along")
     exposure = F.greatest(1 / volatility - share * along[0], F.lit(0.0)) / (1 - share)
@@ -63,30 +64,40 @@ def _solve(panel: Panel, share: float) -> _Candidate:
     current = _assess(panel, np.zeros(panel.width), share)
     for _ in range(_MAX_STEPS):
         gap = current.realised - current.guess
-        if np.linalg.norm(gap) * sensitivity <= _TOLERANCE:
+        error = np.linalg.norm(gap) * sensitivity
+        if error <= _TOLERANCE:
             return current
-        step = np.linalg.solve(current.curvature, gap)
+        step = _newton_step(panel, current.guess, gap, share)
         trials = (_assess(panel, current.guess + step / 2**n, share) for n in range(_MAX_HALVINGS))
         better = next((trial for trial in trials if trial.objective < current.objective), None)
         if better is None:
+            if error > _ROUGH_TOLERANCE:
+                raise ArithmeticError(f"the weights stopped improving at an error of {error:.2g}")
             return current
         current = better
     raise ArithmeticError(f"the weights did not settle in {_MAX_STEPS} steps")
 
 
+def _newton_step(panel: Panel, guess: np.ndarray, gap: np.ndarray, share: float) -> np.ndarray:
+    """Solve (I + k / (1 - k) Z'Z) step = gap, over the symbols that the guess holds."""
+
+    def is_held(shapes: np.ndarray, volatilities: np.ndarray) -> np.ndarray:
+        return 1 / volatilities > share * (shapes @ guess)
+
+    for basis, products in panel.krylov_spaces(gap, is_held):
+        curved = basis + share / (1 - share) * products
+        mix = np.linalg.solve(basis.T @ curved, basis.T @ gap)
+        if np.linalg.norm(curved @ mix - gap) <= _STEP_TOLERANCE * np.linalg.norm(gap):
+            break
+    return basis @ mix
+
+
 def _assess(panel: Panel, guess: np.ndarray, share: float) -> _Candidate:
     def sums(shapes: np.ndarray, volatilities: np.ndarray) -> np.ndarray:
         exposures = np.maximum(1 / volatilities - share * (shapes @ guess), 0) / (1 - share)
-        held = shapes[exposures > 0]
         scalars = [exposures @ exposures, (exposures / volatilities).sum()]
-        return np.concatenate([scalars, exposures @ shapes, (held.T @ held).ravel()])
-
-    width = panel.width
-    (squares, position_sum), realised, gram = np.split(panel.total(sums), [2, 2 + width])
-    return _Candidate(
-        guess=guess,
-        objective=share * (guess @ guess) + (1 - share) * squares,
-        position_sum=float(position_sum),
-        realised=realised,
-        curvature=np.eye(width) + share / (1 - share) * gram.reshape(width, width),
-    )
+        return np.concatenate([scalars, exposures @ shapes])
+
+    (squares, position_sum), realised = np.split(panel.total(sums), [2])
+    objective = share * (guess @ guess) + (1 - share) * squares
+    return _Candidate(guess, objective, float(position_sum), realised)

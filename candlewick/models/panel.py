@@ -1,13 +1,12 @@
 """The return panel: well-covered symbols over one shared calendar.
 
-There can be any number of symbols, but the calendar bounds the days. So models on the panel never
-form a matrix of symbols by symbols. They sum day-by-day matrices over the distributed rows, solve
-a problem of that size, and apply the solution to each row.
+Models on the panel form no matrix of symbols by symbols or of days by days. They multiply a few
+vectors over the days by the distributed rows, pass after pass, and apply the solution to each row.
 """
 
+import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
-from typing import Self
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +20,10 @@ from candlewick.workspace import materialize
 
 MIN_COVERAGE_PERCENT = 90
 
-# At this width, about 32 years of trading days, one square matrix takes half a gigabyte.
-MAX_WIDTH = 8192
-
-_MAX_PARTIAL_SUMS = 16
-_MAX_COLLECTED_CELLS = 2**25
-_DAYS_PER_PIECE = 1024
+_MOST_VECTORS, _FEWEST_VECTORS = 96, 8
+_CELLS_PER_PASS = 2**20
+_PARTIAL_SUMS_PER_TASK = 16
+_NEGLIGIBLE_LENGTH = 1e-10
 
 
 @dataclass(frozen=True)
@@ -48,33 +45,43 @@ class Panel:
             terms = (term(as_matrix(b["shape"]), b["volatility"].to_numpy()) for b in batches)
             return _summed(terms)
 
-        rows = self.series.select("shape", "volatility")
-        partials = rows.mapInArrow(sum_partition, "sum binary")
-        return _add_up(partials, self.series.rdd.getNumPartitions(), self.width)
-
-    def narrowed(self, days_per_piece: int = _DAYS_PER_PIECE) -> Self:
-        """This panel or, if it is far wider than it has symbols, a narrower one like it.
-
-        So few shapes span only as many directions as there are symbols. Their coordinates in those
-        directions have the same dot products.
+        def sum_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _summed(np.frombuffer(cell.as_buffer()) for b in batches for cell in b["sum"])
+
+        partials = self.series.select("shape", "volatility").mapInArrow(sum_partition, "sum binary")
+        count = self.series.rdd.getNumPartitions()
+        while count > _PARTIAL_SUMS_PER_TASK:
+            count = math.ceil(count / _PARTIAL_SUMS_PER_TASK)
+            partials = partials.repartition(count).mapInArrow(sum_partials, "sum binary")
+        return sum(np.frombuffer(row["sum"]) for row in partials.collect())
+
+    def krylov_spaces(
+        self,
+        first: np.ndarray | None = None,
+        is_used: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ever larger orthonormal bases V over the days, each with Z'ZV for the used shapes Z.
+
+        The first holds random vectors and ``first``. Each pass adds what is new in the products of
+        the one before, until nothing is.
         """
-        count = self.symbol_count
-        if not count or self.width <= max(count, days_per_piece):
-            return self
 
-        def products(piece: pa.Table) -> pa.Table:
-            shapes = as_matrix(piece.sort_by("symbol")["shape"])
-            return pa.table({"sum": [(shapes @ shapes.T).tobytes()]})
+        def multiplied(block: np.ndarray) -> np.ndarray:
+            def term(shapes: np.ndarray, volatilities: np.ndarray) -> np.ndarray:
+                used = shapes[is_used(shapes, volatilities)] if is_used else shapes
+                return used.T @ (used @ block)
 
-        starts = range(1, self.width + 1, days_per_piece)
-        pieces = self.series.withColumn("start", F.explode(F.lit(list(starts)))).select(
-            "symbol", "start", F.slice("shape", "start", days_per_piece).alias("shape")
-        )
-        partials = pieces.groupBy("start").applyInArrow(products, "sum binary")
-        strengths, axes = np.linalg.eigh(_add_up(partials, len(starts), count).reshape(count, -1))
-        labels = self.series.select("symbol", "volatility").toArrow().sort_by("symbol")
-        narrow = labels.append_column("shape", as_lists(axes * np.sqrt(np.maximum(strengths, 0))))
-        return replace(self, series=self.series.sparkSession.createDataFrame(narrow), width=count)
+            return self.total(term).reshape(block.shape)
+
+        count = np.clip(_CELLS_PER_PASS // self.width, _FEWEST_VECTORS, _MOST_VECTORS)
+        latest = np.random.default_rng(0).standard_normal((self.width, count))
+        if first is not None:
+            latest[:, 0] = first / np.linalg.norm(first)
+        basis = products = np.empty((self.width, 0))
+        while (block := _new_directions(latest, basis)).size:
+            latest = multiplied(block)
+            basis, products = np.hstack([basis, block]), np.hstack([products, latest])
+            yield basis, products
 
 
 def build_panel(bars: DataFrame) -> Panel:
@@ -130,18 +137,13 @@ def _standardized(series: pa.RecordBatch, calendar: np.ndarray) -> pa.RecordBatc
     )
 
 
-def _add_up(partials: DataFrame, partial_count: int, width: int) -> np.ndarray:
-    """Sum square matrices of ``width``, in tasks until few enough are left to fetch."""
-    if width > MAX_WIDTH:
-        raise ValueError(f"a panel may not have both more than {MAX_WIDTH} days and symbols")
-
-    def sum_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _summed(np.frombuffer(cell.as_buffer()) for b in batches for cell in b["sum"])
-
-    fetched = min(_MAX_PARTIAL_SUMS, 1 + _MAX_COLLECTED_CELLS // width**2)
-    if partial_count > fetched:
-        partials = partials.repartition(fetched).mapInArrow(sum_partials, "sum binary")
-    return sum(np.frombuffer(row["sum"]) for row in partials.collect())
+def _new_directions(vectors: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """Orthonormal columns for what ``vectors`` span outside ``basis``."""
+    outside = vectors - basis @ (basis.T @ vectors)
+    directions, lengths, _ = np.linalg.svd(outside, full_matrices=False)
+    new = directions[:, lengths > _NEGLIGIBLE_LENGTH * max(np.linalg.norm(vectors), 1)]
+    # Short directions carry rounding error from within the basis, which a second round removes.
+    return np.linalg.qr(new - basis @ (basis.T @ new)).Q
 
 
 def _summed(terms: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ from candlewick.functions.numbers import annualised
 from candlewick.operators.daily import returns_only, whole_history
 
 _OBSERVED = ("market_return", "volatility_ratio", "mean_correlation")
-_MAX_PASSES = 200
+_MAX_PASSES = 20_000
 _SETTLED = 1e-6
 
 # Keeps a state from collapsing onto a few identical days.
@@ -92,8 +92,8 @@ def stress_probabilities(observed: np.ndarray) -> np.ndarray:
         earlier = beliefs
         beliefs, transitions = _forward_backward(_likelihoods(scores, beliefs), transitions)
         if np.abs(beliefs - earlier).max() < _SETTLED:
-            break
-    return beliefs[:, (tension @ beliefs).argmax()]
+            return beliefs[:, (tension @ beliefs).argmax()]
+    raise ArithmeticError(f"the regimes did not settle in {_MAX_PASSES} passes")
 
 
 def _likelihoods(scores: np.ndarray, beliefs: np.ndarray) -> np.ndarray:

@@ -1,8 +1,12 @@
-"""Predicting a company's sector from its business summary, by multinomial naive Bayes."""
+"""Predicting a company's sector from its business summary, by multinomial naive Bayes.
+
+Words are hashed into a fixed number of slots, which bounds the model whatever the vocabulary.
+"""
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorSlicer
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +16,7 @@ from candlewick.session import cached
 # Every text gets this word, so the vocabulary is never empty. No real word has an underscore.
 _ANY_TEXT = "_"
 
-_VOCABULARY_SIZE = 2**17
-_MIN_TEXTS_PER_WORD = 3
+_SLOTS = 2**18
 
 
 def classify_sectors(dimension: DataFrame) -> DataFrame:
@@ -32,18 +35,17 @@ def classify_sectors(dimension: DataFrame) -> DataFrame:
         .where(F.col("business_summary").isNotNull())
         .select("symbol", split.alias("split"), "sector", _words("business_summary").alias("words"))
     )
-    with cached(companies.where(F.col("split") == "TRAIN")) as training:
-        example_count = training.count()
-        if not example_count:
+    hashed = HashingTF(inputCol="words", outputCol="slots", numFeatures=_SLOTS).transform(companies)
+    with cached(hashed.where(F.col("split") == "TRAIN")) as training:
+        if training.isEmpty():
             unknown = F.lit(None).cast("string")
             return companies.drop("words").withColumn("predicted_sector", unknown)
-        # Rare words, mostly company names, are noise unless there is little else to learn from.
-        min_texts = _MIN_TEXTS_PER_WORD if example_count >= 100 else 1
+        # Smoothing slots that no word fills would favour the sectors with the most text.
+        totals = training.select(Summarizer.sum(F.col("slots"))).first()[0]
+        filled = totals.toArray().nonzero()[0].tolist()
         stages = [
             StringIndexer(inputCol="sector", outputCol="label"),
-            CountVectorizer(
-                inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=min_texts
-            ),
+            VectorSlicer(inputCol="slots", outputCol="features", indices=filled),
             NaiveBayes(),
         ]
         sectors, vocabulary, classifier = Pipeline(stages=stages).fit(training).stages
@@ -51,7 +53,7 @@ def classify_sectors(dimension: DataFrame) -> DataFrame:
     naming = IndexToString(
         inputCol="prediction", outputCol="predicted_sector", labels=sectors.labels
     )
-    predicted = naming.transform(classifier.transform(vocabulary.transform(companies)))
+    predicted = naming.transform(classifier.transform(vocabulary.transform(hashed)))
     return predicted.select("symbol", "split", "sector", "predicted_sector")
 
 

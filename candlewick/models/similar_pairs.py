@@ -22,7 +22,7 @@ _MISS_AT_THRESHOLD = 0.02
 _NEARLY_IDENTICAL = 0.95
 _MISS_NEARLY_IDENTICAL = 1e-12
 
-_MAX_PLANES = 32
+_PLANES = range(6, 48)
 
 
 class Banding(NamedTuple):
@@ -34,8 +34,6 @@ class Banding(NamedTuple):
 
 def banding_for(planes: int, threshold: float) -> Banding:
     """The fewest bands of ``planes`` hyperplanes that keep misses as rare as required."""
-    if not planes:
-        return Banding(1, 0)
 
     def bands(correlation: float, miss: float) -> int:
         meets = (1 - math.acos(correlation) / math.pi) ** planes
@@ -46,12 +44,12 @@ def banding_for(planes: int, threshold: float) -> Banding:
 
 
 def cheapest_banding(symbol_count: int, threshold: float) -> Banding:
-    """The banding that sends each series to the fewest tiles. A small universe needs no hashing."""
+    """The banding that sends each series to the fewest tiles. More symbols take more planes."""
 
     def tiles_per_symbol(banding: Banding) -> int:
         return banding.bands * math.ceil(symbol_count / 2**banding.planes / SYMBOLS_PER_BLOCK)
 
-    options = [banding_for(planes, threshold) for planes in range(_MAX_PLANES)]
+    options = [banding_for(planes, threshold) for planes in _PLANES]
     return min(options, key=tiles_per_symbol)
 
 

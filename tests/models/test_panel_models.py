@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 
+from candlewick.models import min_variance
 from candlewick.models.factors import principal_factors
 from candlewick.models.min_variance import min_variance_weights
 from candlewick.models.panel import as_matrix, build_panel
-from candlewick.models.similar_pairs import banding_for, cheapest_banding, correlated_pairs
+from candlewick.models.similar_pairs import cheapest_banding, correlated_pairs
 from tests.builders import bars_of
 from tests.models.markets import closes_of, factor_returns, market, symbol
 from tests.support import rows_of
@@ -40,12 +41,23 @@ def test_the_panel_holds_the_well_covered_symbols_that_vary(panel, returns):
     np.testing.assert_allclose(shapes @ shapes.T, np.corrcoef(returns), atol=1e-9)
 
 
-def test_narrowing_a_long_panel_keeps_its_correlations(spark):
-    returns = factor_returns(6, 90)
-    narrow = build_panel(market(spark, returns)).narrowed(days_per_piece=25)
-    shapes = as_matrix(narrow.series.toArrow().sort_by("symbol")["shape"])
-    assert narrow.width == 6
-    np.testing.assert_allclose(shapes @ shapes.T, np.corrcoef(returns), atol=1e-9)
+@pytest.mark.parametrize(("symbols", "days"), [(6, 1100), (300, 320)])
+def test_panels_too_long_for_one_pass_get_exact_factors_and_weights(spark, symbols, days):
+    returns = factor_returns(symbols, days)
+    panel = build_panel(market(spark, returns))
+    (shares,) = matrix_of(principal_factors(panel), "variance_share")
+    strengths = np.linalg.eigvalsh(np.corrcoef(returns))[::-1][:5]
+    np.testing.assert_allclose(shares[::symbols], strengths / symbols)
+
+    (weights,) = matrix_of(min_variance_weights(panel), "weight")
+    marginals = (0.9 * np.cov(returns) + 0.1 * np.diag(returns.var(axis=1, ddof=1))) @ weights
+    assert marginals.min() >= (1 - 1e-6) * weights @ marginals
+
+
+def test_weights_that_stop_short_of_the_optimum_are_an_error(panel, monkeypatch):
+    monkeypatch.setattr(min_variance, "_MAX_HALVINGS", 0)
+    with pytest.raises(ArithmeticError, match="stopped improving"):
+        min_variance_weights(panel)
 
 
 def test_factors_are_the_leading_eigenvectors(panel, returns):
@@ -77,17 +89,16 @@ def test_no_shift_of_weight_lowers_the_variance(panel, returns):
     assert marginals.min() >= (1 - 1e-6) * weights @ covariance @ weights
 
 
-@pytest.mark.parametrize(("planes", "recall"), [(0, 1.0), (6, 0.9)])
-def test_similar_pairs_are_true_and_nearly_complete(panel, returns, planes, recall):
+def test_similar_pairs_are_true_and_nearly_complete(panel, returns):
     exact = np.corrcoef(returns)
     true = {(symbol(a), symbol(b)): exact[a, b] for a, b in np.argwhere(np.triu(exact, 1) >= 0.8)}
-    reported = rows_of(correlated_pairs(panel, banding=banding_for(planes, 0.8)))
+    reported = rows_of(correlated_pairs(panel))
     found = {(first, second): value for first, second, value in reported}
-    assert len(found) == len(reported) >= recall * len(true) > 100
+    assert len(found) == len(reported) >= 0.9 * len(true) > 100
     assert found == pytest.approx({pair: true[pair] for pair in found})
     assert {pair for pair, value in true.items() if value >= 0.95} <= set(found)
 
 
-def test_only_a_large_universe_is_hashed():
-    assert cheapest_banding(5_000, 0.8).planes == 0
+def test_every_universe_is_hashed_and_a_larger_one_more_finely():
+    assert cheapest_banding(5, 0.8).planes >= 6
     assert cheapest_banding(50_000_000, 0.8).planes > 10
