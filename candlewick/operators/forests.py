@@ -1,24 +1,21 @@
-"""Spanning forests and connected components, by Borůvka's method.
+"""Spanning forests, by Borůvka's method.
 
-In each pass every component joins the neighbour behind its best link, which at least halves their
-number. Passes run as Spark jobs until the links left between components are counted to be few
-enough for one task. Every step is written out, so lineage stays short and losing an executor costs
-one step at most.
+In each pass every tree joins the neighbour behind its best link, which at least halves their
+number. Every step is written out, so lineage stays short and losing an executor costs one step at
+most.
 """
 
-from collections.abc import Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from candlewick.operators.components import connected_components
+from candlewick.operators.lookups import Lookup
 from candlewick.workspace import materialize
 
-LINKS_PER_TASK = 500_000
+_COLUMNS = ("source", "target", "link")
 
 
 class Forest(NamedTuple):
@@ -28,36 +25,24 @@ class Forest(NamedTuple):
     roots: np.ndarray
 
 
-class _Pass(NamedTuple):
-    """The links that one pass chose, and the ``root`` that each ``node`` was merged into."""
-
-    chosen: DataFrame
-    merges: DataFrame
-
-
-def maximum_spanning_forest(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def maximum_spanning_forest(links: DataFrame) -> DataFrame:
     """Of rows of ``source``, ``target`` and ``weight``, those that close no cycle of better ones.
 
-    Better means heavier, then lesser by source and target. Nodes are text.
+    Better means heavier, then lesser by source and target.
     """
-    chosen = [step.chosen for step in _passes(links, links_per_task)]
-    forest = reduce(DataFrame.unionByName, chosen)
+    link = F.struct((-F.col("weight")).alias("cost"), "source", "target").alias("link")
+    remaining = _best_between(links.select("source", "target", link))
+    forest = remaining.select("link").limit(0)
+    while not remaining.isEmpty():
+        picks = materialize(_best_of_each_tree(remaining), "picks")
+        forest = forest.union(picks.select("link"))
+        trees = Lookup(connected_components(picks), F.col("node"), F.col("component"))
+        for end in ("source", "target"):
+            remaining = trees.attach(remaining, end, F.col(end), spread=F.col("link"))
+        remaining = _best_between(remaining)
     return forest.select("link.source", "link.target", (-F.col("link.cost")).alias("weight"))
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Each ``node`` that a link ties to another, with one node that names its ``component``."""
-
-    def follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
-        joined = earlier.join(later.toDF("root", "next_root"), "root", "left")
-        return joined.select("node", F.coalesce("next_root", "root").alias("root"))
-
-    # Scattered weights keep the chains of merges short, even in a graph that is one long path.
-    weighted = links.withColumn("weight", F.hash("source", "target").cast("double"))
-    merges = [step.merges for step in _passes(weighted, links_per_task)]
-    return reduce(follow, merges).toDF("node", "component")
-
-
 def grow_forest(first: np.ndarray, second: np.ndarray, node_count: int) -> Forest:
     """Within one task: the spanning forest of links between numbered nodes, given best first."""
     nodes = np.arange(node_count)
@@ -81,71 +66,14 @@ def grow_forest(first: np.ndarray, second: np.ndarray, node_count: int) -> Fores
     return Forest(np.flatnonzero(is_kept), roots)
 
 
-def _passes(links: DataFrame, links_per_task: int) -> Iterator[_Pass]:
-    link = F.struct((-F.col("weight")).alias("cost"), "source", "target").alias("link")
-    ends = links.select(F.col("source").alias("left"), F.col("target").alias("right"), link)
-    remaining = materialize(ends.where(F.col("left") != F.col("right")), "links")
-    while remaining.count() > links_per_task:
-        picks = materialize(_best_links(remaining), "picks")
-        merges = _find_roots(picks.select("node", "parent"))
-        yield _Pass(picks.select("link").distinct(), merges)
-        remaining = materialize(_contract(remaining, merges), "links")
-
-    schema = StructType([*remaining.schema, StructField("root", StringType())])
-    last = remaining.groupBy(F.lit(True).alias("together")).applyInArrow(_finish, schema)
-    merges = last.select(F.explode(F.array("left", "right")).alias("node"), "root").distinct()
-    yield _Pass(last.select("link"), merges)
-
-
-def _best_links(links: DataFrame) -> DataFrame:
-    """Each ``node`` with its best ``link`` and the ``parent`` at the other end."""
-    directions = [
-        F.struct(F.col(near).alias("node"), F.col(far).alias("parent"))
-        for near, far in (("left", "right"), ("right", "left"))
-    ]
-    return (
-        links.select("link", F.inline(F.array(directions)))
-        .groupBy("node")
-        .agg(F.min(F.struct("link", "parent")).alias("best"))
-        .select("node", "best.*")
-    )
-
-
-def _find_roots(pointers: DataFrame) -> DataFrame:
-    """Follow parents to each tree's root, doubling the stride at every step."""
-    node, parent, grandparent = F.col("node"), F.col("parent"), F.col("grandparent")
-
-    def with_grandparent(rows: DataFrame) -> DataFrame:
-        return rows.join(rows.toDF("parent", "grandparent"), "parent")
-
-    # Each tree has two nodes that picked each other, and the lesser becomes its root.
-    rooted = F.when(grandparent == node, F.least(node, parent)).otherwise(parent)
-    pointers = with_grandparent(pointers).select(node, rooted.alias("parent"))
-    while True:
-        steps = materialize(with_grandparent(pointers), "pointers")
-        pointers = steps.select(node, grandparent.alias("parent"))
-        if steps.where(grandparent != parent).isEmpty():
-            return pointers.toDF("node", "root")
-
-
-def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
-    """The best link between each two of the merged components."""
-    left, right = F.col("left_root"), F.col("right_root")
-    return (
-        links.join(merges.toDF("left", "left_root"), "left")
-        .join(merges.toDF("right", "right_root"), "right")
-        .where(left != right)
-        .select(F.least(left, right).alias("left"), F.greatest(left, right).alias("right"), "link")
-        .groupBy("left", "right")
-        .agg(F.min("link").alias("link"))
-    )
-
-
-def _finish(links: pa.Table) -> pa.Table:
-    links = links.sort_by("link")
-    ends = pa.chunked_array(links["left"].chunks + links["right"].chunks)
-    nodes = ends.combine_chunks().dictionary_encode()
-    first, second = nodes.indices.to_numpy().reshape(2, -1)
-    forest = grow_forest(first, second, len(nodes.dictionary))
-    roots = nodes.dictionary.take(forest.roots[first[forest.links]])
-    return links.select(["link", "left", "right"]).take(forest.links).append_column("root", roots)
+def _best_between(links: DataFrame) -> DataFrame:
+    """The best ``link`` between each two trees, which ``source`` and ``target`` name."""
+    ends = F.least("source", "target"), F.greatest("source", "target")
+    crossing = links.where(F.col("source") != F.col("target"))
+    return materialize(crossing.groupBy(*ends).agg(F.min("link")).toDF(*_COLUMNS), "links")
+
+
+def _best_of_each_tree(links: DataFrame) -> DataFrame:
+    ends = links.withColumn("tree", F.explode(F.array("source", "target")))
+    best = ends.groupBy("tree").agg(F.min_by(F.struct(*_COLUMNS), "link").alias("best"))
+    return best.select("best.*").distinct()

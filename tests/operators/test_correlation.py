@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from candlewick.operators import correlation, forests
+from candlewick.operators.components import connected_components
 from candlewick.plans import cross_asset
 from candlewick.plans.cross_asset_sql import RETURN_CORRELATION
 from tests.builders import NAN
@@ -49,16 +50,14 @@ def test_correlations_use_only_the_days_that_a_pair_shares(left, right):
         assert correlations[row, column] == pytest.approx(expected, abs=1e-9, nan_ok=True)
 
 
-@pytest.mark.parametrize("links_per_task", [4, 1000])
-def test_the_forest_is_the_same_in_passes_as_in_one_task(spark, links, links_per_task):
+def test_the_forest_is_that_of_taking_the_best_links_in_turn(spark, links):
     graph = spark.createDataFrame(links, "source string, target string, weight double")
-    assert_rows(forests.maximum_spanning_forest(graph, links_per_task), kruskal(links)[0])
+    assert_rows(forests.maximum_spanning_forest(graph), kruskal(links)[0])
 
 
-@pytest.mark.parametrize("links_per_task", [4, 1000])
-def test_components_follow_chains_of_any_length(spark, links, links_per_task):
+def test_components_follow_chains_of_any_length(spark, links):
     graph = spark.createDataFrame(links, "source string, target string, weight double")
-    found = rows_of(forests.connected_components(graph, links_per_task))
+    found = rows_of(connected_components(graph))
     groups = {frozenset(node for node, label in found if label == name) for _, name in found}
     assert groups == kruskal(links)[1]
     assert len(found) == sum(map(len, groups))
