@@ -39,31 +39,48 @@ def with_current(facts: DataFrame, dimension: DataFrame, attributes: Sequence[st
 
 
 def timeline(dimension: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Disjoint spans of day numbers, ``span_start`` to ``span_end``, with the version in force."""
+    """Disjoint spans of day numbers, ``span_start`` to ``span_end``, with the version in force.
+
+    A symbol's spans are the leaves of a binary tree. A version is offered to the few nodes that
+    make up its interval, and a span takes the best offer above it. So the work stays n log n,
+    however many versions overlap.
+    """
     # Identical intervals collapse first, so the calendar bounds what is left of any one symbol.
-    intervals = (
+    edges = (
         dimension.where(end_day() > first_day())
         .groupBy("symbol", first_day().alias("start"), end_day().alias("end"))
         .agg(F.max(F.struct("effective_from", *attributes)).alias("version"))
         .repartition("symbol")
+        .withColumn("span_start", F.explode(F.array("start", "end")))
     )
-    same_start = Window.partitionBy("symbol", "start").orderBy(F.desc("end"))
-    best_longer = F.max("version").over(same_start.rowsBetween(Window.unboundedPreceding, -1))
-    can_win = F.coalesce(F.col("version") > best_longer, F.lit(True))
-    contenders = intervals.withColumn("can_win", can_win).where("can_win")
-
-    in_order = Window.partitionBy("symbol").orderBy("span_start")
-    spans = (
-        contenders.select("symbol", F.explode(F.array("start", "end")).alias("span_start"))
-        .distinct()
-        .withColumn("span_end", F.lead("span_start").over(in_order))
+    by_symbol, leaf = Window.partitionBy("symbol"), F.col("leaf")
+    in_order = by_symbol.orderBy("span_start")
+    interval = Window.partitionBy("symbol", "start", "end")
+    extent = {
+        "first_leaf": F.min(leaf).over(interval),
+        "end_leaf": F.max(leaf).over(interval),
+        "levels": F.length(F.bin(F.max(leaf).over(by_symbol))),
+    }
+    climbing = (
+        edges.withColumn("leaf", F.dense_rank().over(in_order) - 1)
+        .withColumns(extent)
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.col("levels") - 1)))
     )
+
+    width = F.pow(F.lit(2), "level")
+    low, high = F.ceil(F.col("first_leaf") / width), F.floor(F.col("end_leaf") / width)
+    outermost = F.when(leaf == F.col("first_leaf"), low).otherwise(high - 1)
+    offer = F.when(low < high, F.col("version"))
+    visits = F.stack(F.lit(2), F.lit(False), outermost, offer, F.lit(True), F.floor(leaf / width))
     return (
-        spans.join(contenders.hint("merge"), "symbol")
-        .where((F.col("start") <= F.col("span_start")) & (F.col("span_start") < F.col("end")))
-        .groupBy(*spans.columns)
-        .agg(F.max("version").alias("version"))
-        .select(*spans.columns, "version.*")
+        climbing.select("symbol", "span_start", "level", visits.alias("is_span", "node", "offer"))
+        .withColumn("offer", F.max("offer").over(Window.partitionBy("symbol", "level", "node")))
+        .where("is_span")
+        .groupBy("symbol", "span_start")
+        .agg(F.max("offer").alias("version"))
+        .withColumn("span_end", F.lead("span_start").over(in_order))
+        .where(F.col("version").isNotNull())
+        .select("symbol", "span_start", "span_end", "version.*")
     )
 
 

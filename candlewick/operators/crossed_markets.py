@@ -13,10 +13,11 @@ crossing pair meets exactly once and no other pair meets at all.
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.times import millis_between
+from candlewick.operators.ordering import range_blocks, running_sum, with_running
 from candlewick.operators.ticks import has_usable_quote
 from candlewick.session import cached
 
@@ -51,7 +52,7 @@ def crossed_quotes(
     with cached(_crossed_stretches(sides)) as stretches:
         # Once their size is known, Spark spares the quotes a shuffle if it is small.
         stretches.count()
-        with cached(_with_rank_keys(_contenders(sides, stretches))) as keyed:
+        with cached(_contenders(sides, stretches)) as rivals, cached(_with_keys(rivals)) as keyed:
             yield _pairs(keyed, max_lag_ms)
 
 
@@ -97,6 +98,7 @@ def _crossed_stretches(sides: DataFrame) -> DataFrame:
         F.max(F.when(is_bid, price)).alias("best_bid"),
         F.min(F.when(~is_bid, price)).alias("best_ask"),
         F.bool_or("is_new").alias("has_news"),
+        F.length(F.bin(F.count("*"))).alias("bits"),
     )
     return stretches.where((F.col("best_bid") > F.col("best_ask")) & F.col("has_news"))
 
@@ -108,12 +110,12 @@ def _contenders(sides: DataFrame, stretches: DataFrame) -> DataFrame:
     return sides.join(stretches, ["symbol", "stretch"]).where(crosses)
 
 
-def _with_rank_keys(sides: DataFrame) -> DataFrame:
-    by_price = Window.partitionBy("symbol", "stretch").orderBy("price")
-    whole = by_price.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _with_keys(sides: DataFrame) -> DataFrame:
+    """Rank in blocks, since one burst may be large. An ask outranks a bid of the same price."""
+    stretch, order = ["symbol", "stretch"], ["price", ~F.col("is_bid"), "arrival_id"]
+    rank, blocks = {"rank": running_sum(F.lit(1))}, range_blocks(sides, [*stretch, *order])
     return (
-        sides.withColumn("rank", F.dense_rank().over(by_price) - 1)
-        .withColumn("bits", F.length(F.bin(F.max("rank").over(whole))))
+        with_running(sides, rank, group=stretch, order=order, blocks=blocks)
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.col("bits") - 1)))
         .where((F.bit_get("rank", "bit") == 1) == F.col("is_bid"))
         .select(

@@ -101,18 +101,19 @@ def price_jumps(trades: DataFrame, known: DataFrame, min_change: float = 0.05) -
     Trades are taken in order of arrival, after the ``known`` latest trade of their symbol. Only one
     with a later event time than all before it moves the price.
     """
+    # The known trade comes first, so it has nothing before it and never counts as a jump.
+    first = known.withColumn("arrival_id", F.lit(-(2**63))).select(*TRADE_COLUMNS)
     earlier = with_running(
-        trades.select(*TRADE_COLUMNS),
+        first.union(trades.select(*TRADE_COLUMNS)),
         {"earlier": running_max(_recency())},
         group=["symbol"],
         order=["arrival_id"],
         blocks=range_blocks(trades, ["symbol", "arrival_id"]),
         include_current=False,
     )
-    previous = F.greatest("earlier", "known")
+    previous = F.col("earlier")
     return (
-        earlier.join(known.select("symbol", _recency().alias("known")), "symbol", "left")
-        .where(F.col("event_timestamp") > previous["event_timestamp"])
+        earlier.where(F.col("event_timestamp") > previous["event_timestamp"])
         .select(*_trade(), previous["price"].alias("previous_price"))
         .withColumn("price_change", relative_change(F.col("price"), F.col("previous_price")))
         .where(_exceeds(F.col("price_change"), min_change))

@@ -15,11 +15,10 @@ from pyspark.sql.types import ArrayType
 
 from candlewick.functions.evaluation import computed_once
 
-ROWS_PER_BLOCK = 1_000_000
-MAX_BLOCKS = 16_384
-
 _BLOCKS_PER_CORE = 4
 _PROBES_PER_BLOCK = 16
+# Blocks grow in number and in size alike: a billion rows make 2,000, and a trillion 62,500.
+_ROOT_ROWS_PER_BLOCK = 16
 _BLOCK = "_block"
 
 
@@ -62,8 +61,7 @@ def range_blocks(
     row_count = rows.count()
     if count is None:
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        count = max(_BLOCKS_PER_CORE * cores, math.ceil(row_count / ROWS_PER_BLOCK))
-    count = min(count, MAX_BLOCKS)
+        count = max(_BLOCKS_PER_CORE * cores, math.isqrt(row_count) // _ROOT_ROWS_PER_BLOCK)
 
     parts = [F.col(part) if isinstance(part, str) else part for part in sort_key]
     key = F.struct(*[part.alias(f"part_{index}") for index, part in enumerate(parts)])
@@ -133,7 +131,7 @@ def with_running(
             *[m.aggregate(F.col(name)).over(earlier).alias(name) for name, m in measures.items()]
         ).alias("_carried"),
     )
-    # Each cut splits at most one group, so fewer than MAX_BLOCKS rows are broadcast.
+    # Each cut splits at most one group, so fewer rows than blocks are broadcast.
     carried = F.broadcast(carried.where(F.col("_earlier_pieces") > 0).drop("_earlier_pieces"))
 
     last = Window.currentRow if include_current else -1

@@ -47,12 +47,12 @@ def test_a_hot_group_is_spread_over_many_blocks(rows):
     assert max(sizes) < 2 * sum(sizes) / 10
 
 
-def test_the_largest_number_of_blocks_still_makes_a_workable_plan(spark):
+def test_the_blocks_of_a_trillion_rows_still_make_a_workable_plan(spark):
     numbers = spark.range(100_000)
-    blocks = ordering.range_blocks(numbers, ["id"], ordering.MAX_BLOCKS)
+    blocks = ordering.range_blocks(numbers, ["id"], 2**16)
     rank = {"rank": ordering.running_sum(F.lit(1))}
     ranked = ordering.with_running(numbers, rank, group=[], order=["id"], blocks=blocks)
-    assert 2 ** len(blocks.levels) == ordering.MAX_BLOCKS
+    assert 2 ** len(blocks.levels) == 2**16
     assert ranked.where("rank = id + 1").count() == 100_000
 
 
