@@ -91,29 +91,42 @@ def changes_since(typed: DataFrame, since: datetime) -> DataFrame:
     return _differences(typed.where(is_usable_bar()).groupBy(*BAR_KEY).agg(*versions))
 
 
-def split_restatements(typed: DataFrame, min_factor: float = 1.2, min_bars: int = 5) -> DataFrame:
+def split_restatements(
+    typed: DataFrame, min_factor: float = 1.2, min_bars: int = 5, tolerance: float = 0.02
+) -> DataFrame:
     """The days on which new pulls rescaled a stretch of a symbol's history, as after a share split.
 
     A bar is rescaled if its close moved by at least ``min_factor``, either way, from the previous
-    day's pull of it. ``split_ratio`` is the median of old over new close. Bars before
-    ``first_date`` are still on the old scale, and need pulling again.
+    day's pull of it. A stretch is a run of such bars, with no other known bar between them, whose
+    ratios of old over new close agree within ``tolerance``. ``split_ratio`` is their median. Bars
+    before ``first_date`` are still on the old scale, and need pulling again.
     """
     usable = typed.where(is_usable_bar() & F.col("ingested_at").isNotNull())
     dated = usable.select(*BAR_KEY, "close", "ingested_at", utc_date("ingested_at").alias("day"))
     earlier_close = F.lag("close").over(Window.partitionBy(*BAR_KEY).orderBy("day"))
-    ratio = F.col("ratio")
+    bar_number = F.dense_rank().over(Window.partitionBy("symbol").orderBy("trade_date"))
+    in_pull = Window.partitionBy("symbol", "day").orderBy("trade_date")
+    ratio, place = F.col("ratio"), F.col("place")
+    is_adjacent = place - F.lag(place).over(in_pull) == 1
+    continues = is_adjacent & (F.abs(ratio / F.lag(ratio).over(in_pull) - 1) <= tolerance)
     return (
         keep_greatest(dated, [*BAR_KEY, "day"], ["ingested_at", "close"])
+        .withColumn("place", bar_number)
         .withColumn("ratio", earlier_close / F.col("close"))
-        .where((ratio >= min_factor) | (ratio <= 1 / min_factor))
-        .groupBy("symbol", F.col("day").alias("restated_on"))
+        # A bar that a pull brings for the first time does not interrupt its stretch.
+        .withColumn("place", place - F.count_if(ratio.isNull()).over(in_pull))
+        .where((ratio >= min_factor) | ((ratio > 0) & (ratio <= 1 / min_factor)))
+        .withColumn("opening", F.when(continues, None).otherwise(F.col("trade_date")))
+        .withColumn("first_date", F.max("opening").over(in_pull))
+        .groupBy("symbol", F.col("day").alias("restated_on"), "first_date")
         .agg(
-            F.min("trade_date").alias("first_date"),
             F.max("trade_date").alias("last_date"),
             F.count("*").alias("rescaled_bars"),
             F.median(ratio).alias("split_ratio"),
+            (F.max(ratio) / F.min(ratio) - 1).alias("spread"),
         )
-        .where(F.col("rescaled_bars") >= min_bars)
+        .where((F.col("rescaled_bars") >= min_bars) & (F.col("spread") <= tolerance))
+        .drop("spread")
     )
 
 

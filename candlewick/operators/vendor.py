@@ -93,20 +93,27 @@ def pull_outcomes(pulls: DataFrame, watchlist: DataFrame, records: DataFrame) ->
 
 
 def call_health(pulls: DataFrame) -> DataFrame:
-    """Per UTC day, how many calls failed, and for how many tickers a retry made up for that."""
+    """Per UTC day, how many calls failed, and for how many tickers a retry made up for that.
+
+    A ticker has recovered if a call failed, but its last one, by time and then id, did not.
+    """
     is_failure = F.col("error_text").isNotNull().alias("is_failure")
     calls, failures = F.col("calls"), F.col("failed_calls")
     return (
-        pulls.select("pull_id", "ticker", utc_date("pulled_at").alias("pull_date"), is_failure)
+        pulls.select("pull_id", "ticker", "pulled_at", is_failure)
         .distinct()
-        .groupBy("pull_date", "ticker")
-        .agg(F.count("*").alias("calls"), F.count_if("is_failure").alias("failed_calls"))
+        .groupBy(utc_date("pulled_at").alias("pull_date"), "ticker")
+        .agg(
+            F.count("*").alias("calls"),
+            F.count_if("is_failure").alias("failed_calls"),
+            F.max_by("is_failure", F.struct("pulled_at", "pull_id")).alias("failed_last"),
+        )
         .groupBy("pull_date")
         .agg(
             F.sum(calls).alias("calls"),
             F.sum(failures).alias("failed_calls"),
             F.count("*").alias("tickers"),
-            F.count_if((failures > 0) & (failures < calls)).alias("recovered_tickers"),
+            F.count_if((failures > 0) & ~F.col("failed_last")).alias("recovered_tickers"),
             F.count_if(failures == calls).alias("unanswered_tickers"),
         )
     )

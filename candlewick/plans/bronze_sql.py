@@ -30,12 +30,15 @@ def _call_health(feed: str, pulls: str) -> str:
     return f"""
     SELECT '{feed}' AS feed, pull_date, count(*) AS calls, count(error_text) AS failed_calls,
            count(DISTINCT ticker) AS tickers,
-           count(DISTINCT ticker) FILTER (was_answered AND error_text IS NOT NULL)
+           count(DISTINCT ticker) FILTER (ended_well AND error_text IS NOT NULL)
                AS recovered_tickers,
            count(DISTINCT ticker) FILTER (NOT was_answered) AS unanswered_tickers
     FROM (
         SELECT DISTINCT pull_id, ticker, error_text, {utc("pulled_at")}::DATE AS pull_date,
-               bool_or(error_text IS NULL) OVER (PARTITION BY ticker, pull_date) AS was_answered
+               bool_or(error_text IS NULL) OVER (PARTITION BY ticker, pull_date) AS was_answered,
+               first(error_text IS NULL) OVER (
+                   PARTITION BY ticker, pull_date ORDER BY pulled_at DESC, pull_id DESC
+               ) AS ended_well
         FROM {pulls})
     GROUP BY pull_date"""
 

@@ -98,6 +98,8 @@ WHERE changed_columns IS DISTINCT FROM ''"""
 
 OHLCV_AS_OF = clean_bars(condition="ingested_at <= TIMESTAMP '2025-01-01'")
 
+_IN_PULL = "(PARTITION BY symbol, restated_on ORDER BY trade_date)"
+
 OHLCV_SPLIT_RESTATEMENTS = f"""
 WITH pulls AS (
     SELECT symbol, trade_date, ingested_at::DATE AS restated_on,
@@ -106,10 +108,20 @@ WITH pulls AS (
     WHERE symbol IS NOT NULL AND trade_date IS NOT NULL AND close > 0 AND ingested_at IS NOT NULL
     GROUP BY ALL
 ), changes AS (
-    SELECT *,
+    SELECT *, dense_rank() OVER (PARTITION BY symbol ORDER BY trade_date) AS bar_number,
            lag(close) OVER (PARTITION BY symbol, trade_date ORDER BY restated_on) / close AS ratio
     FROM pulls
+), rescaled AS (
+    SELECT *, bar_number - count(*) FILTER (ratio IS NULL) OVER {_IN_PULL} AS place
+    FROM changes QUALIFY ratio >= 1.2 OR ratio <= 1 / 1.2
+), linked AS (
+    SELECT *, place - lag(place) OVER {_IN_PULL} = 1
+              AND abs(ratio / lag(ratio) OVER {_IN_PULL} - 1) <= 0.02 AS continues
+    FROM rescaled
+), stretches AS (
+    SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER {_IN_PULL} AS stretch FROM linked
 )
 SELECT symbol, restated_on, min(trade_date) AS first_date, max(trade_date) AS last_date,
        count(*) AS rescaled_bars, median(ratio) AS split_ratio
-FROM changes WHERE ratio >= 1.2 OR ratio <= 1 / 1.2 GROUP BY ALL HAVING count(*) >= 5"""
+FROM stretches GROUP BY symbol, restated_on, stretch
+HAVING count(*) >= 5 AND max(ratio) / min(ratio) - 1 <= 0.02"""

@@ -82,3 +82,16 @@ def test_a_split_shows_as_a_rescaled_stretch_but_one_correction_does_not(spark):
     rows += [bar("B", 3, 25.0, ingested_at=again)]
     splits = cleaning.split_restatements(typed(spark, *rows))
     assert_rows(splits, [("A", again.date(), day(2), day(7), 6, 4.0)])
+
+
+def test_corrections_that_disagree_or_lie_apart_are_no_split(spark):
+    first, again = utc(2024, 2, 1), utc(2024, 2, 5)
+    ratios = {
+        "DISAGREE": dict(enumerate([10, 5, 2, 0.5, 0.2, 0.1])),
+        "DRIFT": {number: 2 * 1.015**number for number in range(12)},
+        "APART": dict.fromkeys(range(0, 12, 2), 2),
+    }
+    rows = [bar(name, n, 100.0, ingested_at=first) for name in ratios for n in range(12)]
+    for name, own in ratios.items():
+        rows += [bar(name, n, 100 / ratio, ingested_at=again) for n, ratio in own.items()]
+    assert_rows(cleaning.split_restatements(typed(spark, *rows)), [])
