@@ -18,22 +18,21 @@ from candlewick.operators.vendor import LOOKBACK_DAYS
 from candlewick.plans import catalog
 from candlewick.schemas import SchemaError
 from candlewick.session import build_session
-from candlewick.sources.table import TableNotFound
+from candlewick.sources.store import TableNotFound
 from candlewick.sources.topics import DEFAULT_PARTITIONS
-from candlewick.streaming.live_ticks import LANDING_DISORDER
-from candlewick.streaming.runner import LateRowsError
 
 log = logging.getLogger(__name__)
 
 SUCCESS = 0
 FAILURE = 1
 
-_EXPECTED_ERRORS = (QualityGateError, StageError, SchemaError, TableNotFound, LateRowsError)
+_EXPECTED_ERRORS = (QualityGateError, StageError, SchemaError, TableNotFound)
 
 _TOPIC = "kafka://host:port/name, or a folder that stands in for the topic"
 _WATCHLIST = "Parquet list of the tracked symbols"
 _RECENT_MONTHS = "reload only the Silver months from this day's on"
-_PROGRESS = "folder for the stream's offsets and state; the same one resumes it"
+_LAYER = "folder or catalog:NAMESPACE for this layer (default: below the root)"
+_PROGRESS = "folder for the stream's offsets; the same one resumes it"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -105,6 +104,7 @@ def _add_publishing_commands(command: Callable[..., argparse.ArgumentParser]) ->
 
     gold = {"prices": "Silver price table", "gold": "folder of the Gold tables"}
     command(commands.build_gold, dimension="company dimension", **gold)
+    command(commands.refresh_gold, dimension="company dimension", **gold)
     command(commands.refresh_metrics, **gold)
 
     added = command(
@@ -116,11 +116,10 @@ def _add_publishing_commands(command: Callable[..., argparse.ArgumentParser]) ->
     _add_bronze_folders(added)
     _add_gate(added)
 
-    added = command(
-        commands.run_day,
-        feed="folder with the vendor_history, vendor_profiles and watchlist datasets",
-        root="root folder of the lake",
-    )
+    added = command(commands.run_day, root="root folder of the lake")
+    added.add_argument("--feed", help="folder with vendor_history, vendor_profiles and watchlist")
+    added.add_argument("--silver", help=_LAYER)
+    added.add_argument("--gold", help=_LAYER)
     _add_run_date(added)
     _add_since(added, _RECENT_MONTHS)
     _add_gate(added)
@@ -135,15 +134,22 @@ def _add_tick_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     added = command(
         commands.land_ticks,
         topic=_TOPIC,
-        bronze="Bronze tick table",
-        dead_letters="table for undecodable messages",
+        bronze="folder to land the ticks in",
+        dead_letters="folder for undecodable messages",
         progress=_PROGRESS,
     )
+    added.add_argument("--avro", action="store_true", help="write Avro containers, not Parquet")
     _add_interval(added)
+    _add_interval(command(commands.run_feed, topic=_TOPIC, root="root folder of the lake"))
 
     added = command(commands.compact_ticks, bronze="Bronze tick table")
     _add_number(added, "--file-bytes", TARGET_FILE_BYTES, "size that files should reach")
-    command(commands.import_ticks, source="folder of Avro files", bronze="Bronze tick table")
+    command(
+        commands.import_ticks,
+        source="folder of Avro files",
+        bronze="Bronze tick table",
+        quarantine="table for damaged files",
+    )
 
     added = command(commands.load_ticks, bronze="Bronze ticks", silver="Silver tick table")
     _add_since(added, "reload only the days from this one on")
@@ -156,8 +162,6 @@ def _add_tick_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     )
     added.add_argument("job", choices=commands.STREAM_JOBS, metavar="JOB", help="%(choices)s")
     added.add_argument("--dimension", help="company dimension, for sector-turnover")
-    disorder = int(LANDING_DISORDER.total_seconds())
-    _add_number(added, "--disorder-seconds", disorder, "how far landing times may run backwards")
     _add_interval(added)
 
 
@@ -201,7 +205,7 @@ def _add_run_date(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_output(parser: argparse.ArgumentParser) -> None:
-    meaning = "new Parquet folder or catalog:TABLE for the result; else its first rows are shown"
+    meaning = "new Parquet folder or catalog:TABLE for the result; else it is printed as CSV"
     parser.add_argument("--output", help=meaning)
 
 

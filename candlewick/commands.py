@@ -1,6 +1,8 @@
 """What each command of the command line does: open its locations, and run a job on them."""
 
-from datetime import date, datetime, timedelta
+import csv
+import sys
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,26 +22,30 @@ from candlewick.lake import Lake
 from candlewick.operators.cleaning import clean_bars, diff_versions
 from candlewick.plans import catalog
 from candlewick.sources import layouts, readers
+from candlewick.sources.store import CATALOG_PREFIX
 from candlewick.sources.table import Table
 from candlewick.sources.topics import open_topic
-from candlewick.streaming import aggregates, alerts, landing
+from candlewick.streaming import aggregates, alerts, feeds, landing, tick_feed
 from candlewick.streaming.runner import StreamRun, await_end
 from candlewick.streaming.silver import keep_company_dimension, keep_silver_prices
 
-_TICK_FILES = (schemas.RAW_TICK, "parquet")
+_TICKS = feeds.follow_ticks
+_PRICES = partial(feeds.follow, layout=layouts.BRONZE_PRICES)
+_PROFILES = partial(feeds.follow, layout=layouts.BRONZE_PROFILES)
 
-# The streaming jobs, each with the schema and format of the files that it follows.
+# The streaming jobs, each with how it follows its source and the side tables that it keeps.
 STREAM_JOBS = {
-    "silver-ticks": _TICK_FILES,
-    "bars": _TICK_FILES,
-    "moving-vwap": _TICK_FILES,
-    "sessions": _TICK_FILES,
-    "sector-turnover": _TICK_FILES,
-    "feed-quality": _TICK_FILES,
-    "price-jumps": _TICK_FILES,
-    "crossed-markets": _TICK_FILES,
-    "silver-prices": (schemas.RAW_BAR, "json"),
-    "companies": (schemas.RAW_PROFILE, "json"),
+    "archive-ticks": (landing.archive_ticks, _TICKS),
+    "silver-ticks": (landing.feed_silver_ticks, _TICKS, "rejected"),
+    "bars": (aggregates.keep_bars, _TICKS, "ticks"),
+    "moving-vwap": (aggregates.keep_moving_vwap, _TICKS, "ticks"),
+    "sessions": (aggregates.keep_sessions, _TICKS, "ticks"),
+    "sector-turnover": (aggregates.keep_sector_turnover, _TICKS, "ticks"),
+    "feed-quality": (aggregates.monitor_feed, _TICKS),
+    "price-jumps": (alerts.alert_on_price_jumps, _TICKS, "prices"),
+    "crossed-markets": (alerts.alert_on_crossed_markets, _TICKS, "quotes"),
+    "silver-prices": (keep_silver_prices, _PRICES),
+    "companies": (keep_company_dimension, _PROFILES, "profiles"),
 }
 
 
@@ -134,6 +140,11 @@ def refresh_metrics(spark: SparkSession, prices: str, gold: str) -> None:
     gold_jobs.refresh_metrics(spark, prices, gold)
 
 
+def refresh_gold(spark: SparkSession, prices: str, dimension: str, gold: str) -> None:
+    """Rework only those rows of the three Gold tables that changed bars and companies affect."""
+    gold_jobs.refresh_gold(spark, prices, dimension, gold)
+
+
 def reconcile(
     spark: SparkSession,
     bronze: list[str],
@@ -150,10 +161,18 @@ def reconcile(
 
 
 def run_day(
-    spark: SparkSession, feed: str, root: str, run_date: date, gate: bool, since: date | None
+    spark: SparkSession,
+    root: str,
+    feed: str | None,
+    silver: str | None,
+    gold: str | None,
+    run_date: date,
+    gate: bool,
+    since: date | None,
 ) -> None:
-    """Run a whole day, from ingestion to reconciliation."""
-    daily_run.run_day(daily_run.VendorFeed.read(spark, feed), root, run_date, gate, since=since)
+    """Run a whole day, from ingestion or from what Bronze holds to reconciliation."""
+    pulls = daily_run.VendorFeed.read(spark, feed) if feed else None
+    daily_run.run_day(pulls, Lake(spark, root, silver, gold), run_date, gate, since=since)
 
 
 def publish_ticks(
@@ -171,10 +190,16 @@ def land_ticks(
     dead_letters: str,
     progress: str,
     interval: str | None,
+    avro: bool,
 ) -> None:
     """Consume the topic and land its ticks in Bronze."""
-    messages = open_topic(topic).stream(spark)
-    await_end(landing.land_ticks(messages, StreamRun(progress, interval), bronze, dead_letters))
+    messages, run = open_topic(topic).stream(spark), StreamRun(progress, interval)
+    await_end(*landing.land_ticks(messages, run, bronze, dead_letters, avro))
+
+
+def run_feed(spark: SparkSession, topic: str, root: str, interval: str | None) -> None:
+    """Take the topic through Bronze and Silver to Gold bars, and account for every message."""
+    tick_feed.run_feed(open_topic(topic).stream(spark), root, interval)
 
 
 def compact_ticks(spark: SparkSession, bronze: str, file_bytes: int) -> None:
@@ -182,9 +207,9 @@ def compact_ticks(spark: SparkSession, bronze: str, file_bytes: int) -> None:
     compaction.compact(Table(spark, bronze, layouts.BRONZE_TICKS), file_bytes)
 
 
-def import_ticks(spark: SparkSession, source: str, bronze: str) -> None:
-    """Append ticks from a folder of Avro files to Bronze."""
-    ticks.import_ticks(readers.read_avro_ticks(spark, source), bronze)
+def import_ticks(spark: SparkSession, source: str, bronze: str, quarantine: str) -> None:
+    """Add the ticks in a folder of Avro files to Bronze, keeping damaged files in quarantine."""
+    ticks.import_containers(readers.read_binary_files(spark, source), bronze, quarantine)
 
 
 def load_ticks(spark: SparkSession, bronze: str, silver: str, since: date | None) -> None:
@@ -200,28 +225,15 @@ def stream(
     progress: str,
     interval: str | None,
     dimension: str | None,
-    disorder_seconds: int,
 ) -> None:
     """Keep a table current from the Bronze ticks, prices or profiles that arrive."""
-    if job == "sector-turnover" and not dimension:
-        raise SystemExit("sector-turnover needs --dimension")
-    wait = {"disorder": timedelta(seconds=disorder_seconds)}
-    starters = {
-        "silver-ticks": partial(landing.feed_silver_ticks, rejects=f"{target}_rejected", **wait),
-        "bars": partial(aggregates.keep_bars, **wait),
-        "moving-vwap": partial(aggregates.keep_moving_vwap, **wait),
-        "sessions": partial(aggregates.keep_sessions, **wait),
-        "sector-turnover": partial(aggregates.keep_sector_turnover, dimension=dimension, **wait),
-        "feed-quality": partial(aggregates.monitor_feed, **wait),
-        "price-jumps": partial(alerts.alert_on_price_jumps, latest_prices=f"{target}_prices"),
-        "crossed-markets": partial(
-            alerts.alert_on_crossed_markets, quotes=f"{target}_quotes", **wait
-        ),
-        "silver-prices": keep_silver_prices,
-        "companies": partial(keep_company_dimension, archive=f"{target}_profiles"),
-    }
-    rows = readers.stream_files(spark, source, *STREAM_JOBS[job])
-    await_end(starters[job](rows, StreamRun(progress, interval), target))
+    start, follow, *side_tables = STREAM_JOBS[job]
+    locations = [target, *[f"{target}_{name}" for name in side_tables]]
+    if job == "sector-turnover":
+        if not dimension:
+            raise SystemExit("sector-turnover needs --dimension")
+        locations.append(dimension)
+    await_end(start(follow(spark, source), StreamRun(progress, interval), *locations))
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
@@ -232,7 +244,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None) ->
 def diff_prices(spark: SparkSession, prices: str, as_of: datetime, output: str | None) -> None:
     """List the bars of a stored price table that differ from what it held at an instant."""
     table = Table(spark, prices, layouts.SILVER_PRICES)
-    _deliver(diff_versions(table.read_version(table.version_at(as_of)), table.read()), output)
+    _deliver(diff_versions(table.read_as_of(as_of), table.read()), output)
 
 
 def sql(
@@ -249,8 +261,10 @@ def _read_watchlist(spark: SparkSession, location: str) -> DataFrame:
 
 def _deliver(result: DataFrame, output: str | None) -> None:
     if not output:
-        result.show(truncate=False)
-    elif output.startswith(readers.CATALOG_PREFIX):
-        result.write.saveAsTable(output.removeprefix(readers.CATALOG_PREFIX))
+        lines = csv.writer(sys.stdout, lineterminator="\n")
+        lines.writerow(result.columns)
+        lines.writerows(result.toLocalIterator())
+    elif output.startswith(CATALOG_PREFIX):
+        result.write.saveAsTable(output.removeprefix(CATALOG_PREFIX))
     else:
         result.write.parquet(output)

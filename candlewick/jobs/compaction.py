@@ -1,8 +1,6 @@
 """Rewriting a table's many small files into few large ones."""
 
 import logging
-import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -12,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.session import concurrently, session_settings
-from candlewick.sources.table import Partition, Table, partition_of, partition_value
+from candlewick.sources.store import Partition, TableNotFound, partition_value
+from candlewick.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -41,26 +40,21 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Compact
     Readers switch to the new files in one step, and only after those were found to hold as many
     rows per partition as the old. A stop before that leaves the table as it was.
     """
-    files, sizes = defaultdict(int), defaultdict(int)
-    for folder in table.folders():
-        usage = table.usage(folder)
-        files[partition_of(folder)] += usage.files
-        sizes[partition_of(folder)] += usage.size
-    needed = {partition: math.ceil(size / target_file_bytes) for partition, size in sizes.items()}
-    fewer = {partition: count for partition, count in needed.items() if count < files[partition]}
-    before = after = sum(files.values())
+    if not table.exists():
+        raise TableNotFound(table.location)
+    needed = F.ceil(F.sum("length") / target_file_bytes)
+    census = table.files().groupBy("partition").agg(F.count("*"), needed).collect()
+    fewer = {tuple(partition): needed for partition, files, needed in census if needed < files}
+    before = after = sum(files for _, files, _ in census)
 
     if fewer:
-        partition_by = table.layout.partition_by
-        old_folders = table.folders(fewer)
-        old = table.read_folders(old_folders)
-        dealt = deal_into_files(old, [F.col(name) for name in partition_by], fewer)
+        partition_by, old = table.layout.partition_by, table.read_partitions(fewer)
+        dealt = deal_into_files(old, list(table.partition_columns().values()), fewer)
         with session_settings(table.spark, _PACK_FILES_BY_SIZE):
-            draft = table.as_given().write_draft(dealt)
-        _require_same_counts(old, table.read_folders(draft.folders), partition_by)
-        table.publish(draft, dropped=old_folders)
-        written = sum(table.usage(folder).files for folder in draft.folders)
-        after += written - sum(files[partition] for partition in fewer)
+            draft = table.as_given().write_draft(dealt, replacing=fewer, is_news=False)
+        _require_same_counts(old, draft.read(), partition_by)
+        draft.publish()
+        after = table.files().count()
     log.info("Compacted %s from %d files to %d", table.location, before, after)
     return Compaction(before, after)
 

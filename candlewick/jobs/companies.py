@@ -10,8 +10,9 @@ from candlewick.jobs.reporting import count_by
 from candlewick.operators import dimension as versions
 from candlewick.session import cached
 from candlewick.sources import layouts
+from candlewick.sources.catalog import open_table
 from candlewick.sources.readers import read_raw_profiles
-from candlewick.sources.table import Table
+from candlewick.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +27,7 @@ def merge_profiles(
     Closing a version and opening its successor are published together, so no stop can come between
     them. Versions that were closed earlier are neither read nor rewritten.
     """
-    table = Table(spark, dimension, layouts.COMPANY_DIMENSION)
+    table = open_table(spark, dimension, layouts.COMPANY_DIMENSION)
     current = table.read_partitions(_CURRENT)
     raw = read_raw_profiles(spark, bronze, multi_line).dropna(subset="symbol")
     incoming = versions.latest_per_symbol(versions.standardize_profiles(raw))
@@ -42,14 +43,14 @@ def merge_profiles(
 def rebuild_dimension(raw_profiles: DataFrame, dimension: str) -> int:
     """Replace the stored dimension with one rebuilt from an archive of profiles."""
     rebuilt = versions.rebuild_versions(versions.standardize_profiles(raw_profiles))
-    table = Table(raw_profiles.sparkSession, dimension, layouts.COMPANY_DIMENSION)
+    table = open_table(raw_profiles.sparkSession, dimension, layouts.COMPANY_DIMENSION)
     return table.overwrite(layouts.stamped(rebuilt))
 
 
 def refresh_attributes(raw_profiles: DataFrame, dimension: str) -> DataFrame:
     """Refresh the untracked attributes in place. Returns all versions, with ``was_refreshed``."""
-    table = Table(raw_profiles.sparkSession, dimension, layouts.COMPANY_DIMENSION)
+    table = open_table(raw_profiles.sparkSession, dimension, layouts.COMPANY_DIMENSION)
     profiles = versions.standardize_profiles(raw_profiles)
-    refreshed = versions.refresh_untracked(table.read(), profiles)
+    refreshed = materialize(versions.refresh_untracked(table.read(), profiles), "versions")
     table.replace_partitions(_CURRENT, refreshed.where("is_current").drop("was_refreshed"))
     return refreshed

@@ -16,8 +16,9 @@ from candlewick.operators import quality, reconciliation
 from candlewick.schemas import BAR_KEY, BAR_VALUES
 from candlewick.session import concurrently
 from candlewick.sources import layouts
+from candlewick.sources.catalog import open_table
 from candlewick.sources.readers import read_raw_bars, read_stored
-from candlewick.sources.table import Table, TableNotFound
+from candlewick.sources.store import Store, TableNotFound
 from candlewick.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -54,7 +55,8 @@ def check_prices(
     """Check a price table and append the results. A failed check is recorded, not raised."""
     rows = read_stored(spark, prices, layouts.SILVER_PRICES)
     outcome = quality.run_checks(rows, table_name, run_date, max_lag_days)
-    return _record(Table(spark, results, layouts.CHECK_RESULTS), outcome, "check_name", "details")
+    table = open_table(spark, results, layouts.CHECK_RESULTS)
+    return _record(table, outcome, "check_name", "details")
 
 
 def publish_passing_months(prices: DataFrame, downstream: str) -> DataFrame:
@@ -67,7 +69,7 @@ def publish_passing_months(prices: DataFrame, downstream: str) -> DataFrame:
     by_month = list(layouts.BY_MONTH)
     passing = F.broadcast(months.where(F.col("status") == "PUBLISHED"))
     bars = layouts.with_month(prices.select(*BAR_KEY, *BAR_VALUES, "ingested_at"))
-    table = Table(prices.sparkSession, downstream, layouts.SILVER_PRICES)
+    table = open_table(prices.sparkSession, downstream, layouts.SILVER_PRICES)
     table.overwrite_partitions(layouts.stamped(bars.join(passing, by_month, "left_semi")))
     published = table.read().groupBy(by_month).agg(F.count("*").alias("published_rows"))
     return months.join(published, by_month, "left").fillna({"published_rows": 0})
@@ -99,7 +101,7 @@ def reconcile_layers(
             for measure, kind in (("count", "long"), ("checksum", "double"))
         ]
     )
-    table = Table(spark, summary, layouts.RECONCILIATION_RESULTS)
+    table = open_table(spark, summary, layouts.RECONCILIATION_RESULTS)
     return _record(table, reconciliation.summarize(totals), "dataset", "issues")
 
 
@@ -122,11 +124,11 @@ def _measure(read: Callable[[], DataFrame], *measures: Column) -> dict[str, floa
         return {}
 
 
-def _record(table: Table, outcome: DataFrame, name: str, explanation: str) -> ControlRun:
+def _record(table: Store, outcome: DataFrame, name: str, explanation: str) -> ControlRun:
     """Append one row per control under a common ``run_timestamp``, and log how they ended."""
-    draft = table.write_draft(layouts.stamped(outcome, "run_timestamp"), "append")
-    table.publish(draft, dropped=())
-    recorded = table.read_folders(draft.folders)
+    draft = table.write_draft(layouts.stamped(outcome, "run_timestamp"), replacing=())
+    draft.publish()
+    recorded = draft.read()
     controls: list[Row] = recorded.select(name, "status", explanation).collect()
     passed = [control[name] for control in controls if control.status == "PASS"]
     others = [control for control in controls if control.status != "PASS"]

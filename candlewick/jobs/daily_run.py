@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlewick.jobs import companies, controls, gold, ingestion, silver_prices
 from candlewick.lake import GoldTables, Lake
 from candlewick.session import concurrently
+from candlewick.sources.filesystem import StoragePath
 from candlewick.sources.readers import read_dataset, read_for_parsing
 
 log = logging.getLogger(__name__)
@@ -56,39 +57,42 @@ class DayResult:
 
 
 def run_day(
-    feed: VendorFeed,
-    root: str,
+    feed: VendorFeed | None,
+    lake: Lake,
     run_date: date,
     gate: bool = False,
     retry_delay_seconds: float = RETRY_DELAY_SECONDS,
     since: date | None = None,
 ) -> DayResult:
-    """Run all stages in dependency order.
+    """Run all stages in dependency order. Without a ``feed``, start from what Bronze holds.
 
     With ``gate``, a failed check stops the run before Gold. With ``since``, Silver prices are
-    reloaded only from that day's month on.
+    reloaded only from that day's month on, and Gold is refreshed instead of rebuilt.
     """
-    spark = feed.watchlist.sparkSession
-    lake = Lake(spark, root)
-    bronze, silver, dimension = lake.price_sources(), lake.silver_prices, lake.company_dimension
+    spark, silver, dimension = lake.spark, lake.silver_prices, lake.company_dimension
 
     def stage[Result](job: Callable[..., Result], *arguments: object, **options: object) -> Result:
         return _with_retries(job.__name__, lambda: job(*arguments, **options), retry_delay_seconds)
 
     def load_prices() -> None:
-        stage(ingestion.ingest_prices, feed.price_pulls, feed.watchlist, lake.bronze_prices)
-        stage(silver_prices.bronze_to_silver, spark, bronze, silver, since=since)
+        if feed:
+            stage(ingestion.ingest_prices, feed.price_pulls, feed.watchlist, lake.bronze_prices)
+        stage(silver_prices.bronze_to_silver, spark, lake.price_sources(), silver, since=since)
 
     def load_companies() -> None:
-        stage(ingestion.ingest_profiles, feed.profile_pulls, feed.watchlist, lake.bronze_profiles)
-        stage(companies.merge_profiles, spark, lake.bronze_profiles, dimension, run_date)
+        profiles = lake.bronze_profiles
+        if feed:
+            stage(ingestion.ingest_profiles, feed.profile_pulls, feed.watchlist, profiles)
+        if StoragePath(spark, profiles).exists():
+            stage(companies.merge_profiles, spark, profiles, dimension, run_date)
 
     concurrently(spark, load_prices, load_companies)
     checks = stage(controls.check_prices, spark, silver, lake.check_results, run_date)
     if gate:
         checks.require_pass()
-    tables = stage(gold.silver_to_gold, spark, silver, dimension, lake.gold)
-    layers = bronze, silver, tables.daily.location
+    publish = gold.refresh_gold if since else gold.silver_to_gold
+    tables = stage(publish, spark, silver, dimension, lake.gold)
+    layers = lake.price_sources(), silver, tables.daily.location
     reconciled = stage(controls.reconcile_layers, spark, *layers, lake.reconciliation_results)
     return DayResult(tables, checks, reconciled)
 

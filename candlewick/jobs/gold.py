@@ -1,23 +1,35 @@
-"""Publishing the Gold tables: daily prices, rolling metrics and the portfolio table."""
+"""Publishing the Gold tables: daily prices, rolling metrics and the portfolio table.
+
+After a first build they can be refreshed, which rewrites only the partitions that changes reach.
+Changes are found by their ``processed_at``, so an interrupted refresh loses nothing and a repeated
+one finds nothing to do. Silver loads must not overlap Gold runs.
+"""
 
 import logging
-from datetime import datetime
-from functools import partial
+from datetime import UTC, datetime
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.functions.times import month_number
 from candlewick.lake import GoldTables
 from candlewick.operators import daily, sectors
+from candlewick.operators.as_of import current_attributes
 from candlewick.schemas import BAR_KEY
-from candlewick.session import cached, concurrently
+from candlewick.session import concurrently
 from candlewick.sources import layouts
 from candlewick.sources.readers import read_stored
+from candlewick.sources.store import EVERYTHING, Store
 from candlewick.sources.table import Table
 from candlewick.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# So many months nearly always hold a long window of bars.
+_NEAR_MONTHS = 2
+_NEVER = datetime.fromtimestamp(0, UTC)
+
 
 def silver_to_gold(spark: SparkSession, prices: str, dimension: str, gold: str) -> GoldTables:
     """Publish all three Gold tables from one pass over the Silver prices.
@@ -26,75 +38,138 @@ def silver_to_gold(spark: SparkSession, prices: str, dimension: str, gold: str)
     replaced whole, so a company that changed sector leaves nothing under its old one.
     """
     tables = GoldTables(spark, gold)
-    companies = read_stored(spark, dimension, layouts.COMPANY_DIMENSION)
     bars = daily.priced_bars(read_stored(spark, prices, layouts.SILVER_PRICES))
     measured = daily.with_daily_measures(bars).select(*daily.DAILY_COLUMNS)
-    with cached(daily.with_rolling_metrics(measured)) as wide:
-        log.info("Measured %d bars", wide.count())
-        contents = [
-            (tables.daily, wide),
-            (tables.metrics, wide),
-            (tables.portfolio, sectors.portfolio(wide, companies)),
-        ]
-        writes = [partial(table.write_draft, _stored_form(table, rows)) for table, rows in contents]
-        drafts = concurrently(spark, *writes)
-    for (table, _), draft in zip(contents, drafts):
-        table.publish(draft, dropped=table.folders())
-        log.info("Published %d rows to %s", draft.row_count, table.location)
+    wide, companies = concurrently(
+        spark,
+        lambda: materialize(daily.with_rolling_metrics(measured), "measured-bars"),
+        lambda: tables.companies.write_draft(_attributes(spark, dimension), EVERYTHING),
+    )
+    contents = [
+        (tables.daily, wide),
+        (tables.metrics, wide),
+        (tables.portfolio, wide.join(companies.read(), "symbol", "left")),
+    ]
+    writes = [partial(to.write_draft, _stored_form(to, rows), EVERYTHING) for to, rows in contents]
+    drafts = concurrently(spark, *writes)
+    for draft in (*drafts, companies):
+        draft.publish()
+    log.info("Published %d bars to %s", drafts[0].row_count, gold)
     return tables
 
 
 def publish_daily(prices: DataFrame, gold: str, version_time: datetime | None = None) -> Table:
-    """Publish the daily table alone, as a new version dated ``version_time`` or now."""
-    table = GoldTables(prices.sparkSession, gold).daily
-    _publish(table, daily.with_daily_measures(daily.priced_bars(prices)), version_time)
+    """Publish the daily table alone, in a folder, as a version dated ``version_time`` or now."""
+    location = GoldTables(prices.sparkSession, gold).daily.location
+    table = Table(prices.sparkSession, location, layouts.GOLD_DAILY)
+    rows = _stored_form(table, daily.with_daily_measures(daily.priced_bars(prices)))
+    table.write_draft(rows, EVERYTHING, version_time).publish()
     return table
 
 
-def publish_metrics(prices: DataFrame, gold: str) -> Table:
+def publish_metrics(prices: DataFrame, gold: str) -> Store:
     """Publish the metrics table alone."""
     table = GoldTables(prices.sparkSession, gold).metrics
-    _publish(table, daily.rolling_metrics(daily.priced_bars(prices)))
+    table.overwrite(_stored_form(table, daily.rolling_metrics(daily.priced_bars(prices))))
     return table
 
 
 def refresh_metrics(spark: SparkSession, prices: str, gold: str) -> DataFrame:
-    """Rework only the metrics that Silver bars stored since the last Gold run can affect.
+    """Rework the metrics that Silver's changes since they were written can affect; return those."""
+    table = GoldTables(spark, gold).metrics
+    changes = _changes(read_stored(spark, prices, layouts.SILVER_PRICES), table)
+    _apply(changes, table)
+    return daily.priced_bars(changes).select(*daily.METRIC_COLUMNS)
 
-    Changes are found by their ``processed_at``, so an interrupted refresh loses nothing and a
-    repeated one finds nothing to do. Silver loads must not overlap Gold runs. Returns the reworked
-    rows.
-    """
-    table, key = GoldTables(spark, gold).metrics, list(BAR_KEY)
-    last_run = table.read().select(F.unix_micros(F.max("processed_at"))).first()[0]
-    is_newer = F.unix_micros("processed_at") > last_run if last_run else F.lit(True)
-    bars = daily.priced_bars(read_stored(spark, prices, layouts.SILVER_PRICES))
 
-    # Bars vanish only when their month is reloaded, which renews all that the month then holds.
-    first_month = bars.where(is_newer).select(F.trunc(F.min("trade_date"), "month")).scalar()
-    published, present = (
-        rows.select(key).where(F.col("trade_date") >= first_month) for rows in (table.read(), bars)
-    )
-    removed = materialize(published.join(present, key, "left_anti"), "removed-bars")
+def refresh_gold(spark: SparkSession, prices: str, dimension: str, gold: str) -> GoldTables:
+    """Bring all three Gold tables up to date with Silver, or build them if they are absent."""
+    tables = GoldTables(spark, gold)
+    if not tables.companies.exists():
+        return silver_to_gold(spark, prices, dimension, gold)
+
+    # The portfolio table is written last, so it lacks whatever any of the three lacks.
+    changes = _changes(read_stored(spark, prices, layouts.SILVER_PRICES), tables.portfolio)
+    concurrently(spark, *[partial(_apply, changes, to) for to in (tables.daily, tables.metrics)])
+
+    companies = tables.companies.write_draft(_attributes(spark, dimension), EVERYTHING)
+    now, before = companies.read(), tables.companies.read()
+    moved = now.subtract(before).union(before.subtract(now)).select("symbol").distinct()
+    _refresh_portfolio(tables.portfolio, changes, now, materialize(moved, "moved-companies"))
+    companies.publish()
+    return tables
 
+
+def _changes(prices: DataFrame, published: Store) -> DataFrame:
+    """The bars to rework since a table was written, measured anew; removed ones have no close."""
+    key, month = list(BAR_KEY), F.col("year") * 12 + F.col("month")
+    is_new = F.col("processed_at") > F.lit(published.last_written() or _NEVER)
+    months = prices.where(is_new).select(F.collect_set(month_number("trade_date"))).first()[0]
+
+    bars, stored = daily.priced_bars(prices), published.read()
+    if "month" not in stored.columns:
+        years = {(number - 1) // 12 for number in months}
+        stored = layouts.with_month(stored.where(F.col("year").isin(years)))
+    were, are = (rows.where(month.isin(months)).select(key) for rows in (stored, bars))
+    removed = materialize(layouts.with_month(were.join(are, key, "anti")), "removed-bars")
     events = bars.unionByName(removed, allowMissingColumns=True)
-    affected = daily.affected_metrics(events, is_newer | F.col("close").isNull())
-    reworked = materialize(affected, "reworked-metrics")
+    is_changed = is_new | F.col("close").isNull()
+    context = _within_reach(events, is_changed, month, months) if months else events.limit(0)
+    reworked = daily.affected_bars(context, is_changed)
+    return materialize(reworked.unionByName(removed, allowMissingColumns=True), "reworked-bars")
+
+
+def _within_reach(bars: DataFrame, is_changed: Column, month: Column, months: list) -> DataFrame:
+    """The months around the changed ones, and further ones for symbols with too few bars there."""
+    first, last = min(months), max(months)
+    near = bars.where(month.between(first - _NEAR_MONTHS, last + _NEAR_MONTHS))
+    margins = near.groupBy("symbol").agg(
+        F.count_if(month < first).alias("before"),
+        F.count_if(month > last).alias("after"),
+        F.bool_or(is_changed).alias("has_changed"),
+    )
+    margins = materialize(margins.where("has_changed"), "margins")
+    beyond = {"before": month < first - _NEAR_MONTHS, "after": month > last + _NEAR_MONTHS}
+    further = [
+        bars.where(is_far).join(margins.where(F.col(side) < daily.LONG_WINDOW), "symbol", "semi")
+        for side, is_far in beyond.items()
+    ]
+    return reduce(DataFrame.unionByName, further, near)
+
+
+def _apply(changes: DataFrame, table: Store) -> None:
+    def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
+        kept = stored.join(new, list(BAR_KEY), "anti")
+        return kept.unionByName(daily.priced_bars(new), allowMissingColumns=True)
+
+    rewritten = table.merge(_stored_form(table, changes), replace)
+    log.info("Rewrote %d rows of %s", rewritten, table.location)
+
+
+def _refresh_portfolio(
+    table: Store, changes: DataFrame, companies: DataFrame, moved: DataFrame
+) -> None:
+    """Replace the changed bars, and all bars of the ``moved`` symbols, whose attributes changed."""
+    key, stored = list(BAR_KEY), table.read()
+    years = changes.select(F.collect_set("year")).first()[0]
+    of_moved = stored.join(moved, "symbol", "semi")
+    outdated = of_moved.union(stored.where(F.col("year").isin(years)).join(changes, key, "semi"))
 
-    def apply(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return stored.join(changes, key, "left_anti").unionByName(daily.priced_bars(changes))
+    bars = of_moved.join(changes, key, "anti").drop(*sectors.PORTFOLIO_ATTRIBUTES)
+    bars = bars.unionByName(daily.priced_bars(changes), allowMissingColumns=True)
+    fresh = materialize(_stored_form(table, bars.join(companies, "symbol", "left")), "portfolio")
 
-    table.merge(_stored_form(table, reworked.unionByName(removed, allowMissingColumns=True)), apply)
-    return reworked
+    touched = table.partitions_of(outdated.unionByName(fresh, allowMissingColumns=True))
+    kept = table.read_partitions(touched).join(moved, "symbol", "anti").join(changes, key, "anti")
+    table.replace_partitions(touched, kept.unionByName(fresh, allowMissingColumns=True))
 
 
-def _publish(table: Table, rows: DataFrame, version_time: datetime | None = None) -> None:
-    row_count = table.overwrite(_stored_form(table, rows), version_time)
-    log.info("Published %d rows to %s", row_count, table.location)
+def _attributes(spark: SparkSession, dimension: str) -> DataFrame:
+    versions = read_stored(spark, dimension, layouts.COMPANY_DIMENSION)
+    return current_attributes(versions, sectors.PORTFOLIO_ATTRIBUTES)
 
 
-def _stored_form(table: Table, rows: DataFrame) -> DataFrame:
-    addresses = {"symbol_bucket": layouts.symbol_bucket(), "sector_folder": layouts.sector_folder()}
-    needed = {name: value for name, value in addresses.items() if name in table.layout.partition_by}
-    complete = layouts.stamped(layouts.with_month(rows)).withColumns(needed)
-    return complete.select(table.layout.schema.names)
+def _stored_form(table: Store, rows: DataFrame) -> DataFrame:
+    if "sector_folder" in table.layout.partition_by:
+        rows = rows.withColumn("sector_folder", layouts.sector_folder())
+    return layouts.stamped(layouts.with_month(rows)).select(table.layout.schema.names)

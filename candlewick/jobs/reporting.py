@@ -14,7 +14,7 @@ def count_by(rows: DataFrame, label: Column | str) -> Counter:
 
 
 def warn_of(log: logging.Logger, finding: str, count: int, rows: DataFrame) -> None:
-    """Log how many rows show a finding, and name the first few."""
+    """Log how many rows show a finding, with examples. The caller stores or returns them all."""
     if count:
         examples = ", ".join(" ".join(map(str, row)) for row in rows.take(_EXAMPLES))
         log.warning("%d %s: %s%s", count, finding, examples, ", ..." if count > _EXAMPLES else "")

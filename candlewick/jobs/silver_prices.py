@@ -15,8 +15,9 @@ from candlewick.operators.quality import schema_report
 from candlewick.schemas import BAR_KEY
 from candlewick.session import cached
 from candlewick.sources import layouts
+from candlewick.sources.catalog import open_table
 from candlewick.sources.readers import read_raw_bars
-from candlewick.sources.table import Table
+from candlewick.sources.store import Store
 from candlewick.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -111,7 +112,7 @@ def load_strictly(raw: DataFrame, silver: str) -> StrictLoad:
 def quarantine_bars(raw: DataFrame, good: str, quarantine: str) -> Screening:
     """Send every raw bar either, typed, to the good table or, with its reasons, to quarantine."""
     is_good = F.col("reasons") == ""
-    held = Table(raw.sparkSession, quarantine, layouts.QUARANTINED_BARS)
+    held = open_table(raw.sparkSession, quarantine, layouts.QUARANTINED_BARS)
     with cached(screen_bars(raw)) as screened:
         bad_rows = held.overwrite(screened.where(~is_good).drop("bar"))
         good_rows = _table(raw, good).overwrite(as_silver(screened.where(is_good).select("bar.*")))
@@ -122,5 +123,5 @@ def quarantine_bars(raw: DataFrame, good: str, quarantine: str) -> Screening:
     return Screening(good_rows, bad_rows, reasons)
 
 
-def _table(rows: DataFrame, location: str) -> Table:
-    return Table(rows.sparkSession, location, layouts.SILVER_PRICES)
+def _table(rows: DataFrame, location: str) -> Store:
+    return open_table(rows.sparkSession, location, layouts.SILVER_PRICES)

@@ -8,15 +8,22 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.functions.times import HOUR, utc_date
+from candlewick.functions.avro_files import container_ticks
+from candlewick.functions.numbers import sum_or_zero
+from candlewick.functions.times import HOUR
 from candlewick.jobs.compaction import deal_into_files
 from candlewick.jobs.reporting import count_by
 from candlewick.operators import messages
-from candlewick.operators.ticks import clean_ticks
+from candlewick.operators.ticks import clean_ticks, unused_arrival_id, with_arrival_ids
+from candlewick.schemas import BINARY_FILE, BRONZE_TICK
+from candlewick.session import cached
 from candlewick.sources import layouts
+from candlewick.sources.catalog import open_table
 from candlewick.sources.readers import read_raw_ticks
-from candlewick.sources.table import Table, partition_value
+from candlewick.sources.store import partition_value
+from candlewick.sources.table import Table
 from candlewick.sources.topics import Topic
+from candlewick.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -32,11 +39,21 @@ class Publication:
     refused: int = 0
 
 
+@dataclass(frozen=True)
+class Import:
+    """What an import found, and how many of its records Bronze did not hold yet."""
+
+    files: int
+    corrupt_files: int
+    records: int
+    new_records: int
+
+
 def publish_ticks(raw: DataFrame, watchlist: DataFrame, topic: Topic) -> Publication:
     """Send the ticks that fit the wire format to the topic, as binary messages keyed by symbol.
 
     A symbol always goes to the same partition, whose messages follow the ``arrival_id`` of their
-    ticks, so each symbol keeps its order.
+    ticks, so each symbol keeps its order. A topic folder also keeps the times at which they landed.
     """
     position = {
         "topic_partition": F.pmod(F.hash("symbol"), topic.partitions),
@@ -46,7 +63,7 @@ def publish_ticks(raw: DataFrame, watchlist: DataFrame, topic: Topic) -> Publica
     tally, fits = Observation(), messages.fits_wire_format()
     counters = F.count_if(fits).alias("published"), F.count_if(~fits).alias("refused")
     encoded = messages.with_message(offered.observe(tally, *counters).where(fits))
-    topic.send(layouts.stamped(encoded, "broker_time"))
+    topic.send(encoded.withColumnRenamed("landed_at", "broker_time"))
     publication = Publication(**tally.get)
     log.info("Published %d ticks and refused %d", publication.published, publication.refused)
     return publication
@@ -63,12 +80,33 @@ def restore_landed_ticks(raw: DataFrame, bronze: str) -> int:
     return table.append(layouts.with_hour(flushes, F.timestamp_millis("event_timestamp")))
 
 
-def import_ticks(raw: DataFrame, bronze: str) -> int:
-    """Append ticks that were landed elsewhere to Bronze, in well-sized files."""
-    table = Table(raw.sparkSession, bronze, layouts.BRONZE_TICKS)
-    imported = table.append(layouts.with_hour(raw, F.timestamp_millis("event_timestamp")))
-    log.info("Imported %d ticks", imported)
-    return imported
+def import_containers(files: DataFrame, bronze: str, quarantine: str, prefix: str = "") -> Import:
+    """Add the ticks of ``.avro`` files to Bronze, and keep damaged files whole in quarantine.
+
+    ``files`` is a folder as ``read_binary_files`` gives it. A tick landed when its file was
+    written. It keeps its ``object_key`` and ``record_no``, by which a repeated import skips it.
+    """
+    spark, key, ticks = files.sparkSession, F.col("object_key"), F.col("ticks")
+    containers = files.where(key.startswith(prefix) & key.endswith(".avro"))
+    decoded = containers.withColumn("ticks", container_ticks(F.col("body")))
+    decoded = materialize(decoded.withColumn("body", F.when(ticks.isNull(), F.col("body"))), "avro")
+    corrupt = decoded.where(ticks.isNull()).select(BINARY_FILE.names)
+    open_table(spark, quarantine, layouts.QUARANTINED_CONTAINERS).upsert(corrupt, ["object_key"])
+
+    landed_at, origin = F.col("modified_at").alias("landed_at"), ["object_key", "record_no"]
+    records = decoded.select(key, landed_at, F.posexplode(ticks).alias("index", "tick"))
+    records = records.select(key, (F.col("index") + 1).alias("record_no"), "landed_at", "tick.*")
+    records = layouts.with_hour(records, F.timestamp_millis("event_timestamp"))
+    table = open_table(spark, bronze, layouts.BRONZE_TICKS)
+    stored = table.read_partitions(table.partitions_of(records))
+    with cached(records.join(stored, origin, "anti")) as new:
+        numbered = with_arrival_ids(new, ["landed_at", *origin], unused_arrival_id())
+        added = table.append(numbered.select(BRONZE_TICK.names))
+
+    counts = F.count("*"), F.count_if(ticks.isNull()), sum_or_zero(F.array_size(ticks))
+    result = Import(*decoded.select(*counts).first(), added)
+    log.info("Finished %s", result)
+    return result
 
 
 def ticks_to_silver(
@@ -79,7 +117,7 @@ def ticks_to_silver(
     Copies of a tick share its day, so with ``since`` the days before it need not be read.
     """
     ticks = clean_ticks(read_raw_ticks(spark, bronze, since))
-    dated = ticks.withColumn("event_date", utc_date("event_timestamp"))
-    stored = Table(spark, silver, layouts.SILVER_TICKS).overwrite_partitions(layouts.stamped(dated))
+    dated = layouts.stamped(layouts.with_hour(ticks, "event_timestamp"))
+    stored = open_table(spark, silver, layouts.SILVER_TICKS).overwrite_partitions(dated)
     log.info("Stored %d Silver ticks", stored)
     return stored

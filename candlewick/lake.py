@@ -7,76 +7,105 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from candlewick.sources import layouts
+from candlewick.sources.catalog import open_table, within
 from candlewick.sources.filesystem import StoragePath
-from candlewick.sources.table import Table, TableNotFound
+from candlewick.sources.readers import is_landing, read_landing
+from candlewick.sources.store import Store, TableNotFound
+from candlewick.sources.table import Table
 
 
 @dataclass(frozen=True)
 class GoldTables:
-    """The price tables below one Gold folder."""
+    """The price tables in one Gold folder or namespace."""
 
     spark: SparkSession
     root: str
 
     @property
-    def daily(self) -> Table:
+    def daily(self) -> Store:
         """Daily prices with return, range and typical price."""
-        return Table(self.spark, f"{self.root}/daily_ohlcv", layouts.GOLD_DAILY)
+        return open_table(self.spark, within(self.root, "daily_ohlcv"), layouts.GOLD_DAILY)
 
     @property
-    def metrics(self) -> Table:
+    def metrics(self) -> Store:
         """Rolling volatility, average volume and RSI."""
-        return Table(self.spark, f"{self.root}/rolling_metrics", layouts.GOLD_METRICS)
+        return open_table(self.spark, within(self.root, "rolling_metrics"), layouts.GOLD_METRICS)
 
     @property
-    def portfolio(self) -> Table:
+    def portfolio(self) -> Store:
         """Prices and risk metrics with today's company attributes."""
-        return Table(self.spark, f"{self.root}/portfolio_analytics", layouts.GOLD_PORTFOLIO)
+        location = within(self.root, "portfolio_analytics")
+        return open_table(self.spark, location, layouts.GOLD_PORTFOLIO)
+
+    @property
+    def companies(self) -> Store:
+        """The attributes that the portfolio table shows, by which a refresh finds changed ones."""
+        location = within(self.root, "portfolio_companies")
+        return open_table(self.spark, location, layouts.GOLD_COMPANIES)
+
+
+def outcomes_of(bronze: str) -> str:
+    """Where ingestion into a Bronze table records, run by run, what each symbol got."""
+    return f"{bronze.rstrip('/')}_outcomes"
 
 
 class Lake:
     """The locations of one lake.
 
+    ``silver`` and ``gold`` move those layers elsewhere, such as to the namespace ``catalog:gold``.
     ``bronze_price_archive`` is for JSON price records from elsewhere. If it exists, they are
     cleaned together with the vendor's.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(
+        self, spark: SparkSession, root: str, silver: str | None = None, gold: str | None = None
+    ):
+        silver, self.gold = silver or f"{root}/silver", gold or f"{root}/gold"
         self.spark = spark
         self.bronze_prices = f"{root}/bronze/ohlcv"
         self.bronze_price_archive = f"{root}/bronze/ohlcv_archive"
         self.bronze_profiles = f"{root}/bronze/company"
         self.bronze_ticks = f"{root}/bronze/ticks"
-        self.silver_prices = f"{root}/silver/ohlcv"
-        self.silver_ticks = f"{root}/silver/ticks"
-        self.company_dimension = f"{root}/silver/company_dim"
-        self.check_results = f"{root}/silver/dq_results"
-        self.gold = f"{root}/gold"
-        self.reconciliation_results = f"{root}/gold/reconciliation_summary"
+        self.tick_landing = f"{root}/bronze/tick_landing"
+        self.dead_letters = f"{root}/bronze/dead_letters"
+        self.silver_prices = within(silver, "ohlcv")
+        self.silver_ticks = within(silver, "ticks")
+        self.rejected_ticks = within(silver, "ticks_rejected")
+        self.company_dimension = within(silver, "company_dim")
+        self.check_results = within(silver, "dq_results")
+        self.minute_bars = within(self.gold, "minute_bars")
+        self.reconciliation_results = within(self.gold, "reconciliation_summary")
 
     def price_sources(self) -> list[str]:
         """The Bronze folders that the Silver prices are built from."""
-        if StoragePath(self.spark, self.bronze_price_archive).exists():
-            return [self.bronze_prices, self.bronze_price_archive]
-        return [self.bronze_prices]
+        folders = (self.bronze_prices, self.bronze_price_archive)
+        present = [folder for folder in folders if StoragePath(self.spark, folder).exists()]
+        return present or [self.bronze_prices]
 
-    def tables(self) -> dict[str, Table]:
+    def tables(self) -> dict[str, Store]:
         """Every table that the lake can hold, by the name of its view."""
-        spark, gold = self.spark, GoldTables(self.spark, self.gold)
-        return {
-            "bronze_ohlcv": Table(spark, self.bronze_prices, layouts.BRONZE_PRICES),
-            "bronze_company": Table(spark, self.bronze_profiles, layouts.BRONZE_PROFILES),
-            "bronze_ticks": Table(spark, self.bronze_ticks, layouts.BRONZE_TICKS),
-            "silver_ohlcv": Table(spark, self.silver_prices, layouts.SILVER_PRICES),
-            "silver_ticks": Table(spark, self.silver_ticks, layouts.SILVER_TICKS),
-            "silver_company_dim": Table(spark, self.company_dimension, layouts.COMPANY_DIMENSION),
-            "silver_dq_results": Table(spark, self.check_results, layouts.CHECK_RESULTS),
+        places = {
+            "bronze_ohlcv": (self.bronze_prices, layouts.BRONZE_PRICES),
+            "bronze_ohlcv_outcomes": (outcomes_of(self.bronze_prices), layouts.PULL_OUTCOMES),
+            "bronze_company": (self.bronze_profiles, layouts.BRONZE_PROFILES),
+            "bronze_company_outcomes": (outcomes_of(self.bronze_profiles), layouts.PULL_OUTCOMES),
+            "bronze_ticks": (self.bronze_ticks, layouts.BRONZE_TICKS),
+            "silver_ohlcv": (self.silver_prices, layouts.SILVER_PRICES),
+            "silver_ticks": (self.silver_ticks, layouts.SILVER_TICKS),
+            "silver_ticks_rejected": (self.rejected_ticks, layouts.REJECTED_TICKS),
+            "silver_company_dim": (self.company_dimension, layouts.COMPANY_DIMENSION),
+            "silver_dq_results": (self.check_results, layouts.CHECK_RESULTS),
+            "gold_minute_bars": (self.minute_bars, layouts.LIVE_BARS),
+            "gold_reconciliation_summary": (
+                self.reconciliation_results,
+                layouts.RECONCILIATION_RESULTS,
+            ),
+        }
+        gold = GoldTables(self.spark, self.gold)
+        return {name: open_table(self.spark, *place) for name, place in places.items()} | {
             "gold_daily_ohlcv": gold.daily,
             "gold_rolling_metrics": gold.metrics,
             "gold_portfolio_analytics": gold.portfolio,
-            "gold_reconciliation_summary": Table(
-                spark, self.reconciliation_results, layouts.RECONCILIATION_RESULTS
-            ),
         }
 
     def register_views(self, as_of: datetime | None = None, suffix: str = "") -> list[str]:
@@ -84,10 +113,15 @@ class Lake:
 
         A ``suffix`` lets views of two instants stand side by side. Returns the views' names.
         """
-        views = []
+        views = {}
         for name, table in self.tables().items():
             with suppress(TableNotFound):
-                rows = table.read_version(table.version_at(as_of)) if as_of else table.read()
-                rows.createOrReplaceTempView(name + suffix)
-                views.append(name + suffix)
-        return views
+                if as_of:
+                    views[name] = Table(self.spark, table.location, table.layout).read_as_of(as_of)
+                else:
+                    views[name] = table.read()
+        if not as_of and is_landing(self.spark, self.tick_landing):
+            views["bronze_tick_landing"] = read_landing(self.spark, self.tick_landing)
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name + suffix)
+        return [name + suffix for name in views]

@@ -133,8 +133,8 @@ def rolling_metrics(bars: DataFrame) -> DataFrame:
     return with_rolling_metrics(with_returns(bars)).select(*METRIC_COLUMNS)
 
 
-def affected_metrics(prices: DataFrame, is_changed: Column) -> DataFrame:
-    """The Gold metrics of just those bars whose windows reach a change.
+def affected_bars(prices: DataFrame, is_changed: Column) -> DataFrame:
+    """Just those bars whose windows reach a change, with their daily measures and metrics.
 
     A changed row without a close stands for a bar that was removed. Symbols without a change are
     left out, and the metrics run only from one long window before a change to one after it.
@@ -153,7 +153,8 @@ def affected_metrics(prices: DataFrame, is_changed: Column) -> DataFrame:
         "is_needed": through_next_window > before_window,
     }
     context = priced_bars(counted).withColumns(reach).where("is_needed")
-    return with_rolling_metrics(with_returns(context)).where("is_affected").select(*METRIC_COLUMNS)
+    measured = with_rolling_metrics(with_daily_measures(context))
+    return measured.where("is_affected").drop("changes", *reach)
 
 
 def momentum_signals(bars: DataFrame) -> DataFrame:

@@ -4,22 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.avro import WIRE_FIELDS, decode_tick, encode_tick
+from candlewick.operators.lookups import Lookup
 from candlewick.operators.ticks import UNKNOWN_EXCHANGE
-from candlewick.schemas import TRADE_CONDITIONS
-
-# The first and last millisecond of the years 1 to 9999.
-_EARLIEST_TIME = -62_135_596_800_000
-_LATEST_TIME = 253_402_300_799_999
+from candlewick.schemas import TIME_RANGE_MS, TRADE_CONDITIONS
 
 
 def with_defaults(raw: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Fill a missing exchange with the symbol's home exchange, and a missing trade condition.
-
-    Only the rows without an exchange take part in the join.
-    """
-    homes = watchlist.select("symbol", "exchange")
-    homeless = raw.where(F.col("exchange").isNull()).drop("exchange").join(homes, "symbol", "left")
-    complete = raw.where(F.col("exchange").isNotNull()).unionByName(homeless)
+    """Fill a missing exchange with the symbol's home exchange, and a missing trade condition."""
+    homes = Lookup(watchlist, F.col("symbol"), F.col("exchange"))
+    housed = homes.attach(raw, "home", F.col("symbol"), spread=F.col("arrival_id"))
+    complete = housed.withColumn("exchange", F.coalesce("exchange", "home")).drop("home")
     return complete.fillna({"exchange": UNKNOWN_EXCHANGE, "trade_condition": TRADE_CONDITIONS[0]})
 
 
@@ -52,7 +46,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         wire["is_complete"]
         & text("symbol").isNotNull()
         & text("exchange").isNotNull()
-        & wire["event_timestamp"].between(_EARLIEST_TIME, _LATEST_TIME)
+        & wire["event_timestamp"].between(*TIME_RANGE_MS)
         & wire["trade_condition"].between(0, len(TRADE_CONDITIONS) - 1)
     )
     status = F.when(is_readable, "OK").when(F.length("msg_value") > 0, "CORRUPT").otherwise("EMPTY")
@@ -71,5 +65,20 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def hourly_census(ticks: DataFrame) -> DataFrame:
+    """Per symbol and event hour: the ticks' number, their span and the sum of their CRC-32s."""
+    time = F.timestamp_millis("event_timestamp")
+    return (
+        with_message(ticks)
+        .groupBy("symbol", "event_date", "event_hour")
+        .agg(
+            F.count("*").alias("tick_count"),
+            F.min(time).alias("first_event"),
+            F.max(time).alias("last_event"),
+            F.sum(F.crc32("msg_value")).alias("checksum"),
+        )
+    )
+
+
 def _conditions() -> Column:
     return F.lit(list(TRADE_CONDITIONS))

@@ -18,29 +18,17 @@ BAR_MEASURES = (*PRICE_COLUMNS, "volume", "vwap", "tick_count")
 SESSION_GAP_SECONDS = 5 * MINUTE
 
 
-def build_bars(ticks: DataFrame, interval: Column) -> DataFrame:
-    """One bar per symbol and ``interval``, with what ``combine_bars`` needs to extend it later."""
-    trade = F.struct(*TICK_ORDER, "price")
+def build_bars(ticks: DataFrame, interval: Column, order: Sequence[str] = TICK_ORDER) -> DataFrame:
+    """One bar per symbol and ``interval``, which opens and closes by ``order``."""
+    trade = F.struct(*order, "price")
     bars = ticks.groupBy("symbol", interval).agg(
-        F.min(trade).alias("first_trade"),
-        F.max(trade).alias("last_trade"),
+        F.min(trade)["price"].alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
+        F.max(trade)["price"].alias("close"),
         *traded_totals(),
     )
-    return _with_bar_prices(bars)
-
-
-def combine_bars(parts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Join bars with the same ``key`` that were built from disjoint sets of ticks."""
-    bars = parts.groupBy(*key).agg(
-        F.min("first_trade").alias("first_trade"),
-        F.max("last_trade").alias("last_trade"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        *[F.sum(name).alias(name) for name in ("tick_count", "volume", "traded_value")],
-    )
-    return _with_bar_prices(bars)
+    return bars.withColumn("vwap", F.try_divide("traded_value", "volume"))
 
 
 def daily_bars(ticks: DataFrame) -> DataFrame:
@@ -145,13 +133,3 @@ def join_sessions(pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
             F.min("low").alias("low"),
         )
     )
-
-
-def _with_bar_prices(bars: DataFrame) -> DataFrame:
-    return bars.withColumns(
-        {
-            "open": F.col("first_trade.price"),
-            "close": F.col("last_trade.price"),
-            "vwap": F.try_divide("traded_value", "volume"),
-        }
-    )

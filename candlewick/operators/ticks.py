@@ -1,5 +1,7 @@
 """From landed ticks to Silver ticks: real timestamps, valid prices and no delivery copies."""
 
+import time
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +9,8 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.numbers import finite_or_null, is_positive, sum_or_zero
 from candlewick.functions.times import HOUR
-from candlewick.schemas import TICK_FIELDS
+from candlewick.operators.ordering import range_blocks, running_sum, with_running
+from candlewick.schemas import MESSAGE_POSITION, TICK_FIELDS
 
 UNKNOWN_EXCHANGE = "UNKNOWN"
 MAX_LATENESS_SECONDS = HOUR
@@ -20,6 +23,24 @@ _HALF_SPREAD_RATE = Decimal("0.0001")
 _MIN_HALF_SPREAD = Decimal("0.01")
 
 
+def unused_arrival_id() -> int:
+    """An id above all that earlier runs gave out, as none numbers a tick per nanosecond."""
+    return time.time_ns()
+
+
+def with_arrival_ids(ticks: DataFrame, order: Sequence[str], after: int) -> DataFrame:
+    """Number ticks, from just ``after`` on, by columns that differ for any two of them."""
+    count = {"arrival_id": running_sum(F.lit(1))}
+    counted = with_running(ticks, count, group=[], order=order, blocks=range_blocks(ticks, order))
+    return counted.withColumn("arrival_id", F.col("arrival_id") + after)
+
+
+def in_broker_order(landed: DataFrame, after: int) -> DataFrame:
+    """Add a landed tick's ``position`` by time, partition and offset, and an id that follows it."""
+    order = ("landed_at", *MESSAGE_POSITION)
+    return with_arrival_ids(landed, order, after).withColumn("position", F.struct(*order))
+
+
 def with_event_time(raw: DataFrame) -> DataFrame:
     """Turn ``event_timestamp`` from epoch milliseconds into a timestamp."""
     return raw.withColumn("event_timestamp", F.timestamp_millis("event_timestamp"))

@@ -7,11 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.functions.times import parse_timestamp
 from candlewick.jobs import daily_run, gold, silver_prices
-from candlewick.lake import GoldTables, Lake
+from candlewick.lake import Lake
 from candlewick.operators.cleaning import latest_bars
 from candlewick.operators.daily import DAILY_COLUMNS, METRIC_COLUMNS
 from candlewick.operators.sectors import PORTFOLIO_COLUMNS
+from candlewick.plans.companies import MERGE_DATE
 from candlewick.plans.inputs import (
     clean_bronze_bars,
     export_json,
@@ -22,8 +24,9 @@ from candlewick.plans.inputs import (
 from candlewick.schemas import BAR_KEY
 from candlewick.session import cached
 from candlewick.sources.layouts import BY_MONTH
-from candlewick.sources.readers import dataset_path, read_dataset
-from candlewick.workspace import new_folder
+from candlewick.sources.readers import dataset_path, read_dataset, read_for_parsing
+from candlewick.sources.store import CATALOG_PREFIX
+from candlewick.workspace import materialize, new_folder, scratch_namespace
 
 RUN_DATE = date(2025, 2, 20)
 VERSION_TIMES = (
@@ -32,6 +35,7 @@ VERSION_TIMES = (
     datetime(2025, 2, 4, tzinfo=UTC),
 )
 READ_TIMES = (datetime(2024, 12, 15, tzinfo=UTC), datetime(2025, 1, 1, tzinfo=UTC))
+FIRST_CATALOG_RUN = datetime(2024, 12, 1, tzinfo=UTC)
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,15 +77,13 @@ def gold_time_travel(
     root = new_folder(spark, "gold")
     with cached(typed_bronze_bars(spark, data_dir)) as typed:
         for time in version_times:
-            gold.publish_daily(latest_bars(typed, as_of=time), root, version_time=time)
-    table = GoldTables(spark, root).daily
+            table = gold.publish_daily(latest_bars(typed, as_of=time), root, version_time=time)
 
     def read_as_of(instant: datetime) -> DataFrame:
-        version = table.version_at(instant)
-        return table.read_version(version).select(
+        return table.read_as_of(instant).select(
             F.lit(instant).alias("as_of"),
             *BAR_KEY,
-            F.lit(version.time).alias("version_time"),
+            F.lit(table.version_at(instant)).alias("version_time"),
             "close",
             "volume",
             "daily_return",
@@ -95,10 +97,54 @@ def daily_batch_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
 
     Returns the portfolio table.
     """
-    root = new_folder(spark, "lake")
-    lake = Lake(spark, root)
+    lake = Lake(spark, new_folder(spark, "lake"))
     export_json(spark, data_dir, "bronze_ohlcv", lake.bronze_price_archive)
     store_dimension(spark, data_dir, lake.company_dimension)
     feed = daily_run.VendorFeed.read(spark, data_dir)
-    result = daily_run.run_day(feed, root, run_date, retry_delay_seconds=1)
+    result = daily_run.run_day(feed, lake, run_date, retry_delay_seconds=1)
     return result.gold.portfolio.read().select(*PORTFOLIO_COLUMNS)
+
+
+def catalog_table_publish(
+    spark: SparkSession, data_dir: str, first_run: datetime = FIRST_CATALOG_RUN
+) -> DataFrame:
+    """Publish Silver and Gold as named tables twice, and return what plain SQL reads each time.
+
+    The first run sees the prices pulled by ``first_run``, and the second all prices and profiles.
+    """
+    raw = read_for_parsing(spark, data_dir, "bronze_ohlcv")
+    is_early = (parse_timestamp(F.col("ingested_at")) <= F.lit(first_run)).eqNullSafe(True)
+    with scratch_namespace(spark, "silver") as silver, scratch_namespace(spark, "gold") as golden:
+        root = new_folder(spark, "lake")
+        lake = Lake(spark, root, CATALOG_PREFIX + silver, CATALOG_PREFIX + golden)
+
+        def publish(number: int, prices: DataFrame, run_date: date) -> DataFrame:
+            prices.write.json(lake.bronze_price_archive, mode="append")
+            daily_run.run_day(None, lake, run_date, retry_delay_seconds=1)
+            census = _census_by_name(spark, {"silver": silver, "gold": golden})
+            return materialize(census.select(F.lit(number).alias("run_no"), "*"), "census")
+
+        store_dimension(spark, data_dir, lake.company_dimension)
+        first = publish(1, raw.where(is_early), first_run.date())
+        export_json(spark, data_dir, "bronze_company", lake.bronze_profiles)
+        return first.unionByName(publish(2, raw.where(~is_early), MERGE_DATE))
+
+
+def _census_by_name(spark: SparkSession, namespaces: dict[str, str]) -> DataFrame:
+    def census(table: str, day="trade_date", close="close", sector="NULL") -> DataFrame:
+        layer, name = table.split(".")
+        return spark.sql(
+            f"""SELECT '{table}' AS table_name, symbol, count(*) AS row_count,
+                       max({day}) AS last_date, sum(CAST({close} AS DOUBLE)) AS close_sum,
+                       max(CAST({sector} AS STRING)) AS sector
+                FROM {namespaces[layer]}.{name} GROUP BY symbol"""
+        )
+
+    parts = [
+        census("silver.company_dim", day="effective_from", close="NULL"),
+        census("silver.ohlcv"),
+        census("gold.daily_ohlcv"),
+        census("gold.rolling_metrics"),
+        census("gold.portfolio_analytics", sector="sector"),
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -1,7 +1,7 @@
 """DuckDB statements of what the queries in ``gold`` return."""
 
 from candlewick.plans.bronze_sql import COMPANY_VENDOR_INGEST, OHLCV_VENDOR_INGEST
-from candlewick.plans.companies_sql import merged_dimension
+from candlewick.plans.companies_sql import COMPANY_SCD2_MERGE, merged_dimension
 from candlewick.plans.inputs_sql import (
     BARS,
     RECORD_HASH,
@@ -33,6 +33,21 @@ def _version(as_of: str, version_time: str) -> str:
     FROM ({bars_with_returns(f"({known})")})"""
 
 
+def _census(run_no: int, prices: str, dimension: str) -> str:
+    return f"""
+    SELECT {run_no} AS run_no, 'silver.company_dim' AS table_name, symbol, count(*) AS row_count,
+           max(effective_from) AS last_date, NULL::DOUBLE AS close_sum, NULL::VARCHAR AS sector
+    FROM {dimension} GROUP BY symbol
+    UNION ALL
+    SELECT {run_no}, table_name, symbol, count(*), max(trade_date), sum(close),
+           max(sector) FILTER (table_name = 'gold.portfolio_analytics')
+    FROM (
+        SELECT *, unnest(['silver.ohlcv', 'gold.daily_ohlcv', 'gold.rolling_metrics',
+                          'gold.portfolio_analytics']) AS table_name
+        FROM ({prices}) LEFT JOIN ({current_companies(dimension)}) USING (symbol))
+    GROUP BY table_name, symbol"""
+
+
 SILVER_TO_GOLD = _portfolio("ohlcv_history", "company_dim")
 
 GOLD_DAILY_OHLCV = f"""
@@ -64,3 +79,8 @@ WITH bronze AS (
     FROM ({OHLCV_VENDOR_INGEST})
 ), silver AS ({clean_bars("bronze")}), companies AS ({merged_dimension(_INCOMING, "2025-02-20")})
 {_portfolio("silver", "companies")}"""
+
+CATALOG_TABLE_PUBLISH = f"""
+{_census(1, clean_bars(condition="ingested_at <= TIMESTAMP '2024-12-01'"), "company_dim")}
+UNION ALL
+{_census(2, clean_bars(), f"({COMPANY_SCD2_MERGE})")}"""

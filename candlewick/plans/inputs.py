@@ -6,11 +6,11 @@ from candlewick.jobs.silver_prices import replace_months
 from candlewick.operators.cleaning import clean_bars, type_bars
 from candlewick.operators.daily import priced_bars
 from candlewick.operators.ticks import clean_ticks
-from candlewick.schemas import DATASETS
 from candlewick.sources import layouts
-from candlewick.sources.readers import dataset_path, read_dataset, read_for_parsing
+from candlewick.sources.catalog import open_table
+from candlewick.sources.readers import read_dataset, read_for_parsing
+from candlewick.sources.store import Store
 from candlewick.sources.table import Table
-from candlewick.streaming.replay import Replay
 from candlewick.workspace import new_folder
 
 BENCHMARK = "ZZIDX"
@@ -37,11 +37,6 @@ def silver_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_ticks(read_dataset(spark, data_dir, "bronze_ticks"))
 
 
-def replay(spark: SparkSession, data_dir: str, name: str) -> Replay:
-    """A dataset as a stream."""
-    return Replay(spark, dataset_path(data_dir, name), DATASETS[name])
-
-
 def export_json(spark: SparkSession, data_dir: str, name: str, folder: str) -> str:
     """Write a dataset, unchanged, to a new folder as the JSON lines that Bronze holds."""
     read_for_parsing(spark, data_dir, name).write.json(folder)
@@ -55,8 +50,8 @@ def store_history(spark: SparkSession, data_dir: str) -> Table:
     return Table(spark, location, layouts.SILVER_PRICES)
 
 
-def store_dimension(spark: SparkSession, data_dir: str, location: str) -> Table:
+def store_dimension(spark: SparkSession, data_dir: str, location: str) -> Store:
     """A new dimension table that starts as the given one."""
-    table = Table(spark, location, layouts.COMPANY_DIMENSION)
+    table = open_table(spark, location, layouts.COMPANY_DIMENSION)
     table.overwrite(read_dataset(spark, data_dir, "company_dim"))
     return table

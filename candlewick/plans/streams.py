@@ -6,98 +6,105 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from candlewick.lake import Lake
 from candlewick.operators.tick_bars import BAR_MEASURES
 from candlewick.plans.companies import HISTORY_COLUMNS
-from candlewick.plans.inputs import replay
-from candlewick.schemas import TICK_FIELDS
+from candlewick.schemas import DATASETS, TICK_FIELDS
 from candlewick.sources import layouts
 from candlewick.sources.readers import dataset_path
-from candlewick.sources.table import Layout, Table
-from candlewick.streaming import aggregates, alerts, landing, silver
-from candlewick.streaming.replay import Replay
+from candlewick.sources.store import Layout
+from candlewick.sources.table import Table
+from candlewick.sources.topics import FolderTopic
+from candlewick.streaming import aggregates, alerts, feeds, landing, silver, tick_feed
+from candlewick.streaming.runner import StreamRun, await_end
 from candlewick.workspace import new_folder
 
 
 def stream_tick_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver ticks that a stream keeps: on time, validly priced and each only once."""
     job = partial(landing.feed_silver_ticks, rejects=new_folder(spark, "rejected-ticks"))
-    return _from_watermarked_ticks(spark, data_dir, job, layouts.SILVER_TICKS).select(*TICK_FIELDS)
+    return _table_kept_by(spark, data_dir, job, layouts.SILVER_TICKS).select(*TICK_FIELDS)
 
 
 def stream_ohlcv_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute bars from the live ticks."""
-    bars = _from_watermarked_ticks(spark, data_dir, aggregates.keep_bars, aggregates.LIVE_BARS)
+    bars = _from_distinct_ticks(spark, data_dir, aggregates.keep_bars, layouts.LIVE_BARS)
+    return bars.select("symbol", "bar_start", *BAR_MEASURES)
+
+
+def tick_feed_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the topic through Bronze and Silver to Gold, and return the one-minute bars."""
+    root, topic = new_folder(spark, "lake"), FolderTopic(dataset_path(data_dir, "tick_messages"))
+    tick_feed.run_feed(topic.stream(spark), root)
+    bars = Lake(spark, root).tables()["gold_minute_bars"].read()
     return bars.select("symbol", "bar_start", *BAR_MEASURES)
 
 
 def stream_sliding_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fifteen-minute volume-weighted price that moves on every five minutes."""
     job, layout = aggregates.keep_moving_vwap, aggregates.MOVING_VWAP
-    windows = _from_watermarked_ticks(spark, data_dir, job, layout)
+    windows = _from_distinct_ticks(spark, data_dir, job, layout)
     return windows.select("symbol", "window_start", "tick_count", "volume", "vwap")
 
 
 def stream_tick_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's bursts of trading, separated by more than five quiet minutes."""
     job, layout = aggregates.keep_sessions, aggregates.SESSIONS
-    return _from_watermarked_ticks(spark, data_dir, job, layout).drop("end_hour")
+    return _from_distinct_ticks(spark, data_dir, job, layout).drop("end_hour")
 
 
 def stream_sector_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly traded value by sector."""
     job = partial(aggregates.keep_sector_turnover, dimension=dataset_path(data_dir, "company_dim"))
-    hours = _from_watermarked_ticks(spark, data_dir, job, aggregates.SECTOR_TURNOVER)
-    return hours.drop("event_date")
+    return _from_distinct_ticks(spark, data_dir, job, aggregates.SECTOR_TURNOVER).drop("event_date")
 
 
 def stream_dq_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faulty and late rows per venue and quarter hour of landing."""
     job, layout = aggregates.monitor_feed, aggregates.FEED_QUALITY
-    return _from_watermarked_ticks(spark, data_dir, job, layout).drop("landed_date")
+    return _table_kept_by(spark, data_dir, job, layout).drop("landed_date")
 
 
 def stream_cross_venue_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments when one venue bid more for a share than another asked."""
-    job = partial(alerts.alert_on_crossed_markets, quotes=new_folder(spark, "venue-quotes"))
-    return _from_watermarked_ticks(spark, data_dir, job, alerts.CROSSINGS)
+    return _from_distinct_ticks(spark, data_dir, alerts.alert_on_crossed_markets, alerts.CROSSINGS)
 
 
 def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that moved their symbol's latest price by more than five percent."""
     job = partial(alerts.alert_on_price_jumps, latest_prices=new_folder(spark, "latest-prices"))
-    ticks = replay(spark, data_dir, "bronze_ticks")
-    return _table_kept_by(ticks, job, alerts.PRICE_JUMPS, in_order_of="arrival_id")
+    return _table_kept_by(spark, data_dir, job, alerts.PRICE_JUMPS)
 
 
 def stream_ohlcv_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver prices that a stream of Bronze files leads to."""
-    bars = replay(spark, data_dir, "bronze_ohlcv")
-    prices = _table_kept_by(bars, silver.keep_silver_prices, layouts.SILVER_PRICES)
+    job, layout = silver.keep_silver_prices, layouts.SILVER_PRICES
+    prices = _table_kept_by(spark, data_dir, job, layout, "bronze_ohlcv")
     return prices.drop("processed_at", *layouts.BY_MONTH)
 
 
 def stream_company_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versioned dimension that a stream of profile snapshots leads to."""
     job = partial(silver.keep_company_dimension, archive=new_folder(spark, "profile-archive"))
-    profiles = replay(spark, data_dir, "bronze_company")
-    return _table_kept_by(profiles, job, layouts.COMPANY_DIMENSION).select(*HISTORY_COLUMNS)
+    versions = _table_kept_by(spark, data_dir, job, layouts.COMPANY_DIMENSION, "bronze_company")
+    return versions.select(*HISTORY_COLUMNS)
 
 
-def _from_watermarked_ticks(
+def _from_distinct_ticks(
     spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], layout: Layout
 ) -> DataFrame:
-    """Stored rows show how disorderly their landing was, so the job allows for exactly that."""
-    ticks = replay(spark, data_dir, "bronze_ticks")
-    patient = partial(job, disorder=ticks.disorder("landed_at"))
-    return _table_kept_by(ticks, patient, layout, in_order_of="arrival_id")
+    return _table_kept_by(spark, data_dir, partial(job, seen=new_folder(spark, "seen")), layout)
 
 
 def _table_kept_by(
-    source: Replay,
+    spark: SparkSession,
+    data_dir: str,
     job: Callable[..., StreamingQuery],
     layout: Layout,
-    in_order_of: str | None = None,
+    dataset: str = "bronze_ticks",
 ) -> DataFrame:
-    target = new_folder(source.spark, "stream-target")
-    source.feed(lambda rows, run: job(rows, run, target), in_order_of)
-    return Table(source.spark, target, layout).read_partitions()
+    schema, folder = DATASETS[dataset], new_folder(spark, "stream")
+    order = "arrival_id" if "arrival_id" in schema.names else None
+    feed = feeds.replay(spark, dataset_path(data_dir, dataset), schema, order)
+    await_end(job(feed, StreamRun(f"{folder}/progress"), f"{folder}/target"))
+    return Table(spark, f"{folder}/target", layout).read_partitions()

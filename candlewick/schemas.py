@@ -77,8 +77,7 @@ RAW_BAR = declare(_RAW_BAR)
 TYPED_BAR = declare({**_BAR, "ingested_at": TIME})
 BAR_FILE = declare({"symbol": TEXT, "date": TEXT, **_PRICES, "volume": LONG, "ingested_at": TEXT})
 BRONZE_BAR = declare(
-    {**_RAW_BAR, "bar_date": DATE, "bar_month": DATE, "symbol_bucket": INT},
-    required=("symbol", "bar_date"),
+    {**_RAW_BAR, "bar_date": DATE, "bar_month": DATE}, required=("symbol", "bar_date")
 )
 SILVER_BAR = declare(
     {**_BAR, "ingested_at": TIME, "processed_at": TIME, "year": INT, "month": INT},
@@ -88,6 +87,9 @@ QUARANTINED_BAR = declare({**_RAW_BAR, "reasons": TEXT}, required=("reasons",))
 WHOLE_FILE = declare(
     {"object_key": TEXT, "modified_at": TIME, "body": TEXT}, required=("object_key",)
 )
+BINARY_FILE = declare(
+    {"object_key": TEXT, "modified_at": TIME, "body": BYTES}, required=("object_key",)
+)
 GOLD_DAILY = declare(
     {
         **_BAR,
@@ -98,7 +100,6 @@ GOLD_DAILY = declare(
         "processed_at": TIME,
         "year": INT,
         "month": INT,
-        "symbol_bucket": INT,
     },
     required=BAR_KEY,
 )
@@ -115,7 +116,7 @@ GOLD_METRICS = declare(
         "rsi_14": DOUBLE,
         "processed_at": TIME,
         "year": INT,
-        "symbol_bucket": INT,
+        "month": INT,
     },
     required=BAR_KEY,
 )
@@ -134,9 +135,11 @@ GOLD_PORTFOLIO = declare(
         "market_cap": LONG,
         "processed_at": TIME,
         "sector_folder": TEXT,
+        "year": INT,
     },
     required=BAR_KEY,
 )
+GOLD_COMPANY = declare({"symbol": TEXT, "sector": TEXT, "industry": TEXT, "market_cap": LONG})
 
 # Companies
 
@@ -169,7 +172,7 @@ _RAW_PROFILE = {
 }
 
 RAW_PROFILE = declare(_RAW_PROFILE)
-BRONZE_PROFILE = declare({**_RAW_PROFILE, "symbol_bucket": INT}, required=("symbol",))
+BRONZE_PROFILE = declare(_RAW_PROFILE, required=("symbol",))
 COMPANY_VERSION = declare(
     {
         "symbol": TEXT,
@@ -189,6 +192,9 @@ COMPANY_VERSION = declare(
 # The wire format's trade conditions, in the order of their enum positions.
 TRADE_CONDITIONS = ("REGULAR", "EXTENDED_HOURS", "AFTER_HOURS", "PRE_MARKET")
 
+# The first and last millisecond of the years 1 to 9999.
+TIME_RANGE_MS = (-62_135_596_800_000, 253_402_300_799_999)
+
 _TICK = {
     "symbol": TEXT,
     "event_timestamp": LONG,
@@ -201,6 +207,7 @@ _TICK = {
 }
 TICK_FIELDS = tuple(_TICK)
 
+_HOUR = {"event_date": DATE, "event_hour": INT}
 _TICK_REQUIRED = ("symbol", "event_timestamp", "price")
 _POSITION = {"topic_partition": INT, "msg_offset": LONG}
 _MESSAGE = {**_POSITION, "msg_key": BYTES, "msg_value": BYTES, "broker_time": TIME}
@@ -210,15 +217,21 @@ MESSAGE_POSITION = tuple(_POSITION)
 MESSAGE = declare(_MESSAGE, required=_POSITION)
 DEAD_LETTER = declare({**_MESSAGE, "status": TEXT}, required=_POSITION)
 RAW_TICK = declare(_RAW_TICK)
-AVRO_TICK = declare({**_TICK, "event_timestamp": TIME})
+AVRO_TICK = declare(_TICK, required=_TICK_REQUIRED)
+LANDED_TICK = declare({**_POSITION, **_TICK, "landed_at": TIME})
 BRONZE_TICK = declare(
-    {**_RAW_TICK, **_POSITION, "event_date": DATE, "event_hour": INT}, required=_TICK_REQUIRED
+    {**_RAW_TICK, "object_key": TEXT, "record_no": LONG, **_HOUR}, required=_TICK_REQUIRED
 )
 SILVER_TICK = declare(
     {"arrival_id": LONG, **_TICK}
-    | {"event_timestamp": TIME, "processed_at": TIME, "event_date": DATE},
+    | {"event_timestamp": TIME, "position": declare({"landed_at": TIME, **_POSITION})}
+    | {"processed_at": TIME, **_HOUR},
     required=_TICK_REQUIRED,
 )
+LIVE_BAR = declare(
+    {"symbol": TEXT, "bar_start": TIME, **_PRICES, "vwap": DOUBLE}
+    | {"tick_count": LONG, "volume": LONG, "traded_value": DOUBLE, **_HOUR}
+)
 REJECTED_TICK = declare(
     {**_RAW_TICK, "event_timestamp": TIME, "reason": TEXT, "landed_date": DATE},
     required=("reason",),
@@ -252,6 +265,9 @@ RECONCILIATION_RESULT = declare(
     },
     required=("dataset", "status", "run_timestamp"),
 )
+PULL_OUTCOME = declare(
+    {"symbol": TEXT, "records": LONG, "outcome": TEXT, "is_sparse": FLAG, "run_timestamp": TIME}
+)
 
 # Inputs
 
@@ -274,4 +290,5 @@ DATASETS = {
     "ohlcv_history": TYPED_BAR,
     "company_dim": COMPANY_VERSION,
     "dq_history": CHECK_RESULT,
+    "bronze_tick_files": BINARY_FILE,
 }

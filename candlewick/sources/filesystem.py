@@ -1,16 +1,10 @@
 """Paths on whichever file system Spark is configured for: local, HDFS or an object store."""
 
 import uuid
-from typing import NamedTuple, Self
+from typing import Self
 
-from pyspark.sql import SparkSession
-
-
-class Usage(NamedTuple):
-    """How many files a folder holds and how large they are together."""
-
-    files: int
-    size: int
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 
 class StoragePath:
@@ -36,20 +30,23 @@ class StoragePath:
         """Whether there is a file here."""
         return self.exists() and self._system.getFileStatus(self._path).isFile()
 
-    def count_children(self) -> int:
-        """Number of files and folders directly below this one, zero if it is absent."""
-        return len(self._system.listStatus(self._path)) if self.exists() else 0
-
     def glob(self, pattern: str) -> list[str]:
         """Sorted relative paths below this folder that match ``pattern``."""
-        depth = pattern.count("/") + 1
-        matches = self._system.globStatus((self / pattern)._path) or []
-        return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
-
-    def usage(self) -> Usage:
-        """The files at or below this path."""
-        summary = self._system.getContentSummary(self._path)
-        return Usage(summary.getFileCount(), summary.getLength())
+        matches = self._system.globStatus((self / pattern)._path)
+        if not matches:
+            return []
+        # One text crosses to Python, since every call into the JVM takes a round trip.
+        paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        text, depth = _sequence(self._spark, paths).mkString("\0"), pattern.count("/") + 1
+        return sorted("/".join(path.split("/")[-depth:]) for path in text.split("\0"))
+
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def make_folder(self) -> None:
+        """Create this folder, unless it exists."""
+        self._system.mkdirs(self._path)
 
     def make_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
@@ -76,10 +73,22 @@ class StoragePath:
 
     def create_whole(self, text: str, drafts: Self) -> None:
         """Create this file so that it appears complete or not at all, by way of ``drafts``."""
-        draft = drafts / uuid.uuid4().hex
+        draft = drafts / f"_{uuid.uuid4().hex}"
         stream = self._system.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
         draft.move_to(self)
+
+
+def listed_files(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark listed for a scan, without bringing any into Python."""
+    spark = rows.sparkSession
+    text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    names = spark._jsparkSession.createDataset(_sequence(spark, rows._jdf.inputFiles()), text)
+    return DataFrame(names.toDF(), spark).toDF("uri")
+
+
+def _sequence(spark: SparkSession, array: JavaObject) -> JavaObject:
+    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)

@@ -1,54 +1,65 @@
 """How each of the lake's tables is laid out, and the columns that address its partitions.
 
 No table has a folder per symbol, which would make millions of tiny files. Symbols are hashed into
-a few buckets and files are sorted by symbol, so one symbol's rows are found by partition pruning
-followed by Parquet's row-group statistics.
+buckets and files are sorted by symbol, so one symbol's rows are found by partition pruning followed
+by Parquet's row-group statistics.
 """
 
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candlewick import schemas
 from candlewick.functions.times import HOUR, slot_of_day, utc_date
 from candlewick.schemas import BAR_KEY
-from candlewick.sources.table import Layout
+from candlewick.sources.store import Layout
 
-SYMBOL_BUCKETS = 8
+# Spark ships this format, although only its Avro package registers the short name.
+AVRO_FILES = "org.apache.spark.sql.avro.AvroFileFormat"
+LANDING_BUCKETS_FILE = "_symbol_buckets"
 
 BY_MONTH = ("year", "month")
 BY_HOUR = ("event_date", "event_hour")
-_BY_YEAR_AND_SYMBOL = ("year", "symbol_bucket")
 _TICK_ORDER = ("symbol", "event_timestamp")
 
+
+def _landing(ticks: StructType, file_format: str) -> Layout:
+    address = {"event_date": schemas.DATE, "event_hour": schemas.INT, "symbol_bucket": schemas.INT}
+    schema = StructType([*ticks, *schemas.declare(address)])
+    return Layout(schema, tuple(address), file_format=file_format)
+
+
+LANDING = _landing(schemas.LANDED_TICK, "parquet")
+AVRO_LANDING = _landing(schemas.AVRO_TICK, AVRO_FILES)
+
 BRONZE_PRICES = Layout(
-    schemas.BRONZE_BAR, ("bar_month", "symbol_bucket"), ("symbol", "bar_date"), "json"
+    schemas.BRONZE_BAR, ("bar_month",), ("symbol", "bar_date"), "json", bucketed=True
 )
-BRONZE_PROFILES = Layout(schemas.BRONZE_PROFILE, ("symbol_bucket",), ("symbol",), "json")
+BRONZE_PROFILES = Layout(schemas.BRONZE_PROFILE, (), ("symbol",), "json", bucketed=True)
 BRONZE_TICKS = Layout(schemas.BRONZE_TICK, BY_HOUR, _TICK_ORDER)
-DEAD_LETTERS = Layout(schemas.DEAD_LETTER)
+PULL_OUTCOMES = Layout(schemas.PULL_OUTCOME, rebalance=False)
 QUARANTINED_BARS = Layout(schemas.QUARANTINED_BAR)
 QUARANTINED_FILES = Layout(schemas.WHOLE_FILE)
+QUARANTINED_CONTAINERS = Layout(schemas.BINARY_FILE)
 
-SILVER_PRICES = Layout(schemas.SILVER_BAR, BY_MONTH, BAR_KEY)
-SILVER_TICKS = Layout(schemas.SILVER_TICK, ("event_date",), _TICK_ORDER, shards=SYMBOL_BUCKETS)
+SILVER_PRICES = Layout(schemas.SILVER_BAR, BY_MONTH, BAR_KEY, bucketed=True)
+SILVER_TICKS = Layout(schemas.SILVER_TICK, BY_HOUR, _TICK_ORDER)
 REJECTED_TICKS = Layout(schemas.REJECTED_TICK, ("landed_date",))
-COMPANY_DIMENSION = Layout(schemas.COMPANY_VERSION, ("is_current",), ("symbol", "effective_from"))
+COMPANY_DIMENSION = Layout(
+    schemas.COMPANY_VERSION, ("is_current",), ("symbol", "effective_from"), bucketed=True
+)
 CHECK_RESULTS = Layout(schemas.CHECK_RESULT, ("table_name",), rebalance=False)
 
-# Gold rows come straight from windows by symbol, so each task already holds whole symbols.
-GOLD_DAILY = Layout(schemas.GOLD_DAILY, _BY_YEAR_AND_SYMBOL, BAR_KEY, rebalance=False)
-GOLD_METRICS = Layout(schemas.GOLD_METRICS, _BY_YEAR_AND_SYMBOL, BAR_KEY, rebalance=False)
-GOLD_PORTFOLIO = Layout(schemas.GOLD_PORTFOLIO, ("sector_folder",), BAR_KEY, shards=2)
+GOLD_DAILY = Layout(schemas.GOLD_DAILY, BY_MONTH, BAR_KEY, bucketed=True)
+GOLD_METRICS = Layout(schemas.GOLD_METRICS, BY_MONTH, BAR_KEY, bucketed=True)
+GOLD_PORTFOLIO = Layout(schemas.GOLD_PORTFOLIO, ("sector_folder", "year"), BAR_KEY, bucketed=True)
+GOLD_COMPANIES = Layout(schemas.GOLD_COMPANY, rebalance=False)
+LIVE_BARS = Layout(schemas.LIVE_BAR, BY_HOUR, ("symbol", "bar_start"))
 RECONCILIATION_RESULTS = Layout(schemas.RECONCILIATION_RESULT, rebalance=False)
 
 
-def symbol_bucket(symbol: Column | str = "symbol") -> Column:
-    """A symbol's bucket. It uses the shuffle's own hash, so a task by symbol spans few buckets."""
-    return F.pmod(F.hash(symbol), SYMBOL_BUCKETS)
-
-
 def sector_folder(sector: Column | str = "sector") -> Column:
     """A folder name for a sector. The sector stays a column too, as folder names are lossy."""
     safe = F.substring(F.regexp_replace(sector, "[^A-Za-z0-9]+", "_"), 1, 100)

@@ -3,22 +3,22 @@
 from datetime import date
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlewick import schemas
 from candlewick.functions.times import parse_leading_date, utc_date
+from candlewick.operators.ticks import in_broker_order, unused_arrival_id
 from candlewick.sources import layouts
-from candlewick.sources.filesystem import StoragePath
-from candlewick.sources.table import Layout, Table
+from candlewick.sources.catalog import open_table
+from candlewick.sources.filesystem import StoragePath, listed_files
+from candlewick.sources.store import CATALOG_PREFIX, Layout
+from candlewick.sources.table import Table, bucket_count, holds_table, symbol_bucket
 
-CATALOG_PREFIX = "catalog:"
-
-# Spark ships this format, although only its Avro package registers the short name.
-AVRO_FILES = "org.apache.spark.sql.avro.AvroFileFormat"
+BATCH_BYTES_SETTING = "spark.candlewick.bytesPerBatch"
 
+_BATCH_BYTES_PER_CORE = 32 * 2**20
 _RECORD_PER_FILE = {"multiLine": "true", "recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 
 
@@ -47,12 +47,8 @@ def read_stored(spark: SparkSession, location: str, layout: Layout, **options: s
     A location like ``catalog:silver.ohlcv`` names a table of the session's catalog instead, in
     whichever format that keeps it.
     """
-    if location.startswith(CATALOG_PREFIX):
-        rows = spark.table(location.removeprefix(CATALOG_PREFIX))
-        known = [name for name in rows.columns if name in layout.schema.names]
-        return schemas.conform(rows.select(known), layout.schema)
-    if _holds_table(spark, location):
-        return Table(spark, location, layout).read()
+    if location.startswith(CATALOG_PREFIX) or holds_table(spark, location):
+        return open_table(spark, location, layout).read().select(layout.schema.names)
     return spark.read.load(location, layout.file_format, layout.schema, **options)
 
 
@@ -83,101 +79,92 @@ def read_raw_profiles(spark: SparkSession, location: str, multi_line: bool = Fal
     return profiles.select(schemas.RAW_PROFILE.names)
 
 
+def is_landing(spark: SparkSession, location: str) -> bool:
+    """Whether a folder is written by Spark's file sink."""
+    is_folder = not location.startswith(CATALOG_PREFIX)
+    return is_folder and (StoragePath(spark, location) / "_spark_metadata").exists()
+
+
+def read_landing(
+    spark: SparkSession, location: str, symbol: str | None = None, avro: bool = False
+) -> DataFrame:
+    """The ticks of a landing's finished batches, or only those of one ``symbol``."""
+    layout = layouts.AVRO_LANDING if avro else layouts.LANDING
+    ticks = spark.read.load(location, layout.file_format, layout.schema)
+    if symbol is None:
+        return ticks
+    buckets = bucket_count(spark, StoragePath(spark, location) / layouts.LANDING_BUCKETS_FILE)
+    in_bucket = F.col("symbol_bucket") == symbol_bucket(buckets, F.lit(symbol))
+    return ticks.where(in_bucket & (F.col("symbol") == symbol))
+
+
 def read_raw_ticks(spark: SparkSession, location: str, since: date | None = None) -> DataFrame:
-    """Landed ticks, copies and bad prices included: all, or those of events from ``since`` on."""
-    ticks = read_stored(spark, location, layouts.BRONZE_TICKS)
+    """Bronze ticks, copies and bad prices included: all, or those of events from ``since`` on.
+
+    Those of a landing are numbered in the order in which the broker got them.
+    """
+    is_landed = is_landing(spark, location)
+    ticks = read_stored(spark, location, layouts.LANDING if is_landed else layouts.BRONZE_TICKS)
     if since:
         day = utc_date(F.timestamp_millis("event_timestamp"))
         ticks = _from_day(ticks, since, day, partition="event_date")
+    if is_landed:
+        ticks = in_broker_order(ticks, unused_arrival_id())
     return ticks.select(schemas.RAW_TICK.names)
 
 
-def read_avro_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    """Ticks that another consumer landed in ``.avro`` files, anywhere below ``folder``.
-
-    A tick landed when its file was written. Its ``arrival_id`` follows the order within the file,
-    and is negative so as to come before all ticks from the topic.
-    """
-    reader = spark.read.schema(schemas.AVRO_TICK).format(AVRO_FILES)
-    ticks = reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.avro")
-    landing = {
-        "arrival_id": F.monotonically_increasing_id() - 2**62,
-        "event_timestamp": F.unix_millis("event_timestamp"),
-        "landed_at": F.col("_metadata.file_modification_time"),
-    }
-    return ticks.withColumns(landing).select(schemas.RAW_TICK.names)
-
-
-def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_binary_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file below ``folder``: its path as ``object_key``, ``modified_at`` and ``body``.
 
-    Spark lists empty files but does not scan them, so they are restored from its listing, with a
-    null body.
+    Spark lists empty files but does not scan them. They are restored, with a null body, by a join
+    of its own listing with the scanned paths, which moves no content.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
     escaped = F.replace(F.regexp_replace("uri", r"\A(\w+):///", "$1:/"), F.lit("+"), F.lit("%2B"))
-    contents = files.select(
-        F.col("path").alias("object_key"),
-        F.col("modificationTime").alias("modified_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-    )
-    keys = listing.select(F.url_decode(escaped).alias("object_key"))
-    return keys.join(contents, "object_key", "full")
+    listed = listed_files(files).select(F.url_decode(escaped).alias("object_key"))
+    scanned = files.select("path", "modificationTime", "content").toDF(*schemas.BINARY_FILE.names)
+    return scanned.unionByName(listed.join(scanned, "object_key", "anti"), allowMissingColumns=True)
 
 
-def read_symbol(table: Table, symbol: str) -> DataFrame:
-    """One symbol's rows. Further filters on year, day or hour prune more partitions."""
-    rows = table.read().where(F.col("symbol") == symbol)
-    if "symbol_bucket" in table.layout.partition_by:
-        return rows.where(F.col("symbol_bucket") == layouts.symbol_bucket(F.lit(symbol)))
-    return rows
+def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``read_binary_files``, with each body as text."""
+    text = F.make_valid_utf8(F.col("body").cast("string"))
+    return read_binary_files(spark, folder).withColumn("body", text)
 
 
 def read_raw_bar(spark: SparkSession, location: str, symbol: str, day: date) -> DataFrame:
     """The Bronze record of one symbol and day, read from the one partition that can hold it."""
-    records = read_symbol(Table(spark, location, layouts.BRONZE_PRICES), symbol)
+    records = Table(spark, location, layouts.BRONZE_PRICES).read_symbol(symbol)
     return records.where((F.col("bar_month") == day.replace(day=1)) & (F.col("bar_date") == day))
 
 
 def read_sector(spark: SparkSession, location: str, sector: str | None) -> DataFrame:
     """One sector's rows of the Gold portfolio table."""
     wanted = F.lit(sector).cast("string")
-    rows = Table(spark, location, layouts.GOLD_PORTFOLIO).read()
+    rows = read_stored(spark, location, layouts.GOLD_PORTFOLIO)
     in_folder = F.col("sector_folder") == layouts.sector_folder(wanted)
     return rows.where(in_folder & F.col("sector").eqNullSafe(wanted))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of files a stream takes at once, which by default follows the cores."""
+    by_cores = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(by_cores)))
+
+
 def stream_files(
-    spark: SparkSession,
-    location: str,
-    schema: StructType,
-    file_format: str = "parquet",
-    bytes_per_batch: int | None = None,
+    spark: SparkSession, location: str, schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:
-    """Follow the files that arrive in a folder, or those appended to a stored table.
-
-    A table's rewrites, such as compaction, are not followed. An append that was interrupted and
-    repeated is seen twice.
-    """
+    """Follow the files that arrive in a folder, oldest first and in batches of bounded size."""
     reader = spark.readStream.format(file_format).schema(schema)
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     if StoragePath(spark, location).is_file():
         # Spark follows folders and patterns only, so a lone file is named by a pattern.
         folder, separator, name = location.rpartition("/")
         location = f"{folder}{separator}{{{name}}}"
-    elif _holds_table(spark, location):
-        location = f"{location}/data/write=append-*"
-    return reader.option("recursiveFileLookup", True).load(location)
+    return reader.load(location, recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes(spark))
 
 
 def _from_day(rows: DataFrame, first: date, day: Column, partition: str) -> DataFrame:
     """Keep rows by their ``day``. The ``partition`` column prunes folders where there are any."""
     may_be_recent = F.col(partition).isNull() | (F.col(partition) >= first)
     return rows.where(may_be_recent & (day >= first))
-
-
-def _holds_table(spark: SparkSession, location: str) -> bool:
-    folder = StoragePath(spark, location)
-    return (folder / "versions").exists() or bool(folder.glob("data/write=*"))

@@ -1,20 +1,22 @@
 """Partitioned folders of files that change all at once: write first, then publish.
 
 Overwriting files in place can lose rows when a job stops halfway, and cannot read what it replaces.
-So every write goes through Spark's ordinary file writer into a new folder, and becomes visible
-when a small version file lists the folders that now make up the table::
+So Spark's ordinary writer puts every write into folders of its own, below the partitions, and these
+count once a file of the write's name exists::
 
-    <location>/data/write=<id>/year=2024/month=10/part-00000.parquet
-    <location>/versions/00000007.json
+    <location>/data/year=2024/month=10/write=<time>_<id>.replace/part-00000.parquet
+    <location>/versions/<time>_<id>
 
-Stored files are never changed or removed, which keeps earlier versions readable. A table takes
-one writer at a time.
+A partition holds its latest ``replace`` folder and the ``add`` folders since. Files are never
+changed or removed, which keeps earlier versions readable. A table takes one writer at a time.
 """
 
 import json
+import math
+import re
 import uuid
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import cached_property
 from typing import NamedTuple, Self
@@ -24,282 +26,259 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from candlewick.schemas import SchemaError, conform, empty_frame, required_columns
-from candlewick.session import cached
-from candlewick.sources.filesystem import StoragePath, Usage
+from candlewick.schemas import INT, conform, empty_frame
+from candlewick.sources.filesystem import StoragePath
+from candlewick.sources.store import (
+    CATALOG_PREFIX,
+    EVERYTHING,
+    Draft,
+    Partition,
+    Store,
+    TableNotFound,
+    completeness,
+    partition_value,
+    require_complete,
+)
 
-Partition = tuple[str, ...]
+BUCKETS_SETTING = "spark.candlewick.symbolBuckets"
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-class TableNotFound(LookupError):
-    """Nothing had been published at a location, or not by the instant asked for."""
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How a table is stored.
-
-    ``rebalance`` shuffles rows into well-sized files before a write, splitting large partitions.
-    Tables whose rows already arrive clustered turn it off. A table with only a few partitions per
-    write splits each into ``shards`` by its first sort column, to keep more tasks busy.
-    """
-
-    schema: StructType
-    partition_by: tuple[str, ...] = ()
-    sort_by: tuple[str, ...] = ()
-    file_format: str = "parquet"
-    rebalance: bool = True
-    shards: int = 1
-
-    def balanced(self, rows: DataFrame) -> DataFrame:
-        """The rows, spread over tasks as this layout's files should be."""
-        if not self.rebalance:
-            return rows
-        if self.shards == 1:
-            return rows.hint("rebalance", *self.partition_by)
-        sharded = rows.withColumn("_shard", F.pmod(F.hash(self.sort_by[0]), self.shards))
-        return sharded.hint("rebalance", *self.partition_by, "_shard").drop("_shard")
+_BUCKETS_FILE = "settings/symbol_buckets"
+_CORES_PER_BUCKET = 8
+_TIME_FORMAT = "%Y%m%dT%H%M%S%f"
 
 
 class MicroBatch(NamedTuple):
-    """Identifies one batch of one stream, so that a repeat of it can be recognised."""
-
-    stream: str
-    number: int
+    """The ``name`` of a stream's batch, and whether a stop may have interrupted it before."""
 
+    name: str
+    may_repeat: bool = True
 
-class Draft(NamedTuple):
-    """Rows that are written but not yet visible to readers."""
 
-    folders: tuple[str, ...]
-    row_count: int
-
-
-@dataclass(frozen=True)
-class Version:
-    """One published state of a table. ``batches`` has the last batch taken from each stream."""
-
-    number: int
-    time: datetime
-    schema: StructType
-    folders: tuple[str, ...] = ()
-    batches: dict[str, int] = field(default_factory=dict)
-
-    def to_json(self) -> str:
-        encoded = {"time": self.time.isoformat(), "schema": self.schema.jsonValue()}
-        return json.dumps({**vars(self), **encoded})
-
-    @classmethod
-    def from_json(cls, text: str) -> Self:
-        stored = json.loads(text)
-        time, schema = datetime.fromisoformat(stored["time"]), StructType.fromJson(stored["schema"])
-        return cls(stored["number"], time, schema, tuple(stored["folders"]), stored["batches"])
+def holds_table(spark: SparkSession, location: str) -> bool:
+    """Whether a folder was written by ``Table``, even if nothing was published."""
+    return (StoragePath(spark, location) / _BUCKETS_FILE).exists()
 
 
 def partition_of(folder: str) -> Partition:
     """The partition values, as text, in the path of one of a table's folders."""
-    return tuple(unquote(part.split("=", 1)[1]) for part in folder.split("/")[1:])
+    return tuple(unquote(part.split("=", 1)[1]) for part in folder.split("/")[:-1])
+
 
+def symbol_bucket(count: int, symbol: Column | str = "symbol") -> Column:
+    """Which of ``count`` buckets a symbol belongs to."""
+    return F.pmod(F.hash(symbol), F.lit(count))
 
-def partition_value(column: Column) -> Column:
-    """A partition column as the text that ``partition_of`` gives for it."""
-    return F.coalesce(F.nullif(column.cast("string"), F.lit("")), F.lit(_NULL_PARTITION))
+
+def bucket_count(spark: SparkSession, setting: StoragePath) -> int:
+    """The count that a table's ``setting`` file holds, or else the one for new tables."""
+    if setting.exists():
+        return int(setting.read_text())
+    by_cores = math.ceil(spark.sparkContext.defaultParallelism / _CORES_PER_BUCKET)
+    return int(spark.conf.get(BUCKETS_SETTING, str(by_cores)))
 
 
 @dataclass(frozen=True)
-class Table:
-    """A stored table. Every write creates it if absent and returns the number of rows written.
+class Table(Store):
+    """A table in a folder. Frames that were read from it stay the same after later writes.
 
-    Given a ``batch``, it ignores a write if it has already taken one from that batch.
+    Given a ``batch``, it names a write after that, and so recognises a repeat.
     """
 
-    spark: SparkSession
-    location: str
-    layout: Layout
     batch: MicroBatch | None = None
 
+    def __post_init__(self) -> None:
+        if self.location.startswith(CATALOG_PREFIX):
+            raise ValueError(f"this job needs a folder, not {self.location}")
+
     def as_given(self) -> Self:
         """This table, writing one file per task and partition without rebalancing first."""
         return replace(self, layout=replace(self.layout, rebalance=False))
 
     def exists(self) -> bool:
-        """Whether anything was published here, if only an empty table."""
-        return self._versions.count_children() > 0
-
-    def versions(self) -> list[Version]:
-        """Every published version, oldest first."""
-        return [self._version(n + 1) for n in range(self._versions.count_children())]
-
-    def folders(self, partitions: Collection[Partition] | None = None) -> list[str]:
-        """The folders that now make up the table, or the given partitions of it."""
-        folders = self._latest().folders
-        return [f for f in folders if partitions is None or partition_of(f) in partitions]
-
-    def usage(self, folder: str) -> Usage:
-        """The files in one of the table's folders."""
-        return (self._data / folder).usage()
-
-    def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that ``rows`` belong to."""
-        values = [partition_value(F.col(name)) for name in self.layout.partition_by]
-        return set(map(tuple, rows.select(values).distinct().collect())) if values else {()}
-
-    def read(self) -> DataFrame:
-        """The latest version. The frame stays valid, and unchanged, after later writes."""
-        latest = self._latest()
-        if not latest.number:
-            raise TableNotFound(self.location)
-        return self._scan(latest.folders, latest.schema)
-
-    def read_folders(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in some folders, published or not."""
-        return self._scan(folders, self._latest().schema)
-
-    def read_partitions(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The rows in some partitions, or in all; none if the table is absent."""
-        return self.read_folders(self.folders(partitions))
-
-    def version_at(self, instant: datetime) -> Version:
+        return self._path("versions").exists()
+
+    def schema(self) -> StructType:
+        settings = self._path("settings")
+        added = [json.loads((settings / name).read_text()) for name in settings.glob("column-*")]
+        added = [field for field in added if field["name"] not in self.layout.schema.names]
+        return StructType([*self.layout.schema, *map(StructField.fromJson, added)])
+
+    def versions(self) -> list[datetime]:
+        """The time of every published version, oldest first."""
+        return list(map(_time_of, self._path("versions").glob("*")))
+
+    def last_written(self) -> datetime | None:
+        return max(self.versions(), default=None)
+
+    def version_at(self, instant: datetime) -> datetime:
         """The latest version dated at or before ``instant``."""
-        for number in range(self._versions.count_children(), 0, -1):
-            version = self._version(number)
-            if version.time <= instant:
-                return version
-        raise TableNotFound(f"{self.location} as of {instant}")
-
-    def read_version(self, version: Version) -> DataFrame:
-        """The rows of one version, under the schema that it had."""
-        return self._scan(version.folders, version.schema)
-
-    def retired_folders(self, keep_since: datetime) -> list[str]:
-        """Paths of the once published folders that no read as of ``keep_since`` or later needs."""
-        oldest_kept = self.version_at(keep_since)
-        earlier = {f for n in range(1, oldest_kept.number) for f in self._version(n).folders}
-        return [f"{self._data}/{f}" for f in sorted(earlier.difference(oldest_kept.folders))]
-
-    def append(self, rows: DataFrame) -> int:
-        """Add rows, leaving the stored ones as they are."""
-        return self._write(rows, lambda draft: (), kind="append")
-
-    def overwrite(self, rows: DataFrame, time: datetime | None = None) -> int:
-        """Replace all rows. ``time`` dates the new version, which is otherwise dated now."""
-        return self._write(rows, lambda draft: self.folders(), time=time)
-
-    def overwrite_partitions(self, rows: DataFrame) -> int:
-        """Replace the partitions present in ``rows`` and leave the files of all others alone."""
-        return self._write(rows, lambda draft: self.folders(set(map(partition_of, draft.folders))))
-
-    def replace_partitions(self, partitions: Collection[Partition], rows: DataFrame) -> int:
-        """Drop the given partitions and add ``rows``, wherever those belong."""
-        return self._write(rows, lambda draft: self.folders(partitions))
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
-        """Rewrite only the partitions that ``rows`` touch, as ``combine(stored, rows)``."""
-        if not self.exists():
-            return self.overwrite(combine(self.read_partitions(), rows))
-        with cached(rows):
-            touched = self.partitions_of(rows)
-            return self.replace_partitions(touched, combine(self.read_partitions(touched), rows))
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> int:
-        """Add ``rows`` in place of stored rows with the same key, which must fix the partition."""
-
-        def prefer_new(stored: DataFrame, new: DataFrame) -> DataFrame:
-            kept = stored.join(new, list(key), "left_anti")
-            return kept.unionByName(new, allowMissingColumns=True)
-
-        return self.merge(rows, prefer_new)
-
-    def add_column(self, name: str, kind: DataType) -> None:
-        """Add an optional column without touching stored files, whose rows read it as null."""
-        latest = self._latest()
-        if name not in latest.schema.names:
-            wider = StructType([*latest.schema, StructField(name, kind)])
-            self._commit(replace(latest, schema=wider))
-        elif latest.schema[name].dataType != kind:
-            raise SchemaError(f"column {name} exists with another type")
-
-    def write_draft(self, rows: DataFrame, kind: str = "rewrite") -> Draft:
-        """Write rows without showing them to readers, refusing rows that break the schema."""
-        layout, schema = self.layout, self._latest().schema
-        tally, required = Observation(), required_columns(schema)
-        counters = [F.count(column).alias(column) for column in ("*", *required)]
-        rows = layout.balanced(conform(rows, schema)).observe(tally, *counters)
-        if layout.sort_by:
-            rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
-        name = f"write={kind}-{uuid.uuid4().hex}"
-        writer = rows.write.format(layout.file_format).partitionBy(*layout.partition_by)
-        writer.save(f"{self._data}/{name}")
-
-        pattern = "/".join([name, *(f"{column}=*" for column in layout.partition_by)])
-        folders = tuple(self._data.glob(pattern))
-        # Spark drops the observation along with a plan that it finds to be empty.
-        counts = tally.get or self._scan(folders, schema).agg(*counters).first().asDict()
-        incomplete = [column for column in required if counts[column] < counts["*"]]
-        if incomplete:
-            raise SchemaError(f"null in required columns: {', '.join(incomplete)}")
-        return Draft(folders if counts["*"] else (), counts["*"])
-
-    def publish(self, draft: Draft, dropped: Collection[str], time: datetime | None = None) -> None:
-        """In one step, show readers the draft in place of the ``dropped`` folders."""
-        latest = self._latest()
-        kept = sorted(set(latest.folders).difference(dropped))
-        batches = latest.batches | ({self.batch.stream: self.batch.number} if self.batch else {})
-        self._commit(replace(latest, folders=(*kept, *draft.folders), batches=batches), time)
-
-    def _write(
+        earlier = [time for time in self.versions() if time <= instant]
+        if not earlier:
+            raise TableNotFound(f"{self.location} as of {instant}")
+        return earlier[-1]
+
+    def partition_columns(self) -> dict[str, Column]:
+        bucket = {"symbol_bucket": symbol_bucket(self._buckets)} if self.layout.bucketed else {}
+        return super().partition_columns() | bucket
+
+    def read_partitions(self, partitions: Collection[Partition] = EVERYTHING) -> DataFrame:
+        return self._scan(self._published_folders(partitions))
+
+    def read_as_of(self, instant: datetime) -> DataFrame:
+        """The rows of the version that was the latest at ``instant``."""
+        return self._scan(self._published_folders(EVERYTHING, self.version_at(instant)))
+
+    def read_symbol(self, symbol: str) -> DataFrame:
+        """One symbol's rows, from its bucket alone. Filters on time prune more partitions."""
+        wanted = F.col("symbol") == symbol
+        if self.layout.bucketed:
+            wanted &= F.col("symbol_bucket") == symbol_bucket(self._buckets, F.lit(symbol))
+        return self._scan(self._published_folders(EVERYTHING), wanted)
+
+    def files(self) -> DataFrame:
+        """The ``partition`` and the ``length`` of each file that the table now consists of."""
+        paths = [f"{self.location}/data/{name}" for name in self._published_folders(EVERYTHING)]
+        files = self.spark.read.format("binaryFile").load(paths)
+        depth = len(self.partition_columns())
+        folders = F.slice(F.split("path", "/"), -depth - 2, depth)
+
+        def value(folder: Column) -> Column:
+            escaped = F.substring_index(folder, "=", -1)
+            return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+        return files.select(F.transform(folders, value).alias("partition"), "length")
+
+    def replace_partitions(self, partitions: Collection[Partition] | None, rows: DataFrame) -> int:
+        batch = self.batch
+        if batch and batch.may_repeat and self._path("versions").glob(f"*_{batch.name}"):
+            return 0
+        return super().replace_partitions(partitions, rows)
+
+    def write_draft(
         self,
         rows: DataFrame,
-        superseded: Callable[[Draft], Collection[str]],
-        kind: str = "rewrite",
+        replacing: Collection[Partition] | None,
         time: datetime | None = None,
-    ) -> int:
-        if self.batch and self._latest().batches.get(self.batch.stream, -1) >= self.batch.number:
-            return 0
-        draft = self.write_draft(rows, kind)
-        self.publish(draft, superseded(draft), time)
-        return draft.row_count
-
-    def _commit(self, changed: Version, time: datetime | None = None) -> None:
-        if time and time < changed.time:
-            raise ValueError(f"a version dated {time} cannot follow one dated {changed.time}")
-        version = replace(changed, number=changed.number + 1, time=time or datetime.now(UTC))
-        drafts = StoragePath(self.spark, f"{self.location}/drafts")
-        self._version_file(version.number).create_whole(version.to_json(), drafts)
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        is_news: bool = True,
+    ) -> Draft:
+        """``time`` backdates the version. Streams that follow the table skip what is not news."""
+        now = datetime.now(UTC)
+        if time and not (self.last_written() or time) <= time <= now:
+            raise ValueError(f"a version dated {time} cannot follow the earlier ones now")
+        name = f"{_stamp(time or now)}_{self.batch.name if self.batch else uuid.uuid4().hex}"
+        replaces = replacing is None or len(replacing) > 0
+        row_count, folders = self._write(rows, f"{name}.{'replace' if replaces else 'add'}")
+        if replacing is None:
+            replacing = {partition_of(f)[: len(self.layout.partition_by)] for f in folders}
+        if replaces:
+            folders = self._replace_exactly(replacing, name, folders)
+        news = folders if is_news else []
+        return Draft(row_count, lambda: self._scan(folders), lambda: self.publish(name, news))
+
+    def publish(self, name: str, news: Sequence[str]) -> None:
+        """In one step, show readers a write and tell streams which folders it brings."""
+        self._create(f"versions/{name}", "\n".join(news))
+
+    def read_news(self, announced: DataFrame) -> DataFrame:
+        """The rows that some writes brought, given the lines of their version files."""
+        return self._scan([line for (line,) in announced.collect()])
+
+    def _write(self, rows: DataFrame, label: str) -> tuple[int, list[str]]:
+        """Write rows into folders named by ``label``. Gives their number and the folders."""
+        layout, schema, partitioning = self.layout, self.schema(), self.partition_columns()
+        if not self._path(_BUCKETS_FILE).exists():
+            self._create(_BUCKETS_FILE, str(self._buckets))
+        rows = conform(rows, schema).withColumns(partitioning)
+        if layout.rebalance:
+            rows = rows.hint("rebalance", *partitioning)
+
+        tally, values = Observation(), [partition_value(F.col(name)) for name in partitioning]
+        partitions = F.collect_set(F.array(*values).cast("array<string>")).alias("_partitions")
+        rows = rows.observe(tally, partitions, *completeness(schema))
+        rows = rows.withColumn("write", F.lit(label))
+        rows = rows.sortWithinPartitions(*partitioning, "write", *layout.sort_by)
+        writer = rows.write.partitionBy(*partitioning, "write")
+        writer.save(f"{self.location}/data", layout.file_format, "append")
+
+        # Spark drops the observation along with a plan that it finds to be empty.
+        if not tally.get:
+            return 0, []
+        require_complete(tally.get, schema)
+        return tally.get["*"], self._folders(set(map(tuple, tally.get["_partitions"])), label)
+
+    def _replace_exactly(
+        self, partitions: Collection[Partition], name: str, folders: list[str]
+    ) -> list[str]:
+        """Have a write empty the ``partitions`` that it has no rows for, and add to all others."""
+
+        def sibling(folder: str, mode: str) -> str:
+            return re.sub("[^/]*$", f"write={name}.{mode}", folder, count=1)
+
+        replacements = {sibling(old, "replace") for old in self._published_folders(partitions)}
+        for absent in replacements.difference(folders):
+            self._path(f"data/{absent}").make_folder()
+        strays = {own: sibling(own, "add") for own in folders if not _is_within(own, partitions)}
+        for own, added in strays.items():
+            self._path(f"data/{own}").move_to(self._path(f"data/{added}"))
+        return [strays.get(own, own) for own in folders]
+
+    def _folders(self, partitions: Collection[Partition], label: str = "*") -> list[str]:
+        """The folders of some partitions, published or not, found without listing the others."""
+        if not partitions:
+            return []
+        levels = []
+        for level, column in enumerate(self.partition_columns()):
+            values = {own[level] if level < len(own) else "*" for own in partitions}
+            patterns = {re.sub(r"[^\w.-]+", "*", value) for value in values}
+            levels.append(f"{column}={{{','.join(patterns)}}}")
+        found = self._path("data").glob("/".join([*levels, f"write={label}"]))
+        return [folder for folder in found if _is_within(folder, partitions)]
+
+    def _published_folders(
+        self, partitions: Collection[Partition], as_of: datetime | None = None
+    ) -> list[str]:
+        names = self._path("versions").glob("*") if partitions else []
+        published = {name for name in names if as_of is None or _time_of(name) <= as_of}
+        current: dict[str, list[str]] = {}
+        for folder in self._folders(partitions) if published else []:
+            parent, _, label = folder.rpartition("write=")
+            name, mode = label.split(".")
+            if name in published:
+                current[parent] = [*current.get(parent, []), folder] if mode == "add" else [folder]
+        return [folder for own in current.values() for folder in own]
+
+    def _scan(self, folders: Sequence[str], wanted: Column | str = "true") -> DataFrame:
+        schema, data = self.schema(), f"{self.location}/data"
         if not folders:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.format(self.layout.file_format).schema(schema)
-        paths = [f"{self._data}/{folder}" for folder in folders]
-        return reader.option("basePath", str(self._data)).load(paths).select(schema.names)
-
-    def _latest(self) -> Version:
-        number = self._versions.count_children()
-        if not number:
-            return Version(0, datetime.min.replace(tzinfo=UTC), self.layout.schema)
-        return self._version(number)
-
-    def _version(self, number: int) -> Version:
-        if number not in self._known_versions:
-            text = self._version_file(number).read_text()
-            self._known_versions.clear()
-            self._known_versions[number] = Version.from_json(text)
-        return self._known_versions[number]
-
-    def _version_file(self, number: int) -> StoragePath:
-        return self._versions / f"{number:08d}.json"
+        bucket = [StructField("symbol_bucket", INT)] if self.layout.bucketed else []
+        paths = [f"{data}/{folder}" for folder in folders]
+        reader = self.spark.read.schema(StructType([*schema, *bucket])).option("basePath", data)
+        return reader.load(paths, self.layout.file_format).where(wanted).select(schema.names)
 
-    @cached_property
-    def _known_versions(self) -> dict[int, Version]:
-        return {}
+    def _declare_column(self, name: str, kind: DataType) -> None:
+        field = json.dumps(StructField(name, kind).jsonValue())
+        self._create(f"settings/column-{_stamp(datetime.now(UTC))}", field)
 
-    @cached_property
-    def _versions(self) -> StoragePath:
-        return StoragePath(self.spark, f"{self.location}/versions")
+    def _create(self, name: str, text: str) -> None:
+        self._path(name).create_whole(text, drafts=self._path("settings"))
+
+    def _path(self, name: str) -> StoragePath:
+        return StoragePath(self.spark, f"{self.location}/{name}")
 
     @cached_property
-    def _data(self) -> StoragePath:
-        return StoragePath(self.spark, f"{self.location}/data")
+    def _buckets(self) -> int:
+        return bucket_count(self.spark, self._path(_BUCKETS_FILE))
+
+
+def _is_within(folder: str, partitions: Collection[Partition]) -> bool:
+    own = partition_of(folder)
+    return any(own[:length] in partitions for length in range(len(own) + 1))
+
+
+def _stamp(time: datetime) -> str:
+    return time.astimezone(UTC).strftime(_TIME_FORMAT)
+
+
+def _time_of(name: str) -> datetime:
+    return datetime.strptime(name.partition("_")[0], _TIME_FORMAT).replace(tzinfo=UTC)

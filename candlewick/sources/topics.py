@@ -65,9 +65,8 @@ class KafkaTopic:
         return from_kafka_records(records)
 
     def in_sending_order(self, rows: DataFrame) -> DataFrame:
-        """A broker numbers messages as they come, so each partition needs a single sender."""
-        senders = rows.repartitionById(self.partitions, "topic_partition")
-        return senders.sortWithinPartitions(*MESSAGE_POSITION)
+        """A broker numbers messages as they come, so each symbol needs a single sender."""
+        return rows.repartition("symbol").sortWithinPartitions("msg_offset")
 
     def send(self, messages: DataFrame) -> None:
         """Add messages to the topic. A retried task sends copies, which Silver removes."""

@@ -1,17 +1,18 @@
 """Live aggregates of the tick stream.
 
 Each table is updated after every batch, open intervals included, by rewriting only the hours or
-days that the batch touches.
+days that the batch touches. A job keeps the ticks that it has counted in a table of its own,
+``seen``, to recognise their copies.
 """
 
-from datetime import timedelta
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.functions.numbers import is_positive
-from candlewick.functions.times import HOUR, floor_time, utc_date
+from candlewick.functions.times import HOUR, MINUTE, floor_time, utc_date
 from candlewick.operators import tick_bars
 from candlewick.operators.quality import pass_or_fail
 from candlewick.operators.sectors import with_sector
@@ -23,27 +24,25 @@ from candlewick.operators.ticks import (
     venue,
     with_event_time,
 )
-from candlewick.schemas import DATE, DOUBLE, INT, LONG, PRICE_COLUMNS, TEXT, TIME, declare
-from candlewick.sources.layouts import BY_HOUR, COMPANY_DIMENSION, with_hour
+from candlewick.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, declare
+from candlewick.sources.layouts import (
+    BY_HOUR,
+    COMPANY_DIMENSION,
+    LIVE_BARS,
+    SILVER_TICKS,
+    with_hour,
+)
 from candlewick.sources.readers import read_stored
-from candlewick.sources.table import Layout, MicroBatch, Table, partition_of
-from candlewick.streaming.live_ticks import LANDING_DISORDER, first_arrivals, watermark_delay
+from candlewick.sources.store import Layout
+from candlewick.sources.table import MicroBatch, Table
+from candlewick.streaming.feeds import Feed, follow
+from candlewick.streaming.live_ticks import ARRIVAL, on_time_ticks, remember_ticks
 from candlewick.streaming.runner import StreamRun, start_stream
 
 _TOTALS = {"tick_count": LONG, "volume": LONG, "traded_value": DOUBLE}
 _HOUR = {"event_date": DATE, "event_hour": INT}
-_TRADE = declare({"event_timestamp": TIME, "arrival_id": LONG, "price": DOUBLE})
 _FEED_FAULTS = ("bad_price", "bad_quote", "bad_volume", "late_rows")
 
-LIVE_BARS = Layout(
-    declare(
-        {"symbol": TEXT, "bar_start": TIME}
-        | dict.fromkeys((*PRICE_COLUMNS, "vwap"), DOUBLE)
-        | {**_TOTALS, "first_trade": _TRADE, "last_trade": _TRADE, **_HOUR}
-    ),
-    partition_by=BY_HOUR,
-    sort_by=("symbol", "bar_start"),
-)
 MOVING_VWAP = Layout(
     declare({"symbol": TEXT, "window_start": TIME, **_TOTALS, "vwap": DOUBLE, **_HOUR}),
     partition_by=BY_HOUR,
@@ -72,56 +71,63 @@ FEED_QUALITY = Layout(
 
 
 def keep_bars(
-    raw: DataFrame,
-    run: StreamRun,
-    target: str,
-    disorder: timedelta = LANDING_DISORDER,
-    seconds: int = 60,
+    raw: Feed, run: StreamRun, target: str, seen: str, seconds: int = MINUTE
 ) -> StreamingQuery:
-    """Keep open, high, low, close and volume bars of ``seconds`` each."""
+    """Keep open, high, low, close and volume bars of ``seconds``, which must divide an hour."""
+    if HOUR % seconds:
+        raise ValueError(f"bars of {seconds} seconds do not divide an hour")
 
-    def extend(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return tick_bars.combine_bars(stored.unionByName(new), ["symbol", "bar_start", *BY_HOUR])
+    def store(rows: DataFrame, batch: MicroBatch) -> None:
+        ticks = Table(rows.sparkSession, seen, SILVER_TICKS, batch)
+        remember_ticks(rows, ticks)
+        _rebuild_bars(ticks, on_time_ticks(rows), target, seconds)
 
-    def store(ticks: DataFrame, batch: MicroBatch) -> None:
-        interval = floor_time("event_timestamp", seconds).alias("bar_start")
-        bars = with_hour(tick_bars.build_bars(ticks, interval), "bar_start")
-        Table(ticks.sparkSession, target, LIVE_BARS, batch).merge(bars, extend)
+    return start_stream(raw, store, run)
+
+
+def keep_bars_of_silver(
+    spark: SparkSession, silver: str, run: StreamRun, target: str
+) -> StreamingQuery:
+    """Keep one-minute bars of a Silver tick table, following what it publishes."""
 
-    return start_stream(first_arrivals(raw, disorder), store, run)
+    def store(news: DataFrame, _: MicroBatch) -> None:
+        _rebuild_bars(Table(news.sparkSession, silver, SILVER_TICKS), news, target, MINUTE)
+
+    return start_stream(follow(spark, silver, SILVER_TICKS), store, run)
 
 
 def keep_moving_vwap(
-    raw: DataFrame,
+    raw: Feed,
     run: StreamRun,
     target: str,
-    disorder: timedelta = LANDING_DISORDER,
+    seen: str,
     length: str = "15 minutes",
     slide: str = "5 minutes",
 ) -> StreamingQuery:
     """Keep each symbol's volume-weighted price over overlapping windows."""
 
     def extend(stored: DataFrame, new: DataFrame) -> DataFrame:
-        totals = _added_up(stored, new, ["symbol", "window_start", *BY_HOUR])
+        totals = _added_up(stored, new, ["symbol", "window_start", *BY_HOUR], *_TOTALS)
         return totals.withColumn("vwap", F.col("traded_value") / F.col("volume"))
 
     def store(ticks: DataFrame, batch: MicroBatch) -> None:
         windows = (
-            ticks.groupBy("symbol", F.window("event_timestamp", length, slide))
+            ticks.where(F.col("volume") > 0)
+            .groupBy("symbol", F.window("event_timestamp", length, slide))
             .agg(*traded_totals())
             .select("symbol", F.col("window.start").alias("window_start"), *_TOTALS)
         )
         table = Table(ticks.sparkSession, target, MOVING_VWAP, batch)
         table.merge(with_hour(windows, "window_start"), extend)
 
-    return start_stream(first_arrivals(raw.where(F.col("volume") > 0), disorder), store, run)
+    return _start_on_new_ticks(raw, store, run, seen)
 
 
 def keep_sessions(
-    raw: DataFrame,
+    raw: Feed,
     run: StreamRun,
     target: str,
-    disorder: timedelta = LANDING_DISORDER,
+    seen: str,
     gap_seconds: int = tick_bars.SESSION_GAP_SECONDS,
 ) -> StreamingQuery:
     """Keep each symbol's bursts of trading, stored by the hour in which they so far end.
@@ -130,74 +136,90 @@ def keep_sessions(
     through one task. Here a batch is first condensed, then joined to the sessions it can reach.
     """
 
+    def hour_of(time: str, shift_seconds: int = 0) -> Column:
+        return F.floor((F.unix_seconds(time) + shift_seconds) / HOUR)
+
     def store(ticks: DataFrame, batch: MicroBatch) -> None:
         table = Table(ticks.sparkSession, target, SESSIONS, batch)
-        earliest = ticks.select(F.unix_seconds(F.min("event_timestamp"))).first()[0]
-        if earliest is None:
+        hours = ticks.select(F.collect_set(hour_of("event_timestamp"))).first()[0]
+        if not hours:
             return
-        first_hour = (earliest - gap_seconds) // HOUR
-        hours = map(partition_of, table.folders())
-        reachable = {hour for hour in hours if int(hour[0]) >= first_hour}
+        reach = hour_of("session_start", -gap_seconds), hour_of("session_end", gap_seconds)
+        first_hour = (min(hours) * HOUR - gap_seconds) // HOUR
+        recent = table.read_partitions().where(F.col("end_hour") >= first_hour)
+        is_reached = F.exists(F.lit(hours), lambda hour: hour.between(*reach))
+        reachable = table.partitions_of(recent.where(is_reached))
+
         stored = table.read_partitions(reachable).drop("end_hour")
         pieces = stored.unionByName(tick_bars.session_pieces(ticks, gap_seconds))
         sessions = tick_bars.join_sessions(pieces, gap_seconds)
-        end_hour = F.floor(F.unix_seconds("session_end") / HOUR)
-        table.replace_partitions(reachable, sessions.withColumn("end_hour", end_hour))
+        table.replace_partitions(reachable, sessions.withColumn("end_hour", hour_of("session_end")))
 
-    return start_stream(first_arrivals(raw, disorder), store, run)
+    return _start_on_new_ticks(raw, store, run, seen)
 
 
 def keep_sector_turnover(
-    raw: DataFrame,
-    run: StreamRun,
-    target: str,
-    dimension: str,
-    disorder: timedelta = LANDING_DISORDER,
+    raw: Feed, run: StreamRun, target: str, seen: str, dimension: str
 ) -> StreamingQuery:
     """Keep hourly traded value by sector. Each batch reads the dimension as it then stands."""
 
     def extend(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return _added_up(stored, new, ["sector", "hour_start", "event_date"])
+        return _added_up(stored, new, ["sector", "hour_start", "event_date"], *_TOTALS)
 
     def store(ticks: DataFrame, batch: MicroBatch) -> None:
         spark, hour = ticks.sparkSession, floor_time("event_timestamp", HOUR).alias("hour_start")
         # Adding up by symbol first keeps a busy symbol from skewing the join.
-        by_symbol = ticks.groupBy("symbol", hour).agg(*traded_totals())
+        by_symbol = ticks.where(F.col("volume") > 0).groupBy("symbol", hour).agg(*traded_totals())
         by_sector = with_sector(by_symbol, read_stored(spark, dimension, COMPANY_DIMENSION))
         dated = by_sector.drop("symbol").withColumn("event_date", utc_date("hour_start"))
         Table(spark, target, SECTOR_TURNOVER, batch).merge(dated, extend)
 
-    return start_stream(first_arrivals(raw.where(F.col("volume") > 0), disorder), store, run)
+    return _start_on_new_ticks(raw, store, run, seen)
 
 
 def monitor_feed(
-    raw: DataFrame,
-    run: StreamRun,
-    target: str,
-    disorder: timedelta = LANDING_DISORDER,
-    length: str = "15 minutes",
+    raw: Feed, run: StreamRun, target: str, seconds: int = 15 * MINUTE
 ) -> StreamingQuery:
     """Keep a control table of faulty rows per venue and stretch of landing time."""
 
-    def store(windows: DataFrame, batch: MicroBatch) -> None:
-        dated = windows.withColumn("landed_date", utc_date("window_start"))
-        table = Table(windows.sparkSession, target, FEED_QUALITY, batch)
-        table.upsert(dated, ["exchange", "window_start"])
-
-    has_bad_price = ~is_positive(F.col("price"))
-    faults = [has_bad_price, ~has_usable_quote(), traded_volume().isNull(), is_late()]
-    counts = [F.count_if(fault).alias(name) for name, fault in zip(_FEED_FAULTS, faults)]
-    windows = (
-        with_event_time(raw)
-        .withWatermark("landed_at", watermark_delay(disorder))
-        .groupBy(venue(), F.window("landed_at", length))
-        .agg(F.count("*").alias("row_count"), *counts)
-        .select("exchange", F.col("window.start").alias("window_start"), "row_count", *_FEED_FAULTS)
-        .withColumn("status", pass_or_fail(F.col("bad_price") == 0))
-    )
-    return start_stream(windows, store, run)
-
-
-def _added_up(stored: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
+    def extend(stored: DataFrame, new: DataFrame) -> DataFrame:
+        key = ["exchange", "window_start", "landed_date"]
+        totals = _added_up(stored, new, key, "row_count", *_FEED_FAULTS)
+        return totals.withColumn("status", pass_or_fail(F.col("bad_price") == 0))
+
+    def store(rows: DataFrame, batch: MicroBatch) -> None:
+        has_bad_price = ~is_positive(F.col("price"))
+        faults = [has_bad_price, ~has_usable_quote(), traded_volume().isNull(), is_late()]
+        counts = [F.count_if(fault).alias(name) for name, fault in zip(_FEED_FAULTS, faults)]
+        windows = (
+            with_event_time(rows)
+            .groupBy(venue(), floor_time("landed_at", seconds).alias("window_start"))
+            .agg(F.count("*").alias("row_count"), *counts)
+            .withColumn("landed_date", utc_date("window_start"))
+        )
+        Table(rows.sparkSession, target, FEED_QUALITY, batch).merge(windows, extend)
+
+    return start_stream(raw, store, run)
+
+
+def _start_on_new_ticks(
+    raw: Feed, store: Callable[[DataFrame, MicroBatch], None], run: StreamRun, seen: str
+) -> StreamingQuery:
+    def sift(rows: DataFrame, batch: MicroBatch) -> None:
+        counted = Table(rows.sparkSession, seen, SILVER_TICKS, batch)
+        remember_ticks(rows, counted, lambda new: store(new, batch))
+
+    return start_stream(raw, sift, run)
+
+
+def _rebuild_bars(ticks: Table, news: DataFrame, target: str, seconds: int) -> None:
+    """Build the hours that ``news`` touches anew, so that neither order nor repeats can matter."""
+    stored = ticks.read_partitions(ticks.partitions_of(news))
+    interval = floor_time("event_timestamp", seconds).alias("bar_start")
+    bars = tick_bars.build_bars(stored, interval, order=("event_timestamp", *ARRIVAL))
+    Table(ticks.spark, target, LIVE_BARS).overwrite_partitions(with_hour(bars, "bar_start"))
+
+
+def _added_up(stored: DataFrame, new: DataFrame, key: list[str], *measures: str) -> DataFrame:
     both = stored.unionByName(new, allowMissingColumns=True)
-    return both.groupBy(key).agg(*[F.sum(name).alias(name) for name in _TOTALS])
+    return both.groupBy(key).agg(*[F.sum(name).alias(name) for name in measures])

@@ -5,8 +5,6 @@ busy symbol would meet in one task. Alerts are published before that memory move
 that is repeated after a stop never derives them from a memory that already includes it.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,10 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 from candlewick.operators import crossed_markets
 from candlewick.operators.microstructure import TRADE_COLUMNS, latest_trades, price_jumps
 from candlewick.operators.ticks import priced_ticks
-from candlewick.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, declare
-from candlewick.sources.layouts import BY_HOUR, with_hour
-from candlewick.sources.table import Layout, MicroBatch, Table
-from candlewick.streaming.live_ticks import LANDING_DISORDER, first_arrivals
+from candlewick.schemas import DOUBLE, LONG, TEXT, TIME, declare
+from candlewick.session import cached
+from candlewick.sources.layouts import SILVER_TICKS, with_hour
+from candlewick.sources.store import Layout
+from candlewick.sources.table import MicroBatch, Table
+from candlewick.streaming.feeds import Feed
+from candlewick.streaming.live_ticks import remember_ticks
 from candlewick.streaming.runner import StreamRun, start_stream
 
 PRICE_JUMPS = Layout(
@@ -29,7 +30,7 @@ PRICE_JUMPS = Layout(
 LATEST_PRICES = Layout(
     declare({"arrival_id": LONG, "symbol": TEXT, "event_timestamp": TIME, "price": DOUBLE}),
     sort_by=("symbol",),
-    rebalance=False,
+    bucketed=True,
 )
 CROSSINGS = Layout(
     declare(
@@ -38,50 +39,41 @@ CROSSINGS = Layout(
         | {"bid": DOUBLE, "ask": DOUBLE, "lag_ms": LONG}
     )
 )
-VENUE_QUOTES = Layout(
-    declare(
-        {"arrival_id": LONG, "symbol": TEXT, "event_timestamp": TIME, "exchange": TEXT}
-        | {"bid": DOUBLE, "ask": DOUBLE, "event_date": DATE, "event_hour": INT}
-    ),
-    partition_by=BY_HOUR,
-)
 
 
 def alert_on_price_jumps(
-    raw: DataFrame, run: StreamRun, target: str, latest_prices: str, min_change: float = 0.05
+    raw: Feed, run: StreamRun, target: str, latest_prices: str, min_change: float = 0.05
 ) -> StreamingQuery:
     """Append an alert for each jump, and keep every symbol's latest trade in ``latest_prices``."""
 
-    def store(trades: DataFrame, batch: MicroBatch) -> None:
-        latest = Table(trades.sparkSession, latest_prices, LATEST_PRICES, batch)
-        known = latest.read_partitions()
-        alerts = price_jumps(trades, known, min_change)
-        Table(trades.sparkSession, target, PRICE_JUMPS, batch).append(alerts)
-        latest.overwrite(latest_trades(known.unionByName(trades)))
+    def store(rows: DataFrame, batch: MicroBatch) -> None:
+        latest = Table(rows.sparkSession, latest_prices, LATEST_PRICES, batch)
+        with cached(priced_ticks(rows).select(*TRADE_COLUMNS)) as trades:
+            touched = latest.partitions_of(trades)
+            known = latest.read_partitions(touched)
+            alerts = price_jumps(trades, known, min_change)
+            Table(rows.sparkSession, target, PRICE_JUMPS, batch).append(alerts)
+            latest.replace_partitions(touched, latest_trades(known.unionByName(trades)))
 
-    return start_stream(priced_ticks(raw).select(*TRADE_COLUMNS), store, run)
+    return start_stream(raw, store, run)
 
 
-def alert_on_crossed_markets(
-    raw: DataFrame,
-    run: StreamRun,
-    target: str,
-    quotes: str,
-    disorder: timedelta = LANDING_DISORDER,
-) -> StreamingQuery:
-    """Append each crossing once its second quote arrives. Earlier quotes are kept in ``quotes``."""
+def alert_on_crossed_markets(raw: Feed, run: StreamRun, target: str, seen: str) -> StreamingQuery:
+    """Append each crossing once its second quote arrives. Earlier quotes are kept in ``seen``."""
+
+    def store(rows: DataFrame, batch: MicroBatch) -> None:
+        quotes = Table(rows.sparkSession, seen, SILVER_TICKS, batch)
+
+        def alert(new: DataFrame) -> None:
+            earlier = None
+            if quotes.exists():
+                time, lag = F.unix_millis("event_timestamp"), crossed_markets.MAX_LAG_MS
+                reach = new.select(F.explode(F.array(time - lag, time + lag)).alias("reach"))
+                hours = quotes.partitions_of(with_hour(reach, F.timestamp_millis("reach")))
+                earlier = crossed_markets.quotes_near(quotes.read_partitions(hours), new)
+            with crossed_markets.crossed_quotes(new, earlier) as crossings:
+                Table(rows.sparkSession, target, CROSSINGS, batch).append(crossings)
 
-    def store(new: DataFrame, batch: MicroBatch) -> None:
-        seen = Table(new.sparkSession, quotes, VENUE_QUOTES, batch)
-        earlier = None
-        if seen.exists():
-            time, lag = F.unix_millis("event_timestamp"), crossed_markets.MAX_LAG_MS
-            reach = new.select(F.explode(F.array(time - lag, time + lag)).alias("reach"))
-            hours = seen.partitions_of(with_hour(reach, F.timestamp_millis("reach")))
-            earlier = crossed_markets.quotes_near(seen.read_partitions(hours), new)
-        with crossed_markets.crossed_quotes(new, earlier) as crossings:
-            Table(new.sparkSession, target, CROSSINGS, batch).append(crossings)
-        seen.append(with_hour(new, "event_timestamp"))
+        remember_ticks(rows.where(crossed_markets.is_venue_quote()), quotes, alert)
 
-    quoted = first_arrivals(raw.where(crossed_markets.is_venue_quote()), disorder)
-    return start_stream(quoted.select(*crossed_markets.QUOTE_COLUMNS), store, run)
+    return start_stream(raw, store, run)

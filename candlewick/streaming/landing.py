@@ -1,64 +1,79 @@
-"""Ticks on their way in: from the topic to Bronze, and from Bronze to Silver."""
+"""Ticks on their way in: from the topic to Bronze, and from Bronze to Silver.
 
-from datetime import timedelta
+Landing only appends, so it is left to Spark's file sink, whose readers see finished batches only.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from candlewick.functions.avro_files import TICK_SCHEMA
 from candlewick.functions.numbers import is_positive
 from candlewick.functions.times import utc_date
 from candlewick.operators.messages import decode_messages
 from candlewick.operators.ticks import is_late, with_event_time
-from candlewick.schemas import BRONZE_TICK, DEAD_LETTER, REJECTED_TICK, SILVER_TICK
+from candlewick.schemas import DEAD_LETTER, RAW_TICK, REJECTED_TICK
 from candlewick.sources import layouts
-from candlewick.sources.table import MicroBatch, Table
-from candlewick.streaming.live_ticks import LANDING_DISORDER, first_arrivals
+from candlewick.sources.filesystem import StoragePath
+from candlewick.sources.table import MicroBatch, Table, bucket_count, symbol_bucket
+from candlewick.streaming.feeds import Feed
+from candlewick.streaming.live_ticks import remember_ticks
 from candlewick.streaming.runner import StreamRun, start_stream
 
-_MAX_TOPIC_PARTITIONS = 2**16
+_AVRO_OPTIONS = {"avroSchema": TICK_SCHEMA, "compression": "deflate"}
 
 
 def land_ticks(
-    messages: DataFrame, run: StreamRun, bronze: str, dead_letters: str
-) -> StreamingQuery:
-    """Append decoded ticks to Bronze by the hour of their event, and set other messages aside.
+    messages: DataFrame, run: StreamRun, bronze: str, dead_letters: str, avro: bool = False
+) -> list[StreamingQuery]:
+    """Append decoded ticks to Bronze by event hour and symbol, and set other messages aside.
 
-    A tick's ``arrival_id`` rises with its offset, and so with its order within its symbol.
+    A tick's ``landed_at`` is its message's ``broker_time``, so a backlog makes no tick late. With
+    ``avro`` the files are containers of just the tick fields, for other tools and the import.
     """
+    folder = StoragePath(messages.sparkSession, bronze)
+    setting = folder / layouts.LANDING_BUCKETS_FILE
+    buckets = bucket_count(messages.sparkSession, setting)
+    if not setting.exists():
+        setting.create_whole(str(buckets), drafts=folder)
 
-    def store(decoded: DataFrame, batch: MicroBatch) -> None:
-        spark, is_tick = decoded.sparkSession, F.col("status") == "OK"
-        offset = F.try_multiply("msg_offset", F.lit(_MAX_TOPIC_PARTITIONS))
-        place = offset + F.col("topic_partition")
-        ticks = layouts.stamped(decoded.where(is_tick), "landed_at").withColumn("arrival_id", place)
-        ticks = layouts.with_hour(ticks, F.timestamp_millis("event_timestamp"))
-        Table(spark, bronze, layouts.BRONZE_TICKS, batch).append(ticks.select(BRONZE_TICK.names))
-        unreadable = decoded.where(~is_tick).select(DEAD_LETTER.names)
-        Table(spark, dead_letters, layouts.DEAD_LETTERS, batch).append(unreadable)
-
-    return start_stream(decode_messages(messages), store, run)
-
-
-def feed_silver_ticks(
-    raw: DataFrame,
-    run: StreamRun,
-    silver: str,
-    rejects: str,
-    disorder: timedelta = LANDING_DISORDER,
-) -> StreamingQuery:
+    decoded, is_tick = decode_messages(messages), F.col("status") == "OK"
+    layout, options = (layouts.AVRO_LANDING, _AVRO_OPTIONS) if avro else (layouts.LANDING, {})
+    ticks = (
+        layouts.with_hour(decoded.where(is_tick), F.timestamp_millis("event_timestamp"))
+        .withColumns({"landed_at": F.col("broker_time"), "symbol_bucket": symbol_bucket(buckets)})
+        .select(layout.schema.names)
+        .hint("rebalance", *layout.partition_by)
+    )
+    writer = ticks.writeStream.format(layout.file_format).partitionBy(*layout.partition_by)
+    others = decoded.where(~is_tick).select(DEAD_LETTER.names).writeStream.format("parquet")
+    return [
+        run.part("ticks").start(writer.options(path=bronze, **options)),
+        run.part("dead-letters").start(others.option("path", dead_letters)),
+    ]
+
+
+def archive_ticks(raw: Feed, run: StreamRun, archive: str) -> StreamingQuery:
+    """Copy landed ticks into a Bronze table, which unlike a landing can be compacted."""
+
+    def store(ticks: DataFrame, batch: MicroBatch) -> None:
+        time = F.timestamp_millis("event_timestamp")
+        dated = layouts.with_hour(ticks.select(RAW_TICK.names), time)
+        Table(ticks.sparkSession, archive, layouts.BRONZE_TICKS, batch).append(dated)
+
+    return start_stream(raw, store, run)
+
+
+def feed_silver_ticks(raw: Feed, run: StreamRun, silver: str, rejects: str) -> StreamingQuery:
     """Append each on-time tick once to Silver, and late or badly priced rows to a side table."""
 
     def store(rows: DataFrame, batch: MicroBatch) -> None:
-        spark, is_tick = rows.sparkSession, F.col("reason").isNull()
-        days = {"event_date": utc_date("event_timestamp"), "landed_date": utc_date("landed_at")}
-        rows = layouts.stamped(rows).withColumns(days)
-        ticks = rows.where(is_tick).select(SILVER_TICK.names)
-        Table(spark, silver, layouts.SILVER_TICKS, batch).append(ticks)
-        refused = rows.where(~is_tick).select(REJECTED_TICK.names)
+        spark = rows.sparkSession
+        remember_ticks(rows, Table(spark, silver, layouts.SILVER_TICKS, batch))
+        reason = F.when(~is_positive(F.col("price")), "bad_price").when(is_late(), "late")
+        added = {"reason": reason, "landed_date": utc_date("landed_at")}
+        judged = with_event_time(rows).withColumns(added).select(REJECTED_TICK.names)
+        refused = judged.dropna(subset="reason")
         Table(spark, rejects, layouts.REJECTED_TICKS, batch).append(refused)
 
-    reason = F.when(~is_positive(F.col("price")), "bad_price").when(is_late(), "late")
-    rejected = with_event_time(raw).withColumn("reason", reason).where(F.col("reason").isNotNull())
-    rows = first_arrivals(raw, disorder).unionByName(rejected, allowMissingColumns=True)
-    return start_stream(rows, store, run)
+    return start_stream(raw, store, run)

@@ -1,54 +1,57 @@
-"""The on-time, distinct ticks of a stream of landed rows, with bounded state.
+"""Telling a stream's new ticks from copies, however long after the first a copy comes.
 
-A tick is on time if it lands within an hour of its event. So once the landing clock has moved an
-hour past an event, no further copy of it can be on time and its state can go. ``disorder`` is how
-far a row's landing time may trail that of rows in earlier batches.
+The ticks seen so far lie in a table by the hour of their event. Copies share that hour, so a batch
+is compared with the stored ticks of its own hours only.
 """
 
-import math
-from datetime import timedelta
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.operators.ticks import MAX_LATENESS_SECONDS, is_late, priced_ticks
-from candlewick.schemas import TICK_FIELDS
+from candlewick.operators.ticks import is_late, priced_ticks
+from candlewick.schemas import SILVER_TICK, TICK_FIELDS, conform
+from candlewick.session import cached
+from candlewick.sources import layouts
+from candlewick.sources.table import Table
 
-LANDING_DISORDER = timedelta(minutes=10)
+# The broker's order where ticks came from the topic, and else their ids.
+ARRIVAL = ("position", "arrival_id")
 
 
-def watermark_delay(allowed: timedelta) -> str:
-    """A delay just beyond ``allowed``, since Spark drops a row that is exactly at the watermark."""
-    return f"{math.floor(allowed.total_seconds()) + 1} seconds"
+def on_time_ticks(raw: DataFrame) -> DataFrame:
+    """Priced ticks that landed within an hour of their event, with its hour. Copies stay."""
+    return layouts.with_hour(priced_ticks(raw).where(~is_late()), "event_timestamp")
 
 
-def on_time_ticks(raw: DataFrame, disorder: timedelta = LANDING_DISORDER) -> DataFrame:
-    """Priced ticks that landed on time, copies included, with a watermark on their event time.
+def remember_ticks(
+    raw: DataFrame, seen: Table, use_new: Callable[[DataFrame], object] = lambda _: None
+) -> None:
+    """Add to ``seen`` each on-time tick that it lacks, after handing those to ``use_new``.
 
-    A sender whose clock runs ahead would drag the watermark along and have everyone else's ticks
-    dropped. So ticks dated after their landing are let in, but do not move the watermark.
+    In that order, a batch that is repeated after a stop finds the same ticks new again. A stored
+    tick takes the arrival of any copy that turns out to have come before it.
     """
-    ticks = priced_ticks(raw).where(~is_late())
-    # State compares keys by their bytes, so NaN and zero must each have a single form.
-    ticks = ticks.withColumns(
-        {side: F.nanvl(F.col(side) + 0.0, F.lit(math.nan)) for side in ("bid", "ask")}
-    )
-    is_ahead = F.col("event_timestamp") > F.col("landed_at")
-    delay = watermark_delay(timedelta(seconds=MAX_LATENESS_SECONDS) + disorder)
-    trusted = ticks.where(~is_ahead).withWatermark("event_timestamp", delay)
-    return trusted.unionByName(ticks.where(is_ahead))
-
-
-def first_arrivals(raw: DataFrame, disorder: timedelta = LANDING_DISORDER) -> DataFrame:
-    """Each on-time tick once, in the batch that first brings it, under its lowest ``arrival_id``.
-
-    ``dropDuplicates`` would keep an arbitrary one of the copies that share a batch, and would send
-    them all to one task. An aggregate shrinks a flood of copies before the shuffle.
-    """
-    # Spark fixes the current time per batch, and reuses it when a batch is repeated.
-    seen = on_time_ticks(raw, disorder).withColumn("batch_time", F.current_timestamp())
-    ticks = seen.groupBy(*TICK_FIELDS).agg(
-        F.min("arrival_id").alias("arrival_id"),
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-    )
-    return ticks.where("is_new").select("arrival_id", *TICK_FIELDS)
+    first = [F.min(name).alias(name) for name in ARRIVAL if name in raw.columns]
+    distinct = on_time_ticks(raw).groupBy(*TICK_FIELDS, *layouts.BY_HOUR).agg(*first)
+    with cached(conform(layouts.stamped(distinct), SILVER_TICK)) as ticks:
+        if not seen.exists():
+            use_new(ticks)
+            seen.append(ticks)
+            return
+
+        arrival, known = F.struct(*ARRIVAL), F.col("known")
+        stored = seen.read_partitions(seen.partitions_of(ticks))
+        stored = stored.select(_identity(), arrival.alias("known"))
+        matched = ticks.select("*", _identity()).join(stored, "tick", "left")
+        with cached(matched.where(known.isNull() | (arrival < known))) as news:
+            use_new(news.where(known.isNull()).select(ticks.columns))
+            overtaken = seen.partitions_of(news.where(known.isNotNull()))
+            others = seen.read_partitions(overtaken).select("*", _identity())
+            others = others.join(news, "tick", "left_anti").select(ticks.columns)
+            seen.replace_partitions(overtaken, others.union(news.select(ticks.columns)))
+
+
+def _identity() -> Column:
+    """All fields in a struct, within which null equals null."""
+    return F.struct(*TICK_FIELDS).alias("tick")

@@ -1,90 +1,71 @@
-"""Starting streams that write to stored tables."""
+"""Starting streams. None has keyed state or a watermark, so no row is ever too late."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain, repeat
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from candlewick.session import cached, session_settings
+from candlewick.session import session_settings
 from candlewick.sources.table import MicroBatch
+from candlewick.streaming.feeds import Feed
 
-_WATCH_SECONDS = 30
+_WATCH_SECONDS = 5
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_OFF_HEAP_STATE = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 _BATCH_SETTINGS = {
-    # Stateful streams turn adaptive execution off, but storing a batch needs its skew handling.
     "spark.sql.adaptive.enabled": "true",
     # A batch is kept for seconds, which does not repay compressing it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
-class LateRowsError(RuntimeError):
-    """Rows arrived behind the watermark, so the stream was more out of order than allowed for."""
-
-
 @dataclass(frozen=True)
 class StreamRun:
     """How a stream runs.
 
-    ``progress`` is a shared folder for its offsets and state; a stream started on the same folder
-    resumes. With an ``interval`` such as ``"30 seconds"`` it runs until stopped. Without one it
-    takes what has arrived, and ends. ``partitions`` is the width of its state and shuffles, which
-    is fixed at the first start and defaults to the session's.
+    ``progress`` is a shared folder for its offsets; a stream started on the same folder resumes.
+    With an ``interval`` such as ``"30 seconds"`` it runs until stopped. Without one it takes what
+    has arrived, and ends.
     """
 
     progress: str
     interval: str | None = None
-    partitions: int | None = None
+
+    def part(self, name: str) -> "StreamRun":
+        """The run of one of a job's several streams."""
+        return StreamRun(f"{self.progress}/{name}", self.interval)
+
+    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        return writer.trigger(**trigger).option("checkpointLocation", self.progress).start()
 
 
 def start_stream(
-    rows: DataFrame, store: Callable[[DataFrame, MicroBatch], object], run: StreamRun
+    feed: Feed, store: Callable[[DataFrame, MicroBatch], object], run: StreamRun
 ) -> StreamingQuery:
-    """Hand each batch's new and changed rows to ``store``.
+    """Hand each batch's rows to ``store``.
 
-    Spark records a batch as done only after ``store`` returns, and otherwise repeats it. A table
-    that is given the batch ignores the repeat, which makes the stream exactly-once.
+    Spark records a batch as done only after ``store`` returns, and otherwise repeats it first at
+    the next start. A table that is given the batch ignores the repeat, which makes the stream
+    exactly-once.
     """
+    is_first = chain([True], repeat(False))
+
+    def handle(arrived: DataFrame, number: int) -> None:
+        spark = arrived.sparkSession
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with session_settings(spark, _BATCH_SETTINGS):
+            store(feed.rows_of(arrived, number), MicroBatch(f"{stream}-{number}", next(is_first)))
+
+    return run.start(feed.stream.writeStream.foreachBatch(handle))
+
 
-    def handle(batch_rows: DataFrame, number: int) -> None:
-        spark = batch_rows.sparkSession
-        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or run.progress
-        with session_settings(spark, _BATCH_SETTINGS), cached(batch_rows):
-            # State advances only when the whole batch is computed, even if no table needs it.
-            batch_rows.count()
-            store(batch_rows, MicroBatch(stream, number))
-
-    trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    with session_settings(rows.sparkSession, _stream_settings(rows.sparkSession, run)):
-        return writer.option("checkpointLocation", run.progress).start()
-
-
-def await_end(query: StreamingQuery) -> None:
-    """Wait for a stream to end. If its watermark costs any rows, stop it and say so."""
-    has_ended = False
-    while not has_ended:
-        has_ended = query.awaitTermination(_WATCH_SECONDS)
-        operators = [state for batch in query.recentProgress for state in batch.stateOperators]
-        dropped = sum(state.numRowsDroppedByWatermark for state in operators)
-        if dropped:
+def await_end(*queries: StreamingQuery) -> None:
+    """Wait for streams to end. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(_WATCH_SECONDS) for query in queries]):
+            continue
+    finally:
+        for query in queries:
             query.stop()
-            raise LateRowsError(f"{dropped} rows came too late; allow for more landing disorder")
-
-
-def _stream_settings(spark: SparkSession, run: StreamRun) -> dict[str, str]:
-    """Settings for a new stream. A state store that the session has chosen stays."""
-    # Changed rows are emitted at once, so a batch without input would have nothing to emit.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    if run.partitions:
-        settings["spark.sql.shuffle.partitions"] = str(run.partitions)
-    if spark.conf.get(_STATE_STORE, None) is None:
-        settings |= _OFF_HEAP_STATE
-    return settings

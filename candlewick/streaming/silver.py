@@ -1,39 +1,45 @@
 """Keeping Silver prices and the company dimension current as Bronze records arrive.
 
-No record is ever too late for these tables, so they use no watermark: the stored rows are the
-state.
+The stored rows are the state, so no record is too late. A batch reads and rewrites only the buckets
+of its own symbols.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.jobs.silver_prices import as_silver
 from candlewick.operators import dimension as versions
-from candlewick.operators.cleaning import PRECEDENCE, is_usable_bar, type_bars
+from candlewick.operators.cleaning import PRECEDENCE, clean_bars
 from candlewick.operators.ordering import keep_greatest
 from candlewick.schemas import BAR_KEY, BRONZE_PROFILE
+from candlewick.session import cached
 from candlewick.sources import layouts
-from candlewick.sources.table import Layout, MicroBatch, Table
+from candlewick.sources.store import Layout
+from candlewick.sources.table import MicroBatch, Table
+from candlewick.streaming.feeds import Feed
 from candlewick.streaming.runner import StreamRun, start_stream
 
-PROFILE_ARCHIVE = Layout(BRONZE_PROFILE, ("symbol_bucket",), ("symbol",))
+PROFILE_ARCHIVE = Layout(BRONZE_PROFILE, sort_by=("symbol",), bucketed=True)
 
 
-def keep_silver_prices(raw: DataFrame, run: StreamRun, silver: str) -> StreamingQuery:
-    """Upsert raw bars into the months they touch, by the same precedence as the batch load."""
+def keep_silver_prices(raw: Feed, run: StreamRun, silver: str) -> StreamingQuery:
+    """Upsert raw bars, by the same precedence as the batch load."""
 
     def keep_latest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return keep_greatest(stored.unionByName(new, allowMissingColumns=True), BAR_KEY, PRECEDENCE)
+        rivals, others = (stored.join(new, list(BAR_KEY), how) for how in ("semi", "anti"))
+        contest = rivals.unionByName(new, allowMissingColumns=True)
+        return others.unionByName(keep_greatest(contest, BAR_KEY, PRECEDENCE))
 
-    def store(bars: DataFrame, batch: MicroBatch) -> None:
-        table = Table(bars.sparkSession, silver, layouts.SILVER_PRICES, batch)
-        table.merge(as_silver(bars), keep_latest)
+    def store(records: DataFrame, batch: MicroBatch) -> None:
+        table = Table(records.sparkSession, silver, layouts.SILVER_PRICES, batch)
+        table.merge(as_silver(clean_bars(records)), keep_latest)
 
-    return start_stream(type_bars(raw).where(is_usable_bar()), store, run)
+    return start_stream(raw, store, run)
 
 
 def keep_company_dimension(
-    raw: DataFrame, run: StreamRun, dimension: str, archive: str
+    raw: Feed, run: StreamRun, dimension: str, archive: str
 ) -> StreamingQuery:
     """Rebuild the history of each symbol in a batch from all its profiles, kept in ``archive``.
 
@@ -41,16 +47,18 @@ def keep_company_dimension(
     alone would not be enough to repair the history.
     """
 
-    def store(profiles: DataFrame, batch: MicroBatch) -> None:
-        kept = Table(profiles.sparkSession, archive, PROFILE_ARCHIVE, batch)
+    def store(records: DataFrame, batch: MicroBatch) -> None:
+        kept = Table(records.sparkSession, archive, PROFILE_ARCHIVE, batch)
+        table = Table(records.sparkSession, dimension, layouts.COMPANY_DIMENSION, batch)
+        profiles = records.dropna(subset="symbol")
         kept.append(profiles)
-        symbols = profiles.select("symbol").distinct()
-        archived = kept.read_partitions(kept.partitions_of(profiles))
-        history = archived.join(symbols, "symbol", "left_semi")
-        rebuilt = layouts.stamped(versions.rebuild_versions(versions.standardize_profiles(history)))
-        table = Table(profiles.sparkSession, dimension, layouts.COMPANY_DIMENSION, batch)
-        untouched = table.read_partitions().join(symbols, "symbol", "left_anti")
-        table.overwrite(untouched.unionByName(rebuilt))
-
-    named = raw.dropna(subset="symbol").withColumn("symbol_bucket", layouts.symbol_bucket())
-    return start_stream(named, store, run)
+        with cached(profiles.select("symbol").distinct()) as symbols:
+            archived = kept.read_partitions(kept.partitions_of(symbols))
+            history = versions.standardize_profiles(archived.join(symbols, "symbol", "semi"))
+            rebuilt = layouts.stamped(versions.rebuild_versions(history))
+            open_or_closed = symbols.withColumn("is_current", F.explode(F.lit([True, False])))
+            touched = table.partitions_of(open_or_closed)
+            others = table.read_partitions(touched).join(symbols, "symbol", "anti")
+            table.replace_partitions(touched, others.unionByName(rebuilt))
+
+    return start_stream(raw, store, run)

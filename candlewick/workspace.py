@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +31,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return str(folder)
 
 
+@contextmanager
+def scratch_namespace(spark: SparkSession, label: str) -> Iterator[str]:
+    """The name of a fresh catalog namespace in a scratch folder, kept for a ``with`` block."""
+    name, folder = f"{label}_{uuid.uuid4().hex}", new_folder(spark, label)
+    spark.sql(f"CREATE NAMESPACE {name} LOCATION :folder", {"folder": folder})
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP NAMESPACE {name} CASCADE")
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Cut the lineage of ``rows`` with a written table, which outlives any executor."""
     spark = rows.sparkSession

@@ -12,6 +12,7 @@ from tests.builders import (
     INF,
     NAN,
     OPENING,
+    avro_container,
     avro_tick,
     bar,
     message,
@@ -51,6 +52,7 @@ def datasets(seed: int = 0) -> dict[str, list[dict]]:
         "ohlcv_history": _history(random),
         "company_dim": _with_repeats([_version(random) for _ in range(60)]),
         "dq_history": _with_repeats([_check_result(random, number) for number in range(150)]),
+        "bronze_tick_files": [_tick_file(random, number) for number in range(20)],
     }
 
 
@@ -125,6 +127,16 @@ def _message(random: Random, number: int) -> dict:
     return message(2 * number, random.choice([value, value, broken]), topic_partition=number % 2)
 
 
+def _tick_file(random: Random, number: int) -> dict:
+    datum = avro_tick(tick(0, number * 600_000, symbol=random.choice(SYMBOLS)))
+    body = avro_container([[datum, datum]])
+    return {
+        "object_key": f"bronze/ticks/{number}{random.choice(['.avro'] * 5 + ['.avro.tmp'])}",
+        "modified_at": OPENING,
+        "body": random.choice([body] * 5 + [body[:-1], b"", None]),
+    }
+
+
 def _raw_bar(random: Random) -> dict:
     days = ["2024-10-01", "2024-10-02T23:00:00-05:00", "2024-11-29 00:00:00", "2025-01-31"] * 3
     times = ["2024-10-03T00:00:00", "2024-12-01T00:00:00Z", "2024-11-30T19:00:00.000001-05:00"]

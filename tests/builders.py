@@ -1,7 +1,9 @@
 """Small inputs for tests. Rows are dictionaries, and columns that they leave out are null."""
 
 import hashlib
+import json
 import struct
+import zlib
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -22,6 +24,15 @@ FIRST_DAY = date(2024, 1, 1)
 OPENING = datetime(2025, 1, 27, 14, 30, tzinfo=UTC)
 OPENING_MS = int(OPENING.timestamp()) * 1000
 
+AVRO_FIELDS = {
+    "symbol": "string",
+    "event_timestamp": {"type": "long", "logicalType": "timestamp-millis"},
+    **dict.fromkeys(("price", "bid", "ask"), "double"),
+    "volume": "long",
+    "exchange": "string",
+    "trade_condition": {"type": "enum", "name": "Kind", "symbols": schemas.TRADE_CONDITIONS},
+}
+
 
 def day(number: int) -> date:
     return FIRST_DAY + timedelta(days=number)
@@ -140,3 +151,16 @@ def avro_tick(row: dict) -> bytes:
             avro_long(schemas.TRADE_CONDITIONS.index(row["trade_condition"])),
         ]
     )
+
+
+def avro_container(blocks: list[list[bytes]], fields: dict = AVRO_FIELDS, codec="null") -> bytes:
+    """An Avro file with the given blocks of encoded records."""
+    listed = [{"name": name, "type": kind} for name, kind in fields.items()]
+    schema, sync = json.dumps({"type": "record", "name": "Any", "fields": listed}), b"#" * 16
+    header = map(avro_text, ["avro.schema", schema, "avro.codec", codec])
+    parts = [b"Obj\x01", avro_long(2), *header, avro_long(0), sync]
+    for records in blocks:
+        content = b"".join(records)
+        content = zlib.compress(content, wbits=-15) if codec == "deflate" else content
+        parts += [avro_long(len(records)), avro_text(content), sync]
+    return b"".join(parts)

@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 
 from candlewick import cli
-from candlewick.session import build_session
+from candlewick.session import build_session, session_settings
+from candlewick.sources.table import BUCKETS_SETTING
 from tests import awkward
 from tests.builders import write_datasets
 
@@ -15,7 +16,7 @@ _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseTra
 def pytest_addoption(parser):
     parser.addoption(
         "--datasets",
-        default="sf0.001",
+        default="awkward,empty,sf0.001",
         help="comma-separated data sets to run every query on: awkward, empty, or sample folders",
     )
 
@@ -33,6 +34,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
+        # Listing a few local folders is quicker than starting a job to do it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.driver.extraJavaOptions": _QUICK_JVM,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -64,6 +67,13 @@ def dataset(request, tmp_path_factory) -> str:
     return str(request.getfixturevalue("data_root") / request.param)
 
 
+@pytest.fixture
+def four_buckets(spark):
+    """Gives new tables four buckets, in which the symbols A and B lie apart."""
+    with session_settings(spark, {BUCKETS_SETTING: "4"}):
+        yield
+
+
 @pytest.fixture
 def run_command(spark, monkeypatch):
     """Runs the command line on the tests' own session, and gives its exit code."""

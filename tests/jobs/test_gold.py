@@ -4,10 +4,10 @@ from candlewick import schemas
 from candlewick.jobs import companies, gold, silver_prices
 from candlewick.operators import daily
 from candlewick.sources import layouts
-from candlewick.sources.readers import read_sector, read_symbol
+from candlewick.sources.readers import read_sector
 from candlewick.sources.table import Table
-from tests.builders import bar, bars_of, day, frame, profile, utc
-from tests.support import assert_rows, stopped_at_first_publish
+from tests.builders import bar, bars_of, day, frame, profile, utc, version
+from tests.support import assert_rows, files_of, stopped_at_first_publish
 
 
 def test_a_change_of_sector_reaches_gold_whole_despite_a_stop(spark, tmp_path):
@@ -39,7 +39,7 @@ def test_a_change_of_sector_reaches_gold_whole_despite_a_stop(spark, tmp_path):
     counts = {"Real Estate": 0, "Energy": 2, None: 1}
     portfolio = tables.portfolio.location
     assert {sector: read_sector(spark, portfolio, sector).count() for sector in counts} == counts
-    assert_rows(read_symbol(tables.daily, "A").select("daily_return"), [(None,), (1.0,)])
+    assert_rows(tables.daily.read_symbol("A").select("daily_return"), [(None,), (1.0,)])
 
 
 def test_a_refresh_equals_a_rebuild_and_keeps_unaffected_rows(spark, tmp_path):
@@ -68,3 +68,39 @@ def test_a_refresh_follows_a_reload_that_removed_bars(spark, tmp_path):
     silver_prices.replace_months(bars.where(february_of_a), silver.location)
     gold.refresh_metrics(spark, silver.location, root)
     assert_rows(metrics.read().select(*daily.METRIC_COLUMNS), daily.rolling_metrics(silver.read()))
+
+
+def test_refreshing_all_tables_equals_a_rebuild_and_spares_unrelated_files(
+    spark, tmp_path, four_buckets
+):
+    prices = f"{tmp_path}/prices"
+    dimension = Table(spark, f"{tmp_path}/dimension", layouts.COMPANY_DIMENSION)
+    locations = spark, prices, dimension.location
+    closes = [10 + number * 7 % 5 for number in range(40)]
+    # The windows around A's middle bar reach across two long halts.
+    halted = [*closes, *[None] * 150, 5, *[None] * 150, *closes]
+    silver_prices.replace_months(bars_of(spark, {"A": halted, "B": closes}), prices)
+
+    def set_sector(sector):
+        rows = [version("A", 0, sector=sector), version("B", 0, sector="Energy")]
+        dimension.overwrite(frame(spark, schemas.COMPANY_VERSION, rows))
+
+    def contents(tables):
+        return [table.read() for table in (tables.daily, tables.metrics, tables.portfolio)]
+
+    def assert_refresh_equals_rebuild():
+        refreshed = contents(gold.refresh_gold(*locations, f"{tmp_path}/gold"))
+        rebuilt = contents(gold.silver_to_gold(*locations, f"{tmp_path}/rebuilt"))
+        for now, expected, before in zip(refreshed, rebuilt, built):
+            assert_rows(now.drop("processed_at"), expected.drop("processed_at"))
+            assert files_of(before.where("symbol = 'B'")) < files_of(now)
+
+    set_sector("Energy")
+    built = contents(gold.refresh_gold(*locations, f"{tmp_path}/gold"))
+    revised = [bar("A", 190, 99.0, ingested_at=utc(2025, 6, 1))]
+    silver_prices.upsert_bars(frame(spark, schemas.TYPED_BAR, revised), prices)
+    with stopped_at_first_publish(after=True):
+        gold.refresh_gold(*locations, f"{tmp_path}/gold")
+    assert_refresh_equals_rebuild()
+    set_sector("Mining")
+    assert_refresh_equals_rebuild()

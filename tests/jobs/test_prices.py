@@ -1,11 +1,19 @@
 """Prices from the vendor to Silver. The answers and corrupt files are made up for the tests."""
 
+from pyspark.sql import functions as F
+
 from candlewick import schemas
 from candlewick.jobs import ingestion, silver_prices
+from candlewick.lake import outcomes_of
 from candlewick.sources import layouts
-from candlewick.sources.readers import read_raw_bar, read_raw_bars, read_whole_files
+from candlewick.sources.readers import (
+    read_raw_bar,
+    read_raw_bars,
+    read_raw_profiles,
+    read_whole_files,
+)
 from candlewick.sources.table import Table
-from tests.builders import bar, day, frame, pull, raw_bar, utc
+from tests.builders import bar, bars_of, day, frame, pull, raw_bar, utc
 from tests.support import assert_rows, rows_of, stopped_at_first_publish
 
 
@@ -20,7 +28,7 @@ def silver_table(spark, tmp_path):
 
 
 def test_a_new_pull_replaces_the_same_symbol_and_day_only(spark, tmp_path, caplog):
-    bronze = str(tmp_path)
+    bronze = f"{tmp_path}/bronze"
     first = ingest(spark, bronze, A="2024-01-02,1\n2024-01-03,2", B="2024-01-03,3")
     assert (first.record_count, first.symbols_without_records) == (3, 1)
     assert "C NOT_PULLED" in caplog.text
@@ -30,6 +38,27 @@ def test_a_new_pull_replaces_the_same_symbol_and_day_only(spark, tmp_path, caplo
     assert_rows(read_raw_bar(spark, bronze, "A", day(2)).select("close"), [("9",)])
 
 
+def test_a_new_profile_replaces_that_of_its_symbol_only(spark, tmp_path):
+    bronze = f"{tmp_path}/bronze"
+    watchlist = frame(spark, schemas.WATCHLIST, [{"symbol": symbol} for symbol in "AB"])
+    for sectors in ({"A": "Old", "B": "Kept"}, {"A": "New"}):
+        pulls = [pull(0, name, info=f'{{"sector": "{own}"}}') for name, own in sectors.items()]
+        ingestion.ingest_profiles(frame(spark, schemas.PROFILE_PULL, pulls), watchlist, bronze)
+    stored = read_raw_profiles(spark, bronze).select("symbol", "sector")
+    assert_rows(stored, [("A", "New"), ("B", "Kept")])
+    outcomes = Table(spark, outcomes_of(bronze), layouts.PULL_OUTCOMES).read().where("symbol = 'B'")
+    assert_rows(outcomes.select("outcome", "is_sparse"), [("LANDED", True), ("NOT_PULLED", None)])
+
+
+def test_appending_bars_with_a_new_column_again_changes_nothing(spark, tmp_path):
+    silver = silver_table(spark, tmp_path)
+    silver_prices.replace_months(bars_of(spark, {"A": [1]}), silver.location)
+    for dividend in (0.5, 9.0):
+        newer = bars_of(spark, {"A": [7, 2]}).withColumn("dividends", F.lit(dividend))
+        silver_prices.append_evolving(newer, silver.location)
+        assert_rows(silver.read().select("close", "dividends"), [(1.0, None), (2.0, 0.5)])
+
+
 def test_loading_recent_months_leaves_earlier_ones_alone(spark, tmp_path):
     bronze, silver = f"{tmp_path}/bronze", silver_table(spark, tmp_path)
     ingest(spark, bronze, A="2023-12-29,1\n2024-01-02,2\n2024-01-03,n/a")

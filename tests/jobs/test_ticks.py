@@ -7,9 +7,10 @@ import pytest
 from candlewick import schemas
 from candlewick.jobs import compaction, ticks
 from candlewick.sources import layouts
+from candlewick.sources.readers import read_binary_files
 from candlewick.sources.table import Table
 from candlewick.sources.topics import FolderTopic
-from tests.builders import OPENING, avro_tick, frame, tick
+from tests.builders import OPENING, avro_container, avro_tick, frame, tick
 from tests.support import assert_rows, stopped_at_first_publish
 
 HOUR_MS = 3_600_000
@@ -66,10 +67,33 @@ def test_a_rewrite_that_lost_rows_is_not_published(fragmented, monkeypatch):
 def test_reloading_recent_days_adds_only_their_new_ticks(spark, tmp_path):
     bronze, silver = f"{tmp_path}/bronze", Table(spark, f"{tmp_path}/silver", layouts.SILVER_TICKS)
     next_day = 24 * HOUR_MS
-    ticks.import_ticks(frame(spark, schemas.RAW_TICK, [tick(1), tick(2, next_day)]), bronze)
+    ticks.restore_landed_ticks(frame(spark, schemas.RAW_TICK, [tick(1), tick(2, next_day)]), bronze)
     ticks.ticks_to_silver(spark, bronze, silver.location)
 
     more = [tick(3, 1), tick(4, next_day), tick(5, next_day + 1)]
-    ticks.import_ticks(frame(spark, schemas.RAW_TICK, more), bronze)
+    ticks.restore_landed_ticks(frame(spark, schemas.RAW_TICK, more), bronze)
     ticks.ticks_to_silver(spark, bronze, silver.location, since=OPENING.date() + timedelta(1))
     assert_rows(silver.read().select("arrival_id"), [(1,), (2,), (5,)])
+
+
+def test_importing_files_again_adds_only_new_ones_and_damaged_ones_are_kept(spark, tmp_path):
+    folder, bronze, quarantine = tmp_path / "files", f"{tmp_path}/bronze", f"{tmp_path}/bad"
+    sound = avro_container([[avro_tick(tick(0, 0, price)) for price in (3.0, 1.0, 3.0)]])
+    folder.mkdir()
+
+    def deliver(bodies):
+        for name, body in bodies.items():
+            (folder / name).write_bytes(body)
+        return ticks.import_containers(read_binary_files(spark, str(folder)), bronze, quarantine)
+
+    # The damaged files are made up for the test.
+    first = {"a.avro": sound, "cut.avro": sound[:-1], "empty.avro": b"", "left.avro.tmp": sound}
+    assert deliver(first) == ticks.Import(files=3, corrupt_files=2, records=3, new_records=3)
+    second = {"b.avro": avro_container([[avro_tick(tick(0, 0, 2.0))]])}
+    assert deliver(second) == ticks.Import(files=4, corrupt_files=2, records=4, new_records=1)
+
+    held = Table(spark, quarantine, layouts.QUARANTINED_CONTAINERS).read()
+    assert_rows(held.select("body"), [(sound[:-1],), (None,)])
+    silver = Table(spark, f"{tmp_path}/silver", layouts.SILVER_TICKS)
+    ticks.ticks_to_silver(spark, bronze, silver.location)
+    assert [row.price for row in silver.read().orderBy("arrival_id").collect()] == [3.0, 1.0, 2.0]

@@ -55,7 +55,7 @@ def test_a_change_affects_itself_and_the_next_thirty_bars(spark):
     reach = [day(number) for number in (*range(40, 71), *range(150, 181), 199)]
     rebuilt = daily.rolling_metrics(bars).where("symbol = 'A'")
     expected = rebuilt.where(F.col("trade_date").isin(reach))
-    assert_rows(daily.affected_metrics(bars, is_changed), expected)
+    assert_rows(daily.affected_bars(bars, is_changed).select(expected.columns), expected)
 
 
 def test_smoothing_starts_anew_for_each_symbol(spark):

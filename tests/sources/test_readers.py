@@ -3,10 +3,9 @@ import json
 from pyspark.sql import functions as F
 
 from candlewick import schemas
-from candlewick.operators.ticks import with_event_time
-from candlewick.schemas import TICK_FIELDS
+from candlewick.session import session_settings
 from candlewick.sources import layouts, readers, topics
-from tests.builders import bars_of, day, frame, message, raw_bar, tick
+from tests.builders import bars_of, day, frame, message, raw_bar
 from tests.support import assert_rows
 
 
@@ -37,15 +36,6 @@ def test_a_catalog_table_is_read_by_the_declared_schema(spark):
     assert_rows(prices.select("symbol", "close", "processed_at"), [("A", 1.5, None)])
 
 
-def test_avro_files_give_their_ticks_in_order(spark, tmp_path):
-    raw = frame(spark, schemas.RAW_TICK, [tick(n, 0, price) for n, price in enumerate([3.0, 1.0])])
-    writer = with_event_time(raw).select(*TICK_FIELDS).coalesce(1).write
-    writer.format(readers.AVRO_FILES).save(f"{tmp_path}/A/2025-01-27")
-    ticks = readers.read_avro_ticks(spark, str(tmp_path))
-    assert_rows(ticks.select(*TICK_FIELDS), raw.select(*TICK_FIELDS))
-    assert [row.price for row in ticks.orderBy("arrival_id").collect()] == [3.0, 1.0]
-
-
 def test_an_address_names_a_kafka_topic_or_a_folder():
     # The broker names are made up for the test.
     kafka = topics.open_topic("kafka://one:9092,two:9092/ticks", partitions=3)
@@ -60,9 +50,12 @@ def test_messages_survive_the_columns_of_the_kafka_connector(spark):
     assert_rows(topics.from_kafka_records(records), messages)
 
 
-def test_each_kafka_partition_has_one_sender_that_keeps_its_order(spark):
-    rows = [message(-number, b"", topic_partition=number % 2) for number in range(6)]
-    topic = topics.KafkaTopic("", "ticks", partitions=2)
-    sending = topic.in_sending_order(frame(spark, schemas.MESSAGE, rows))
-    by_task = sending.select(F.spark_partition_id(), "msg_offset").collect()
-    assert by_task == [(0, -4), (0, -2), (0, 0), (1, -5), (1, -3), (1, -1)]
+def test_each_symbol_has_one_kafka_sender_that_keeps_its_order(spark):
+    symbol, offset = (F.col("id") % 20).alias("symbol"), (-F.col("id")).alias("msg_offset")
+    topic = topics.KafkaTopic("", "ticks", partitions=1)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sending = topic.in_sending_order(spark.range(100).select(symbol, offset))
+        sent = sending.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in sent}) > topic.partitions
+    assert len({(row.symbol, row.task) for row in sent}) == 20
+    assert sent == sorted(sent, key=lambda row: (row.task, row.msg_offset))

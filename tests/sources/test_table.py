@@ -1,73 +1,104 @@
-from pathlib import Path
-
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from candlewick.schemas import DOUBLE, INT, LONG, TEXT, SchemaError, declare
-from candlewick.sources.table import Layout, MicroBatch, Table, TableNotFound
+from candlewick.session import session_settings
+from candlewick.sources.catalog import open_table
+from candlewick.sources.store import EVERYTHING, Layout, TableNotFound
+from candlewick.sources.table import BUCKETS_SETTING, MicroBatch, Table
+from candlewick.workspace import scratch_namespace
 from tests.builders import frame, utc
-from tests.support import assert_rows
+from tests.support import assert_rows, files_of
 
-SCHEMA = declare({"key": TEXT, "value": LONG, "part": INT}, required=["key"])
-LAYOUT = Layout(SCHEMA, partition_by=("part",), sort_by=("key",))
-STORED = [("a", 1, 1), ("b", 2, 1), ("c", 3, 2), ("d", 4, None)]
+SCHEMA = declare({"symbol": TEXT, "value": LONG, "part": INT}, required=["symbol"])
+LAYOUT = Layout(SCHEMA, partition_by=("part",), sort_by=("symbol",), bucketed=True)
+STORED = [("A", 1, 1), ("B", 2, 1), ("c", 3, 2), ("d", 4, None)]
 
 
 def rows(spark, *values):
     return frame(spark, SCHEMA, [dict(zip(SCHEMA.names, row)) for row in values])
 
 
+@pytest.fixture(params=["folder", "catalog"])
+def absent(spark, request, tmp_path, four_buckets):
+    with scratch_namespace(spark, "tests") as namespace:
+        locations = {"folder": str(tmp_path), "catalog": f"catalog:{namespace}.stored"}
+        yield open_table(spark, locations[request.param], LAYOUT)
+
+
 @pytest.fixture
-def table(spark, tmp_path):
-    stored = Table(spark, str(tmp_path), LAYOUT)
-    stored.overwrite(rows(spark, *STORED), time=utc(2024, 1, 1))
-    return stored
+def table(spark, absent):
+    absent.overwrite(rows(spark, *STORED))
+    return absent
 
 
-def test_an_absent_table_is_not_an_empty_one(spark, tmp_path):
-    table = Table(spark, str(tmp_path), LAYOUT)
+def test_an_absent_table_is_not_an_empty_one(spark, absent):
     with pytest.raises(TableNotFound):
-        table.read()
-    assert table.append(rows(spark)) == 0
-    assert_rows(table.read(), [])
+        absent.read()
+    assert absent.append(rows(spark)) == 0
+    assert_rows(absent.read(), [])
 
 
 def test_overwriting_partitions_leaves_the_files_of_the_others(spark, table):
-    others = {name for name in table.read().inputFiles() if "/part=1/" not in name}
-    table.overwrite_partitions(rows(spark, ("z", 9, 1)).select("part", "value", "key"))
+    others = files_of(table.read().where("part IS DISTINCT FROM 1"))
+    table.overwrite_partitions(rows(spark, ("A", 9, 1)).select("part", "value", "symbol"))
     table.overwrite_partitions(rows(spark))
-    assert_rows(table.read(), [("z", 9, 1), *STORED[2:]])
-    assert others < set(table.read().inputFiles())
+    assert_rows(table.read(), [("A", 9, 1), *STORED[2:]])
+    assert others < files_of(table.read())
+
+
+def test_one_write_can_empty_a_partition_and_add_to_another(spark, table):
+    table.replace_partitions({("1",)}, rows(spark, ("c", 9, 2)))
+    assert_rows(table.read(), [("c", 9, 2), *STORED[2:]])
+    table.replace_partitions({("2",)}, rows(spark, ("z", 8, 2), ("d", 7, None)))
+    assert_rows(table.read(), [("z", 8, 2), ("d", 7, None), STORED[3]])
+    table.overwrite(rows(spark))
+    assert_rows(table.read(), [])
 
 
 def test_an_upsert_replaces_rows_by_key_in_any_partition(spark, table):
-    table.upsert(rows(spark, ("a", None, 1), ("d", 9, None), ("e", 5, 3)), ["key"])
-    assert_rows(table.read(), [("a", None, 1), *STORED[1:3], ("d", 9, None), ("e", 5, 3)])
+    table.upsert(rows(spark, ("A", None, 1), ("d", 9, None), ("e", 5, 3)), ["symbol"])
+    assert_rows(table.read(), [("A", None, 1), *STORED[1:3], ("d", 9, None), ("e", 5, 3)])
 
 
-def test_reads_of_the_past_see_the_version_of_their_time(spark, table):
-    table.overwrite(rows(spark, ("z", 9, 1)), time=utc(2024, 2, 1))
-    assert_rows(table.read_version(table.version_at(utc(2024, 1, 31))), STORED)
-    assert_rows(table.read_version(table.version_at(utc(2024, 2, 1))), [("z", 9, 1)])
-    assert [version.time for version in table.versions()] == [utc(2024, 1, 1), utc(2024, 2, 1)]
-    with pytest.raises(TableNotFound):
-        table.version_at(utc(2023, 12, 31))
-    with pytest.raises(ValueError, match="cannot follow"):
-        table.overwrite(rows(spark), time=utc(2024, 1, 15))
+def test_a_table_keeps_its_bucket_count_and_sorts_its_files(spark, tmp_path):
+    many = [(f"s{number * 37 % 100}", number, 1) for number in range(100)]
+    with session_settings(spark, {BUCKETS_SETTING: "3"}):
+        Table(spark, str(tmp_path), LAYOUT).append(rows(spark, *many))
+    table = Table(spark, str(tmp_path), LAYOUT)
+    table.upsert(rows(spark, ("s1", -1, 1)), ["symbol"])
+    assert_rows(table.read_symbol("s1"), [("s1", -1, 1)])
+    assert (table.read().count(), table.files().count()) == (100, 3)
+    for path in tmp_path.rglob("*.parquet"):
+        symbols = pq.ParquetFile(path).read()["symbol"].to_pylist()
+        assert symbols == sorted(symbols)
+
+
+def test_a_version_names_only_its_own_folders(spark, tmp_path):
+    for part in range(3):
+        Table(spark, str(tmp_path), LAYOUT).append(rows(spark, ("A", 1, part)))
+    assert [len(path.read_text().split()) for path in tmp_path.glob("versions/2*")] == [1, 1, 1]
 
 
-def test_only_folders_that_no_kept_version_needs_are_retired(spark, table):
-    table.overwrite_partitions(rows(spark, ("z", 9, 1)))
-    assert table.retired_folders(keep_since=utc(2024, 1, 1)) == []
-    (retired,) = table.retired_folders(keep_since=table.versions()[-1].time)
-    assert_rows(spark.read.parquet(retired), [("a", 1), ("b", 2)])
+def test_reads_of_the_past_see_the_version_of_their_time(spark, tmp_path):
+    table = Table(spark, str(tmp_path), LAYOUT)
+    table.write_draft(rows(spark, *STORED), EVERYTHING, utc(2024, 1, 1)).publish()
+    table.write_draft(rows(spark, ("z", 9, 1)), EVERYTHING, utc(2024, 2, 1)).publish()
+    assert_rows(table.read_as_of(utc(2024, 1, 31)), STORED)
+    assert_rows(table.read_as_of(utc(2024, 2, 1)), [("z", 9, 1)])
+    assert table.versions() == [utc(2024, 1, 1), utc(2024, 2, 1)]
+    with pytest.raises(TableNotFound):
+        table.read_as_of(utc(2023, 12, 31))
+    with pytest.raises(ValueError, match="cannot follow"):
+        table.write_draft(rows(spark), EVERYTHING, utc(2024, 1, 15))
 
 
 def test_rows_that_break_the_schema_change_nothing(spark, table):
     sound = rows(spark, ("z", 9, 1))
     refusals = {
-        "null in required columns: key": rows(spark, ("z", 9, 1), (None, 9, 1)),
-        "missing column key": sound.drop("key"),
+        "null in required columns: symbol": rows(spark, ("z", 9, 1), (None, 9, 1)),
+        "missing column symbol": sound.drop("symbol"),
         "unknown column extra": sound.withColumn("extra", F.lit(1)),
         "value is double, not bigint": sound.withColumn("value", F.lit(1.5)),
     }
@@ -78,17 +109,16 @@ def test_rows_that_break_the_schema_change_nothing(spark, table):
 
 
 def test_a_write_shows_only_once_it_is_published(spark, table):
-    draft = table.write_draft(rows(spark, ("z", 9, 1)))
-    before = table.read()
-    table.publish(draft, dropped=table.folders())
-    assert_rows(before, STORED)
+    draft = table.write_draft(rows(spark, ("z", 9, 1)), EVERYTHING)
+    assert_rows(table.read(), STORED)
+    draft.publish()
     assert_rows(table.read(), [("z", 9, 1)])
 
 
 def test_a_new_column_needs_no_rewrite_and_breaks_no_reader(spark, table):
-    files = set(Path(table.location).rglob("*.parquet"))
+    files = files_of(table.read())
     table.add_column("extra", DOUBLE)
-    assert set(Path(table.location).rglob("*.parquet")) == files
+    assert files_of(table.read()) == files
     table.append(rows(spark, ("z", 9, 1)).withColumn("extra", F.lit(0.5)))
     assert_rows(table.read(), [*[(*row, None) for row in STORED], ("z", 9, 1, 0.5)])
     assert_rows(table.read().select(SCHEMA.names), [*STORED, ("z", 9, 1)])
@@ -97,7 +127,7 @@ def test_a_new_column_needs_no_rewrite_and_breaks_no_reader(spark, table):
 
 
 def test_a_repeated_batch_is_taken_once_per_stream(spark, tmp_path):
-    batches = [MicroBatch("s", 0), MicroBatch("s", 0), MicroBatch("t", 0), MicroBatch("s", 1)]
+    batches = [MicroBatch(name) for name in ("s-0", "s-0", "t-0", "s-1")]
     tables = [Table(spark, str(tmp_path), LAYOUT, batch) for batch in batches]
     assert [table.append(rows(spark, ("a", 1, 1))) for table in tables] == [1, 0, 1, 1]
     assert tables[0].read().count() == 3

@@ -11,18 +11,21 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.plans import streams_sql
-from candlewick.schemas import DATASETS, TICK_FIELDS
+from candlewick.schemas import DATASETS
 from candlewick.sources import layouts
 from candlewick.sources.readers import dataset_path, stream_files
 from candlewick.sources.table import Table
-from candlewick.streaming import aggregates, alerts, landing, silver
-from candlewick.streaming.runner import LateRowsError, StreamRun, await_end
+from candlewick.streaming import aggregates, alerts, feeds, landing, silver
+from candlewick.streaming.runner import StreamRun, await_end
 from tests import awkward
-from tests.builders import NAN, OPENING, arrow_table, avro_tick, message, tick
-from tests.support import assert_rows, run_sql, stopped_at_first_publish
+from tests.builders import arrow_table, profile, raw_bar, tick, utc
+from tests.support import assert_rows, files_of, run_sql, stopped_at_first_publish
 
 ROWS = awkward.datasets()
 
+# Every batch of these spans all ids and hours of landing time.
+SHUFFLED_TICKS = Random(0).sample(ROWS["bronze_ticks"], len(ROWS["bronze_ticks"]))
+
 
 class Feed:
     """Delivers files of one dataset to a streaming job, which is started anew after each."""
@@ -39,7 +42,7 @@ class Feed:
         self.catch_up()
 
     def catch_up(self) -> None:
-        source = stream_files(self.spark, str(self.inbox), self.schema)
+        source = feeds.Feed(stream_files(self.spark, str(self.inbox), self.schema))
         await_end(self.job(source, StreamRun(f"{self.folder}/progress"), self.target))
 
     def deliver_with_a_stop(self, rows: list[dict]) -> None:
@@ -63,24 +66,29 @@ def assert_holds(table: DataFrame, statement: str, data_dir: str) -> None:
 @pytest.mark.parametrize(
     ("job", "layout", "statement"),
     [
-        (aggregates.keep_bars, aggregates.LIVE_BARS, streams_sql.STREAM_OHLCV_BARS),
+        (aggregates.keep_bars, layouts.LIVE_BARS, streams_sql.STREAM_OHLCV_BARS),
         (aggregates.keep_moving_vwap, aggregates.MOVING_VWAP, streams_sql.STREAM_SLIDING_VWAP),
         (aggregates.keep_sessions, aggregates.SESSIONS, streams_sql.STREAM_TICK_SESSIONS),
-        (aggregates.monitor_feed, aggregates.FEED_QUALITY, streams_sql.STREAM_DQ_MONITOR),
     ],
-    ids=["bars", "moving price", "sessions", "feed quality"],
+    ids=["bars", "moving price", "sessions"],
 )
 def test_tick_aggregates(spark, awkward_dir, tmp_path, job, layout, statement):
-    feed = Feed(spark, tmp_path, "bronze_ticks", job)
-    feed.deliver_with_a_stop(ROWS["bronze_ticks"])
+    feed = Feed(spark, tmp_path, "bronze_ticks", partial(job, seen=f"{tmp_path}/seen"))
+    feed.deliver_with_a_stop(SHUFFLED_TICKS)
     assert_holds(feed.table(layout), statement, awkward_dir)
 
 
+def test_feed_quality(spark, awkward_dir, tmp_path):
+    feed = Feed(spark, tmp_path, "bronze_ticks", aggregates.monitor_feed)
+    feed.deliver_with_a_stop(SHUFFLED_TICKS)
+    assert_holds(feed.table(aggregates.FEED_QUALITY), streams_sql.STREAM_DQ_MONITOR, awkward_dir)
+
+
 def test_sector_turnover(spark, awkward_dir, tmp_path):
     dimension = dataset_path(awkward_dir, "company_dim")
-    job = partial(aggregates.keep_sector_turnover, dimension=dimension)
+    job = partial(aggregates.keep_sector_turnover, seen=f"{tmp_path}/seen", dimension=dimension)
     feed = Feed(spark, tmp_path, "bronze_ticks", job)
-    feed.deliver_with_a_stop(ROWS["bronze_ticks"])
+    feed.deliver_with_a_stop(SHUFFLED_TICKS)
     hours = feed.table(aggregates.SECTOR_TURNOVER)
     assert_holds(hours, streams_sql.STREAM_SECTOR_TURNOVER, awkward_dir)
 
@@ -89,7 +97,7 @@ def test_silver_ticks_and_their_rejects(spark, awkward_dir, tmp_path):
     rejects = Table(spark, f"{tmp_path}/rejects", layouts.REJECTED_TICKS)
     job = partial(landing.feed_silver_ticks, rejects=rejects.location)
     feed = Feed(spark, tmp_path, "bronze_ticks", job)
-    feed.deliver_with_a_stop(ROWS["bronze_ticks"])
+    feed.deliver_with_a_stop(SHUFFLED_TICKS)
     assert_holds(feed.table(layouts.SILVER_TICKS), streams_sql.STREAM_TICK_DEDUP, awkward_dir)
     rejected = """
         SELECT arrival_id FROM bronze_ticks
@@ -105,7 +113,7 @@ def test_price_jumps(spark, awkward_dir, tmp_path):
 
 
 def test_crossed_markets(spark, awkward_dir, tmp_path):
-    job = partial(alerts.alert_on_crossed_markets, quotes=f"{tmp_path}/quotes")
+    job = partial(alerts.alert_on_crossed_markets, seen=f"{tmp_path}/quotes")
     feed = Feed(spark, tmp_path, "bronze_ticks", job)
     feed.deliver_with_a_stop(ROWS["bronze_ticks"])
     assert_holds(feed.table(alerts.CROSSINGS), streams_sql.STREAM_CROSS_VENUE_QUOTES, awkward_dir)
@@ -125,27 +133,32 @@ def test_company_history_from_snapshots_in_any_order(spark, awkward_dir, tmp_pat
     assert_holds(versions, streams_sql.STREAM_COMPANY_SCD2, awkward_dir)
 
 
-def test_landing_keeps_every_message_once(spark, tmp_path):
-    ticks = {offset: tick(0, offset % 4 * 1_200_000, NAN) for offset in range(20) if offset % 5}
-    # The cut-off values are made up for the test.
-    values = [avro_tick(ticks[offset]) if offset in ticks else b"\x02" for offset in range(20)]
-    dead_letters = Table(spark, f"{tmp_path}/dead", layouts.DEAD_LETTERS)
-    job = partial(landing.land_ticks, dead_letters=dead_letters.location)
-    feed = Feed(spark, tmp_path, "tick_messages", job)
-    feed.deliver_with_a_stop([message(offset, value) for offset, value in enumerate(values)])
+def test_a_tick_that_is_on_time_by_its_own_clocks_is_never_too_old(spark, tmp_path):
+    job = partial(landing.feed_silver_ticks, rejects=f"{tmp_path}/rejects")
+    feed = Feed(spark, tmp_path, "bronze_ticks", job)
+    ancient = tick(4, event_timestamp=0, landed_at=utc(1970, 1, 1, 0, 0, 1))
+    feed.deliver([tick(1)])
+    feed.deliver([tick(2, 86_400_000)])
+    feed.deliver([tick(3, -7_200_000), ancient, tick(5)])
+    assert_rows(feed.table(layouts.SILVER_TICKS).select("arrival_id"), zip([1, 2, 3, 4]))
 
-    landed = feed.table(layouts.BRONZE_TICKS).select("msg_offset", *TICK_FIELDS, *layouts.BY_HOUR)
-    expected = [
-        (offset, *map(row.get, TICK_FIELDS), OPENING.date(), 14 + offset % 4 // 2)
-        for offset, row in ticks.items()
-    ]
-    assert_rows(landed, expected)
-    assert_rows(dead_letters.read().select("msg_offset"), [(0,), (5,), (10,), (15,)])
 
+def test_a_revised_bar_rewrites_no_other_bucket_or_month(spark, tmp_path, four_buckets):
+    feed = Feed(spark, tmp_path, "bronze_ohlcv", silver.keep_silver_prices)
+    feed.deliver([raw_bar(), raw_bar(symbol="B"), raw_bar(date="2024-02-01")])
+    before = files_of(feed.table(layouts.SILVER_PRICES))
+    feed.deliver([raw_bar(close="99")])
+    prices = feed.table(layouts.SILVER_PRICES)
+    assert files_of(prices) - before == files_of(prices.where("close = 99"))
+    assert len(files_of(prices) & before) == 2
 
-def test_rows_behind_the_watermark_are_not_lost_in_silence(spark, tmp_path):
-    feed = Feed(spark, tmp_path, "bronze_ticks", aggregates.monitor_feed)
-    feed.deliver([tick(1)])
-    feed.deliver([tick(2)])
-    with pytest.raises(LateRowsError):
-        feed.deliver([tick(3, -3_600_000)])
+
+def test_a_changed_company_rewrites_no_other_bucket(spark, tmp_path, four_buckets):
+    job = partial(silver.keep_company_dimension, archive=f"{tmp_path}/archive")
+    feed = Feed(spark, tmp_path, "bronze_company", job)
+    feed.deliver([profile("A", 0), profile("B", 0)])
+    before = files_of(feed.table(layouts.COMPANY_DIMENSION))
+    feed.deliver([profile("A", 1, sector="Energy")])
+    versions = feed.table(layouts.COMPANY_DIMENSION)
+    assert versions.count() == 3
+    assert files_of(versions) & before == files_of(versions.where("symbol = 'B'"))

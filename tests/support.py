@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick.sources.table import Table
 
@@ -42,10 +43,16 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the datasets in a folder."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return connection.sql(statement).to_arrow_table()
 
 
+def files_of(rows: DataFrame) -> set[str]:
+    """The files from which a table's rows come."""
+    return {name for (name,) in rows.select(F.input_file_name()).distinct().collect()}
+
+
 @contextmanager
 def stopped_at_first_publish(*, after: bool) -> Iterator[None]:
     """Expect a job to be stopped just before, or just ``after``, it first publishes a table."""
