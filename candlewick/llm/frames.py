@@ -77,7 +77,9 @@ def map_column(
             yield pa.record_batch(batch.columns[:-1] + arrays, names=names)
 
     schema = StructType(work.schema.fields[:-1] + added.fields)
-    return hand_back(work.mapInArrow(run, schema), *added.names)
+    # mapInArrow cannot take columns whose names need quoting, but it can return them.
+    plain = work.toDF(*[f"carried_{n}" for n in range(len(work.columns) - 1)], "value")
+    return hand_back(plain.mapInArrow(run, schema), *added.names)
 
 
 def map_texts(

@@ -51,7 +51,7 @@ def read_documents(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame
     """``doc_id``, ``text`` and ``extra`` columns, spread out if too few to occupy each core."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", *extra)
     cores = spark.sparkContext.defaultParallelism
-    size = StoragePath(spark, dataset_path(data_dir, "documents")).usage().size
+    size = StoragePath(spark, dataset_path(data_dir, "documents")).size()
     return docs if size >= cores * _SMALLEST_SPLIT_BYTES else docs.repartition(cores)
 
 
