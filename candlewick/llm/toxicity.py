@@ -4,8 +4,9 @@ Features are hashed words, word pairs, and pairs that skip one or two words. Eac
 rate of its own, and an L1 penalty that grows with the noise in its gradients keeps nearly all of
 them at exactly zero. The model is therefore a short list that is cheap to broadcast.
 
-Training rows are dealt into shards that run FTRL side by side. Spark then averages their
-accumulators per feature, which also cancels the weights that only one shard's noise supported.
+Several learners run FTRL side by side, each on its own draw of the training rows and in its own
+order. Spark averages their accumulators per feature, which cancels the weights that only one
+learner's noise supported.
 """
 
 import math
@@ -23,7 +24,8 @@ from candlewick.llm.labelled import training_sample
 from candlewick.workspace import materialize
 
 MAX_TRAINING_ROWS = 32_768
-MIN_ROWS_PER_SHARD = 6_000
+LEARNERS = 6
+ROWS_PER_LEARNER = 8_192
 FEATURE_BITS = 22
 
 _INTERCEPT = 1 << FEATURE_BITS
@@ -43,7 +45,7 @@ class Ftrl(NamedTuple):
     alpha: float = 5.0
     beta: float = 1.0
     l1: float = 1.0
-    l1_growth: float = 1.5
+    l1_growth: float = 1.0
     l2: float = 0.0
     epochs: int = 4
 
@@ -96,7 +98,8 @@ def train(
     label: str = "toxic",
     settings: Ftrl = Ftrl(),
     max_rows: int = MAX_TRAINING_ROWS,
-    min_rows_per_shard: int = MIN_ROWS_PER_SHARD,
+    learners: int = LEARNERS,
+    rows_per_learner: int = ROWS_PER_LEARNER,
 ) -> ToxicityModel:
     """Fit on the whole texts of at most ``max_rows`` documents that ``labels`` marks by ``doc_id``.
 
@@ -104,9 +107,14 @@ def train(
     document the model scores 0.5. It does not depend on the order or partitioning of the rows.
     """
     sample = materialize(training_sample(docs, labels, label, max_rows), "toxicity-sample")
-    shards = max(1, sample.count() // min_rows_per_shard)
+    dealt = (
+        sample.withColumn("learner", F.explode(F.lit(list(range(learners)))))
+        .withColumn("draw", F.xxhash64("learner", "draw"))
+        .where(F.pmod("draw", F.lit(max(sample.count(), 1))) < rows_per_learner)
+        .repartitionById(learners, "learner")
+    )
 
-    def learn_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def learn_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         drawn = {}
         for batch in slices(batches):
             examples = zip(map(features, values(batch, "text")), batch["label"].to_pylist())
@@ -115,11 +123,10 @@ def train(
         seen = np.flatnonzero(n)
         yield pa.record_batch({"feature": seen.astype(np.int32), "z": z[seen], "n": n[seen]})
 
-    dealt = sample.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
-    means = [(F.sum(name) / shards).alias(name) for name in ("z", "n")]
+    means = [(F.sum(name) / learners).alias(name) for name in ("z", "n")]
     has_weight = F.abs("z") > settings.l1 + settings.l1_growth * F.sqrt("n")
     state = (
-        dealt.mapInArrow(learn_shard, "feature int, z float, n float")
+        dealt.mapInArrow(learn_share, "feature int, z float, n float")
         .groupBy("feature")
         .agg(*means)
         .where(has_weight | (F.col("feature") == _INTERCEPT))

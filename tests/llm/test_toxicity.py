@@ -42,7 +42,7 @@ def labels(spark):
 
 @pytest.fixture(scope="module")
 def model(docs, labels):
-    return toxicity.train(docs, labels, min_rows_per_shard=400)
+    return toxicity.train(docs, labels, rows_per_learner=450)
 
 
 def test_unseen_documents_are_told_apart_by_words_and_skip_grams(docs, model):
@@ -60,7 +60,7 @@ def test_order_repeats_and_unusable_labels_do_not_change_the_model(spark, docs,
     unusable = [(None, 1), (SEEN, None), (SEEN + 1, 0), (SEEN + 1, 1), (SEEN + 2, 7), (-5, 1)]
     noisy = with_clashes(labels.union(labels).union(labels_of(spark, "toxic", unusable)))
     shuffled = with_clashes(docs.union(docs).repartition(5), "toxic")
-    again = toxicity.train(shuffled, noisy, min_rows_per_shard=400)
+    again = toxicity.train(shuffled, noisy, rows_per_learner=450)
     np.testing.assert_array_equal(again.features, model.features)
     np.testing.assert_allclose(again.weights, model.weights)
 
