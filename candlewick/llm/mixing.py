@@ -14,8 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from candlewick.functions.numbers import sum_or_zero
 from candlewick.llm.expressions import word_count
 from candlewick.llm.frames import hand_back, set_aside
+from candlewick.operators.ordering import range_blocks, running_sum, with_running
 from candlewick.session import shuffle_partitions
 from candlewick.workspace import materialize
 
@@ -25,9 +27,10 @@ _COPY_BITS = 24
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` per ``source``: those of ``cycle`` in turn, by code point and with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.get(F.array(*map(F.lit, map(float, cycle))), place % len(cycle))
-    return docs.select("source").distinct().withColumn("weight", weight)
+    sources = materialize(docs.select("source").distinct(), "sources")
+    placed = _with_sums_before(sources, [F.isnull("source"), "source"], place=F.lit(1))
+    weight = F.get(F.lit(list(map(float, cycle))), (F.col("place") % len(cycle)).cast("int"))
+    return placed.select("source", weight.alias("weight"))
 
 
 def with_targets(sources: DataFrame, share: float, max_repeats: float) -> DataFrame:
@@ -40,15 +43,16 @@ def with_targets(sources: DataFrame, share: float, max_repeats: float) -> DataFr
     given = F.col("weight").cast("double")
     weight = F.when((given > 0) & (given < float("inf")), given).otherwise(0.0)
     ceiling = F.col("source_size") * float(max_repeats)
+    sources = materialize(sources, "sources")
+    words, weights = sources.agg(sum_or_zero("source_size"), sum_or_zero(weight)).first()
+
     # Sources fill up in this order. Supposing all before one to be full gives a rate per unit of
     # weight that is never too high, and is right for the first source that is not full.
-    filling = Window.orderBy(F.try_divide(ceiling, weight).asc_nulls_last(), "source")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    left = F.sum("source_size").over(everything) * float(share) - _sum_before(ceiling, filling)
-    sharers = F.sum(weight).over(everything) - _sum_before(weight, filling)
-    rated = sources.withColumn("rate", F.when(weight > 0, F.try_divide(left, sharers)))
-    rate = F.coalesce(F.max("rate").over(everything), F.lit(0.0))
-    return rated.withColumn("target", F.least(ceiling, rate * weight)).drop("rate")
+    order = [F.try_divide(ceiling, weight), "source"]
+    filling = _with_sums_before(sources.where(weight > 0), order, full=ceiling, served=weight)
+    rate = F.try_divide(words * float(share) - F.col("full"), weights - F.col("served"))
+    rate = filling.agg(F.max(rate)).first()[0] or 0.0
+    return sources.withColumn("target", F.least(ceiling, rate * weight))
 
 
 def plan_copies(
@@ -123,6 +127,13 @@ def _block_starts(
     return blocks.select("block", "source_size", "target", "expected", start.alias("start"))
 
 
+def _with_sums_before(rows: DataFrame, order: list, **values: Column) -> DataFrame:
+    """Add the sum of each of the ``values`` over all earlier rows, however many there are."""
+    sums, blocks = {name: running_sum(values[name]) for name in values}, range_blocks(rows, order)
+    summed = with_running(rows, sums, group=[], order=order, blocks=blocks, include_current=False)
+    return summed.fillna(0, list(values))
+
+
 def _sum_before(value: Column, ordered: WindowSpec) -> Column:
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))
