@@ -13,7 +13,7 @@ import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.expressions import WORD, bind, words
@@ -138,7 +138,10 @@ def choose_cutoffs(
     cutoffs = F.map_from_arrays(F.lit([rule.name for rule in rules]), F.array(*map(cutoff, rules)))
     evidence = ["good", "good_rejected", "bad", "bad_rejected", "p_value"]
     choice = F.struct(cutoffs.alias("cutoffs"), *evidence)
-    best = F.min_by(choice, F.struct("errors", "rung", "rule_set")).alias("best")
+    # Of equally good rungs, the middle one keeps most distance from good and bad documents alike.
+    middle = F.avg("rung").over(Window.partitionBy("stratum", "rule_set", "errors"))
+    proven = proven.withColumn("off_centre", F.abs(F.col("rung") - middle))
+    best = F.min_by(choice, F.struct("errors", "rule_set", "off_centre", "rung")).alias("best")
     return proven.groupBy("stratum").agg(best).select("stratum", "best.*")
 
 
