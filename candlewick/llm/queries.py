@@ -64,7 +64,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest integer inner product."""
     whole = top_k.quantize(F.col("embedding"), VECTOR_SCALE).alias("embedding")
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", whole)
-    return top_k.search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+    askers = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    # Dense embeddings differ in every component, so only the smallest blocks have tight bounds.
+    return top_k.search(askers, vectors, NEIGHBOURS, rows_per_block=2)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

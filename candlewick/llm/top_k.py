@@ -38,13 +38,12 @@ class Hits(NamedTuple):
 
 
 class BlockIndex:
-    """The term maxima and forward indexes of one shard's blocks."""
+    """The term maxima and forward indexes of one shard's blocks, which have ``size`` rows."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        order = _similar_together(vectors.astype(np.float64), np.arange(len(ids)))
-        padding = -len(order) % ROWS_PER_BLOCK
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, size: int = ROWS_PER_BLOCK):
+        order = _similar_together(vectors.astype(np.float64), np.arange(len(ids)), size)
         self.ids = ids
-        self.rows = np.pad(order, (0, padding), constant_values=-1).reshape(-1, ROWS_PER_BLOCK)
+        self.rows = np.pad(order, (0, -len(order) % size), constant_values=-1).reshape(-1, size)
         self.forward = vectors[np.where(self.rows < 0, order[-1], self.rows)]
         self.maxima = np.hstack([self.forward.max(axis=1), -self.forward.min(axis=1)])
 
@@ -84,6 +83,7 @@ def search(
     *,
     key: str = "vec_id",
     vector: str = "embedding",
+    rows_per_block: int = ROWS_PER_BLOCK,
     rows_per_tile_side: int = ROWS_PER_TILE_SIDE,
 ) -> DataFrame:
     """The ``k`` best candidates of each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
@@ -93,6 +93,9 @@ def search(
     component take no part, and short vectors are filled with zeros. A repeated query is answered
     once, while a repeated candidate takes a rank for each copy. Scores saturate at the limits of a
     long. With no queries or no candidates the result is empty.
+
+    ``rows_per_block`` affects only the work. Vectors that are sparse or form clusters allow larger
+    blocks than those that are spread evenly.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -113,7 +116,7 @@ def search(
         return placed.repartitionById(tasks, "tile").groupBy("tile")
 
     def search_tile(batch: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_tile(batch, shard, k)
+        return _search_tile(batch, shard, k, rows_per_block)
 
     tiles = tiled(queries, "batch", "shard").cogroup(tiled(candidates, "shard", "batch"))
     hits = tiles.applyInArrow(search_tile, "query_id long, variant long, vec_id long, score long")
@@ -130,11 +133,12 @@ def _distinct_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
     return materialize(counted.withColumn("variant", F.xxhash64("vector")), "vectors")
 
 
-def _search_tile(batch: pa.Table, shard: pa.Table, k: int) -> pa.Table:
+def _search_tile(batch: pa.Table, shard: pa.Table, k: int, rows_per_block: int) -> pa.Table:
     found = [np.empty((0, 4), np.int64)]
     if batch.num_rows and shard.num_rows:
         queries, vectors = _exact_matrices(batch["vector"], shard["vector"])
-        index, copies = BlockIndex(shard["id"].to_numpy(), vectors), shard["count"].to_numpy()
+        index = BlockIndex(shard["id"].to_numpy(), vectors, rows_per_block)
+        copies = shard["count"].to_numpy()
         for query, *asker in zip(queries, batch["id"].to_numpy(), batch["variant"].to_numpy()):
             hits = index.search(query, asker[0], k)
             scores = hits.scores
@@ -158,14 +162,14 @@ def _exact_matrices(queries: pa.ChunkedArray, vectors: pa.ChunkedArray) -> list[
     return np.split(matrix.astype(exact), [len(queries)])
 
 
-def _similar_together(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def _similar_together(vectors: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     """``rows`` in an order that keeps block maxima low, by halving along the widest direction."""
-    if len(rows) <= ROWS_PER_BLOCK:
+    if len(rows) <= size:
         return rows
     centred = vectors[rows] - vectors[rows].mean(axis=0)
     direction = centred[np.abs(centred).sum(axis=1).argmax()]
     for _ in range(2):
         direction = centred.T @ (centred @ direction)
     rows = rows[np.argsort(centred @ direction)]
-    half = math.ceil(len(rows) / ROWS_PER_BLOCK / 2) * ROWS_PER_BLOCK
-    return np.concatenate([_similar_together(vectors, part) for part in (rows[:half], rows[half:])])
+    halves = np.split(rows, [math.ceil(len(rows) / size / 2) * size])
+    return np.concatenate([_similar_together(vectors, half, size) for half in halves])
