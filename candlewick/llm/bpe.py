@@ -1,13 +1,12 @@
 """Byte-level BPE encoding and decoding of whole texts, without a shuffle.
 
-The ranks are broadcast, and each task compiles them into a transducer of its own as far as its
-texts need.
+The ranks are broadcast, and each task compiles them into a transducer as far as its texts need.
 """
 
 import base64
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cached_property, partial
 
 import numpy as np
 import regex
@@ -19,10 +18,45 @@ from candlewick.llm.transducer import StreamDecoder, Transducer
 
 # Cuts text into the pieces that byte-level vocabularies of the GPT-2 family encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PIECES = 1 << 18
+REMEMBERED_PIECES = 1 << 19
 TOKENS_PER_STEP = 4096
 
 
+class _PackedIds(dict[str, bytes]):
+    """The token ids of recent pieces, most of which recur."""
+
+    def __init__(self, transducer: Transducer):
+        self._encode = transducer.encode
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED_PIECES:
+            self.clear()
+        self[piece] = packed = array("i", self._encode(piece.encode())).tobytes()
+        return packed
+
+
+class Codec:
+    """Encodes and decodes single texts within a task."""
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str):
+        self._ranks = ranks
+        self._pattern = regex.compile(pattern)
+        self._decoder = StreamDecoder(ranks)
+
+    def encode(self, text: bytes) -> np.ndarray:
+        pieces = self._pattern.findall(text.decode(errors="replace"), concurrent=False)
+        return np.frombuffer(b"".join(map(self._packed_ids.__getitem__, pieces)), np.int32)
+
+    def decode(self, ids: np.ndarray) -> str:
+        steps = range(0, len(ids), TOKENS_PER_STEP)
+        parts = [self._decoder.feed(ids[at : at + TOKENS_PER_STEP]) for at in steps]
+        return "".join(parts) + self._decoder.finish()
+
+    @cached_property
+    def _packed_ids(self) -> _PackedIds:
+        return _PackedIds(Transducer(self._ranks))
+
+
 def load_ranks(path: str) -> dict[bytes, int]:
     """Read a ``.tiktoken`` file, which has a token in Base64 and its rank on each line."""
     with open(path, "rb") as lines:
@@ -39,28 +73,14 @@ def encode(
     are read as U+FFFD. Every row gives one row, repeated ones too. With ``verify``, the job fails
     on a text whose tokens do not decode to it, as happens if ``pattern`` skips characters.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    def start() -> Callable[[bytes], tuple]:
-        transducer, split = Transducer(shared.value), regex.compile(pattern).findall
-        decoder = StreamDecoder(shared.value)
+    def token_ids(codec: Codec, text: bytes) -> tuple[np.ndarray]:
+        ids = codec.encode(text)
+        if verify and codec.decode(ids) != text.decode(errors="replace"):
+            raise ValueError("the tokens of a text do not decode to it")
+        return (ids,)
 
-        @lru_cache(REMEMBERED_PIECES)
-        def packed_ids(piece: str) -> bytes:
-            return array("i", transducer.encode(piece.encode())).tobytes()
-
-        def token_ids(raw: bytes) -> tuple[np.ndarray]:
-            text = raw.decode(errors="replace")
-            ids = np.frombuffer(b"".join(map(packed_ids, split(text, concurrent=False))), np.int32)
-            if verify and _decoded(decoder, ids) != text:
-                raise ValueError("the tokens of a text do not decode to it")
-            return (ids,)
-
-        return token_ids
-
-    return map_texts(docs, start, "token_ids array<int>")
+    return map_texts(docs, _with_codec(token_ids, docs, ranks, pattern), "token_ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -69,17 +89,26 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     Null and empty lists give empty text. Null and unknown ids, and bytes that are not UTF-8, become
     U+FFFD. Every row gives one row, repeated ones too.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
-
-    def start() -> Callable[[np.ndarray], tuple]:
-        decoder = StreamDecoder(shared.value)
-        return lambda ids: (_decoded(decoder, ids),)
-
+    start = _with_codec(lambda codec, ids: (codec.decode(ids),), encoded, ranks, SPLIT_PATTERN)
     ids = F.coalesce("token_ids", F.array())
     return map_column(encoded, "token_ids", ids, start, "text string")
 
 
-def _decoded(decoder: StreamDecoder, ids: np.ndarray) -> str:
-    steps = range(0, len(ids), TOKENS_PER_STEP)
-    parts = [decoder.feed(ids[at : at + TOKENS_PER_STEP].tolist()) for at in steps]
-    return "".join(parts) + decoder.finish()
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``encode`` and then ``decode`` in one pass, giving both ``token_ids`` and ``text``."""
+
+    def there_and_back(codec: Codec, text: bytes) -> tuple[np.ndarray, str]:
+        return (ids := codec.encode(text)), codec.decode(ids)
+
+    start = _with_codec(there_and_back, docs, ranks, pattern)
+    return map_texts(docs, start, "token_ids array<int>, text string")
+
+
+def _with_codec(
+    function: Callable[..., tuple], rows: DataFrame, ranks: dict[bytes, int], pattern: str
+) -> Callable[[], Callable]:
+    """What starts a task: ``function`` with a new codec as the first argument."""
+    if any(bytes([byte]) not in ranks for byte in range(256)):
+        raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
+    shared = rows.sparkSession.sparkContext.broadcast(ranks)
+    return lambda: partial(function, Codec(shared.value, pattern))

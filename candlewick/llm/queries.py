@@ -104,11 +104,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of the text they decode to."""
-    ranks = read_ranks()
     spelled = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    digests = {"n_tokens": F.size("token_ids").cast("long"), "ids_sha256": F.sha2(spelled, 256)}
-    encoded = bpe.encode(read_documents(spark, data_dir), ranks).withColumns(digests)
-    return bpe.decode(encoded, ranks).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    return bpe.round_trip(read_documents(spark, data_dir), read_ranks()).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(spelled, 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,12 @@ too many to list, so each is built when a text first reaches it.
 import marshal
 import math
 from collections.abc import Sequence
-from itertools import pairwise, repeat
+from itertools import pairwise
 
-MAX_STATES = 200_000
+import numpy as np
+import pyarrow as pa
+
+MAX_STATES = 250_000
 START = 0
 END = 256
 
@@ -52,16 +55,18 @@ class Transducer:
     def move(self, state: int, symbol: int) -> tuple[tuple[int, ...], int]:
         """Build the move on a byte, or on the ``END`` of a piece: its tokens and its next state."""
         guesses = marshal.loads(self._states[state])
-        ended = self._ending_here(guesses)
+        ending = self._moves.get(state << 9 | END)
+        if not ending:
+            ending = self._moves[state << 9 | END] = self._ending_here(guesses), START
         if symbol == END:
-            emitted, following = ended, _NOTHING_READ
-        else:
-            byte, prefixes = bytes([symbol]), self._prefixes
-            alive = [(held, more) for held, since in guesses if (more := since + byte) in prefixes]
-            if ended:
-                alive.append((ended, byte))
-            emitted = _common_start(min(alive)[0], max(alive)[0])
-            following = tuple([(held[len(emitted) :], since) for held, since in alive])
+            return ending
+
+        byte, prefixes = bytes([symbol]), self._prefixes
+        alive = [(held, more) for held, since in guesses if (more := since + byte) in prefixes]
+        if ending[0]:
+            alive.append((ending[0], byte))
+        emitted = _common_start(min(alive)[0], max(alive)[0])
+        following = tuple([(held[len(emitted) :], since) for held, since in alive])
 
         if len(self._states) >= self._max_states:
             self._forget()
@@ -149,12 +154,16 @@ class StreamDecoder:
     _MOVES = _utf8_moves()
 
     def __init__(self, ranks: dict[bytes, int]):
-        self._tokens = {rank: token for token, rank in ranks.items()}
+        tokens = {rank: token for token, rank in ranks.items()}
+        self._unknown = max(tokens) + 1
+        self._tokens = pa.array([tokens.get(rank, b"\xff") for rank in range(self._unknown + 1)])
         self._unfinished = b""
 
     def feed(self, ids: Sequence[int]) -> str:
         """The characters that these tokens complete. An unknown id counts as one invalid byte."""
-        data = self._unfinished + b"".join(map(self._tokens.get, ids, repeat(b"\xff")))
+        ids = np.asarray(ids)
+        known = np.where((ids >= 0) & (ids < self._unknown), ids, self._unknown).astype(np.int32)
+        data = self._unfinished + self._tokens.take(known).buffers()[2].to_pybytes()
         # Every first byte of a character resets the machine, so the last three settle its state.
         lacking, whole = 0, len(data)
         for at in range(max(len(data) - 3, 0), len(data)):
