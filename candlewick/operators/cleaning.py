@@ -14,6 +14,9 @@ from candlewick.schemas import BAR_KEY, BAR_VALUES, PRICE_COLUMNS, RAW_BAR
 # Of several valid rows for one symbol and day, the greatest by these columns is kept.
 PRECEDENCE = ("ingested_at", "close", "open", "high", "low", "volume")
 
+_MAX_BARS_LOST_IN_A_ROW = 2
+_MIN_STRETCH_COVERAGE = 0.9
+
 
 def typed_columns() -> dict[str, Column]:
     """Each Silver column as read from a raw bar. What cannot be read becomes null."""
@@ -97,9 +100,9 @@ def split_restatements(
     """The days on which new pulls rescaled a stretch of a symbol's history, as after a share split.
 
     A bar is rescaled if its close moved by at least ``min_factor``, either way, from the previous
-    day's pull of it. A stretch is a run of such bars, with no other known bar between them, whose
-    ratios of old over new close agree within ``tolerance``. ``split_ratio`` is their median. Bars
-    before ``first_date`` are still on the old scale, and need pulling again.
+    day's pull of it. A stretch is a run of adjacent such bars, but for the odd one that the pull
+    lost, whose ratios of old over new close agree within ``tolerance``. ``split_ratio`` is their
+    median. Bars before ``first_date`` are still on the old scale, and need pulling again.
     """
     usable = typed.where(is_usable_bar() & F.col("ingested_at").isNotNull())
     dated = usable.select(*BAR_KEY, "close", "ingested_at", utc_date("ingested_at").alias("day"))
@@ -107,7 +110,7 @@ def split_restatements(
     bar_number = F.dense_rank().over(Window.partitionBy("symbol").orderBy("trade_date"))
     in_pull = Window.partitionBy("symbol", "day").orderBy("trade_date")
     ratio, place = F.col("ratio"), F.col("place")
-    is_adjacent = place - F.lag(place).over(in_pull) == 1
+    is_adjacent = place - F.lag(place).over(in_pull) <= 1 + _MAX_BARS_LOST_IN_A_ROW
     continues = is_adjacent & (F.abs(ratio / F.lag(ratio).over(in_pull) - 1) <= tolerance)
     return (
         keep_greatest(dated, [*BAR_KEY, "day"], ["ingested_at", "close"])
@@ -124,9 +127,11 @@ def split_restatements(
             F.count("*").alias("rescaled_bars"),
             F.median(ratio).alias("split_ratio"),
             (F.max(ratio) / F.min(ratio) - 1).alias("spread"),
+            (F.count("*") / (F.max(place) - F.min(place) + 1)).alias("coverage"),
         )
         .where((F.col("rescaled_bars") >= min_bars) & (F.col("spread") <= tolerance))
-        .drop("spread")
+        .where(F.col("coverage") >= _MIN_STRETCH_COVERAGE)
+        .drop("spread", "coverage")
     )
 
 

@@ -115,7 +115,7 @@ WITH pulls AS (
     SELECT *, bar_number - count(*) FILTER (ratio IS NULL) OVER {_IN_PULL} AS place
     FROM changes QUALIFY ratio >= 1.2 OR ratio <= 1 / 1.2
 ), linked AS (
-    SELECT *, place - lag(place) OVER {_IN_PULL} = 1
+    SELECT *, place - lag(place) OVER {_IN_PULL} <= 3
               AND abs(ratio / lag(ratio) OVER {_IN_PULL} - 1) <= 0.02 AS continues
     FROM rescaled
 ), stretches AS (
@@ -124,4 +124,5 @@ WITH pulls AS (
 SELECT symbol, restated_on, min(trade_date) AS first_date, max(trade_date) AS last_date,
        count(*) AS rescaled_bars, median(ratio) AS split_ratio
 FROM stretches GROUP BY symbol, restated_on, stretch
-HAVING count(*) >= 5 AND max(ratio) / min(ratio) - 1 <= 0.02"""
+HAVING count(*) >= 5 AND max(ratio) / min(ratio) - 1 <= 0.02
+   AND count(*) / (max(place) - min(place) + 1) >= 0.9"""

@@ -95,3 +95,11 @@ def test_corrections_that_disagree_or_lie_apart_are_no_split(spark):
     for name, own in ratios.items():
         rows += [bar(name, n, 100 / ratio, ingested_at=again) for n, ratio in own.items()]
     assert_rows(cleaning.split_restatements(typed(spark, *rows)), [])
+
+
+def test_one_unusable_bar_does_not_make_two_splits_of_one(spark):
+    first, again = utc(2024, 2, 1), utc(2024, 2, 5)
+    rows = [bar("A", n, 100.0, ingested_at=first) for n in range(20)]
+    rows += [bar("A", n, 0.0 if n == 9 else 50.0, ingested_at=again) for n in range(20)]
+    splits = cleaning.split_restatements(typed(spark, *rows))
+    assert_rows(splits, [("A", again.date(), day(0), day(19), 19, 2.0)])
