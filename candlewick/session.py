@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # With a class loader per session, generated code is compiled anew for every stream.
     "spark.sql.artifact.isolation.enabled": "false",
+    # One batch of a stream generates more classes than the hundred that are kept by default.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

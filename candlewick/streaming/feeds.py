@@ -46,7 +46,8 @@ def follow(spark: SparkSession, location: str, layout: Layout) -> Feed:
         return Table(announced.sparkSession, location, layout).read_news(announced)
 
     reader = spark.readStream.option("maxFilesPerTrigger", WRITES_PER_BATCH)
-    return Feed(reader.text(f"{location}/versions/*"), rows_of)
+    # Unlike a plain path, a pattern may name a folder that only the first publication creates.
+    return Feed(reader.text(f"{location}/{{versions}}"), rows_of)
 
 
 def follow_ticks(spark: SparkSession, location: str) -> Feed:
