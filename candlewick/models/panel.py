@@ -20,7 +20,7 @@ from candlewick.workspace import materialize
 
 MIN_COVERAGE_PERCENT = 90
 
-_MOST_VECTORS, _FEWEST_VECTORS = 96, 8
+_MOST_VECTORS, _FEWEST_VECTORS = 512, 8
 _CELLS_PER_PASS = 2**20
 _PARTIAL_SUMS_PER_TASK = 16
 _NEGLIGIBLE_LENGTH = 1e-10
@@ -142,7 +142,7 @@ def _new_directions(vectors: np.ndarray, basis: np.ndarray) -> np.ndarray:
     outside = vectors - basis @ (basis.T @ vectors)
     directions, lengths, _ = np.linalg.svd(outside, full_matrices=False)
     new = directions[:, lengths > _NEGLIGIBLE_LENGTH * max(np.linalg.norm(vectors), 1)]
-    # Short directions carry rounding error from within the basis, which a second round removes.
+    # Short directions carry rounding error from within the basis, so they are projected again.
     return np.linalg.qr(new - basis @ (basis.T @ new)).Q
 
 

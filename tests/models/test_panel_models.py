@@ -41,8 +41,9 @@ def test_the_panel_holds_the_well_covered_symbols_that_vary(panel, returns):
     np.testing.assert_allclose(shapes @ shapes.T, np.corrcoef(returns), atol=1e-9)
 
 
-@pytest.mark.parametrize(("symbols", "days"), [(6, 1100), (300, 320)])
-def test_panels_too_long_for_one_pass_get_exact_factors_and_weights(spark, symbols, days):
+@pytest.mark.parametrize(("symbols", "days"), [(6, 9000), (30, 40)])
+def test_factors_and_weights_are_exact_with_few_vectors_a_pass(spark, monkeypatch, symbols, days):
+    monkeypatch.setattr("candlewick.models.panel._MOST_VECTORS", 16)
     returns = factor_returns(symbols, days)
     panel = build_panel(market(spark, returns))
     (shares,) = matrix_of(principal_factors(panel), "variance_share")
