@@ -2,7 +2,9 @@
 
 import json
 import shutil
+import time
 import zlib
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -96,7 +98,7 @@ def test_landed_ticks_take_their_time_and_order_from_the_broker(spark, tmp_path)
     trades = [trade(0, 1, 9, 4.0), trade(1, 70, 1, 1.0), trade(1, 71, 1, 2.0), trade(2, 5, 1, 3.0)]
     landed = read_raw_ticks(spark, land(spark, tmp_path, *trades)).toArrow().sort_by("arrival_id")
     assert landed["price"].to_pylist() == [1.0, 2.0, 3.0, 4.0]
-    assert [(time - OPENING).seconds for time in landed["landed_at"].to_pylist()] == [1, 1, 1, 9]
+    assert [(at - OPENING).seconds for at in landed["landed_at"].to_pylist()] == [1, 1, 1, 9]
 
 
 def test_the_whole_feed_survives_stops_and_a_lagging_partition(spark, tmp_path):
@@ -115,3 +117,18 @@ def test_the_whole_feed_survives_stops_and_a_lagging_partition(spark, tmp_path):
     assert fates == tick_feed.MessageFates(1, bad_price=1, late=1, copies=1, silver_ticks=4)
     bars = Lake(spark, root).tables()["gold_minute_bars"].read()
     assert_rows(bars.select("open", "close", "tick_count"), [(10.0, 30.0, 4)])
+
+
+def test_with_an_interval_all_stages_run_side_by_side(spark, tmp_path):
+    topic = send(spark, tmp_path, trade(0, 0, 2, 20.0), trade(1, 0, 1, 30.0))
+    bars = Lake(spark, f"{tmp_path}/lake").tables()["gold_minute_bars"]
+    deadline = time.time() + 120
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(tick_feed.run_feed, topic, f"{tmp_path}/lake", "1 second")
+        while not running.done() and bars.read_partitions().isEmpty() and time.time() < deadline:
+            time.sleep(0.5)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+        assert running.result().silver_ticks == 2
+    assert_rows(bars.read().select("open", "close"), [(30.0, 20.0)])
