@@ -24,12 +24,13 @@ from candlewick.llm.labelled import training_sample
 from candlewick.workspace import materialize
 
 MAX_TRAINING_ROWS = 32_768
-LEARNERS = 6
+LEARNERS = 4
 ROWS_PER_LEARNER = 8_192
 FEATURE_BITS = 22
 
 _INTERCEPT = 1 << FEATURE_BITS
 _TYPICAL_FEATURES = 1_300
+_NEGLIGIBLE_GRADIENT = 0.1
 _PAIR_DISTANCES = (1, 2, 3)
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _SPACE_FOR_PUNCTUATION = bytes(n if n > 127 or chr(n).isalnum() else 32 for n in range(256))
@@ -120,7 +121,8 @@ def train(
             examples = zip(map(features, values(batch, "text")), batch["label"].to_pylist())
             drawn.update(zip(batch["draw"].to_pylist(), examples))
         z, n = settings.learn([drawn[draw] for draw in sorted(drawn)])
-        seen = np.flatnonzero(n)
+        # Most features occur only in texts that were never misjudged, and stay next to zero.
+        seen = np.flatnonzero(n > _NEGLIGIBLE_GRADIENT**2)
         yield pa.record_batch({"feature": seen.astype(np.int32), "z": z[seen], "n": n[seen]})
 
     means = [(F.sum(name) / learners).alias(name) for name in ("z", "n")]
