@@ -131,26 +131,27 @@ def link_parts(found: DataFrame, reach: int = REACH) -> DataFrame:
     of its scope. A secret has a ``kind``, a ``start`` from 0 and an exclusive ``end`` in code
     points, and covers a value without its name. They are ordered by start, then as in ``KINDS``,
     and may overlap. Null and empty texts have none. Each row is scanned by itself, whatever its id.
+
+    Only rows with a weak part are stored, so ``found`` is read twice.
     """
     if reach < 1:
         raise ValueError("reach must be at least 1")
-    row = F.monotonically_increasing_id()
-    work = set_aside(found, without="parts", parts=F.col("parts"), row=row)
-    work = materialize(work.withColumn("has_weak", F.exists("parts", _is_weak)), "parts")
-    doubtful = work.where("has_weak")
+    work = set_aside(found, without="parts", parts=F.col("parts"))
+    has_weak, row = F.exists("parts", _is_weak), F.monotonically_increasing_id()
+    doubtful = materialize(work.where(has_weak).withColumn("row", row), "doubtful")
 
     linked = _linked(doubtful.select("row", F.inline("parts")), reach)
     part = F.struct("start", "kind", "end", "scope")
     linked = linked.groupBy("row").agg(F.collect_set(part).alias("linked"))
     strong = F.filter("parts", lambda part: ~_is_weak(part))
     reported = F.sort_array(F.concat(strong, F.coalesce("linked", F.array())))
-    settled = doubtful.join(linked, "row", "left").withColumn("parts", reported).drop("linked")
+    settled = doubtful.join(linked, "row", "left").withColumn("parts", reported)
 
     def secret(part: Column) -> Column:
         kind = F.get(F.lit(_KIND_NAMES), part["kind"]).alias("kind")
         return F.struct(kind, part["start"].alias("start"), part["end"].alias("end"))
 
-    rows = work.where(~F.col("has_weak")).unionByName(settled)
+    rows = work.where(~has_weak).unionByName(settled.drop("row", "linked"))
     return hand_back(rows.withColumn("secrets", F.transform("parts", secret)), "secrets")
 
 

@@ -178,10 +178,19 @@ def judge(measured: DataFrame, labels: DataFrame, *, stratum: str = "lang", **li
 def keep_passing(
     docs: DataFrame, labels: DataFrame, *, stratum: str = "lang", **limits
 ) -> DataFrame:
-    """The documents that ``judge`` keeps, unchanged."""
-    inputs = {"doc_id": F.col("doc_id"), "text": F.col("text"), "stratum": named(stratum)}
-    measured = measure(set_aside(docs, **inputs)).drop("text")
-    return hand_back(judge(measured, labels, stratum="stratum", **limits).where("kept"))
+    """The documents that ``judge`` would keep, unchanged.
+
+    Labelled documents are measured twice, which spares a copy of the corpus. It is shuffled only
+    if the labels are too many to broadcast.
+    """
+    doc_id = F.col("doc_id")
+    work = set_aside(docs, doc_id=doc_id, text=F.col("text"), stratum=named(stratum))
+    marks = Lookup(agreed_labels(labels, "quality"), doc_id, F.col("label"))
+    labelled = marks.attach(work, "label", doc_id, spread=F.col("text")).where("label IS NOT NULL")
+    cutoffs = choose_cutoffs(measure(labelled), labels, stratum="stratum", **limits)
+    rules = limits.get("rules", RULES)
+    judged = apply_cutoffs(measure(work).drop("text"), cutoffs, stratum="stratum", rules=rules)
+    return hand_back(judged.where("kept"))
 
 
 def binomial_tail(successes: Column, trials: Column, chance: float) -> Column:
