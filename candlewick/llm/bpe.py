@@ -18,20 +18,23 @@ from candlewick.llm.transducer import StreamDecoder, Transducer
 
 # Cuts text into the pieces that byte-level vocabularies of the GPT-2 family encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PIECES = 1 << 19
+REMEMBERED_PIECES = 340_000
+LONGEST_REMEMBERED_PIECE = 32
 TOKENS_PER_STEP = 4096
 
 
 class _PackedIds(dict[str, bytes]):
-    """The token ids of recent pieces, most of which recur."""
+    """The token ids of recent short pieces, most of which recur."""
 
     def __init__(self, transducer: Transducer):
         self._encode = transducer.encode
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
-        self[piece] = packed = array("i", self._encode(piece.encode())).tobytes()
+        packed = array("i", self._encode(piece.encode())).tobytes()
+        if len(piece) <= LONGEST_REMEMBERED_PIECE:
+            if len(self) >= REMEMBERED_PIECES:
+                self.clear()
+            self[piece] = packed
         return packed
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 _GIVEN = "given_"
 _ROWS_PER_SLICE = 256
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def named(name: str) -> Column:
@@ -62,7 +63,10 @@ def map_column(
     """Replace the column ``name`` by ``results``, declared in DDL, without moving any row.
 
     Each task calls ``start`` once, for the function that turns one ``value`` into its results.
+    Unless the session says otherwise, its Arrow batches are limited to a size that suits texts.
     """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, "4m"))
     work = set_aside(rows, without=name, value=value)
     added = StructType.fromDDL(results)
     fields = to_arrow_schema(added)

@@ -15,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-MAX_STATES = 250_000
+MAX_STATES = 150_000
 START = 0
 END = 256
 
