@@ -18,13 +18,16 @@ from candlewick.llm.transducer import StreamDecoder, Transducer
 
 # Cuts text into the pieces that byte-level vocabularies of the GPT-2 family encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PIECES = 340_000
+REMEMBERED_PIECES = 250_000
 LONGEST_REMEMBERED_PIECE = 32
 TOKENS_PER_STEP = 4096
 
 
 class _PackedIds(dict[str, bytes]):
-    """The token ids of recent short pieces, most of which recur."""
+    """The token ids of short pieces, most of which recur.
+
+    Frequent pieces are met early, so it is the newest quarter that makes room when it is full.
+    """
 
     def __init__(self, transducer: Transducer):
         self._encode = transducer.encode
@@ -33,7 +36,8 @@ class _PackedIds(dict[str, bytes]):
         packed = array("i", self._encode(piece.encode())).tobytes()
         if len(piece) <= LONGEST_REMEMBERED_PIECE:
             if len(self) >= REMEMBERED_PIECES:
-                self.clear()
+                for _ in range(REMEMBERED_PIECES // 4):
+                    self.popitem()
             self[piece] = packed
         return packed
 

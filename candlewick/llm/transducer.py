@@ -9,22 +9,25 @@ too many to list, so each is built when a text first reaches it.
 
 import marshal
 import math
+from array import array
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-MAX_STATES = 150_000
+MAX_STATES = 250_000
 START = 0
-END = 256
 
+Tokens = tuple[int, ...]
 # The tokens that are held back until all guesses agree, and the bytes read since the last of them.
-Guess = tuple[tuple[int, ...], bytes]
+Guess = tuple[Tokens, bytes]
 # While a token's bytes are merged: the first part, the last part, and the rank of the next merge.
 MergeStep = tuple[bytes, bytes, float]
 
-_NOTHING_READ: tuple[Guess, ...] = (((), b""),)
+_NOTHING_READ: Guess = ((), b"")
+_BYTES = [bytes([byte]) for byte in range(256)]
 
 
 class Transducer:
@@ -47,52 +50,66 @@ class Transducer:
         if piece in self._ranks:
             return [self._ranks[piece]]
         state, tokens = START, []
-        for symbol in (*piece, END):
-            emitted, state = self._moves.get(state << 9 | symbol) or self.move(state, symbol)
-            tokens += emitted
+        for byte in piece:
+            if (known := self._targets[byte].get(state)) is None:
+                emitted, state = self.move(state, byte)
+            else:
+                emitted, state = self._outputs[byte].get(state), known
+            if emitted:
+                tokens += emitted
+        tokens += self._ending(state)
         return tokens
 
-    def move(self, state: int, symbol: int) -> tuple[tuple[int, ...], int]:
-        """Build the move on a byte, or on the ``END`` of a piece: its tokens and its next state."""
-        guesses = marshal.loads(self._states[state])
-        ending = self._moves.get(state << 9 | END)
-        if not ending:
-            ending = self._moves[state << 9 | END] = self._ending_here(guesses), START
-        if symbol == END:
-            return ending
-
-        byte, prefixes = bytes([symbol]), self._prefixes
-        alive = [(held, more) for held, since in guesses if (more := since + byte) in prefixes]
-        if ending[0]:
-            alive.append((ending[0], byte))
-        emitted = _common_start(min(alive)[0], max(alive)[0])
-        following = tuple([(held[len(emitted) :], since) for held, since in alive])
+    def move(self, state: int, byte: int) -> tuple[Tokens, int]:
+        """Build the move on a byte: the tokens that it releases, and the next state."""
+        guesses, read, prefixes = marshal.loads(self._states[state]), _BYTES[byte], self._prefixes
+        alive = [(held, more) for held, since in guesses if (more := since + read) in prefixes]
+        if ending := self._ending(state):
+            alive.append((tuple(ending), read))
+        if emitted := _common_start(min(alive)[0], max(alive)[0]):
+            alive = [(held[len(emitted) :], since) for held, since in alive]
 
         if len(self._states) >= self._max_states:
             self._forget()
-            return emitted, self._number(following)
-        return self._moves.setdefault(state << 9 | symbol, (emitted, self._number(following)))
+            return emitted, self._number(alive)
+        if emitted:
+            self._outputs[byte][state] = self._distinct_outputs.setdefault(emitted, emitted)
+        return emitted, self._targets[byte].setdefault(state, self._number(alive))
 
     def _forget(self) -> None:
         self._states: list[bytes] = []
         self._numbers: dict[bytes, int] = {}
-        self._moves: dict[int, tuple[tuple[int, ...], int]] = {}
-        self._number(_NOTHING_READ)
-
-    def _number(self, guesses: tuple[Guess, ...]) -> int:
+        self._ending_tokens, self._ending_bounds = array("i"), array("i", [0])
+        # With a table for each byte and shared outputs, a move needs no object of its own.
+        self._targets: list[dict[int, int]] = [{} for _ in _BYTES]
+        self._outputs: list[dict[int, Tokens]] = [{} for _ in _BYTES]
+        self._distinct_outputs: dict[Tokens, Tokens] = {}
+        self._fits_after: dict[int, dict[int | None, bool]] = defaultdict(dict)
+        self._number([_NOTHING_READ])
+
+    def _number(self, guesses: list[Guess]) -> int:
         # Packed guesses take a fifth of the memory. Version 2 packs equal values to equal bytes.
         packed = marshal.dumps(guesses, 2)
         number = self._numbers.setdefault(packed, len(self._states))
         if number == len(self._states):
             self._states.append(packed)
+            self._ending_tokens.extend(self._ending_here(guesses))
+            self._ending_bounds.append(len(self._ending_tokens))
         return number
 
-    def _ending_here(self, guesses: tuple[Guess, ...]) -> tuple[int, ...]:
+    def _ending(self, state: int) -> Sequence[int]:
+        """The tokens that are still due if the piece ends in this state."""
+        return self._ending_tokens[self._ending_bounds[state] : self._ending_bounds[state + 1]]
+
+    def _ending_here(self, guesses: list[Guess]) -> Tokens:
         """The tokens of the one guess that allows a token to end after the latest byte."""
         for held, since in guesses:
-            token = self._ranks.get(since)
-            if token is not None and self._may_follow(held[-1] if held else None, token):
-                return (*held, token)
+            if (token := self._ranks.get(since)) is not None:
+                earlier = held[-1] if held else None
+                if (fits := self._fits_after[token].get(earlier)) is None:
+                    fits = self._fits_after[token][earlier] = self._may_follow(earlier, token)
+                if fits:
+                    return (*held, token)
         return ()
 
     def _may_follow(self, earlier: int | None, later: int) -> bool:
@@ -117,7 +134,7 @@ class Transducer:
 
     def _merges_of(self, token: int) -> list[MergeStep]:
         if token not in self._merges:
-            parts, steps = [bytes([byte]) for byte in self._tokens[token]], []
+            parts, steps = [_BYTES[byte] for byte in self._tokens[token]], []
             while not steps or steps[-1][2] < math.inf:
                 ranks = [self._ranks.get(one + other, math.inf) for one, other in pairwise(parts)]
                 steps.append((parts[0], parts[-1], least := min(ranks, default=math.inf)))
@@ -128,7 +145,7 @@ class Transducer:
         return self._merges[token]
 
 
-def _common_start(one: tuple[int, ...], other: tuple[int, ...]) -> tuple[int, ...]:
+def _common_start(one: Tokens, other: Tokens) -> Tokens:
     while one != other[: len(one)]:
         one = one[:-1]
     return one

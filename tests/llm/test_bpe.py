@@ -62,6 +62,13 @@ def test_tokens_leave_after_a_short_lookahead_however_long_the_piece(ranks):
         assert waiting <= 24
 
 
+def test_a_codec_that_runs_out_of_room_for_pieces_gives_the_same_ids(ranks, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_PIECES", 20)
+    codec, text = bpe.Codec(ranks, bpe.SPLIT_PATTERN), prose(0, 3000)
+    assert codec.encode(text.encode()).tolist() == tiktoken_with(ranks).encode_ordinary(text)
+    assert 15 < len(codec._packed_ids) <= 20
+
+
 @given(
     st.lists(st.binary(max_size=3) | st.text(max_size=2).map(str.encode)).map(b"".join),
     st.integers(1, 5),
