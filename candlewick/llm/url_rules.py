@@ -26,12 +26,19 @@ _BEFORE_ANY_ROW = -1
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, *, url: str = "url", default: str = ALLOW
+    pages: DataFrame,
+    rules: DataFrame,
+    *,
+    url: str = "url",
+    default: str = ALLOW,
+    bare_hosts: bool = False,
 ) -> DataFrame:
     """Add each URL's ``host`` and ``path``, the ``rule`` that decides it and the ``verdict``.
 
     The host follows the first ``://``, with A-Z in lower case and any user or port left in. The
     path ends before a query or fragment. Both are empty for null and for text without ``://``.
+    With ``bare_hosts`` a URL's host loses its user, port and trailing dots, so that none of them
+    can hide it from a rule.
 
     ``rules`` has a ``host``, a ``path`` and a ``verdict``. A rule fits its host and all subdomains,
     where the URL's path starts with its own. The longest rule wins, then the one with the longer
@@ -40,9 +47,10 @@ def judge_urls(
     repeated ones too.
     """
     text = F.coalesce(named(url), F.lit(""))
+    host = _lower(F.regexp_extract(text, _HOST_AND_PATH, 1))
     work = set_aside(
         pages,
-        host=_lower(F.regexp_extract(text, _HOST_AND_PATH, 1)),
+        host=_bare(host) if bare_hosts else host,
         path=F.regexp_extract(text, _HOST_AND_PATH, 2),
         row=F.monotonically_increasing_id(),
     )
@@ -124,5 +132,10 @@ def _host_key(host: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
 
 
+def _bare(host: Column) -> Column:
+    without_port = F.regexp_replace(F.substring_index(host, "@", -1), r":[0-9]*+\z", "")
+    return F.rtrim(without_port, F.lit("."))
+
+
 def _lower(text: Column) -> Column:
     return F.translate(text, _CAPITALS, _CAPITALS.lower())

@@ -81,6 +81,21 @@ def test_odd_urls_and_rules(spark):
         assert (row["host"], row["path"], row["rule"], row["verdict"]) == cases[row["url"]]
 
 
+def test_no_user_port_or_trailing_dot_hides_a_bare_host(spark):
+    cases = {
+        "a://bad.test:8080/x": ("bad.test", "block"),
+        "a://me:p@ss@WWW.Bad.test.:/x": ("www.bad.test", "block"),
+        "a://bad.test..": ("bad.test", "block"),
+        "a://bad.test:80@good.test/@bad.test": ("good.test", "allow"),
+        "a://[::1]:80/": ("[::1]", "block"),
+        "a://[::1]/": ("[::1]", "block"),
+        None: ("", "allow"),
+    }
+    rules = rules_of(spark, [("bad.test", None, "block"), ("[::1]", None, "block")])
+    judged = judge_urls(pages_of(spark, cases), rules, bare_hosts=True)
+    assert {row.url: (row.host, row.verdict) for row in judged.collect()} == cases
+
+
 def test_empty_tables(spark):
     assert judge_urls(pages_of(spark, []), rules_of(spark, [("a", "/", "block")])).isEmpty()
     assert judge_urls(pages_of(spark, ["a://b"]), rules_of(spark, [])).first().verdict == "allow"
