@@ -4,11 +4,16 @@ A stage takes the session, the documents that the stage before it kept, and the
 All but the last return the columns that they were given.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm import bpe, credentials, mixing, quality_rules, simhash
 from candlewick.llm.queries import MAX_REPEATS, MIX_SHARE, SOURCE_WEIGHTS, read_ranks, read_table
+from candlewick.session import build_session
+from candlewick.sources.filesystem import StoragePath
 from candlewick.workspace import materialize
 
 
@@ -50,7 +55,28 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, handing each result on as Parquet in the shared folder."""
+    return materialize(_last_result(spark, sf_dir), "tokens")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline as a job, whose last stage writes straight to a folder that must be new."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the tokens, as Parquet")
+    folders = parser.parse_args(arguments)
+    spark = build_session("corpus-pipeline")
+    if StoragePath(spark, folders.output).exists():
+        parser.error(f"{folders.output} exists already")
+    _last_result(spark, folders.data).write.parquet(folders.output)
+
+
+def _last_result(spark: SparkSession, sf_dir: str) -> DataFrame:
+    *earlier, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    main()
