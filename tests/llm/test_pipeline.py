@@ -56,6 +56,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert sorted(decoded) == sorted((row["doc_id"], row["text"]) for row in mixed)
 
 
+def test_the_job_writes_tokens_and_refuses_a_folder_that_exists(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda *_: spark)
+    docs = [document(n, prose(n % 4)) for n in range(6)]
+    arguments = [write_corpus(tmp_path, docs, []), str(tmp_path / "tokens")]
+    corpus_pipeline.main(arguments)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+    decoded = bpe.decode(spark.read.parquet(arguments[1]), read_ranks()).collect()
+    assert len(decoded) == 6
+    assert {(row.doc_id, row.text) for row in decoded} == {(n, prose(n)) for n in range(4)}
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     tokens = corpus_pipeline.run(spark, write_corpus(tmp_path, [], []))
     assert tokens.isEmpty()
