@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.frames import map_column, map_texts
+from candlewick.llm.pieces import SPLIT_PATTERN, split_pieces
 from candlewick.llm.transducer import StreamDecoder, Transducer
 
-# Cuts text into the pieces that byte-level vocabularies of the GPT-2 family encode separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_PIECES = 250_000
 LONGEST_REMEMBERED_PIECE = 32
 TOKENS_PER_STEP = 4096
@@ -51,7 +50,7 @@ class Codec:
         self._decoder = StreamDecoder(ranks)
 
     def encode(self, text: bytes) -> np.ndarray:
-        pieces = self._pattern.findall(text.decode(errors="replace"), concurrent=False)
+        pieces = split_pieces(text.decode(errors="replace"), self._pattern)
         return np.frombuffer(b"".join(map(self._packed_ids.__getitem__, pieces)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:

@@ -1,11 +1,13 @@
 from itertools import batched, pairwise
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from candlewick.llm import bpe
+from candlewick.llm.pieces import split_pieces
 from candlewick.llm.queries import read_ranks
 from candlewick.llm.transducer import START, StreamDecoder, Transducer
 from tests.llm.corpus import ODD_TEXTS, numbered, prose, with_clashes, without_clashes
@@ -16,6 +18,7 @@ HARD_TEXTS = [
     "spaces   and\t\ttabs \n\n\n end  \u3000\u00a0 ",
     "-" * 1001 + "=" * 333 + " " * 500 + "a" * 777,
     "日本語のテキスト، مرحبا 👩‍👩‍👧 antidisestablishmentarianism",
+    "new\u088f's letters \U000323b0'll and digits 1\U00011de0't",
 ]
 
 
@@ -35,9 +38,21 @@ def merged_by_rank(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
         parts[at : at + 2] = [joined[at]]
 
 
-def tiktoken_with(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    options = {"pat_str": bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
-    return tiktoken.Encoding("tests", **options)
+def tiktoken_with(ranks: dict[bytes, int], pattern: str = bpe.SPLIT_PATTERN) -> tiktoken.Encoding:
+    return tiktoken.Encoding("tests", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_of_the_kind_that_tiktoken_takes_it_for(kind):
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    expected = bytes(tiktoken_with(BYTES, kind).encode_ordinary(text)).decode()
+    assert not set(split_pieces(text, regex.compile(kind))) ^ set(expected)
+
+
+def test_a_pattern_with_groups_gives_its_whole_matches(ranks):
+    pattern, text = r"( ?)(\w+)|\W", "one two, three"
+    expected = tiktoken_with(ranks, pattern).encode_ordinary(text)
+    assert bpe.Codec(ranks, pattern).encode(text.encode()).tolist() == expected
 
 
 @settings(deadline=None, max_examples=300)
