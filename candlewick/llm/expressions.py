@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_OTHER_SPACES = "\t\n\v\f\r"
+
 
 def words(text: Column) -> Column:
     """The runs of characters other than ASCII white space. Null has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
+    # Java splits at a single character without starting its regular expression engine.
+    spaced = F.coalesce(text, F.lit(""))
+    for other in _OTHER_SPACES:
+        spaced = F.replace(spaced, F.lit(other), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def word_count(text: Column) -> Column:

@@ -74,28 +74,36 @@ def measure(docs: DataFrame) -> DataFrame:
     ``n_repeat_words`` are words within three in a row that occur twice or more. ``n_marks`` are
     characters of words that are neither letters nor digits.
     """
-    text = F.col("text")
+    text, all_words, lines = F.col("text"), F.col("words"), F.col("lines")
 
     def characters(pattern: str) -> Column:
-        return F.length(F.array_join(F.regexp_extract_all(text, F.lit(f"{pattern}+"), 0), ""))
-
-    def count(all_words: Column, lines: Column) -> Column:
-        counts = {
-            "n_words": F.size(all_words),
-            "word_chars": F.length(F.concat_ws("", all_words)),
-            "n_symbols": characters(r"[#*$%&|<>]"),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _repeated_words(all_words),
-            "n_lines": F.size(lines),
-            "n_capitals": characters(r"\p{Lu}"),
-            "n_marks": characters(r"[^\p{L}\x20\x09-\x0D\p{M}\p{N}]"),
-        }
-        return F.struct(*[counts[name].cast("long").alias(name) for name in COUNTS])
-
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    counted = F.inline(F.zip_with(F.array(words(text)), F.array(lines), count))
-    work = set_aside(docs, text=F.coalesce(text, F.lit("")))
-    return hand_back(work.select("*", counted), *COUNTS)
+        return F.length("unusual") - F.length(F.regexp_replace("unusual", f"{pattern}+", ""))
+
+    pieces = {
+        "words": words(text),
+        "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+        # One pass over the text leaves the few characters that any of the counts is about.
+        "unusual": F.regexp_replace(text, r"[a-z\x20]+", ""),
+    }
+    counts = {
+        "n_words": F.size(all_words),
+        "word_chars": F.length(F.concat_ws("", all_words)),
+        "n_symbols": characters(r"[#*$%&|<>]"),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": _repeated_words(all_words, F.col("windows")),
+        "n_lines": F.size(lines),
+        "n_capitals": characters(r"\p{Lu}"),
+        "n_marks": characters(r"[^\p{L}\x20\x09-\x0D\p{M}\p{N}]"),
+    }
+    counted = F.struct(*[counts[name].cast("long").alias(name) for name in COUNTS])
+    # Each step is a projection of its own, since Spark generates no code within a lambda.
+    work = (
+        set_aside(docs, text=F.coalesce(text, F.lit("")))
+        .withColumns(pieces)
+        .withColumn("windows", _sorted_windows(all_words))
+        .select("*", F.inline(F.array(counted)))
+    )
+    return hand_back(work, *COUNTS)
 
 
 def choose_cutoffs(
@@ -243,37 +251,39 @@ def _outcomes(holdout: DataFrame, rules: Sequence[Rule], rule_sets: Sequence) ->
     return rungs.groupBy("stratum", "rule_set", "rung").agg(*totals)
 
 
-def _repeated_words(all_words: Column) -> Column:
-    """How many words lie in a window of three that occurs twice or more.
+def _sorted_windows(all_words: Column) -> Column:
+    """For each window of three words a number, its hash above its start, in ascending order."""
 
-    Sorting numbers, each a window's hash and its start, finds the few windows that may repeat. Only
-    those are then compared as text.
-    """
+    def numbered(third: Column, start: Column) -> Column:
+        hashed = F.hash(F.get(all_words, start), F.get(all_words, start + 1), third)
+        return F.shiftleft(hashed.cast("long"), 32).bitwiseOR(start)
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *[F.get(all_words, start + offset) for offset in range(3)])
+    return F.sort_array(F.transform(F.slice(all_words, 3, F.size(all_words)), numbered))
 
-    def hashed(start: Column) -> Column:
-        return F.shiftleft(F.hash(window(start)).cast("long"), 32).bitwiseOR(start)
+
+def _repeated_words(all_words: Column, windows: Column) -> Column:
+    """How many words lie in a window of three that occurs twice or more.
+
+    Only the few of the ``_sorted_windows`` that share a hash are compared as text.
+    """
 
     def spelled(number: Column) -> Column:
         start = number.bitwiseAND(2**32 - 1).cast("int")
-        return F.struct(window(start).alias("window"), start.alias("start"))
+        window = F.concat_ws(" ", *[F.get(all_words, start + offset) for offset in range(3)])
+        return F.struct(window.alias("window"), start.alias("start"))
 
-    numbers = F.transform(F.sequence(F.lit(0), F.size(all_words) - 3), hashed)
-    suspects = _with_twins(numbers, lambda number: F.shiftright(number, 32))
-    repeats = _with_twins(F.transform(suspects, spelled), lambda entry: entry["window"])
+    suspects = _with_twins(windows, lambda number: F.shiftright(number, 32))
+    by_text = F.sort_array(F.transform(suspects, spelled))
+    repeats = bind(by_text, lambda ordered: _with_twins(ordered, lambda entry: entry["window"]))
     covered = F.transform(repeats, lambda entry: F.sequence(entry["start"], entry["start"] + 2))
-    return F.when(F.size(all_words) > 3, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
-
+    return F.size(F.array_distinct(F.flatten(covered)))
 
-def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
-    """The entries whose ``key``, by which they sort, some other entry has too."""
 
-    def beside_a_twin(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+def _with_twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose ``key``, by which they are ordered, some other entry has too."""
 
-        return F.filter(ordered, has_twin)
+    def has_twin(entry: Column, at: Column) -> Column:
+        before, after = (key(F.get(ordered, at + step)) for step in (-1, 1))
+        return (key(entry) == before) | (key(entry) == after)
 
-    return bind(F.sort_array(entries), beside_a_twin)
+    return F.filter(ordered, has_twin)
