@@ -100,7 +100,7 @@ DETECTORS = (
 
 _SCOPE_BREAK = Detector("break", r"(\n[\x20\t\r]*+(?=[\n\[]))", ("\n",))
 _KIND_NAMES = [*(kind.name for kind in KINDS), _SCOPE_BREAK.kind]
-_SPAN = "struct<start:int,kind:int,end:int>"
+_SPAN = "struct<start:int,kind:int,end:int,match_start:int>"
 _UTF32_MARK = b"\x00\x00\xfe\xff"
 
 
@@ -124,13 +124,14 @@ def find_parts(docs: DataFrame) -> DataFrame:
     return hand_back(work.withColumn("parts", parts), "parts")
 
 
-def link_parts(found: DataFrame, reach: int = REACH) -> DataFrame:
+def link_parts(found: DataFrame, reach: int = REACH, whole_assignments: bool = False) -> DataFrame:
     """Replace ``parts`` by ``secrets``: the strong parts, and the weak ones that are linked.
 
     A weak part is linked if at most ``reach`` characters lie between it and a complementary part
     of its scope. A secret has a ``kind``, a ``start`` from 0 and an exclusive ``end`` in code
     points, and covers a value without its name. They are ordered by start, then as in ``KINDS``,
     and may overlap. Null and empty texts have none. Each row is scanned by itself, whatever its id.
+    With ``whole_assignments``, an ``assign`` secret is reported from the start of its name.
 
     Only rows with a weak part are stored, so ``found`` is read twice.
     """
@@ -141,7 +142,7 @@ def link_parts(found: DataFrame, reach: int = REACH) -> DataFrame:
     doubtful = materialize(work.where(has_weak).withColumn("row", row), "doubtful")
 
     linked = _linked(doubtful.select("row", F.inline("parts")), reach)
-    part = F.struct("start", "kind", "end", "scope")
+    part = F.struct("start", "kind", "end", "match_start", "scope")
     linked = linked.groupBy("row").agg(F.collect_set(part).alias("linked"))
     strong = F.filter("parts", lambda part: ~_is_weak(part))
     reported = F.sort_array(F.concat(strong, F.coalesce("linked", F.array())))
@@ -151,7 +152,13 @@ def link_parts(found: DataFrame, reach: int = REACH) -> DataFrame:
         kind = F.get(F.lit(_KIND_NAMES), part["kind"]).alias("kind")
         return F.struct(kind, part["start"].alias("start"), part["end"].alias("end"))
 
+    def with_name(part: Column) -> Column:
+        whole = part.withField("start", part["match_start"])
+        return F.when(part["kind"] == _KIND_NAMES.index("assign"), whole).otherwise(part)
+
     rows = work.where(~has_weak).unionByName(settled.drop("row", "linked"))
+    if whole_assignments:
+        rows = rows.withColumn("parts", F.sort_array(F.transform("parts", with_name)))
     return hand_back(rows.withColumn("secrets", F.transform("parts", secret)), "secrets")
 
 
@@ -181,14 +188,18 @@ def _detect(text: Column, detector: Detector) -> Column:
     pattern, kind = F.lit(detector.pattern), F.lit(_KIND_NAMES.index(detector.kind))
     nothing = F.array().cast(f"array<{_SPAN}>")
 
-    def span(value: Column, end: Column) -> Column:
-        start = end - F.length(value)
-        return F.when(detector.accept(value), F.struct(start, kind, end).cast(_SPAN))
+    def bounds(match: Column, end: Column) -> Column:
+        return F.struct((end - F.length(match)).alias("start"), end.alias("end"))
+
+    def span(value: Column, match: Column) -> Column:
+        placed = F.struct(match["end"] - F.length(value), kind, match["end"], match["start"])
+        return F.when(detector.accept(value), placed.cast(_SPAN))
 
     def place(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        spans = F.zip_with(F.regexp_extract_all(text, pattern, 1), running_sums(steps), span)
+        places = F.zip_with(matches, running_sums(steps), bounds)
+        spans = F.zip_with(F.regexp_extract_all(text, pattern, 1), places, span)
         return F.when(F.size(matches) > 0, F.filter(spans, F.isnotnull)).otherwise(nothing)
 
     spans = bind(F.regexp_extract_all(text, pattern, 0), place)

@@ -133,7 +133,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(spelled, ",")
 
     parts = credentials.find_parts(read_documents(spark, data_dir)).drop("text")
-    return credentials.link_parts(materialize(parts, "parts")).select(
+    return credentials.link_parts(materialize(parts, "parts"), whole_assignments=True).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in strong],
         F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),
