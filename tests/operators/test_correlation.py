@@ -1,13 +1,16 @@
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.sql import functions as F
 
-from candlewick.operators import correlation, forests
+from candlewick.operators import correlation, forests, tiles
 from candlewick.operators.components import connected_components
 from candlewick.plans import cross_asset
 from candlewick.plans.cross_asset_sql import RETURN_CORRELATION
@@ -38,6 +41,37 @@ def links():
     return [*dense, *path, *star, ("loop", "loop", 1.0)]
 
 
+def name_of(number: int) -> str:
+    return f"S{number:05d}"
+
+
+def bars_from(spark, closes: np.ndarray):
+    """Bars from a row of closes for each symbol."""
+    symbol, day = np.indices(closes.shape, np.int32).reshape(2, -1)
+    symbols = pa.array(map(name_of, range(len(closes)))).take(symbol)
+    dates = pa.array(day, pa.date32())
+    return spark.createDataFrame(
+        pa.table({"symbol": symbols, "trade_date": dates, "close": closes.ravel()})
+    )
+
+
+@pytest.fixture(scope="module")
+def market(spark):
+    """Bars and correlations of loose groups and exact copies, enough for several tiles a task."""
+    random = np.random.default_rng(0)
+    moves = np.tile(random.normal(0, 0.02, (100, 64)), (29, 1))
+    moves += random.normal(0, 0.012, moves.shape)
+    closes = np.cumprod(1 + np.vstack([moves, *[moves[:10]] * 10]), axis=1)
+    return bars_from(spark, closes), np.corrcoef(np.diff(closes) / closes[:, :-1])
+
+
+def copies_shuffled(bars) -> int:
+    """How many series are sent to the tasks that compare them."""
+    with patch.object(tiles, "_placed", wraps=tiles._placed) as placed:
+        correlation.all_pairs(bars)
+    return tiles._placed(*placed.call_args.args).count()
+
+
 @given(arrays(float, (3, 6), elements=RETURNS), arrays(float, (2, 6), elements=RETURNS))
 def test_correlations_use_only_the_days_that_a_pair_shares(left, right):
     counts, correlations = correlation.pairwise_pearson(left, right)
@@ -69,3 +103,29 @@ def test_the_backbone_is_the_forest_of_the_full_correlation_table(spark, awkward
     expected, _ = kruskal([link for link in rounded if link[2] >= 0.5])
     assert len(expected) > 5
     assert_rows(cross_asset.correlation_spanning_forest(spark, awkward_dir), expected)
+
+
+def test_more_symbols_take_no_more_copies_of_a_series(spark):
+    few, many = (copies_shuffled(bars_from(spark, np.ones((n, 2)))) for n in (200, 20_000))
+    assert many == 100 * few
+
+
+@pytest.mark.parametrize("batch_rows", [100, 512, 5000])
+@pytest.mark.parametrize("sizes", [(1100,), (1024, 600), (600, 0), (0, 600)])
+def test_tiles_hold_each_pair_of_a_task_once(sizes, batch_rows):
+    block = np.repeat(np.arange(len(sizes)), sizes)
+    symbol = np.random.default_rng(0).permutation(len(block))
+    rows = pa.table({"symbol": symbol, "block": block, "facing": len(sizes) - 1 - block})
+    met = np.zeros((len(block), len(block)), int)
+    for tile in tiles.cut_tiles(iter(rows.to_batches(batch_rows))):
+        first, second = (tile.symbols(end).to_numpy() for end in tile.ends(tile.distinct_pairs()))
+        np.add.at(met, (first, second), 1)
+    block = block[np.argsort(symbol)]
+    assert np.array_equal(met, np.triu((block[:, None] != block) | (len(sizes) == 1), 1))
+
+
+def test_the_full_table_of_many_tiles_has_every_pair(market):
+    bars, expected = market
+    expected = expected[np.triu_indices_from(expected, 1)]
+    totals = correlation.all_pairs(bars).agg(F.count("*"), F.sum("correlation"))
+    assert_rows(totals, [(len(expected), expected.sum())])
