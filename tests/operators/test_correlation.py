@@ -65,6 +65,30 @@ def market(spark):
     return bars_from(spark, closes), np.corrcoef(np.diff(closes) / closes[:, :-1])
 
 
+@pytest.fixture
+def task_results(monkeypatch):
+    """Gathers what the comparing tasks send on, and fails them on a matrix of more than 2 MB."""
+    map_tiles, results = correlation._map_tiles, []
+
+    def watched(bars, report, *others):
+        def checked(tile, common_days, correlations):
+            if correlations.nbytes > 2 << 20:
+                raise MemoryError(f"a tile of {correlations.shape} symbols")
+            return report(tile, common_days, correlations)
+
+        results.append(map_tiles(bars, checked, *others))
+        return results[-1]
+
+    monkeypatch.setattr(correlation, "_map_tiles", watched)
+    return results
+
+
+def links_from(correlations: np.ndarray, least: float) -> list[tuple]:
+    rounded = correlations.round(6)
+    pairs = np.argwhere(np.triu(rounded >= least, 1))
+    return [(name_of(a), name_of(b), rounded[a, b]) for a, b in pairs]
+
+
 def copies_shuffled(bars) -> int:
     """How many series are sent to the tasks that compare them."""
     with patch.object(tiles, "_placed", wraps=tiles._placed) as placed:
@@ -129,3 +153,9 @@ def test_the_full_table_of_many_tiles_has_every_pair(market):
     expected = expected[np.triu_indices_from(expected, 1)]
     totals = correlation.all_pairs(bars).agg(F.count("*"), F.sum("correlation"))
     assert_rows(totals, [(len(expected), expected.sum())])
+
+
+def test_tasks_send_on_one_forest_of_small_tiles(market, task_results):
+    bars, expected = market
+    assert_rows(correlation.spanning_forest(bars), kruskal(links_from(expected, 0.5))[0])
+    assert task_results[0].count() < copies_shuffled(bars)
