@@ -159,3 +159,16 @@ def test_tasks_send_on_one_forest_of_small_tiles(market, task_results):
     bars, expected = market
     assert_rows(correlation.spanning_forest(bars), kruskal(links_from(expected, 0.5))[0])
     assert task_results[0].count() < copies_shuffled(bars)
+
+
+def test_tasks_send_on_the_best_peers_of_small_tiles(market, task_results):
+    bars, correlations = market
+    rounded = correlations.round(6)
+    np.fill_diagonal(rounded, -np.inf)
+    best = np.argsort(-rounded, kind="stable")[:, :5]
+    expected = [
+        (name_of(symbol), place + 1, name_of(peer), 63, rounded[symbol, peer])
+        for (symbol, place), peer in np.ndenumerate(best)
+    ]
+    assert_rows(correlation.closest_peers(bars), expected)
+    assert task_results[0].count() <= 5 * copies_shuffled(bars)
