@@ -1,3 +1,4 @@
+from collections import Counter
 from itertools import combinations
 from random import Random
 from unittest.mock import patch
@@ -172,3 +173,17 @@ def test_tasks_send_on_the_best_peers_of_small_tiles(market, task_results):
     ]
     assert_rows(correlation.closest_peers(bars), expected)
     assert task_results[0].count() <= 5 * copies_shuffled(bars)
+
+
+def test_tasks_send_on_one_tie_for_each_symbol(market, task_results):
+    bars, correlations = market
+    strong = links_from(correlations, 0.7)
+    link_counts = Counter(symbol for link in strong for symbol in link[:2])
+    groups = {symbol: group for group in kruskal(strong)[1] for symbol in group}
+    expected = [
+        (symbol, min(group), len(group), link_counts[symbol])
+        for symbol in map(name_of, range(len(correlations)))
+        for group in [groups.get(symbol, [symbol])]
+    ]
+    assert_rows(correlation.clusters(bars, min_correlation=0.7), expected)
+    assert task_results[0].count() <= copies_shuffled(bars)
