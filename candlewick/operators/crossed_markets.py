Join each quote once in stream_cross_venue_quotes

Symptom: The shuffle grew faster than the ticks: 34 MB for 0.29 million and 604 MB for 2.87 million, a power of 1.21 of the input's size.
Evidence: Once the crossed stretches were too many to broadcast, every quote was shuffled and sorted three times, as two bids and an ask: 8.12 million rows, 267 MB, and 118 MB in one task.
Fix: A quote enters the join once, under the first stretch it reaches, and is split into its sides afterwards; the crossed stretches are listed twice instead.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1528 -> 879 s, shuffle 5.29 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 29.27 -> 19.26 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7261 -> 5860 s, shuffle 48.78 -> 34.52 GB, spill 0.17 -> 0.00 GB, read 286.05 -> 185.76 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 2521 -> 2122 s, shuffle 14.30 -> 13.38 GB, spill 5.14 -> 4.57 GB, read 49.27 -> 39.35 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -48,11 +48,11 @@ def crossed_quotes(
     pool = quotes.select(*QUOTE_COLUMNS, F.lit(True).alias("is_new"))
     if earlier is not None:
         pool = pool.unionByName(earlier.select(*QUOTE_COLUMNS, F.lit(False).alias("is_new")))
-    sides = _sides(pool, max_lag_ms)
-    with cached(_crossed_stretches(sides)) as stretches:
+    with cached(_crossed_stretches(_sides(pool, max_lag_ms))) as stretches:
         # Once their size is known, Spark spares the quotes a shuffle if it is small.
         stretches.count()
-        with cached(_contenders(sides, stretches)) as rivals, cached(_with_keys(rivals)) as keyed:
+        rivals = _contenders(pool, stretches, max_lag_ms)
+        with cached(rivals), cached(_with_keys(rivals)) as keyed:
             yield _pairs(keyed, max_lag_ms)
 
 
@@ -103,11 +103,19 @@ def _crossed_stretches(sides: DataFrame) -> DataFrame:
     return stretches.where((F.col("best_bid") > F.col("best_ask")) & F.col("has_news"))
 
 
-def _contenders(sides: DataFrame, stretches: DataFrame) -> DataFrame:
-    """The bids above their stretch's best ask, and the asks below its best bid."""
-    is_bid, price = F.col("is_bid"), F.col("price")
+def _contenders(pool: DataFrame, stretches: DataFrame, max_lag_ms: int) -> DataFrame:
+    """The bids above their stretch's best ask, and the asks below its best bid.
+
+    A quote enters the join once, under the first of the two stretches that it reaches, and is split
+    into its sides afterwards. It is the crossed stretches, being fewer, that are listed twice.
+    """
+    is_bid, price, crossed = F.col("is_bid"), F.col("price"), F.col("crossed")
+    listed = stretches.withColumnRenamed("stretch", "crossed")
+    listed = listed.withColumn("first_reached", F.explode(F.array(crossed - 1, crossed)))
+    placed = pool.withColumn("first_reached", _reach(max_lag_ms)[0])
+    sides = _sides(placed.join(listed, ["symbol", "first_reached"]), max_lag_ms)
     crosses = F.when(is_bid, price > F.col("best_ask")).otherwise(price < F.col("best_bid"))
-    return sides.join(stretches, ["symbol", "stretch"]).where(crosses)
+    return sides.where((F.col("stretch") == crossed) & crosses).drop("first_reached", "crossed")
 
 
 def _with_keys(sides: DataFrame) -> DataFrame:

@@ -6,12 +6,15 @@ import pytest
 
 from candlewick import schemas
 from candlewick.operators import crossed_markets, feed_health, microstructure, tick_bars
-from candlewick.operators.ticks import clean_ticks, standard_quotes
+from candlewick.operators.ticks import clean_ticks, standard_quotes, with_event_time
+from candlewick.session import session_settings
 from tests.builders import INF, NAN, OPENING, frame, tick
-from tests.support import assert_rows
+from tests.support import assert_rows, recorded_stages
 
 MINUTE_MS = 60_000
 DAY_MS = 24 * 60 * MINUTE_MS
+HIGH_QUOTE = {"bid": 102.0, "ask": 103.0, "exchange": "Y"}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def landed(spark, rows):
@@ -116,6 +119,35 @@ def test_crossings_equal_a_comparison_of_all_pairs(spark, earlier_count):
         assert_rows(found.select("bid_arrival_id", "ask_arrival_id"), expected)
 
 
+def test_a_quote_is_shuffled_once_on_its_way_to_the_crossed_stretches(spark, tmp_path):
+    calm = [tick(number, 20 * number) for number in range(5000)]
+    quotes = with_event_time(landed(spark, [*calm, tick(-1, -1000, **HIGH_QUOTE)]))
+    with (
+        session_settings(spark, NO_BROADCAST),
+        recorded_stages(spark, tmp_path / "log") as stages,
+        crossed_markets.crossed_quotes(quotes) as found,
+    ):
+        assert_rows(found.select("bid_arrival_id", "ask_arrival_id"), [(-1, 0)])
+    assert len(calm) < sum(stage["shuffled"] for stage in stages) < 1.5 * len(calm)
+
+
+def test_crossings_among_null_keys_repeated_ids_and_times_before_1970(spark):
+    rows = [
+        tick(1, event_timestamp=-1000, **HIGH_QUOTE),
+        *[tick(2, event_timestamp=time) for time in (-2001, -2000, 0, 0, 1, None)],
+        tick(None, event_timestamp=-1),
+        tick(3, event_timestamp=-1000, exchange=None),
+        tick(4, event_timestamp=-1000, bid=None, ask=None),
+        tick(5, symbol=None),
+        tick(6, symbol=None, **HIGH_QUOTE),
+    ]
+    expected = [(1, 2, -1000), (1, 2, 1000), (1, 2, 1000), (1, None, 999)]
+    with crossed_markets.crossed_quotes(with_event_time(landed(spark, rows))) as found:
+        assert_rows(found.select("bid_arrival_id", "ask_arrival_id", "lag_ms"), expected)
+    with crossed_markets.crossed_quotes(clean(spark)) as found:
+        assert_rows(found, [])
+
+
 def test_quantiles_are_real_values_of_nearly_the_right_rank(spark):
     random = Random(0)
     volumes = [int(random.lognormvariate(5, 2)) + 1 for _ in range(20_000)]

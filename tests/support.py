@@ -1,6 +1,8 @@
-"""Comparing results with what was expected, and stopping jobs halfway."""
+"""Comparing results with what was expected, counting work, and stopping jobs halfway."""
 
+import json
 import math
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -53,6 +55,39 @@ def files_of(rows: DataFrame) -> set[str]:
     return {name for (name,) in rows.select(F.input_file_name()).distinct().collect()}
 
 
+@contextmanager
+def recorded_stages(spark: SparkSession, folder: Path) -> Iterator[list[Counter]]:
+    """After the block, the rows ``shuffled`` and ``bytes_read`` of each stage that it ran.
+
+    They come from an event log in the new ``folder``. Reads of cached rows count too.
+    """
+    folder.mkdir()
+    jvm, context, stages = spark._jvm, spark._jsc.sc(), []
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield stages
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+
+    by_stage = defaultdict(Counter)
+    for event in map(json.loads, (folder / "events").read_text().splitlines()):
+        if metrics := event.get("Task Metrics"):
+            by_stage[event["Stage ID"]].update(
+                shuffled=metrics["Shuffle Write Metrics"]["Shuffle Records Written"],
+                bytes_read=metrics["Input Metrics"]["Bytes Read"],
+            )
+    stages.extend(by_stage.values())
+
+
 @contextmanager
 def stopped_at_first_publish(*, after: bool) -> Iterator[None]:
     """Expect a job to be stopped just before, or just ``after``, it first publishes a table."""
