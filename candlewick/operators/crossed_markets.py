Look up earlier quotes once a batch in stream_cross_venue_quotes

Symptom: A tick cost more as soon as the input filled several batches, because every later batch searched the stored quotes twice.
Evidence: In the event log of a replay in three batches, each later batch ran the same distinct and sort-merge join twice, with the keys of all its quotes, to find the few stored ones at its start.
Fix: The stored quotes near a batch are found once and kept for both uses, and only quotes that reach back to the latest stored stretch take part in the search.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1528 -> 879 s, shuffle 5.29 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 29.27 -> 19.26 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7261 -> 5860 s, shuffle 48.78 -> 34.52 GB, spill 0.17 -> 0.00 GB, read 286.05 -> 185.76 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 2521 -> 2122 s, shuffle 14.30 -> 13.38 GB, spill 5.14 -> 4.57 GB, read 49.27 -> 39.35 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -11,7 +11,7 @@ crossing pair meets exactly once and no other pair meets at all.
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +32,10 @@ def is_venue_quote() -> Column:
 
 def quotes_near(stored: DataFrame, new: DataFrame, max_lag_ms: int = MAX_LAG_MS) -> DataFrame:
     """The stored quotes that might lie within ``max_lag_ms`` of a new quote for their symbol."""
-    reached = new.select("symbol", F.explode(_reach(max_lag_ms)).alias("stretch")).distinct()
+    reached = new.select("symbol", F.explode(_reach(max_lag_ms)).alias("stretch"))
     placed = stored.withColumn("stretch", _stretch(max_lag_ms))
+    # Most of a batch is later than all that is stored, and need not enter the join.
+    reached = reached.where(F.col("stretch") <= placed.select(F.max("stretch")).scalar()).distinct()
     return placed.join(reached, reached.columns, "left_semi").select(*QUOTE_COLUMNS)
 
 
@@ -45,15 +47,17 @@ def crossed_quotes(
 
     The steps that the result uses twice stay cached for the length of the ``with`` block.
     """
-    pool = quotes.select(*QUOTE_COLUMNS, F.lit(True).alias("is_new"))
-    if earlier is not None:
-        pool = pool.unionByName(earlier.select(*QUOTE_COLUMNS, F.lit(False).alias("is_new")))
-    with cached(_crossed_stretches(_sides(pool, max_lag_ms))) as stretches:
+    with ExitStack() as caches:
+        pool = quotes.select(*QUOTE_COLUMNS, F.lit(True).alias("is_new"))
+        if earlier is not None:
+            earlier = caches.enter_context(cached(earlier))
+            pool = pool.unionByName(earlier.select(*QUOTE_COLUMNS, F.lit(False).alias("is_new")))
+        stretches = caches.enter_context(cached(_crossed_stretches(_sides(pool, max_lag_ms))))
         # Once their size is known, Spark spares the quotes a shuffle if it is small.
         stretches.count()
-        rivals = _contenders(pool, stretches, max_lag_ms)
-        with cached(rivals), cached(_with_keys(rivals)) as keyed:
-            yield _pairs(keyed, max_lag_ms)
+        rivals = caches.enter_context(cached(_contenders(pool, stretches, max_lag_ms)))
+        keyed = caches.enter_context(cached(_with_keys(rivals)))
+        yield _pairs(keyed, max_lag_ms)
 
 
 def _pairs(keyed: DataFrame, max_lag_ms: int) -> DataFrame:

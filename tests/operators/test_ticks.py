@@ -131,6 +131,30 @@ def test_a_quote_is_shuffled_once_on_its_way_to_the_crossed_stretches(spark, tmp
     assert len(calm) < sum(stage["shuffled"] for stage in stages) < 1.5 * len(calm)
 
 
+def test_quotes_later_than_all_stored_ones_are_not_shuffled_to_find_those(spark, tmp_path):
+    stored = with_event_time(landed(spark, [tick(-1, -1000), tick(-2, -MINUTE_MS)]))
+    new = with_event_time(landed(spark, [tick(number, 2000 * number) for number in range(1000)]))
+    with session_settings(spark, NO_BROADCAST), recorded_stages(spark, tmp_path / "log") as stages:
+        assert_rows(crossed_markets.quotes_near(stored, new).select("arrival_id"), [(-1,)])
+    assert sum(stage["shuffled"] for stage in stages) < 20
+    assert_rows(crossed_markets.quotes_near(clean(spark), new), [])
+
+
+def test_earlier_quotes_are_computed_once(spark):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passes.add(batch.num_rows)
+            yield batch
+
+    stored = clean(spark, tick(1, **HIGH_QUOTE))
+    earlier = stored.mapInArrow(counted, stored.schema)
+    with crossed_markets.crossed_quotes(clean(spark, tick(2, 1000)), earlier) as found:
+        assert_rows(found.select("bid_arrival_id", "ask_arrival_id"), [(1, 2)])
+    assert passes.value == 1
+
+
 def test_crossings_among_null_keys_repeated_ids_and_times_before_1970(spark):
     rows = [
         tick(1, event_timestamp=-1000, **HIGH_QUOTE),
