Gather ticks by hour before stream_tick_sessions adds them up

Symptom: Many tasks each worked out and shuffled their own part of the same session pieces.
Evidence: The cached ticks were spread by a hash of all their fields, so 2.87 million ticks sent 1.41 million partial rows, 54 MB, for 0.32 million pieces; they were gathered by hour only afterwards, to be stored.
Fix: That shuffle by hour now comes before the cache and serves both the job and the write; large hours are still split, and all jobs that remove copies share the change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 867 -> 800 s, shuffle 4.20 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 19.79 -> 13.84 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6294 -> 3835 s, shuffle 36.60 -> 27.01 GB, spill 0.46 -> 0.00 GB, read 161.58 -> 114.41 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 503 -> 537 MB; with hot keys, at 1 GB of input CPU 988 -> 844 s, shuffle 4.22 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 19.91 -> 14.09 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -34,22 +34,39 @@ def remember_ticks(
     """
     first = [F.min(name).alias(name) for name in ARRIVAL if name in raw.columns]
     distinct = on_time_ticks(raw).groupBy(*TICK_FIELDS, *layouts.BY_HOUR).agg(*first)
-    with cached(conform(layouts.stamped(distinct), SILVER_TICK)) as ticks:
-        if not seen.exists():
-            use_new(ticks)
-            seen.append(ticks)
-            return
-
-        arrival, known = F.struct(*ARRIVAL), F.col("known")
-        stored = seen.read_partitions(seen.partitions_of(ticks))
-        stored = stored.select(_identity(), arrival.alias("known"))
-        matched = ticks.select("*", _identity()).join(stored, "tick", "left")
-        with cached(matched.where(known.isNull() | (arrival < known))) as news:
-            use_new(news.where(known.isNull()).select(ticks.columns))
-            overtaken = seen.partitions_of(news.where(known.isNotNull()))
-            others = seen.read_partitions(overtaken).select("*", _identity())
-            others = others.join(news, "tick", "left_anti").select(ticks.columns)
-            seen.replace_partitions(overtaken, others.union(news.select(ticks.columns)))
+    ticks = conform(layouts.stamped(distinct), SILVER_TICK)
+    if not seen.exists():
+        with cached(_by_hour(ticks)) as new:
+            use_new(new)
+            seen.as_given().append(new)
+        return
+
+    with cached(ticks), cached(_by_hour(_news(ticks, seen))) as news:
+        use_new(news.where("is_new").drop("is_new"))
+        earlier_copies = news.where(~F.col("is_new"))
+        overtaken = seen.partitions_of(earlier_copies)
+        others = seen.read_partitions(overtaken).select("*", _identity())
+        others = others.join(earlier_copies.select(_identity()), "tick", "left_anti").drop("tick")
+        rows = _by_hour(others).unionByName(news.drop("is_new"))
+        seen.as_given().replace_partitions(overtaken, rows)
+
+
+def _news(ticks: DataFrame, seen: Table) -> DataFrame:
+    """The ticks that ``seen`` lacks, marked ``is_new``, and those it has under a later arrival."""
+    arrival, known = F.struct(*ARRIVAL), F.col("known")
+    stored = seen.read_partitions(seen.partitions_of(ticks))
+    stored = stored.select(_identity(), arrival.alias("known"))
+    matched = ticks.select("*", _identity()).join(stored, "tick", "left")
+    news = matched.where(known.isNull() | (arrival < known))
+    return news.select(*ticks.columns, known.isNull().alias("is_new"))
+
+
+def _by_hour(ticks: DataFrame) -> DataFrame:
+    """The shuffle that storing ticks takes, which gathers each hour and splits large ones.
+
+    Done before the ticks are used, it also lets totals by symbol and time shrink in each task.
+    """
+    return ticks.hint("rebalance", *layouts.BY_HOUR)
 
 
 def _identity() -> Column:
