Make the first sessions of stream_tick_sessions in one pass

Symptom: A batch was scanned for its hours to find the stored sessions it reaches, even when none was stored yet.
Evidence: For 2.87 million ticks the 275 MB of cached ticks were scanned 3 times in 12 stages, and the result of one scan only filtered an empty table.
Fix: While the table is absent, the sessions are written straight from the batch, and published only if there are any, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 867 -> 800 s, shuffle 4.20 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 19.79 -> 13.84 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6294 -> 3835 s, shuffle 36.60 -> 27.01 GB, spill 0.46 -> 0.00 GB, read 161.58 -> 114.41 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 503 -> 537 MB; with hot keys, at 1 GB of input CPU 988 -> 844 s, shuffle 4.22 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 19.91 -> 14.09 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -139,8 +139,20 @@ def keep_sessions(
     def hour_of(time: str, shift_seconds: int = 0) -> Column:
         return F.floor((F.unix_seconds(time) + shift_seconds) / HOUR)
 
+    def joined(pieces: DataFrame) -> DataFrame:
+        sessions = tick_bars.join_sessions(pieces, gap_seconds)
+        return sessions.withColumn("end_hour", hour_of("session_end"))
+
     def store(ticks: DataFrame, batch: MicroBatch) -> None:
         table = Table(ticks.sparkSession, target, SESSIONS, batch)
+        pieces = tick_bars.session_pieces(ticks, gap_seconds)
+        if not table.exists():
+            # With no stored session to reach, the ticks need no search for their hours.
+            draft = table.write_draft(joined(pieces), replacing=())
+            if draft.row_count:
+                draft.publish()
+            return
+
         hours = ticks.select(F.collect_set(hour_of("event_timestamp"))).first()[0]
         if not hours:
             return
@@ -151,9 +163,7 @@ def keep_sessions(
         reachable = table.partitions_of(recent.where(is_reached))
 
         stored = table.read_partitions(reachable).drop("end_hour")
-        pieces = stored.unionByName(tick_bars.session_pieces(ticks, gap_seconds))
-        sessions = tick_bars.join_sessions(pieces, gap_seconds)
-        table.replace_partitions(reachable, sessions.withColumn("end_hour", hour_of("session_end")))
+        table.replace_partitions(reachable, joined(stored.unionByName(pieces)))
 
     return _start_on_new_ticks(raw, store, run, seen)
 

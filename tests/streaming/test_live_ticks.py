@@ -1,14 +1,18 @@
 """Jobs that tell new ticks from copies move and read a batch no more often than they must."""
 
+from functools import partial
+
 import pytest
 
 from candlewick.schemas import RAW_TICK
 from candlewick.session import session_settings
 from candlewick.sources.layouts import SILVER_TICKS
 from candlewick.sources.table import Table
+from candlewick.streaming import aggregates
 from candlewick.streaming.live_ticks import remember_ticks
 from tests.builders import NAN, frame, tick
-from tests.support import assert_rows, files_of
+from tests.streaming.test_restarts import Feed
+from tests.support import assert_rows, files_of, recorded_stages, stopped_at_first_publish
 
 HOUR_MS = 3_600_000
 SEVERAL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -19,6 +23,12 @@ def seen(spark, tmp_path):
     return Table(spark, f"{tmp_path}/seen", SILVER_TICKS)
 
 
+@pytest.fixture
+def sessions(spark, tmp_path, seen):
+    job = partial(aggregates.keep_sessions, seen=seen.location)
+    return Feed(spark, tmp_path, "bronze_ticks", job)
+
+
 def new_ids(seen: Table, rows: list[dict]) -> list[int]:
     found = []
     remember_ticks(frame(seen.spark, RAW_TICK, rows), seen, lambda new: found.extend(new.collect()))
@@ -56,3 +66,21 @@ def test_copies_are_told_apart_despite_nulls_repeated_ids_and_empty_batches(seen
     assert new_ids(seen, later) == [7, 7]
     stored = seen.read().select("arrival_id", "bid")
     assert_rows(stored, [(1, None), (5, NAN), (7, 99.0), (7, None)])
+
+
+def test_the_first_sessions_take_one_pass_over_the_ticks(spark, sessions, tmp_path):
+    rows = [tick(number, number) for number in range(5000)]
+    with recorded_stages(spark, tmp_path / "log") as stages:
+        sessions.deliver(rows)
+    # One stage reads the file, one makes the sessions and one stores the ticks.
+    assert sum(stage["bytes_read"] > 0 for stage in stages) == 3
+    assert_rows(sessions.table(aggregates.SESSIONS).select("tick_count"), [(5000,)])
+
+
+def test_sessions_start_with_the_first_sound_tick_and_count_it_once(spark, sessions):
+    sessions.deliver([tick(1, price=0.0)])
+    assert not Table(spark, sessions.target, aggregates.SESSIONS).exists()
+    with stopped_at_first_publish(after=True):
+        sessions.deliver([tick(2, volume=None)])
+    sessions.catch_up()
+    assert_rows(sessions.table(aggregates.SESSIONS).select("tick_count", "volume"), [(1, 0)])
