@@ -1,7 +1,7 @@
 """Telling a stream's new ticks from copies, however long after the first a copy comes.
 
 The ticks seen so far lie in a table by the hour of their event. Copies share that hour, so a batch
-is compared with the stored ticks of its own hours only.
+is compared with the stored ticks of its own hours only, and the ticks of a new hour with none.
 """
 
 from collections.abc import Callable
@@ -13,6 +13,7 @@ from candlewick.operators.ticks import is_late, priced_ticks
 from candlewick.schemas import SILVER_TICK, TICK_FIELDS, conform
 from candlewick.session import cached
 from candlewick.sources import layouts
+from candlewick.sources.store import partition_value
 from candlewick.sources.table import Table
 
 # The broker's order where ticks came from the topic, and else their ids.
@@ -53,12 +54,16 @@ def remember_ticks(
 
 def _news(ticks: DataFrame, seen: Table) -> DataFrame:
     """The ticks that ``seen`` lacks, marked ``is_new``, and those it has under a later arrival."""
+    hours = seen.held_partitions(seen.partitions_of(ticks))
+    own_hour = F.concat_ws("/", *map(partition_value, seen.partition_columns().values()))
+    may_be_copy = own_hour.isin(["/".join(hour) for hour in hours])
+
     arrival, known = F.struct(*ARRIVAL), F.col("known")
-    stored = seen.read_partitions(seen.partitions_of(ticks))
-    stored = stored.select(_identity(), arrival.alias("known"))
-    matched = ticks.select("*", _identity()).join(stored, "tick", "left")
+    stored = seen.read_partitions(hours).select(_identity(), arrival.alias("known"))
+    matched = ticks.where(may_be_copy).select("*", _identity()).join(stored, "tick", "left")
     news = matched.where(known.isNull() | (arrival < known))
-    return news.select(*ticks.columns, known.isNull().alias("is_new"))
+    news = news.select(*ticks.columns, known.isNull().alias("is_new"))
+    return news.unionByName(ticks.where(~may_be_copy).withColumn("is_new", F.lit(True)))
 
 
 def _by_hour(ticks: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from candlewick.sources.layouts import SILVER_TICKS
 from candlewick.sources.table import Table
 from candlewick.streaming import aggregates
 from candlewick.streaming.live_ticks import remember_ticks
-from tests.builders import NAN, frame, tick
+from tests.builders import NAN, frame, tick, utc
 from tests.streaming.test_restarts import Feed
 from tests.support import assert_rows, files_of, recorded_stages, stopped_at_first_publish
 
 HOUR_MS = 3_600_000
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SEVERAL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
@@ -30,8 +31,8 @@ def sessions(spark, tmp_path, seen):
 
 
 def new_ids(seen: Table, rows: list[dict]) -> list[int]:
-    found = []
-    remember_ticks(frame(seen.spark, RAW_TICK, rows), seen, lambda new: found.extend(new.collect()))
+    raw, found = frame(seen.spark, RAW_TICK, rows), []
+    remember_ticks(raw, seen, lambda new: found.extend(new.select("arrival_id").collect()))
     return sorted(row.arrival_id for row in found)
 
 
@@ -68,6 +69,22 @@ def test_copies_are_told_apart_despite_nulls_repeated_ids_and_empty_batches(seen
     assert_rows(stored, [(1, None), (5, NAN), (7, 99.0), (7, None)])
 
 
+def test_ticks_of_a_new_hour_are_not_shuffled_to_meet_stored_ones(spark, seen, tmp_path):
+    assert new_ids(seen, [tick(-3)]) == [-3]
+    next_hour = [tick(number, HOUR_MS + number) for number in range(2000)]
+    with session_settings(spark, NO_BROADCAST), recorded_stages(spark, tmp_path / "log") as stages:
+        assert new_ids(seen, [tick(-2), tick(-1, 1), *next_hour]) == list(range(-1, 2000))
+    # One shuffle removes the copies within the batch, and one gathers each hour.
+    assert sum(stage["shuffled"] >= len(next_hour) for stage in stages) == 2
+
+
+def test_copies_are_found_in_the_hours_of_any_year(seen):
+    times = [-HOUR_MS // 2, 10**15]
+    rows = [tick(1, event_timestamp=time, landed_at=utc(1970, 1, 1)) for time in times]
+    assert new_ids(seen, rows) == [1, 1]
+    assert new_ids(seen, rows) == []
+
+
 def test_the_first_sessions_take_one_pass_over_the_ticks(spark, sessions, tmp_path):
     rows = [tick(number, number) for number in range(5000)]
     with recorded_stages(spark, tmp_path / "log") as stages:
